@@ -1,5 +1,6 @@
 """Helpers shared by the tests: data folders, DuckDB and the comparison of results."""
 
+import json
 import math
 import os
 import sys
@@ -51,13 +52,22 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, folder)
+def assert_matches_sql(result: DataFrame, statement: str, folder: str, may_be_empty: bool = False) -> None:
+    actual, expected = _with_plain_json(result.toArrow()), _with_plain_json(run_sql(statement, folder))
+    assert may_be_empty or expected.num_rows, "the data gives this job nothing to do"
     assert actual.column_names == expected.column_names
     assert [_plain(c).type for c in actual.columns] == [_plain(c).type for c in expected.columns]
     assert_same_rows(actual, expected)
 
 
+def _with_plain_json(table: pa.Table) -> pa.Table:
+    """A `payload` is compared as a JSON value, whatever its spacing, escapes and field order."""
+    if "payload" not in table.column_names:
+        return table
+    texts = [json.dumps(json.loads(text), sort_keys=True) for text in table["payload"].to_pylist()]
+    return table.set_column(table.column_names.index("payload"), "payload", pa.array(texts, pa.string()))
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64())
