@@ -64,9 +64,8 @@ FROM timed GROUP BY symbol, bar_start
 
 def bar_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bar topic's pieces into a stored table of whole bars, ignoring replays."""
-    folder = run_folder(spark, "bar-table")
-    records, table = stream_table(spark, data_dir, "bar_records"), bar_store.published_bar_table(folder)
-    catch_up(spark, lambda trigger: start_bar_table(records, table, f"{folder}/checkpoint", trigger))
+    table = bar_store.published_bar_table(run_folder(spark, "bar-table"))
+    catch_up(spark, lambda trigger: start_bar_table(stream_table(spark, data_dir, "bar_records"), table, trigger))
     return table.read(spark).drop(*table.partition_by)
 
 

@@ -50,6 +50,7 @@ def start_leaders(
 
     def rank(closed: DataFrame, batch_id: int) -> None:
         """All symbols of a window close in the same micro-batch, so each batch is ranked alone."""
-        output(top_places(closed, ["window_start"], [F.desc("total_size"), "symbol"], places), batch_id)
+        ranked = top_places(closed, ["window_start"], [F.desc("total_size"), "symbol"], places)
+        output(ranked.select("window_start", "place", "symbol", "total_size", "vwap"), batch_id)
 
     return start_stream(totals, rank, checkpoint, trigger)

@@ -21,11 +21,12 @@ _BOARD = """symbol string, price double, bid double, ask double, volume bigint,
     last_data_time timestamp, n_ticks bigint, bucket int"""
 
 
-def start_bar_table(
-    records: DataFrame, table: MergedTable, checkpoint: str, trigger: Trigger = EVERY_MINUTE
-) -> StreamingQuery:
-    """Merge the bar topic's pieces into a `published_bar_table` as they arrive."""
-    return start_stream(records, partial(apply_pieces, table), checkpoint, trigger)
+def start_bar_table(records: DataFrame, table: MergedTable, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+    """Merge the bar topic's pieces into a `published_bar_table` as they arrive.
+
+    The table's parts are named by the checkpoint's batch ids, so the checkpoint lives with the table.
+    """
+    return start_stream(records, partial(apply_pieces, table), f"{table.path}/checkpoint", trigger)
 
 
 @dataclass(frozen=True)
