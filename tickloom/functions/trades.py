@@ -60,8 +60,3 @@ def span_totals() -> list[Column]:
         F.sum("trade_size").alias("total_size"),
         vwap().alias("vwap"),
     ]
-
-
-def strays(ratio: Column, tolerance: float) -> Column:
-    """True where a price ratio is more than `tolerance` from 1, ignoring noise past nine decimals."""
-    return ~F.round(ratio, 9).between(round(1 - tolerance, 9), round(1 + tolerance, 9))

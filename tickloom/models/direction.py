@@ -5,8 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import shift, utc_date
+from tickloom.functions.numbers import clamp
 from tickloom.functions.trades import has_spread, vwap
-from tickloom.models.holdout import clamp, fit_linear_score, last_trade_date
+from tickloom.models.holdout import fit_linear_score, last_trade_date
 from tickloom.operators.averages import AVERAGE_SECONDS, NOISE_ABOVE
 from tickloom.operators.series import along_day, close_price, per_second, with_lead_in, without_lead_in
 from tickloom.sources.storage import durable

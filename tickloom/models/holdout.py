@@ -26,8 +26,3 @@ def fit_linear_score(estimator: Estimator, training: DataFrame, features: Mappin
     values = [F.zeroifnull(feature.cast("double")) for feature in features.values()]
     model = estimator.fit(training.select(array_to_vector(F.array(*values)).alias("features"), "label"))
     return sum((float(weight) * value for weight, value in zip(model.coefficients, values)), F.lit(model.intercept))
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """`value` held between two bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, second_of_day
-from tickloom.models.holdout import clamp, fit_linear_score, last_trade_date
+from tickloom.functions.numbers import clamp
+from tickloom.models.holdout import fit_linear_score, last_trade_date
 from tickloom.operators.ordered import EARLIER_ROWS
 from tickloom.operators.series import along_day, per_minute, with_lead_in, without_lead_in
 from tickloom.sources.storage import durable

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_time, shift
+from tickloom.functions.numbers import summable_parts
 from tickloom.functions.trades import trade_value, vwap
 from tickloom.operators.bars import bar_start
+from tickloom.operators.instants import up_to, with_surroundings
 from tickloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
 from tickloom.operators.series import SYMBOL_DAY, along_day, per_second, trades, with_lead_in, without_lead_in
 
@@ -81,40 +82,15 @@ def day_so_far(ticks: DataFrame) -> DataFrame:
 
 def trailing_vwaps(ticks: DataFrame, spans: Sequence[int] = (5, 60, 300)) -> DataFrame:
     """Every trade with `vwap_<S>s` and `size_<S>s` of the S seconds that end with its instant."""
-    instants = (
-        trades(ticks)
-        .groupBy("symbol", "trade_time")
-        .agg(F.sum(trade_value()).alias("value"), F.sum("trade_size").alias("size"))
-    )
-    for seconds in spans:
-        instants = _with_trailing_vwap(instants, seconds)
-    own = trades(ticks).select("tick_id", "symbol", "trade_time")
-    return own.join(instants.drop("value", "size"), ["trade_time", "symbol"])
-
+    values = summable_parts("value", F.sum(trade_value()))
 
-def _with_trailing_vwap(instants: DataFrame, seconds: int) -> DataFrame:
-    """With time cut into blocks as long as the span, a span is one block's tail and the next one's head.
+    def total(column: str, seconds: int) -> Column:
+        return F.sum(column).over(up_to(0)) - F.zeroifnull(F.sum(column).over(up_to(-seconds)))
 
-    Each instant appears twice: when it happens and, one block on, when it expires. Head and tail
-    are then running sums, which take linear time and, as nothing is subtracted, keep their
-    precision after a huge trade.
-    """
-    expires = F.col("_expires")
-    events = (
-        instants.withColumn("_expires", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("_at", F.when(expires, shift("trade_time", seconds)).otherwise(F.col("trade_time")))
-        .withColumn("_block", floor_time("_at", seconds))
-    )
-    block = Window.partitionBy("_block", "symbol")
-    backwards = block.orderBy(F.desc("_at"), "_expires").rowsBetween(*ROWS_SO_FAR)
-    forwards = block.orderBy("_at").rowsBetween(*ROWS_SO_FAR)
-    tails = {f"_tail_{c}": F.sum(F.when(expires, F.col(c)).otherwise(0)).over(backwards) for c in ("value", "size")}
-    value, size = (F.sum(c).over(forwards) + F.col(f"_tail_{c}") for c in ("value", "size"))
-    return (
-        events.withColumns(tails)
-        .where(~expires)
-        .select(*instants.columns, (value / size).alias(f"vwap_{seconds}s"), size.alias(f"size_{seconds}s"))
-    )
+    sizes = {f"size_{s}s": total("size", s) for s in spans}
+    vwaps = {f"vwap_{s}s": sum(total(part, s) for part in values) / total("size", s) for s in spans}
+    per_instant = [F.sum("trade_size").alias("size"), *[part.alias(name) for name, part in values.items()]]
+    return with_surroundings(trades(ticks), per_instant, -max(spans), vwaps | sizes)
 
 
 def exponential_averages(ticks: DataFrame, fast_bars: int = 5, slow_bars: int = 60) -> DataFrame:

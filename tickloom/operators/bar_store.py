@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, second_of_day, utc_date
-from tickloom.functions.trades import event_order
-from tickloom.operators.bars import bar_start, finish_bars, merge_parts, rollup_bars, tick_parts, vwap_bars
+from tickloom.operators.bars import BAR_INPUT, bar_start, finish_bars, merge_parts, merge_ticks, rollup_bars, vwap_bars
 from tickloom.operators.codec import TICK
 from tickloom.operators.feed import frame_ticks
 from tickloom.operators.published_bars import decode_pieces, whole_bars, without_replays
 from tickloom.sources.stored import MergedTable, clustered, read_stored, replace_partitions
 
-_BACKFILL_INPUT = TICK.only("trade_time", "symbol", "serial", "price", "trade_size", "volume", "is_continuous")
+_BACKFILL_INPUT = TICK.only(*BAR_INPUT.columns, "serial")
 
 _LOADED_BARS = """symbol string, bar_start timestamp, bar_end timestamp, vwap_price_per_sec double,
     size_per_sec bigint, volume_till_now bigint, last_data_time timestamp, is_continuous boolean,
@@ -53,7 +52,7 @@ def apply_load(table: MergedTable, ticks: DataFrame, load_date: date) -> None:
     """Merge the ticks received on `load_date` into their bars, whichever days these belong to."""
     midnight = datetime.combine(load_date, time(), UTC)
     load = ticks.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + timedelta(days=1)))
-    parts = merge_parts(tick_parts(load, event_order()), bar_start(), "symbol")
+    parts = merge_ticks(load, bar_start(), "symbol")
     table.apply(_with_trade_date(parts).withColumn("load_date", F.lit(load_date)), step="load_date")
 
 
@@ -64,7 +63,7 @@ def published_bar_table(path: str) -> MergedTable:
 
 def apply_pieces(table: MergedTable, records: DataFrame, batch_id: int) -> None:
     """Merge one batch of bar topic records into their bars; pieces seen before change nothing."""
-    pieces = _with_trade_hour(without_replays(decode_pieces(records)))
+    pieces = _by_hour(without_replays(decode_pieces(records)))
     table.apply(pieces.withColumn("batch_id", F.lit(batch_id)), step="batch_id")
 
 
@@ -75,12 +74,13 @@ def _merge_loads(parts: DataFrame) -> DataFrame:
 
 
 def _merge_pieces(pieces: DataFrame) -> DataFrame:
-    return _with_trade_hour(whole_bars(without_replays(pieces)))
+    return _by_hour(whole_bars(without_replays(pieces)))
 
 
 def _with_trade_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("trade_date", utc_date("bar_start"))
 
 
-def _with_trade_hour(bars: DataFrame) -> DataFrame:
-    return _with_trade_date(bars).withColumn("trade_hour", (second_of_day("bar_start") / HOUR).cast("int"))
+def _by_hour(bars: DataFrame) -> DataFrame:
+    hour = (second_of_day("bar_start") / HOUR).cast("int")
+    return clustered(_with_trade_date(bars).withColumn("trade_hour", hour), "trade_date", "trade_hour")

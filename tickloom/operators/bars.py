@@ -1,12 +1,12 @@
 """VWAP bars: one per symbol and window, from ticks or from smaller bars.
 
-Every bar goes through three steps. `tick_parts` turns each tick into a bar part, `merge_parts`
-adds parts up, and `finish_bars` turns the sum into prices. Merging is associative and ignores row
-order, so Spark merges before it shuffles, and the same steps serve history, live streams, rollups
-and the repair of stored bars.
+Whatever goes into a bar is described as a `Part`; `merge_parts` adds parts up to a larger part, and
+`finish_bars` turns that into prices. Merging is associative and ignores row order, so Spark merges
+before it shuffles, and the same steps serve history, live streams, rollups and repairs.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +17,31 @@ from tickloom.operators.codec import TICK
 
 ROLLUP_WIDTHS = (5 * SECOND, MINUTE, 5 * MINUTE, HOUR, DAY)
 
-_BAR_INPUT = TICK.only("symbol", "trade_time", "price", "trade_size", "volume", "is_continuous")
-
-
-def tick_parts(ticks: DataFrame, order: Column) -> DataFrame:
-    """Each tick that has a time as a part of its bar; `order` decides which values are the last."""
-    ticks = ticks.where(F.col("trade_time").isNotNull()).withColumn("_order", order)
-    return ticks.withColumns(
-        {
-            "n_parts": F.lit(1),
-            "traded_value": trade_value(),
-            "traded_size": F.col("trade_size"),
-            "last_time": stamped("trade_time", F.col("_order")),
-            "last_volume": stamped("volume", F.col("_order")),
-            "last_flag": stamped("is_continuous", F.col("_order")),
-        }
-    )
+BAR_INPUT = TICK.only("symbol", "trade_time", "price", "trade_size", "volume", "is_continuous")
 
 
-def merge_parts(parts: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
-    """One part per `keys`, along with the aggregates in `also`."""
-    return parts.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in ("n_parts", "traded_value", "traded_size")],
-        *[F.max(name).alias(name) for name in ("last_time", "last_volume", "last_flag")],
-        *also,
-    )
+class Part(NamedTuple):
+    """What a row adds to its bar: three sums and three `stamped` values. By default, the row is a merged part."""
+
+    n_parts: Column | str = "n_parts"
+    traded_value: Column | str = "traded_value"
+    traded_size: Column | str = "traded_size"
+    last_time: Column | str = "last_time"
+    last_volume: Column | str = "last_volume"
+    last_flag: Column | str = "last_flag"
+
+
+def merge_parts(rows: DataFrame, *keys: Column | str, part: Part = Part(), also: Sequence[Column] = ()) -> DataFrame:
+    """One merged part per `keys`, along with the aggregates in `also`."""
+    merged = [merge(value).alias(name) for merge, name, value in zip([F.sum] * 3 + [F.max] * 3, Part._fields, part)]
+    return rows.groupBy(*keys).agg(*merged, *also)
+
+
+def merge_ticks(ticks: DataFrame, *keys: Column | str, tie_breaker: str = "tick_id") -> DataFrame:
+    """One part per `keys` from the ticks that have a time, with its last values taken in event order."""
+    timed = ticks.where(F.col("trade_time").isNotNull()).withColumn("order", event_order(tie_breaker))
+    # In event order the last time is the greatest, so it needs no sort key.
+    return merge_parts(timed, *keys, part=_tick_part(last_time=F.struct(F.col("trade_time").alias("value"))))
 
 
 def finish_bars(parts: DataFrame, width: int | Column = SECOND, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,18 +66,24 @@ def bar_start(width: int = SECOND) -> Column:
 
 def vwap_bars(ticks: DataFrame, width: int = SECOND, tie_breaker: str = "tick_id") -> DataFrame:
     """One whole bar per symbol and `width` seconds, with its last values taken in event order."""
-    return finish_bars(merge_parts(tick_parts(ticks, event_order(tie_breaker)), bar_start(width), "symbol"), width)
+    return finish_bars(merge_ticks(ticks, bar_start(width), "symbol", tie_breaker=tie_breaker), width)
+
+
+def arrived_ticks(records: DataFrame) -> DataFrame:
+    """What bars need of the raw topic's ticks that have a time, with their arrival `order`."""
+    ticks = BAR_INPUT.decode(records).where(F.col("trade_time").isNotNull())
+    return ticks.select(*BAR_INPUT.columns, arrival_order().alias("order"))
 
 
-def bar_pieces(records: DataFrame, width: int = SECOND, per: Sequence[str] = ()) -> DataFrame:
-    """Bars of these raw records alone, with last values in arrival order and their `traded_value`."""
-    parts = tick_parts(_BAR_INPUT.decode(records), arrival_order())
-    return finish_bars(merge_parts(parts, bar_start(width), "symbol", *per), width, keep=[*per, "traded_value"])
+def bar_pieces(ticks: DataFrame, width: int = SECOND, per: Sequence[str] = ()) -> DataFrame:
+    """Bars of these `arrived_ticks` alone, with last values in arrival order and their `traded_value`."""
+    part = _tick_part(last_time=stamped("trade_time", F.col("order")))
+    return finish_bars(merge_parts(ticks, bar_start(width), "symbol", *per, part=part), width, [*per, "traded_value"])
 
 
 def pieces_per_trigger(records: DataFrame, trigger_seconds: int = SECOND) -> DataFrame:
     """The pieces that a live job would publish if it took the raw topic every `trigger_seconds`."""
-    batched = records.withColumn("batch_time", floor_time("appended_at", trigger_seconds))
+    batched = arrived_ticks(records).withColumn("batch_time", floor_time("order.appended_at", trigger_seconds))
     pieces = bar_pieces(batched, per=["batch_time"])
     return pieces.select("batch_time", *pieces.drop("batch_time", "traded_value").columns)
 
@@ -87,8 +93,8 @@ def rollup_bars(ticks: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> Data
     finest = min(widths)
     if any(width % finest for width in widths):
         raise ValueError(f"every width must be a multiple of the narrowest, {finest}: {widths}")
-    parts = merge_parts(tick_parts(ticks, event_order()), bar_start(finest), "symbol")
     width = F.col("width_seconds")
+    parts = merge_ticks(ticks, bar_start(finest), "symbol")
     widened = parts.withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
     merged = merge_parts(widened, floor_time("bar_start", width).alias("bar_start"), "symbol", width)
     return finish_bars(merged, width, keep=["width_seconds", "n_parts"]).select(
@@ -102,3 +108,8 @@ def rollup_bars(ticks: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> Data
         "volume_till_now",
         "is_continuous",
     )
+
+
+def _tick_part(last_time: Column) -> Part:
+    order = F.col("order")
+    return Part(F.lit(1), trade_value(), "trade_size", last_time, stamped("volume", order), stamped("is_continuous", order))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import summable_parts
 from tickloom.functions.trades import trade_value
 from tickloom.operators.series import along_day, close_price, open_price, per_minute, trades
 
@@ -39,14 +40,12 @@ def breadth(ticks: DataFrame) -> DataFrame:
     """
     day = along_day("minute_start")
     current, opening = F.col("close_price"), F.col("day_open")
-    ratio = current / opening
-    # Whole numbers add up exactly, so with the ratio split a wild price leaves no error behind.
+    ratios = summable_parts("ratio", current / opening)
     contributions = {
         "n_up": (current > opening).cast("long"),
         "n_down": (current < opening).cast("long"),
         "n_flat": (current == opening).cast("long"),
-        "ratio_whole": F.rint(ratio),
-        "ratio_rest": ratio - F.rint(ratio),
+        **ratios,
     }
     changes = (
         per_minute(ticks, open_price(), close_price())
@@ -63,7 +62,7 @@ def breadth(ticks: DataFrame) -> DataFrame:
         "n_down",
         "n_flat",
         "n_active",
-        (100 * (F.col("ratio_whole") + F.col("ratio_rest")) / members).alias("index_level"),
+        (100 * sum(map(F.col, ratios)) / members).alias("index_level"),
     )
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, floor_time, micros_between, shift, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, micros_between, utc_date
 from tickloom.functions.trades import event_order, quote_side
+from tickloom.operators.instants import up_to, with_surroundings
 from tickloom.operators.ordered import OrderedGroups, following, previous
-from tickloom.operators.series import SYMBOL_DAY, trades, trades_in_order
+from tickloom.operators.series import SYMBOL_DAY, close_price, trades, trades_in_order
 
 
 def daily_spreads(ticks: DataFrame) -> DataFrame:
@@ -48,17 +49,7 @@ def order_flow(ticks: DataFrame) -> DataFrame:
 
 
 def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 5, 60)) -> DataFrame:
-    """Every trade with `price_after_<H>s`, the symbol's last price up to H seconds after it.
-
-    This is an as-of join without a join: each trade sends one probe per horizon into the symbol's
-    timeline, where it sorts behind the trades of its instant and picks up the last price before it.
-    """
-    is_probe = F.col("horizon").isNotNull()
-    timeline = trades(ticks).withColumn("horizon", F.explode(F.lit([None, *horizons])))
-    position = F.struct(
-        shift("trade_time", F.zeroifnull("horizon")).alias("time"), "horizon", "event_order.serial", "tick_id"
-    )
-    last_price = previous(F.when(~is_probe, F.col("price")))
-    probed = OrderedGroups.of(timeline, ["symbol"], position).with_columns(found=last_price)
-    later = [F.max(F.when(F.col("horizon") == h, F.col("found"))).alias(f"price_after_{h}s") for h in horizons]
-    return probed.rows.where(is_probe).groupBy("tick_id", "symbol", "trade_time", "price").agg(*later)
+    """Every trade with `price_after_<H>s`, the symbol's last price up to H seconds after it."""
+    later = {f"price_after_{seconds}s": F.last("close_price").over(up_to(seconds)) for seconds in horizons}
+    marked = with_surroundings(trades(ticks), [close_price()], max(horizons), later)
+    return marked.select("tick_id", "symbol", "trade_time", "price", *later)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, MINUTE, SECOND, floor_time, micros_between, utc_date
 from tickloom.functions.trades import arrival_order, stamped
-from tickloom.operators.bars import finish_bars, merge_parts
+from tickloom.operators.bars import Part, finish_bars, merge_parts
 from tickloom.operators.codec import BAR, DocumentFormat, Field, key_text
 from tickloom.operators.ordered import ALL_ROWS
 
@@ -34,8 +34,8 @@ def merge_pieces(pieces: DataFrame, order: Column) -> DataFrame:
 
     Pieces cannot tell a traded value of zero from a missing one, so neither gives a VWAP.
     """
-    parts = _piece_parts(pieces, F.coalesce(_piece_value(), "unmatched_value"), order)
-    merged = merge_parts(parts, "bar_start", "symbol", "bar_end")
+    part = _piece_part(F.coalesce(_piece_value(), "unmatched_value"), order)
+    merged = merge_parts(pieces, "bar_start", "symbol", "bar_end", part=part)
     width = F.unix_seconds("bar_end") - F.unix_seconds("bar_start")
     return finish_bars(merged.withColumn("traded_value", F.nullifzero("traded_value")), width)
 
@@ -54,8 +54,8 @@ def without_replays(pieces: DataFrame, *also: Column) -> DataFrame:
 
 def whole_bars(pieces: DataFrame) -> DataFrame:
     """One bar per symbol and start from distinct pieces; the piece with the latest tick is the last."""
-    parts = _piece_parts(pieces, _piece_value(), F.struct("last_data_time", "arrival"))
-    return finish_bars(merge_parts(parts, "bar_start", "symbol"), keep=["n_parts"]).select(
+    part = _piece_part(_piece_value(), F.struct("last_data_time", "arrival"))
+    return finish_bars(merge_parts(pieces, "bar_start", "symbol", part=part), keep=["n_parts"]).select(
         "symbol",
         "bar_start",
         F.col("n_parts").alias("n_pieces"),
@@ -148,14 +148,6 @@ def _merged_price() -> Column:
     return F.sum(_piece_value()) / F.sum("size_per_sec")
 
 
-def _piece_parts(pieces: DataFrame, value: Column, order: Column) -> DataFrame:
-    return pieces.withColumns(
-        {
-            "n_parts": F.lit(1),
-            "traded_value": value,
-            "traded_size": F.col("size_per_sec"),
-            "last_time": stamped("last_data_time", order),
-            "last_volume": stamped("volume_till_now", order),
-            "last_flag": stamped("is_continuous", order),
-        }
-    )
+def _piece_part(value: Column, order: Column) -> Part:
+    last_values = [stamped(name, order) for name in ("last_data_time", "volume_till_now", "is_continuous")]
+    return Part(F.lit(1), value, "size_per_sec", *last_values)

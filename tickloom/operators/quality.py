@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, shift, utc_date
-from tickloom.functions.trades import event_order, strays
+from tickloom.functions.numbers import strays
+from tickloom.functions.trades import event_order
 from tickloom.operators.ordered import OrderedGroups, max_before, previous
 from tickloom.operators.series import SYMBOL_DAY, trades_in_order
 from tickloom.sources.stored import read_stored, replace_partitions

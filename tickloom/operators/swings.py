@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,15 +119,21 @@ class _Walker:
 
     def turns(self, trades: pa.Table, entry: pa.Table) -> pa.Table:
         trades = _in_event_order(trades)
-        ids, times, prices = (trades[name].to_numpy().tolist() for name in ("tick_id", "micros", "price"))
-        state = entry.to_pylist()[0] if entry.num_rows else {**trades.slice(0, 1).to_pylist()[0], **_DAY_START}
-        rows = []
-        for index, rising in self._steps(prices, 0, state["rising"], state["price"]):
-            if rising != state["rising"]:
-                rows.append({**state, "confirmed_micros": times[index]})
-                state["turns"] += 1
-            state.update(rising=rising, tick_id=ids[index], micros=times[index], price=prices[index])
-        return pa.Table.from_pylist(rows, _TURNS)
+        first = trades.slice(0, 1).to_pylist()[0]
+        state = entry.to_pylist()[0] if entry.num_rows else {**first, **_DAY_START}
+        steps = self._steps(trades["price"].to_numpy().tolist(), 0, state["rising"], state["price"])
+        # Index -1 stands for the extreme that the slice is entered with.
+        index, rising = np.array([(-1, state["rising"]), *steps]).T
+        turned = np.flatnonzero(np.diff(rising))
+        return pa.table(
+            {
+                **{name: pa.repeat(pa.scalar(first[name], kind), len(turned)) for name, kind in _DAY},
+                "rising": rising[turned] == 1,
+                "turns": state["turns"] + np.arange(len(turned)),
+                **{name: np.append(trades[name], state[name])[index[turned]] for name in ("tick_id", "micros", "price")},
+                "confirmed_micros": trades["micros"].take(index[turned + 1]),
+            }
+        )
 
     def _steps(self, prices: list[float], start: int, rising: bool, extreme: float) -> Iterator[tuple[int, bool]]:
         """The index and direction of every trade that becomes the extreme."""

@@ -10,10 +10,9 @@ from tickloom.functions.clock import utc_date
 from tickloom.functions.documents import field_types, with_document
 from tickloom.operators.codec import TICK
 from tickloom.operators.ordered import OrderedGroups, max_before
-from tickloom.sources.storage import spooled
+from tickloom.sources.storage import durable
 
 _READER = ["group_name", "topic_name"]
-_PARTITION = ["topic_name", "partition_id"]
 
 
 def offsets_in_force(commits: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def key_audit(records: DataFrame) -> DataFrame:
     """Per partition of the raw topic: key skew, keys that aren't the symbol, and ticks out of time order."""
     key, symbol = F.col("record_key"), F.col("symbol")
     # Parsing dominates the cost, so the few columns needed are parsed once and saved.
-    decoded = spooled(
+    decoded = durable(
         TICK.only("symbol", "trade_time")
         .decode(records)
         .select(
@@ -96,7 +95,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     ]
-    layouts = spooled(
+    layouts = durable(
         TICK.only("symbol")
         .decode(records)
         .where("is_document")

@@ -13,12 +13,19 @@ def build_session(master: str | None = None, conf: Mapping[str, object] | None =
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
             "spark.sql.session.timeZone": "UTC",
+            # Recording the Python line behind every expression slows down each micro-batch.
+            "spark.python.sql.dataFrameDebugging.enabled": False,
             **(conf or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply session settings inside the block only. A stream started there keeps its own copy."""

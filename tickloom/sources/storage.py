@@ -6,10 +6,13 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_local
+
 
 class Storage:
     """The few file operations that DataFrame readers and writers don't offer."""
@@ -69,17 +72,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it gets a temporary folder that goes when Python exits.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        temporary = tempfile.mkdtemp(prefix="tickloom-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        folder = f"file:{temporary}"
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder.rstrip("/") if folder else _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tickloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -88,13 +91,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def durable(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where no lost executor can take them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now into a table in the shared folder, where no lost executor can take them.
 
-
-def spooled(rows: DataFrame) -> DataFrame:
-    """Like `durable`, but as a Parquet table: compact, and with sizes and columns that Spark can plan on."""
-    path = run_folder(rows.sparkSession, "spool")
+    This cuts the lineage and, unlike a checkpoint, tells Spark the true size for planning joins.
+    """
+    path = run_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

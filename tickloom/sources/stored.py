@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,13 +74,11 @@ class MergedTable:
         """Store `parts` in place of earlier ones with the same `step` column, and update the table."""
         spark, log = parts.sparkSession, f"{self.path}/parts"
         folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by])
-        with cached(parts):
-            touched = parts.agg(F.collect_set(folder)).first()[0]
-            if not touched:
-                return
-            replace_partitions(clustered(parts, *self.partition_by), log, *self.partition_by, step)
-        stored = spark.read.schema(parts.schema).option("basePath", log).parquet(*[f"{log}/{f}" for f in touched])
-        replace_partitions(self.merge(stored), f"{self.path}/current", *self.partition_by)
+        written = Observation()
+        replace_partitions(parts.observe(written, F.collect_set(folder).alias("folders")), log, *self.partition_by, step)
+        if touched := [f"{log}/{name}" for name in written.get["folders"]]:
+            stored = spark.read.schema(parts.schema).option("basePath", log).parquet(*touched)
+            replace_partitions(self.merge(stored), f"{self.path}/current", *self.partition_by)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_stored(spark, f"{self.path}/current", self.schema)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions.clock import DAY, MICROS, MINUTE, floor_time, utc_date
-from tickloom.functions.trades import is_trade, strays, vwap
+from tickloom.functions.numbers import strays
+from tickloom.functions.trades import is_trade, vwap
 from tickloom.operators.feed import PAIR
 from tickloom.streaming.arrival_clock import timely
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import SECOND
-from tickloom.functions.trades import event_order, vwap
+from tickloom.functions.trades import vwap
 from tickloom.operators.averages import AVERAGE_SECONDS
-from tickloom.operators.bars import finish_bars, merge_parts, tick_parts
+from tickloom.operators.bars import finish_bars, merge_ticks
 from tickloom.operators.codec import TICK, DocumentFormat, Field
 from tickloom.sources.topics import Topic
 from tickloom.streaming.arrival_clock import ALLOWED_LATENESS, timely
@@ -30,7 +30,7 @@ PRICE_POINT = DocumentFormat(
 
 def final_bars(ticks: DataFrame, width: int = SECOND, lateness: int = ALLOWED_LATENESS) -> DataFrame:
     """One whole bar per symbol and `width` seconds, from the ticks that are at most `lateness` late."""
-    parts = merge_parts(tick_parts(timely(ticks, lateness=lateness), event_order()), _bar_window(width), "symbol")
+    parts = merge_ticks(timely(ticks, lateness=lateness), _bar_window(width), "symbol")
     return finish_bars(parts.withColumn("bar_start", F.col("window.start")), width)
 
 

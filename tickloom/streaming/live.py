@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import SECOND
-from tickloom.operators.bars import bar_pieces
+from tickloom.operators.bars import arrived_ticks, bar_pieces
 from tickloom.operators.feed import tick_records
 from tickloom.operators.published_bars import bar_records, read_bars
 from tickloom.sources.feed import stream_frames, watchlist_of
@@ -42,11 +42,11 @@ def start_bar_job(
     The job keeps no state and drops no late tick, so a second may come out in several pieces.
     """
 
-    def publish(records: DataFrame, batch_id: int) -> None:
-        if not records.isEmpty():
-            output(bar_records(bar_pieces(records, width), position=F.lit(batch_id)), batch_id)
+    def publish(ticks: DataFrame, batch_id: int) -> None:
+        if not ticks.isEmpty():
+            output(bar_records(bar_pieces(ticks, width), position=F.lit(batch_id)), batch_id)
 
-    return start_stream(raw_topic.stream(spark, checkpoint, start), publish, checkpoint, trigger)
+    return start_stream(arrived_ticks(raw_topic.stream(spark, checkpoint, start)), publish, checkpoint, trigger)
 
 
 def start_read_back(

@@ -17,14 +17,14 @@ from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage, run_folder
 from tickloom.sources.tables import stream_parquet
 from tickloom.streaming.arrival_clock import end_of_input
-from tickloom.streaming.runtime import WITHOUT_PAUSE, Stages, Trigger
+from tickloom.streaming.runtime import WITHOUT_PAUSE, Stages, Trigger, stream_conf
 
 DELIVERY_ROWS_SETTING = "spark.tickloom.deliveryRows"
 _DELIVERY_ROWS_PER_CORE = 250_000
 _MIN_DELIVERIES = 2
 
-# Every state partition costs files in every batch, so small replays get fewer than one per core.
-_ROWS_PER_STATE_PARTITION = 15_000
+# Every task costs files in every batch, so small replays get fewer tasks than there are cores.
+_MIN_TASK_ROWS = 15_000
 
 
 class Replay:
@@ -45,7 +45,7 @@ class Replay:
         n_rows, cores = rows.count(), self.spark.sparkContext.defaultParallelism
         delivery_rows = int(self.spark.conf.get(DELIVERY_ROWS_SETTING, str(cores * _DELIVERY_ROWS_PER_CORE)))
         n_deliveries = max(_MIN_DELIVERIES, math.ceil(n_rows / delivery_rows))
-        self._state_partitions = min(cores, 2 + n_rows // n_deliveries // _ROWS_PER_STATE_PARTITION)
+        self._tasks = min(cores, 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
 
         numbered = _with_delivery(rows, arrival, n_deliveries)
         if closing:
@@ -53,7 +53,9 @@ class Replay:
             marks = self.spark.range(n_deliveries - 1, n_deliveries + 1, numPartitions=1)
             marks = marks.select(F.col("id").alias("delivery"), end_of_input().alias(arrival))
             numbered = numbered.unionByName(marks, allowMissingColumns=True)
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        # A table in arrival order would otherwise leave each delivery in a few files, read by a few tasks.
+        file_rows = max(_MIN_TASK_ROWS, n_rows // n_deliveries // self._tasks)
+        numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self._waiting)
         self._storage.make_folder(self.inbox)
 
     def stream(self) -> DataFrame:
@@ -61,15 +63,12 @@ class Replay:
 
     def play(self, start: Callable[[Trigger], StreamingQuery | Stages]) -> None:
         """Start the jobs, let each delivery pass through all of them, and stop them."""
-        conf = {
-            "spark.sql.shuffle.partitions": self._state_partitions,
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-        }
-        with scoped_conf(self.spark, conf):
+        only_batches_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        with stream_conf(self.spark, self._tasks), scoped_conf(self.spark, only_batches_with_data):
             started = start(WITHOUT_PAUSE)
-        with started if isinstance(started, Stages) else Stages([started]) as stages:
-            for _ in self.deliveries():
-                stages.drain()
+            with started if isinstance(started, Stages) else Stages([started]) as stages:
+                for _ in self.deliveries():
+                    stages.drain()
 
     def deliveries(self) -> Iterator[int]:
         """Each step lets the next delivery arrive in the inbox, and gives its number."""

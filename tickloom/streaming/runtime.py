@@ -1,12 +1,13 @@
 """Starting, draining and stopping streaming queries."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import scoped_conf
+from tickloom.session import is_local, scoped_conf
 from tickloom.sources.topics import BatchWriter
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -16,6 +17,18 @@ EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
+def stream_conf(spark: SparkSession, tasks: int | None = None) -> AbstractContextManager[None]:
+    """Settings to run streams under: state spread over `tasks` partitions, by default one per core."""
+    conf = {"spark.sql.shuffle.partitions": tasks or spark.sparkContext.defaultParallelism}
+    if is_local(spark):
+        # On a local disk the default manager starts several processes for every file that it renames.
+        conf[_FILE_MANAGER_SETTING] = spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)
+    return scoped_conf(spark, conf)
+
 
 def start_stream(
     rows: DataFrame, output: str | BatchWriter, checkpoint: str, trigger: Trigger = EVERY_SECOND, mode: str = "append"
@@ -28,18 +41,16 @@ def start_stream(
 
 
 def catch_up(spark: SparkSession, start: Callable[[Trigger], StreamingQuery]) -> None:
-    """Run a query over all the input there is now, with its state spread over the available cores."""
-    with scoped_conf(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
-        query = start(UNTIL_CAUGHT_UP)
-    with Stages([query]):
-        query.awaitTermination()
+    """Run a query over all the input there is now, and stop it."""
+    with stream_conf(spark), Stages([start(UNTIL_CAUGHT_UP)]) as stages:
+        stages.wait()
 
 
-@dataclass
+@dataclass(frozen=True)
 class Stages:
     """Queries that run together, upstream first. Leaving a `with` block stops them all."""
 
-    queries: Sequence[StreamingQuery] = field(default_factory=list)
+    queries: Sequence[StreamingQuery]
 
     def drain(self) -> None:
         """Wait until all input so far has passed through every stage."""
