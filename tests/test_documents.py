@@ -1,6 +1,8 @@
 """Reading and writing JSON documents. The damaged texts are made up for the tests."""
 
 import json
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -118,3 +120,44 @@ def test_drift_names_the_type_of_each_field_as_written(spark):
     types = "integer fraction fraction string null object array boolean string integer string string integer".split()
     expected = [(name, json_type, 0.5) for name, json_type in zip([*"abcdefghijkl", ""], types)]
     assert_same_rows(drift.select("field_name", "json_type", "record_share"), expected)
+
+
+def random_documents(n):
+    """Random objects, of which every other one has a character dropped or slipped in."""
+    rng = random.Random(11)
+    names = ['"price"', '"size"', '"symbol"', '"isContinuous"', '"pr\\u0069ce"', '"k20"', '"a\\":\\"b"', '""']
+    values = ["0", "-12", "305", "2.50", "1E-7", "9" * 25, "true", "null", '""', '"15"', '"\\\\"', '"\\u00e9\\"}"']
+    values += ["[]", '["x", 20]', '{"size": 4, "size": "x"}']
+    for _ in range(n):
+        text = "{" + ", ".join(f"{rng.choice(names)} : {rng.choice(values)}" for _ in range(rng.randrange(6))) + "}"
+        spot = rng.randrange(len(text))
+        yield rng.choice([text, text[:spot] + rng.choice(['', '', *'"\\{}[],:0 \t']) + text[spot + rng.randrange(2) :]])
+
+
+def python_reading(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_decoding_agrees_with_pythons_parser(spark):
+    def expected(document):
+        price, size, flag = (document.get(name) for name in ("price", "size", "isContinuous"))
+        fields = {"price": float(price)} if type(price) in (int, float) else {}
+        fields |= {"trade_size": size} if type(size) is int and abs(size) < 2**63 else {}
+        return fields | ({"is_continuous": flag} if type(flag) is bool else {})
+
+    texts = list(random_documents(5_000))
+    found = decoded(spark, TICK.only("price", "trade_size", "is_continuous"), texts)
+    for text, document, result in zip(texts, map(python_reading, texts), found):
+        assert result == (document is not None, expected(document or {})), text
+
+
+def test_drift_agrees_with_pythons_parser(spark):
+    types = {int: "integer", float: "fraction", str: "string", bool: "boolean", list: "array", dict: "object"}
+    texts = list(random_documents(5_000))
+    counts = Counter((k, types.get(type(v), "null")) for text in texts for k, v in (python_reading(text) or {}).items())
+    drift = schema_drift(table(spark, "raw_records", map(record, texts)))
+    assert_same_rows(drift.select("field_name", "json_type", "n_records"), [(*key, n) for key, n in counts.items()])

@@ -13,13 +13,12 @@ _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "U
 
 _END_MARK = "_end_of_document_"
 _FLAWED = "flawed"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# A string and, if it names a field that holds a string, that one too. The groups skip only the latter's body.
+_STRINGS = rf'(")({_STRING_BODY}")(?:(\s*+:\s*+"){_STRING_BODY}("))?'
 _ZONED_TIME = r"\A\+?\d{4,}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _YEAR_10000_MICROS = 253_402_300_800_000_000
 
-# What `schema_of_variant` calls the JSON values that each field type accepts.
-_ACCEPTED = {"double": "^(BIGINT|DECIMAL|DOUBLE)", "long": "^BIGINT", "boolean": "^BOOLEAN"}
-
 
 def with_document(rows: DataFrame, source: str, schema: T.StructType, name: str = "document") -> DataFrame:
     """Add column `name`: the text or bytes in `source` read as `schema`, or null if no document.
@@ -35,8 +34,9 @@ def with_document(rows: DataFrame, source: str, schema: T.StructType, name: str
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FLAWED},
     )
     # A typed parse keeps the earlier value of a repeated name when the last one is mistyped, so the
-    # rare documents with a mistyped field are read again for the JSON types of their last values.
-    last_values = F.when(F.col("_parsed")[_FLAWED].isNotNull(), F.from_json(text, _untyped(schema)))
+    # rare documents with a mistyped field are read again, as text, for their last values.
+    as_text = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(schema))
+    last_values = F.when(F.col("_parsed")[_FLAWED].isNotNull(), as_text)
     found = F.col("_parsed.items")
     is_whole = (F.size(found) == 2) & F.get(found, 1)[_END_MARK]
     document = F.when(is_whole, _without_mistyped(F.get(found, 0), F.col("_last_values"), schema))
@@ -53,12 +53,18 @@ def to_document(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), _WRITING).cast("binary")
 
 
-def field_types(document: Column) -> Column:
-    """Array of (field_name, json_type) for the top-level fields of the text of a valid document."""
-    # Every JSON string gets a leading letter, which keeps "1" apart from 1 once both are text.
-    tagged = F.regexp_replace(document, _JSON_STRING, '"s$1"')
+def layout_of(text: Column) -> Column:
+    """`text` with its fields' strings emptied and all digits reduced to 1, so like documents become equal.
+
+    It is a document exactly if `text` is, and has the same types. Every field name gains a leading 1.
+    """
+    return F.regexp_replace(F.try_validate_utf8(text), f"{_STRINGS}|[1-9][0-9]*+", r"$1\1$2$3$4")
+
+
+def field_types(layout: Column) -> Column:
+    """Array of (field_name, json_type) for the top-level fields of a document's `layout_of`."""
     return F.transform(
-        F.map_entries(F.from_json(tagged, "map<string, string>")),
+        F.map_entries(F.from_json(layout, "map<string, string>")),
         lambda field: F.struct(
             F.substr(field["key"], F.lit(2)).alias("field_name"), _json_type(field["value"]).alias("json_type")
         ),
@@ -67,8 +73,8 @@ def field_types(document: Column) -> Column:
 
 def epoch_time(text: Column) -> Column:
     """Digits as microseconds since 1970; null for other text and from the year 10000 on."""
-    micros = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
-    return F.timestamp_micros(F.when(micros < _YEAR_10000_MICROS, text.try_cast("long")))
+    micros = text.try_cast("long")
+    return F.when(text.rlike(r"\A[0-9]+\z") & (micros < _YEAR_10000_MICROS), F.timestamp_micros(micros))
 
 
 def zoned_time(text: Column) -> Column:
@@ -81,28 +87,29 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _untyped(data_type: T.DataType) -> T.DataType:
+def _all_text(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(field.name, _untyped(field.dataType)) for field in data_type])
-    return T.VariantType() if data_type.typeName() in _ACCEPTED else data_type
+        return T.StructType([T.StructField(field.name, _all_text(field.dataType)) for field in data_type])
+    return T.StringType()
 
 
 def _without_mistyped(value: Column, last_value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         fields = [_without_mistyped(value[f.name], last_value[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
-    if accepted := _ACCEPTED.get(data_type.typeName()):
-        return F.when(last_value.isNull() | F.schema_of_variant(last_value).rlike(accepted), value)
-    return value
+    if data_type == T.StringType():
+        return value
+    fits = last_value.isin("true", "false") if data_type == T.BooleanType() else last_value.try_cast(data_type).isNotNull()
+    return F.when(last_value.isNull() | fits, value)
 
 
-def _json_type(tagged: Column) -> Column:
+def _json_type(stand_in: Column) -> Column:
     return (
-        F.when(tagged.isNull(), "null")
-        .when(tagged.startswith("s"), "string")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.startswith("["), "array")
-        .when(tagged.isin("true", "false"), "boolean")
-        .when(tagged.rlike(r"\A-?[0-9]+\z"), "integer")
+        F.when(stand_in.isNull(), "null")
+        .when(stand_in == "", "string")
+        .when(stand_in.startswith("{"), "object")
+        .when(stand_in.startswith("["), "array")
+        .when(stand_in.isin("true", "false"), "boolean")
+        .when(stand_in.isin("0", "1", "-0", "-1"), "integer")
         .otherwise("fraction")
     )

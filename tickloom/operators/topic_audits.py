@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
-from tickloom.functions.documents import field_types, with_document
+from tickloom.functions.documents import field_types, layout_of
 from tickloom.operators.codec import TICK
 from tickloom.operators.ordered import OrderedGroups, max_before
 from tickloom.sources.storage import durable
@@ -88,30 +88,29 @@ def key_audit(records: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Per day, every top-level field and JSON type that the raw topic carries, and how often.
 
-    Most records share one of a few layouts, so layouts are counted first and then taken apart.
+    Most records share one of a few layouts, so layouts are counted first and only they are parsed.
     """
     totals = [
         F.sum("n_records").alias("n_records"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     ]
-    layouts = durable(
-        TICK.only("symbol")
-        .decode(records)
-        .where("is_document")
-        .select(
+    counted = (
+        records.select(
             utc_date("appended_at").alias("append_date"),
-            field_types(F.col("record_value").cast("string")).alias("fields"),
+            layout_of(F.col("record_value").cast("string")).alias("record_value"),
             F.lit(1).alias("n_records"),
             F.col("appended_at").alias("first_seen"),
             F.col("appended_at").alias("last_seen"),
         )
-        .groupBy("append_date", "fields")
+        .groupBy("append_date", "record_value")
         .agg(*totals)
     )
+    layouts = TICK.only("symbol").decode(durable(counted)).where("is_document")
     days = layouts.groupBy("append_date").agg(F.sum("n_records").alias("day_records"))
     return (
-        layouts.select("*", F.inline(_last_of_each_name(F.col("fields"))))
+        layouts.withColumn("fields", field_types(F.col("record_value")))
+        .select("*", F.inline(_last_of_each_name(F.col("fields"))))
         .groupBy("append_date", "field_name", "json_type")
         .agg(*totals)
         .join(days, "append_date")
