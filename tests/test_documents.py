@@ -149,7 +149,7 @@ def test_decoding_agrees_with_pythons_parser(spark):
         fields |= {"trade_size": size} if type(size) is int and abs(size) < 2**63 else {}
         return fields | ({"is_continuous": flag} if type(flag) is bool else {})
 
-    texts = list(random_documents(5_000))
+    texts = list(random_documents(20_000))
     found = decoded(spark, TICK.only("price", "trade_size", "is_continuous"), texts)
     for text, document, result in zip(texts, map(python_reading, texts), found):
         assert result == (document is not None, expected(document or {})), text
@@ -157,7 +157,7 @@ def test_decoding_agrees_with_pythons_parser(spark):
 
 def test_drift_agrees_with_pythons_parser(spark):
     types = {int: "integer", float: "fraction", str: "string", bool: "boolean", list: "array", dict: "object"}
-    texts = list(random_documents(5_000))
+    texts = list(random_documents(20_000))
     counts = Counter((k, types.get(type(v), "null")) for text in texts for k, v in (python_reading(text) or {}).items())
     drift = schema_drift(table(spark, "raw_records", map(record, texts)))
     assert_same_rows(drift.select("field_name", "json_type", "n_records"), [(*key, n) for key, n in counts.items()])

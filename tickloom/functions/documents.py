@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
-
 _END_MARK = "_end_of_document_"
 _FLAWED = "flawed"
+
+_READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAWED}
+_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
+
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # A string and, if it names a field that holds a string, that one too. The groups skip only the latter's body.
 _STRINGS = rf'(")({_STRING_BODY}")(?:(\s*+:\s*+"){_STRING_BODY}("))?'
@@ -20,30 +21,29 @@ _ZONED_TIME = r"\A\+?\d{4,}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\
 _YEAR_10000_MICROS = 253_402_300_800_000_000
 
 
-def with_document(rows: DataFrame, source: str, schema: T.StructType, name: str = "document") -> DataFrame:
-    """Add column `name`: the text or bytes in `source` read as `schema`, or null if no document.
+def with_document(rows: DataFrame, source: str, schema: T.StructType) -> DataFrame:
+    """Add `document`: the text or bytes in `source` read as `schema`, or null if they are no document.
 
     `from_json` stops after the first value, so the text is parsed as the first item of a list whose
     second item marks the end: anything cut off or trailing keeps the parser from reaching the mark.
+
+    That one parse settles nearly every row. Where a field fails, though, Spark carries on even past a
+    syntax error and keeps the earlier value of a repeated name, so these few rows get a second look.
     """
     text = F.col(source).cast("string")
-    items = T.ArrayType(T.StructType([*schema, T.StructField(_END_MARK, T.BooleanType())]))
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]}}')),
-        T.StructType().add("items", items).add(_FLAWED, T.StringType()),
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FLAWED},
-    )
-    # A typed parse keeps the earlier value of a repeated name when the last one is mistyped, so the
-    # rare documents with a mistyped field are read again, as text, for their last values.
-    as_text = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(schema))
-    last_values = F.when(F.col("_parsed")[_FLAWED].isNotNull(), as_text)
-    found = F.col("_parsed.items")
+    flaw = T.StructField(_FLAWED, T.StringType())
+    items = T.StructField("items", T.ArrayType(T.StructType([*schema, T.StructField(_END_MARK, T.BooleanType())])))
+    marked = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    found, is_flawless = F.col("_parsed.items"), F.col("_parsed")[_FLAWED].isNull()
     is_whole = (F.size(found) == 2) & F.get(found, 1)[_END_MARK]
-    document = F.when(is_whole, _without_mistyped(F.get(found, 0), F.col("_last_values"), schema))
+    has_valid_syntax = F.from_json(text, T.StructType([flaw]), _READING)[_FLAWED].isNull()
+    last_values = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(schema))
+    fields = _without_mistyped(F.get(found, 0), F.col("_last_values"), schema)
     return (
-        rows.withColumn("_parsed", parsed)
-        .withColumn("_last_values", last_values)
-        .withColumn(name, _evaluated_once(document))
+        rows.withColumn("_parsed", F.from_json(marked, T.StructType([items, flaw]), _READING))
+        .withColumn("_last_values", F.when(~is_flawless, last_values))
+        .withColumn("document", _evaluated_once(F.when(is_whole & (is_flawless | has_valid_syntax), fields)))
         .drop("_parsed", "_last_values")
     )
 
