@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.made_up import payload
+from tests.made_up import land, payload, record, tick
 from tests.support import JOBS, STATEMENTS, assert_matches_sql, assert_same_rows, data_dir
-from tests.worked_example import BAR_COLUMNS, BATCHES, PIECES
+from tests.worked_example import BAR_COLUMNS, BATCHES, PIECES, RECORDS
 from tickloom.cli import main
+from tickloom.streaming.views import VIEWS
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -28,11 +29,30 @@ def test_an_unknown_job_is_refused():
         main(["run", "no_such_job", "--data", "anywhere"])
 
 
-def test_the_live_application_takes_frames_landed_as_json_lines(spark, tmp_path):
-    texts = [json.dumps({"event": "data", "data": payload(row)}) for row in BATCHES[0]]
-    lines = [json.dumps({"frame_id": number, "frame_text": text}) for number, text in enumerate(texts)]
+def test_a_job_with_a_store_goes_on_where_it_left_off(spark, tmp_path):
+    for number, records in enumerate(RECORDS):
+        land(tmp_path / "raw_records.parquet", "raw_records", records)
+        output = str(tmp_path / f"tally-{number}")
+        main(["run", "tick_archive_load", f"--data={tmp_path}", f"--store={tmp_path}/store", f"--output={output}"])
+    assert sum(row.n_records for row in spark.read.parquet(output).collect()) == 9
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/store/archive/ticks").groupBy("batch_id").count(), [(0, 4), (1, 4)])
+
+
+@pytest.mark.parametrize("feed_format", ["json", "text"])
+def test_the_live_application_takes_frames_landed_as_lines(spark, tmp_path, feed_format):
+    lines = [json.dumps({"event": "data", "data": payload(row)}) for row in [*BATCHES[1], tick(0, symbol="0050")]]
+    if feed_format == "json":
+        lines = [json.dumps({"frame_id": number, "frame_text": text}) for number, text in enumerate(lines)]
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "frames.jsonl").write_text("\n".join(lines))
+    (tmp_path / "feed" / "frames").write_text("\n".join(lines) + "\n")
     paths = [f"--{name}={tmp_path / name}" for name in ("feed", "raw-topic", "bar-topic", "checkpoints", "output")]
-    main(["live", *paths, "--feed-format", "json", "--symbols", "2330", "--once"])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "output")).select(BAR_COLUMNS), PIECES[0][1:])
+    main(["live", *paths, "--feed-format", feed_format, "--symbols", "2330", "--once"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output")).select(BAR_COLUMNS), PIECES[1])
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_every_view_follows_a_raw_topic(spark, tmp_path, view):
+    later = [record(payload(tick(second, 500.0, symbol="2330")), second) for second in (70, 900)]
+    topic = land(tmp_path / "raw", "raw_records", [*RECORDS[0], *RECORDS[1], *later])
+    main(["follow", view, f"--raw-topic={topic}", f"--folder={tmp_path}/view", "--start=earliest", "--once"])
+    assert spark.read.parquet(f"{tmp_path}/view/{'ticks' if view == 'archive' else 'table'}").count() > 0

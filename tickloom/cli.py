@@ -1,20 +1,23 @@
-"""The command line: `live` runs the streaming application, `run` one job, and `jobs` lists them."""
+"""The command line: `live` and `follow` run streams, `run` runs one job, and `jobs` lists the jobs."""
 
 import argparse
 import inspect
 import json
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import catalog
-from tickloom.session import build_session
+from tickloom.session import build_session, scoped_conf
 from tickloom.sources.feed import DEFAULT_SYMBOLS, FEED_FORMATS, watchlist_of
+from tickloom.sources.storage import STORE_SETTING
 from tickloom.sources.topics import Start, open_topic
 from tickloom.streaming.live import LiveSettings, start_live
+from tickloom.streaming.runtime import Stages, stream_conf
+from tickloom.streaming.views import VIEWS, ViewSettings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,41 +37,58 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
+    run.add_argument("--store", help="folder in which jobs keep their tables from one run to the next")
     run.set_defaults(command=_run_job)
 
-    live = commands.add_parser("live", help="turn feed frames into published bars until stopped")
+    live = commands.add_parser("live", parents=[_stream_options()], help="turn feed frames into published bars")
     live.add_argument("--feed", required=True, help="folder in which feed frames land")
     live.add_argument("--feed-format", choices=FEED_FORMATS, default="parquet")
-    live.add_argument("--raw-topic", required=True, type=open_topic, help="a folder, or kafka://host:port/raw_data")
-    live.add_argument("--bar-topic", required=True, type=open_topic, help="likewise, for the bars")
+    live.add_argument("--bar-topic", required=True, type=open_topic, help="a folder, or kafka://host:port/name")
     live.add_argument("--checkpoints", required=True, help="folder in which the stages save their progress")
     live.add_argument("--output", help="Parquet folder for the bars read back; by default they are shown")
-    live.add_argument("--start", type=_start, default="latest", help='latest, earliest or offsets like {"0": 120}')
     live.add_argument("--width", type=int, default=1, help="seconds per bar")
-    live.add_argument("--every", default="1 second", help="time between micro-batches")
-    live.add_argument("--once", action="store_true", help="stop when the frames landed so far are through")
-    watch = live.add_mutually_exclusive_group()
-    watch.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols whose trades to watch")
-    watch.add_argument("--watchlist", help="Parquet table of the (channel, symbol) pairs to watch")
     live.set_defaults(command=_run_live)
+
+    follow = commands.add_parser("follow", parents=[_stream_options()], help="keep a live view of the raw topic")
+    follow.add_argument("view", choices=VIEWS)
+    follow.add_argument("--folder", required=True, help="folder for the view's table and checkpoint")
+    follow.set_defaults(command=_run_view)
     return parser
 
 
+def _stream_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--raw-topic", required=True, type=open_topic, help="a folder, or kafka://host:port/name")
+    options.add_argument("--start", type=_start, default="latest", help='latest, earliest or offsets like {"0": 120}')
+    options.add_argument("--every", default="1 second", help="time between micro-batches")
+    options.add_argument("--once", action="store_true", help="stop when the input so far is through")
+    watch = options.add_mutually_exclusive_group()
+    watch.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols whose trades to watch")
+    watch.add_argument("--watchlist", help="Parquet table of the (channel, symbol) pairs to watch")
+    return options
+
+
 def _start(text: str) -> Start:
-    return text if text in ("latest", "earliest") else {int(p): int(o) for p, o in json.loads(text).items()}
+    return text if text in ("latest", "earliest") else {int(p): int(o) for p, o in dict(json.loads(text)).items()}
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
 
 
+def _watchlist(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return spark.read.parquet(arguments.watchlist) if arguments.watchlist else watchlist_of(spark, arguments.symbols)
+
+
 def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in catalog().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = catalog()[arguments.job](_session(arguments), arguments.data)
+    spark = _session(arguments)
+    with scoped_conf(spark, {STORE_SETTING: arguments.store} if arguments.store else {}):
+        result = catalog()[arguments.job](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -77,21 +97,31 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _run_live(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    watchlist = spark.read.parquet(arguments.watchlist) if arguments.watchlist else watchlist_of(spark, arguments.symbols)
     settings = LiveSettings(
         feed_path=arguments.feed,
         feed_format=arguments.feed_format,
         raw_topic=arguments.raw_topic,
         bar_topic=arguments.bar_topic,
         checkpoints=arguments.checkpoints,
-        watchlist=watchlist,
+        watchlist=_watchlist(spark, arguments),
         output=arguments.output,
         start=arguments.start,
         width=arguments.width,
         trigger={"processingTime": arguments.every},
     )
-    with _stop_request() as stop, start_live(spark, settings) as stages:
-        if arguments.once:
+    _keep_running(spark, lambda: start_live(spark, settings), arguments.once)
+
+
+def _run_view(arguments: argparse.Namespace) -> None:
+    spark, trigger = _session(arguments), {"processingTime": arguments.every}
+    watchlist = _watchlist(spark, arguments)
+    settings = ViewSettings(arguments.raw_topic, watchlist, arguments.folder, trigger, arguments.start)
+    _keep_running(spark, lambda: Stages([VIEWS[arguments.view](settings)]), arguments.once)
+
+
+def _keep_running(spark: SparkSession, start: Callable[[], Stages], once: bool) -> None:
+    with stream_conf(spark), _stop_request() as stop, start() as stages:
+        if once:
             stages.drain()
         else:
             stages.wait(stop.is_set)

@@ -1,11 +1,12 @@
 """Average price lines: moving, running, exponential and per trade."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import summable_parts
@@ -123,19 +124,17 @@ def _starting_averages(bars: DataFrame, rates: dict[str, float]) -> DataFrame:
     aged = bars.withColumn("age", F.row_number().over(along_day(F.desc("bar_start"))) - 1)
     days = aged.groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("n_bars"),
-        F.min_by("vwap", "bar_start").alias("first_vwap"),
+        F.min_by("vwap", "bar_start").alias("first"),
         *[F.sum(rate * F.col("vwap") * F.pow(F.lit(1 - rate), "age")).alias(line) for line, rate in rates.items()],
     )
-    history = Window.partitionBy("symbol").orderBy("trade_date")
-    days = days.withColumns(
-        {
-            "earlier": F.collect_list(F.struct("n_bars", *rates)).over(history.rowsBetween(*EARLIER_ROWS)),
-            "first_vwap": F.first("first_vwap").over(history),
-        }
-    )
 
-    def chained(line: str) -> Column:
-        decay = F.lit(1 - rates[line])
-        return F.aggregate("earlier", "first_vwap", lambda ema, day: ema * F.pow(decay, day["n_bars"]) + day[line])
+    def chain(history: pa.Table) -> pa.Table:
+        history = history.sort_by("trade_date")
+        starts = history.select(SYMBOL_DAY)
+        for line, rate in rates.items():
+            effects = zip((1 - rate) ** history["n_bars"].to_numpy(), history[line].to_numpy())
+            values = accumulate(effects, lambda ema, day: ema * day[0] + day[1], initial=history["first"][0].as_py())
+            starts = starts.append_column(line, [list(values)[:-1]])
+        return starts
 
-    return days.select(*SYMBOL_DAY, *[chained(line).alias(line) for line in rates])
+    return days.groupBy("symbol").applyInArrow(chain, "symbol string, trade_date date, ema_fast double, ema_slow double")

@@ -121,3 +121,12 @@ BAR = DocumentFormat(
         Field("current_time", "zoned_time", "published_at"),
     ]
 )
+
+
+def topic_ticks(records: DataFrame) -> DataFrame:
+    """Raw topic records in the shape of the `ticks` table, so that any tick job can run on the topic.
+
+    A record's offset serves as `tick_id`. It is unique within a partition, and so within a symbol.
+    """
+    arrival = {"log_offset": "tick_id", "appended_at": "received_at"}
+    return TICK.decode(records).withColumnsRenamed(arrival).select("tick_id", *TICK.columns, "received_at")

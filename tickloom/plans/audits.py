@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import feed, published_bars, quality, topic_audits
 from tickloom.plans import sql
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import job_folder
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC
 from tickloom.streaming.runtime import catch_up
@@ -14,7 +14,7 @@ from tickloom.streaming.stores import TickArchive
 
 def tick_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw topic as typed ticks by day, quarantine the rest, and account for every record."""
-    archive = TickArchive(run_folder(spark, "archive"))
+    archive = TickArchive(job_folder(spark, "archive"))
     catch_up(spark, lambda trigger: archive.start(stream_table(spark, data_dir, "raw_records"), trigger))
     return archive.tally(spark)
 
@@ -46,7 +46,7 @@ QUALIFY tick_id = max(tick_id) OVER trade
 
 def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ticks into a clean table and a quarantine, and list every rule that a tick broke."""
-    folder = run_folder(spark, "validation")
+    folder = job_folder(spark, "validation")
     quarantine = quality.split_valid(read_table(spark, data_dir, "ticks"), f"{folder}/clean", f"{folder}/quarantine")
     return quarantine.select("tick_id", F.explode("broken_rules").alias("rule_name"), "symbol")
 

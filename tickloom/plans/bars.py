@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bar_store, bars, clipping, summaries
 from tickloom.plans import sql
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import job_folder
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.runtime import catch_up
 from tickloom.streaming.stores import start_bar_table
@@ -20,7 +20,7 @@ VWAP_BARS_1S_SQL = f"WITH {sql.TICKS} SELECT {sql.BAR} FROM timed GROUP BY symbo
 
 def bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bars from five seconds to a day wide, so that a chart can zoom out."""
-    return bar_store.store_rollups(read_table(spark, data_dir, "ticks"), run_folder(spark, "rollups")).drop("trade_date")
+    return bar_store.store_rollups(read_table(spark, data_dir, "ticks"), job_folder(spark, "rollups")).drop("trade_date")
 
 
 BAR_ROLLUPS_SQL = f"""
@@ -35,7 +35,7 @@ FROM widened GROUP BY ALL
 
 def feed_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a stored table of one-second bars straight from the landed frames, as after an outage."""
-    return bar_store.backfill_bars(read_table(spark, data_dir, "feed_frames"), run_folder(spark, "backfill"))
+    return bar_store.backfill_bars(read_table(spark, data_dir, "feed_frames"), job_folder(spark, "backfill"))
 
 
 FEED_REPLAY_BACKFILL_SQL = f"""
@@ -49,7 +49,7 @@ SELECT {sql.day_of("bar_start")} AS trade_date, {sql.BAR} FROM once GROUP BY sym
 
 def late_tick_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ticks into a stored bar table by day of arrival; late ones correct the bars of earlier days."""
-    ticks, table = read_table(spark, data_dir, "ticks"), bar_store.loaded_bar_table(run_folder(spark, "loaded-bars"))
+    ticks, table = read_table(spark, data_dir, "ticks"), bar_store.loaded_bar_table(job_folder(spark, "loaded-bars"))
     for load_date in bar_store.load_dates(ticks):
         bar_store.apply_load(table, ticks, load_date)
     return table.read(spark).drop("trade_date")
@@ -64,7 +64,7 @@ FROM timed GROUP BY symbol, bar_start
 
 def bar_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bar topic's pieces into a stored table of whole bars, ignoring replays."""
-    table = bar_store.published_bar_table(run_folder(spark, "bar-table"))
+    table = bar_store.published_bar_table(job_folder(spark, "bar-table"))
     catch_up(spark, lambda trigger: start_bar_table(stream_table(spark, data_dir, "bar_records"), table, trigger))
     return table.read(spark).drop(*table.partition_by)
 

@@ -11,7 +11,7 @@ from tickloom.operators.feed import subscribed
 from tickloom.operators.published_bars import merge_pieces, read_bars
 from tickloom.operators.topic_audits import saved_position
 from tickloom.plans import sql
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import job_folder
 from tickloom.sources.stored import BatchFolder, read_stored
 from tickloom.sources.tables import read_table, stream_table, table_path
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic
@@ -24,7 +24,7 @@ BAR_JOB_GROUP = "bar_builder"
 
 def feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed frames of subscribed pairs into a raw topic, and list the records written."""
-    folder = run_folder(spark, "ingestion")
+    folder = job_folder(spark, "ingestion")
     topic = FolderTopic(f"{folder}/{RAW_TOPIC}")
     frames, watchlist = stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")
     catch_up(spark, lambda trigger: start_ingestion(frames, watchlist, topic, f"{folder}/checkpoint", trigger))
@@ -78,7 +78,7 @@ BAR_JOB_RESTART_SQL = RAW_TOPIC_TO_BAR_TOPIC_SQL
 
 def bar_job_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the bar job where its reader group last committed, and merge the pieces it publishes."""
-    folder = run_folder(spark, "bar-job")
+    folder = job_folder(spark, "bar-job")
     checkpoint = f"{folder}/checkpoint"
     raw_topic, bar_topic = FolderTopic(table_path(data_dir, "raw_records")), FolderTopic(f"{folder}/{BAR_TOPIC}")
     start = saved_position(read_table(spark, data_dir, "saved_offsets"), BAR_JOB_GROUP, RAW_TOPIC)
@@ -99,7 +99,7 @@ unread AS (SELECT * FROM raw_ticks JOIN saved USING (partition_id) WHERE log_off
 
 def bar_topic_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the bar topic from its beginning and return every bar document as a typed row."""
-    folder = run_folder(spark, "read-back")
+    folder = job_folder(spark, "read-back")
     topic, output = FolderTopic(table_path(data_dir, "bar_records")), f"{folder}/bars"
     catch_up(spark, lambda trigger: start_read_back(spark, topic, output, f"{folder}/checkpoint", trigger, "earliest"))
     return read_stored(spark, output, _READ_BACK_SCHEMA)
@@ -162,7 +162,7 @@ TICK_DECODE_SQL = f"WITH {sql.RAW_TICKS} SELECT partition_id, log_offset, {', '.
 
 def watchlist_replay_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived ticks of subscribed pairs to a raw topic again, and decode what was written."""
-    topic = FolderTopic(f"{run_folder(spark, 'republish')}/{RAW_TOPIC}")
+    topic = FolderTopic(f"{job_folder(spark, 'republish')}/{RAW_TOPIC}")
     ticks = subscribed(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "subscriptions"))
     topic.writer(spark)(TICK.encode(ticks, position=F.col("tick_id")), 0)
     return TICK.decode(topic.read(spark)).select(key_text(), *TICK.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans import sql
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import job_folder
 from tickloom.sources.stored import BatchFolder, read_stored
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
@@ -72,7 +72,7 @@ in_time AS (SELECT * FROM raw_ticks WHERE epoch_us(appended_at) - epoch_us(trade
 
 def stream_latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each symbol's latest price, quotes and cumulative volume."""
-    folder = run_folder(spark, "board")
+    folder = job_folder(spark, "board")
     board, ticks = PriceBoard(f"{folder}/board"), stream_table(spark, data_dir, "ticks")
     catch_up(spark, lambda trigger: board.start(ticks, f"{folder}/checkpoint", trigger))
     return board.read(spark)
@@ -171,7 +171,7 @@ def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate each day's raw topic, found in bounded memory."""
-    folder = run_folder(spark, "hot-keys")
+    folder = job_folder(spark, "hot-keys")
     days, updates = monitors.frequent_keys(stream_table(spark, data_dir, "raw_records")), BatchFolder(f"{folder}/updates")
     catch_up(spark, lambda trigger: start_stream(days, updates.write, f"{folder}/checkpoint", trigger, mode="update"))
     return monitors.current_hot_keys(updates.read(spark, days.schema))

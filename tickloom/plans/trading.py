@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import market, microstructure, sketches, summaries
 from tickloom.plans import sql
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import job_folder
 from tickloom.sources.tables import read_table
 
 
@@ -205,5 +205,5 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct trades and symbols, from small daily sketches that are stored."""
-    daily = sketches.store_daily_sketches(read_table(spark, data_dir, "ticks"), run_folder(spark, "sketches"))
+    daily = sketches.store_daily_sketches(read_table(spark, data_dir, "ticks"), job_folder(spark, "sketches"))
     return sketches.distinct_counts(daily)

@@ -5,25 +5,34 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.tables import SCHEMAS, stream_parquet
+from tickloom.sources.tables import stream_parquet
 
 # The channel and the symbols that are watched unless the settings name others.
 TRADES_CHANNEL = "trades"
 DEFAULT_SYMBOLS = ("2330", "0050", "00670L", "2454", "2603")
 
-FEED_FORMATS = ("parquet", "json")
+FEED_FORMATS = ("parquet", "json", "text")
+
+_FRAME_SCHEMA = "frame_id bigint, frame_text string"
+_IDS_PER_MILLISECOND = 1_000_000
 
 
 def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Follow the folder in which a feed client lands its frames, as Parquet files or JSON lines.
+    """Follow the folder in which a feed client lands its frames, and give their `frame_id` and `frame_text`.
 
-    Each row has the columns of the `feed_frames` table; only `frame_id` and `frame_text` are needed.
+    Parquet files and JSON lines hold these two columns. Text files hold one bare frame per line, and
+    their frames are numbered by the file's time and the line.
     """
-    if file_format not in FEED_FORMATS:
-        raise ValueError(f"frames can be landed as {' or '.join(FEED_FORMATS)}, not as {file_format}")
     if file_format == "parquet":
-        return stream_parquet(spark, path, SCHEMAS["feed_frames"])
-    return spark.readStream.schema(SCHEMAS["feed_frames"]).json(path, recursiveFileLookup=True)
+        return stream_parquet(spark, path, _FRAME_SCHEMA)
+    if file_format == "json":
+        return spark.readStream.schema(_FRAME_SCHEMA).json(path, recursiveFileLookup=True)
+    if file_format == "text":
+        files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
+        first_id = F.unix_millis("_metadata.file_modification_time") * _IDS_PER_MILLISECOND
+        lines = files.select(first_id.alias("first_id"), F.posexplode(F.split("value", "\n")))
+        return lines.select((F.col("first_id") + F.col("pos")).alias("frame_id"), F.col("col").alias("frame_text"))
+    raise ValueError(f"frames can be landed as {', '.join(FEED_FORMATS)}, not as {file_format}")
 
 
 def watchlist_of(spark: SparkSession, symbols: Iterable[str] = DEFAULT_SYMBOLS, channel: str = TRADES_CHANNEL) -> DataFrame:

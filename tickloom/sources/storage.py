@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_local
 
+STORE_SETTING = "spark.tickloom.store"
+
 
 class Storage:
     """The few file operations that DataFrame readers and writers don't offer."""
@@ -90,6 +92,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its tables: below `spark.tickloom.store` for later runs to go on with, else a fresh path."""
+    store = spark.conf.get(STORE_SETTING, None)
+    return f"{store.rstrip('/')}/{job}" if store else run_folder(spark, job)
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a table in the shared folder, where no lost executor can take them.
 
