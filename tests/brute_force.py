@@ -16,7 +16,8 @@ Trade = namedtuple("Trade", "symbol day time price size tick_id")
 def trades(folder: str) -> list[Trade]:
     """The folder's trades in event order."""
     columns = "symbol, trade_date, trade_time, price, trade_size, tick_id"
-    return [Trade(*row) for row in rows_of(run_sql(f"WITH {sql.TICKS} SELECT {columns} FROM trades ORDER BY seq", folder))]
+    ordered = run_sql(f"WITH {sql.TICKS} SELECT {columns} FROM trades ORDER BY seq", folder)
+    return [Trade(*row) for row in rows_of(ordered)]
 
 
 def grouped(rows: Iterable, key: Callable) -> dict:

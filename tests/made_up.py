@@ -123,7 +123,8 @@ def _awkward_ticks(rng: random.Random) -> list[dict]:
             volumes[symbol] += size + (rng.random() < 0.05)
             bid = cents[symbol] - rng.choice([0, 5, 10])
             row = tick(now, cents[symbol] / 100, size, symbol=symbol, bid=bid / 100, ask=(bid + 10) / 100)
-            row |= {"volume": volumes[symbol], "is_continuous": continuous, "serial": str(serial), "channel_id": 'a"\\\n'}
+            row |= {"volume": volumes[symbol], "is_continuous": continuous, "serial": str(serial)}
+            row["channel_id"] = 'a"\\\n'
             row |= {"exchange_code": rng.choice("XY"), "market": rng.choice(["M", "m", ""]), "security_type": "EQUITY"}
             row["received_at"] = at(now + rng.choice([0.05] * 25 + [-0.05, 3, 59, 60, 60.000001, 90_000]))
             rows.append(_soiled(rng, row))
@@ -151,7 +152,7 @@ def _soiled(rng: random.Random, row: dict) -> dict:
 
 def _payload_with_dirt(rng: random.Random, row: dict) -> dict:
     dirt = [{"price": "1.5"}, {"size": 2.0}, {"size": 2**63}, {"isContinuous": 1}, {"symbol": 50}, {"time": "12:00"}]
-    dirt += [{"time": str(row["trade_time"])}, {"volume": None}, {"Symbol": "X"}, {"route": {"price": [1]}}, {"bids": []}]
+    dirt += [{"time": str(row["trade_time"])}, {"volume": None}, {"Symbol": "X"}, {"route": {"price": [1]}, "bids": []}]
     return {**payload(row), **(rng.choice(dirt) if rng.random() < 0.1 else {})}
 
 

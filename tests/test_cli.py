@@ -35,7 +35,8 @@ def test_a_job_with_a_store_goes_on_where_it_left_off(spark, tmp_path):
         output = str(tmp_path / f"tally-{number}")
         main(["run", "tick_archive_load", f"--data={tmp_path}", f"--store={tmp_path}/store", f"--output={output}"])
     assert sum(row.n_records for row in spark.read.parquet(output).collect()) == 9
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/store/archive/ticks").groupBy("batch_id").count(), [(0, 4), (1, 4)])
+    stored = spark.read.parquet(f"{tmp_path}/store/archive/ticks")
+    assert_same_rows(stored.groupBy("batch_id").count(), [(0, 4), (1, 4)])
 
 
 @pytest.mark.parametrize("feed_format", ["json", "text"])

@@ -4,7 +4,6 @@ import json
 import random
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,14 +49,16 @@ TICK_DOCUMENTS = {
     '{"time": 1704067200000001}': {"trade_time": at(0.000001)},
     '{"time": "0001704067200000001"}': {"trade_time": at(0.000001)},
     '{"time": 253402300799999999}': {"trade_time": 253402300799999999},
-    **{f'{{"time": {time}}}': {} for time in ("253402300800000000", "-1", "1.5", "1e3", '""', '"1 "', '"1\\n"', "9" * 30)},
+    **{f'{{"time": {number}}}': {} for number in ("253402300800000000", "-1", "1.5", "1e3", "9" * 30)},
+    **{json.dumps({"time": text}): {} for text in ("", "1 ", "1\n", "+1")},
 }
 
 
 def decoded(spark, document_format, values):
     """For each value, `is_document` and the fields that are not null."""
     records = table(spark, "raw_records", [record(value) for value in values])
-    rows = sorted(rows_of(document_format.decode(records).select("log_offset", "is_document", *document_format.columns)))
+    columns = ["log_offset", "is_document", *document_format.columns]
+    rows = sorted(rows_of(document_format.decode(records).select(columns)))
     return [(row[1], {c: v for c, v in zip(document_format.columns, row[2:]) if v is not None}) for row in rows]
 
 
@@ -131,7 +132,7 @@ def random_documents(n):
     for _ in range(n):
         text = "{" + ", ".join(f"{rng.choice(names)} : {rng.choice(values)}" for _ in range(rng.randrange(6))) + "}"
         spot = rng.randrange(len(text))
-        yield rng.choice([text, text[:spot] + rng.choice(['', '', *'"\\{}[],:0 \t']) + text[spot + rng.randrange(2) :]])
+        yield rng.choice([text, text[:spot] + rng.choice(["", "", *'"\\{}[],:0 \t']) + text[spot + rng.randrange(2) :]])
 
 
 def python_reading(text):

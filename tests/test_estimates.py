@@ -13,7 +13,7 @@ from tickloom.operators.sketches import distinct_counts, store_daily_sketches
 from tickloom.plans import sql
 from tickloom.sources.stored import BatchFolder
 from tickloom.sources.tables import RECORD_SCHEMA, stream_parquet
-from tickloom.streaming.monitors import current_hot_keys, frequent_keys
+from tickloom.streaming.monitors import frequent_keys, hot_key_rows
 from tickloom.streaming.runtime import catch_up, start_stream
 
 
@@ -50,7 +50,8 @@ def test_feed_delay_quantiles(spark, folder):
 
 def test_distinct_trades(spark, folder):
     counts = f"""WITH {sql.TICKS} SELECT trade_date, count(*), count(DISTINCT (symbol, trade_date, serial)),
-        count(DISTINCT symbol) FROM timed WHERE symbol IS NOT NULL AND serial IS NOT NULL GROUP BY ROLLUP (trade_date)"""
+        count(DISTINCT symbol) FROM timed WHERE symbol IS NOT NULL AND serial IS NOT NULL
+        GROUP BY ROLLUP (trade_date)"""
     exact = {day: rest for day, *rest in rows_of(run_sql(counts, folder))}
     estimated = {day: rest for day, *rest in rows_of(JOBS["approx_distinct_trades"](spark, folder))}
     assert estimated.keys() == exact.keys()
@@ -92,4 +93,4 @@ def test_hot_keys_among_more_keys_than_the_sketch_holds(spark, tmp_path):
         inbox = land(tmp_path / "inbox", "raw_records", [record(None, record_key=key) for key in keys])
         days = frequent_keys(stream_parquet(spark, inbox, RECORD_SCHEMA))
         catch_up(spark, lambda trigger: start_stream(days, updates.write, str(tmp_path / "state"), trigger, "update"))
-    check_hot_keys(current_hot_keys(updates.read(spark, days.schema)), counts)
+    check_hot_keys(hot_key_rows(updates.latest(spark, days.schema, ["append_date"])), counts)

@@ -84,7 +84,8 @@ def test_long_chains_become_one_component_each(spark):
 
 def check_factor(spark, folder):
     symbols, n_returns, matrix = brute_force.correlations(brute_force.trades(folder))
-    found_symbols, found_returns, shares, loadings = zip(*sorted(rows_of(JOBS["market_factor_loadings"](spark, folder))))
+    found = sorted(rows_of(JOBS["market_factor_loadings"](spark, folder)))
+    found_symbols, found_returns, shares, loadings = zip(*found)
     eigenvalue, vector = np.linalg.eigvalsh(matrix)[-1], np.array(loadings)
     assert (list(found_symbols), list(found_returns)) == (symbols, n_returns)
     assert np.allclose(shares, eigenvalue / len(symbols), rtol=1e-6, atol=0)

@@ -131,11 +131,11 @@ def test_a_piece_whose_sizes_cancel_still_counts_in_the_whole(job):
 
 
 def test_read_back_shows_each_bar_once_on_the_console(job, tmp_path, capsys):
-    shown = []
+    shown, checkpoint = [], str(tmp_path / "reader")
     for records in RECORDS:
         job.receive(records)
         job.run()
-        catch_up(job.spark, lambda t: start_read_back(job.spark, job.bar_topic, None, str(tmp_path / "c"), t, "earliest"))
+        catch_up(job.spark, lambda t: start_read_back(job.spark, job.bar_topic, None, checkpoint, t, "earliest"))
         shown.append(capsys.readouterr().out)
     assert [("|110.0" in text, "|130.0" in text) for text in shown] == [(True, False), (False, True)]
 

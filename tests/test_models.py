@@ -37,7 +37,7 @@ def volume_examples(folder):
     trades = brute_force.trades(folder)
     minutes = brute_force.windows([t for t in trades if t.day == trades[-1].day], 60)
     sizes = {key: sum(t.size for t in minute) for key, minute in minutes.items()}
-    return [(symbol, start, sizes.get((symbol, start + 60_000_000), 0), size) for (symbol, start), size in sizes.items()]
+    return [(symbol, start, sizes.get((symbol, start + 60_000_000), 0), n) for (symbol, start), n in sizes.items()]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -112,7 +112,7 @@ def test_liquidity_classes_are_a_settled_clustering(spark, scale):
 
 @pytest.mark.parametrize("sizes", [[3], [3, 3, 3], [1, 1, 5, 5, 5, 9], [1, 2, 3, 4], [1] * 30 + [2, 3, 4, 5]])
 def test_few_distinct_profiles_get_a_class_each(spark, sizes):
-    rows = [tick(step, 10.0, size, symbol=f"S{n}", bid=9.9, ask=10.0) for n, size in enumerate(sizes) for step in range(20)]
+    rows = [tick(0, 10.0, size, symbol=f"S{n}", bid=9.9, ask=10.0) for n, size in enumerate(sizes) for _ in range(20)]
     found = {(row.log_size, row.cluster_id) for row in liquidity_classes(table(spark, "ticks", rows)).collect()}
     assert {cluster for _, cluster in found} == set(range(min(4, len(set(sizes)))))
     assert len({(round(size, 9), cluster) for size, cluster in found}) == len(set(sizes))

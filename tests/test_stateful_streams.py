@@ -97,7 +97,8 @@ def test_each_window_is_ranked_once(stepper):
     step = stepper(start=lambda *arguments: activity.start_leaders(*arguments, places=2, width=120))
     assert step(tick(0, size=5, symbol="C"), tick(1, size=5, symbol="B"), tick(2), tick(60, size=9)) == []
     assert_same_rows(step(arrival(122)), [(at(-60), 1, "B", 5, 10.0), (at(-60), 2, "C", 5, 10.0)])
-    assert_same_rows(step(arrival(300)), [(at(0), 1, "A", 10, 10.0), (at(0), 2, "B", 5, 10.0), (at(60), 1, "A", 9, 10.0)])
+    later = [(at(0), 1, "A", 10, 10.0), (at(0), 2, "B", 5, 10.0), (at(60), 1, "A", 9, 10.0)]
+    assert_same_rows(step(arrival(300)), later)
     assert step.state_rows == 0
 
 

@@ -38,7 +38,8 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
     backfill(tick(0, 10.0), tick(DAY, 20.0), tick(DAY + 1, 30.0))
     first_day = files_in(tmp_path / "trade_date=2024-01-01")
     bars = backfill(tick(DAY, 25.0))
-    assert_same_rows(bars.select("bar_start", "vwap_price_per_sec", "size_per_sec"), [(at(0), 10.0, 1), (at(DAY), 25.0, 1)])
+    expected = [(at(0), 10.0, 1), (at(DAY), 25.0, 1)]
+    assert_same_rows(bars.select("bar_start", "vwap_price_per_sec", "size_per_sec"), expected)
     assert files_in(tmp_path / "trade_date=2024-01-01") == first_day
 
 
@@ -90,7 +91,8 @@ def test_the_archive_stores_no_record_twice_and_keeps_bad_bytes(spark, tmp_path)
         forget_last_commit(tmp_path / "archive" / "checkpoint")
     tally = archive.tally(spark).select("outcome", "n_records", "total_size")
     assert_same_rows(tally, [("stored", 2, 2), ("not_json", 1, None), ("no_symbol", 1, 4)])
-    assert_same_rows(spark.read.parquet(f"{archive.path}/quarantine").select("record_value"), [(b"\xff{",), (b'{"size": 4}',)])
+    quarantine = spark.read.parquet(f"{archive.path}/quarantine")
+    assert_same_rows(quarantine.select("record_value"), [(b"\xff{",), (b'{"size": 4}',)])
     assert {"partition_id", "log_offset", "channel"} <= set(spark.read.parquet(f"{archive.path}/ticks").columns)
 
 
@@ -113,7 +115,8 @@ def test_validation_puts_every_tick_in_exactly_one_table(spark, tmp_path):
     good, bad = tick(0), tick(None, -1.0, symbol="a")
     quarantine = split_valid(table(spark, "ticks", [good, bad]), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "clean")).select("tick_id"), [(good["tick_id"],)])
-    assert_same_rows(quarantine.select("tick_id", "broken_rules"), [(bad["tick_id"], ["bad_symbol", "no_time", "bad_price"])])
+    expected = [(bad["tick_id"], ["bad_symbol", "no_time", "bad_price"])]
+    assert_same_rows(quarantine.select("tick_id", "broken_rules"), expected)
 
 
 def test_a_cluster_must_name_its_shared_folder():

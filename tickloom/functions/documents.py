@@ -99,8 +99,9 @@ def _without_mistyped(value: Column, last_value: Column, data_type: T.DataType)
         return F.when(value.isNotNull(), F.struct(*fields))
     if data_type == T.StringType():
         return value
-    fits = last_value.isin("true", "false") if data_type == T.BooleanType() else last_value.try_cast(data_type).isNotNull()
-    return F.when(last_value.isNull() | fits, value)
+    if data_type == T.BooleanType():
+        return F.when(last_value.isNull() | last_value.isin("true", "false"), value)
+    return F.when(last_value.isNull() | last_value.try_cast(data_type).isNotNull(), value)
 
 
 def _json_type(stand_in: Column) -> Column:

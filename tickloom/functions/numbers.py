@@ -9,7 +9,7 @@ _COARSE_UNIT = 2.0**26
 def summable_parts(name: str, value: Column) -> dict[str, Column]:
     """`value` as three columns that add up to it, for running sums from which something is taken away.
 
-    In a plain sum, one huge value rounds away the small ones after it. The first two parts are whole
+    In a plain sum, one huge value swallows the small ones after it. The first two parts are whole
     multiples of a unit and add up exactly, to beyond 1e23; the third is at most one half.
     """
     coarse, whole = F.rint(value / _COARSE_UNIT) * _COARSE_UNIT, F.rint(value)

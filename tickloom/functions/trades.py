@@ -21,10 +21,14 @@ def quote_side() -> Column:
     return F.when(has_spread(), F.when(F.col("price") >= F.col("ask"), 1).when(F.col("price") <= F.col("bid"), -1))
 
 
+def serial_number() -> Column:
+    """`serial` as a 64-bit integer, or null if it is other text."""
+    return F.when(F.col("serial").rlike(r"\A[+-]?[0-9]+\z"), F.col("serial").try_cast("long"))
+
+
 def event_order(tie_breaker: str = "tick_id") -> Column:
     """Sort key for the order in which trades happened; serials that are no integers come first."""
-    serial = F.when(F.col("serial").rlike(r"\A[+-]?[0-9]+\z"), F.col("serial").try_cast("long"))
-    return F.struct(F.col("trade_time").alias("time"), serial.alias("serial"), F.col(tie_breaker).alias("id"))
+    return F.struct(F.col("trade_time").alias("time"), serial_number().alias("serial"), F.col(tie_breaker).alias("id"))
 
 
 def arrival_order() -> Column:

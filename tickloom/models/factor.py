@@ -65,9 +65,8 @@ def _best_mix(vectors: DataFrame, basis: list[str]) -> tuple[int, float, dict[st
     def products(left: str, right: str) -> Column:
         return F.array(*[F.sum(F.col(left + a) * F.col(right + b)) for a, b in product(basis, basis)])
 
-    n_symbols, sums, *matrices = vectors.agg(
-        F.count("*"), F.array(*map(F.sum, basis)), products("", ""), products("", "image_"), products("image_", "image_")
-    ).first()
+    wanted = [products("", ""), products("", "image_"), products("image_", "image_")]
+    n_symbols, sums, *matrices = vectors.agg(F.count("*"), F.array(*map(F.sum, basis)), *wanted).first()
     if not n_symbols:
         return 0, 0.0, dict.fromkeys(basis, 0.0), 0.0
     overlap, projected, images = (np.reshape(matrix, (len(basis), -1)) for matrix in matrices)

@@ -2,8 +2,8 @@
 
 The model sees each return as a size class relative to the symbol's typical move. That puts all
 symbols on one scale, and keeps a wild print from claiming a state for itself. It is fitted by
-Baum-Welch: tasks run forward-backward over whole symbol-days, of at most 1,440 minutes, and Spark
-adds up their expected counts.
+Baum-Welch: tasks run forward-backward over whole symbol-days, of at most 1,440 minutes, and each
+task returns only its 21 expected counts.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ class RegimeModel:
 
     @classmethod
     def from_counts(cls, start: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> "RegimeModel":
-        start, transition, emission = ((c + 1) / (c + 1).sum(axis=-1, keepdims=True) for c in (start, transition, emission))
+        start, transition, emission = map(_smoothed_shares, (start, transition, emission))
         order = np.argsort(emission @ np.arange(_CLASSES), kind="stable")
         return cls(start[order], transition[np.ix_(order, order)], emission[order])
 
@@ -113,7 +113,8 @@ def _days(ticks: DataFrame) -> DataFrame:
     typical = returns.groupBy("symbol").agg(F.percentile_approx(F.nullifzero("move"), 0.5).alias("typical"))
     size_class = sum(F.when(F.col("move") > bound * F.col("typical"), 1).otherwise(0) for bound in _CLASS_BOUNDS)
     minute = F.struct("minute_start", "log_return", size_class.alias("size_class"))
-    return returns.join(typical, "symbol").groupBy(*SYMBOL_DAY).agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
+    days = returns.join(typical, "symbol").groupBy(*SYMBOL_DAY)
+    return days.agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
 
 
 def _expected_counts(days: DataFrame, model: RegimeModel) -> np.ndarray:
@@ -126,5 +127,9 @@ def _expected_counts(days: DataFrame, model: RegimeModel) -> np.ndarray:
     return np.sum([row.counts for row in per_task], axis=0) if per_task else np.empty(0)
 
 
+def _smoothed_shares(counts: np.ndarray) -> np.ndarray:
+    return (counts + 1) / (counts + 1).sum(axis=-1, keepdims=True)
+
+
 def _portions(days: pd.Series) -> Iterator[pd.Series]:
     return (days.iloc[first : first + _DAYS_AT_ONCE] for first in range(0, len(days), _DAYS_AT_ONCE))

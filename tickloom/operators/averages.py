@@ -137,4 +137,5 @@ def _starting_averages(bars: DataFrame, rates: dict[str, float]) -> DataFrame:
             starts = starts.append_column(line, [list(values)[:-1]])
         return starts
 
-    return days.groupBy("symbol").applyInArrow(chain, "symbol string, trade_date date, ema_fast double, ema_slow double")
+    schema = "symbol string, trade_date date, ema_fast double, ema_slow double"
+    return days.groupBy("symbol").applyInArrow(chain, schema)

@@ -111,5 +111,5 @@ def rollup_bars(ticks: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> Data
 
 
 def _tick_part(last_time: Column) -> Part:
-    order = F.col("order")
-    return Part(F.lit(1), trade_value(), "trade_size", last_time, stamped("volume", order), stamped("is_continuous", order))
+    last_values = [stamped(name, F.col("order")) for name in ("volume", "is_continuous")]
+    return Part(F.lit(1), trade_value(), "trade_size", last_time, *last_values)

@@ -44,7 +44,8 @@ def unit_returns(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
         minute_returns(ticks)
         .groupBy(*SYMBOL_DAY)
         .agg(day.alias("day"), F.sum(F.col("log_return") * F.col("log_return")).alias("squares"))
-        .withColumns({"n_returns": F.sum(F.size("day")).over(history), "length": F.sqrt(F.sum("squares").over(history))})
+        .withColumn("n_returns", F.sum(F.size("day")).over(history))
+        .withColumn("length", F.sqrt(F.sum("squares").over(history)))
         .where((F.col("n_returns") >= min_returns) & (F.col("length") > 0))
         .select(
             *SYMBOL_DAY,
@@ -55,7 +56,9 @@ def unit_returns(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     )
 
 
-def closest_peers(ticks: DataFrame, watched: DataFrame, places: int = 5, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
+def closest_peers(
+    ticks: DataFrame, watched: DataFrame, places: int = 5, block_symbols: int = BLOCK_SYMBOLS
+) -> DataFrame:
     """For each `symbol` in `watched`, the symbols that are most positively correlated with it."""
     market = durable(unit_returns(ticks))
     own = market.join(watched, "symbol", "left_semi")

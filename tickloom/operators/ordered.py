@@ -121,17 +121,15 @@ class OrderedGroups:
     def with_columns(self, **columns: Running) -> "OrderedGroups":
         """Add running calculations. Those of one call share a pass; a later call can use their results."""
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carries = (
-            self.split_rows.groupBy(*self.slice_keys)
-            .agg(*[running.summary.alias(name) for name, running in columns.items()])
-            .select(*self.slice_keys, *[r.over(F.col(name), across).alias(f"_{name}") for name, r in columns.items()])
-        )
-        rows = (
-            self.rows.join(F.broadcast(carries), self.slice_keys, "left")
-            .withColumns({name: r.combine(r.over(r.value, self._inside), F.col(f"_{name}")) for name, r in columns.items()})
-            .drop(*[f"_{name}" for name in columns])
-        )
-        return replace(self, rows=rows)
+        summaries, carries, results = [], {}, {}
+        for name, running in columns.items():
+            carry = f"_carry_{name}"
+            summaries.append(running.summary.alias(carry))
+            carries[carry] = running.over(F.col(carry), across)
+            results[name] = running.combine(running.over(running.value, self._inside), F.col(carry))
+        per_slice = self.split_rows.groupBy(self.slice_keys).agg(*summaries).withColumns(carries)
+        rows = self.rows.join(F.broadcast(per_slice), self.slice_keys, "left")
+        return replace(self, rows=rows.withColumns(results).drop(*carries))
 
     def with_neighbours(self, name: str, value: str, reach: int) -> "OrderedGroups":
         """Add an array of `value` from `reach` rows before to `reach` rows after, null past the ends."""

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, shift, utc_date
 from tickloom.functions.numbers import strays
-from tickloom.functions.trades import event_order
+from tickloom.functions.trades import event_order, is_trade, serial_number
 from tickloom.operators.ordered import OrderedGroups, max_before, previous
 from tickloom.operators.series import SYMBOL_DAY, trades_in_order
+from tickloom.sources.storage import durable
 from tickloom.sources.stored import read_stored, replace_partitions
 
 
 def latest_deliveries(ticks: DataFrame) -> DataFrame:
-    """One row per trade, its latest delivery, with the number of deliveries and whether they disagree.
+    """Each trade's latest delivery, with `n_deliveries` and whether they are `conflicting` in price or size.
 
     A trade is known by symbol, day and serial; a tick that lacks one of them stands alone.
     """
@@ -25,15 +26,20 @@ def latest_deliveries(ticks: DataFrame) -> DataFrame:
     return (
         ticks.groupBy("symbol", "serial", utc_date("trade_time"), F.when(~is_known, F.col("tick_id")))
         .agg(
-            F.max("tick_id").alias("tick_id"),
-            *[F.max_by(name, "tick_id").alias(name) for name in ("trade_time", "price", "trade_size")],
+            *[F.max_by(name, "tick_id").alias(name) for name in ticks.drop("symbol", "serial").columns],
             F.count("*").alias("n_deliveries"),
             F.coalesce(disagree, F.lit(False)).alias("conflicting"),
         )
-        .select("tick_id", "symbol", "trade_time", "serial", "price", "trade_size", "n_deliveries", "conflicting")
+        .select(*ticks.columns, "n_deliveries", "conflicting")
     )
 
 
+def settled_trades(ticks: DataFrame) -> DataFrame:
+    """The trades as they stand after corrections: each once, as last delivered, and without bad prints."""
+    latest = durable(latest_deliveries(ticks).where(is_trade()).select(ticks.columns))
+    return latest.join(bad_prints(latest), "tick_id", "left_anti")
+
+
 def validation_rules() -> dict[str, Column]:
     """Each rule's name, and the condition under which a tick breaks it."""
     time, received = F.col("trade_time"), F.col("received_at")
@@ -97,6 +103,26 @@ def volume_gaps(ticks: DataFrame) -> DataFrame:
     )
 
 
+def missing_serials(ticks: DataFrame) -> DataFrame:
+    """The ranges of serials that never arrived, each with the times of the trades before and after it."""
+    numbered = ticks.withColumns({"trade_date": utc_date("trade_time"), "number": serial_number()}).where(
+        F.col("symbol").isNotNull() & F.col("trade_time").isNotNull() & (F.col("number") >= 0)
+    )
+    ordered = OrderedGroups.of(numbered, SYMBOL_DAY, F.struct("number", "trade_time", "tick_id"))
+    return (
+        ordered.with_columns(before=previous(F.struct("number", "trade_time")))
+        .rows.select(
+            *SYMBOL_DAY,
+            F.try_add("before.number", F.lit(1)).alias("first_serial"),
+            (F.col("number") - 1).alias("last_serial"),
+            (F.col("number") - F.col("before.number") - 1).alias("n_missing"),
+            F.col("before.trade_time").alias("after_time"),
+            F.col("trade_time").alias("before_time"),
+        )
+        .where(F.col("n_missing") > 0)
+    )
+
+
 def lateness_losses(ticks: DataFrame, allowances: Sequence[int] = (0, 1, 5, 30, 60, 300)) -> DataFrame:
     """For each allowed lateness in seconds, what a watermark on `trade_time` would have dropped."""
     overdue = F.col("overdue")
@@ -106,8 +132,8 @@ def lateness_losses(ticks: DataFrame, allowances: Sequence[int] = (0, 1, 5, 30,
         .groupBy(F.when(overdue >= min(allowances), F.struct("symbol", "second")))
         .agg(
             F.count("*").alias("n_ticks"),
-            *[F.count_if(overdue >= seconds).alias(f"n_{seconds}") for seconds in allowances],
-            *[F.sum(F.when(overdue >= seconds, F.col("trade_size"))).alias(f"size_{seconds}") for seconds in allowances],
+            *[F.count_if(overdue >= s).alias(f"n_{s}") for s in allowances],
+            *[F.sum(F.when(overdue >= s, F.col("trade_size"))).alias(f"size_{s}") for s in allowances],
         )
     )
     losses = [
@@ -130,7 +156,7 @@ def _with_overdue(ticks: DataFrame) -> DataFrame:
     )
     # One row per calendar day carries the latest time seen from each day into the next.
     days = timed.groupBy("received_date").agg(F.max("second").alias("front")).toArrow().sort_by("received_date")
-    overnight = pa.table({"received_date": days["received_date"][1:], "overnight": pc.cumulative_max(days["front"])[:-1]})
+    overnight = days.select(["received_date"])[1:].append_column("overnight", pc.cumulative_max(days["front"])[:-1])
     return (
         OrderedGroups.of(timed, ["received_date"], F.struct("received_at", "tick_id"))
         .with_columns(today=max_before(F.col("second")))

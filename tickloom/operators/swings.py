@@ -27,13 +27,8 @@ from tickloom.operators.series import trades_in_order
 _HALF_DECIMAL = 0.5e-9
 
 _DAY = [("symbol", pa.string()), ("day", pa.int32())]
-_STATE = [
-    ("rising", pa.bool_()),
-    ("turns", pa.int64()),
-    ("tick_id", pa.int64()),
-    ("micros", pa.int64()),
-    ("price", pa.float64()),
-]
+_TRADE = [("tick_id", pa.int64()), ("micros", pa.int64()), ("price", pa.float64())]
+_STATE = [("rising", pa.bool_()), ("turns", pa.int64()), *_TRADE]
 _ENTRIES = pa.schema([*_DAY, (SLICE, pa.int32()), *_STATE])
 _EXITS = pa.schema([*_ENTRIES, ("step", pa.int64()), ("step_rising", pa.bool_()), ("step_price", pa.float64())])
 _TURNS = pa.schema([*_DAY, *_STATE, ("confirmed_micros", pa.int64())])
@@ -130,7 +125,7 @@ class _Walker:
                 **{name: pa.repeat(pa.scalar(first[name], kind), len(turned)) for name, kind in _DAY},
                 "rising": rising[turned] == 1,
                 "turns": state["turns"] + np.arange(len(turned)),
-                **{name: np.append(trades[name], state[name])[index[turned]] for name in ("tick_id", "micros", "price")},
+                **{name: np.append(trades[name], state[name])[index[turned]] for name, _ in _TRADE},
                 "confirmed_micros": trades["micros"].take(index[turned + 1]),
             }
         )

@@ -31,7 +31,8 @@ FROM raw_ticks GROUP BY ALL
 
 def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade, in which the latest delivery corrects the earlier ones."""
-    return quality.latest_deliveries(read_table(spark, data_dir, "ticks"))
+    ticks = read_table(spark, data_dir, "ticks")
+    return quality.latest_deliveries(ticks.select("tick_id", "symbol", "trade_time", "serial", "price", "trade_size"))
 
 
 TICK_DEDUP_SQL = f"""
@@ -96,6 +97,22 @@ FROM once QUALIFY missing_size <> 0
 """
 
 
+def missing_trade_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of trade serials that never arrived: what to ask the feed to send again."""
+    return quality.missing_serials(read_table(spark, data_dir, "ticks"))
+
+
+MISSING_TRADE_RANGES_SQL = f"""
+WITH {sql.TICKS},
+serials AS (
+    SELECT symbol, trade_date, {sql.SERIAL_NUMBER} AS n, min(trade_time) AS first_time, max(trade_time) AS last_time
+    FROM timed WHERE symbol IS NOT NULL AND n >= 0 GROUP BY ALL)
+SELECT symbol, trade_date, lag(n) OVER by_serial + 1 AS first_serial, n - 1 AS last_serial,
+       n - first_serial AS n_missing, lag(last_time) OVER by_serial AS after_time, first_time AS before_time
+FROM serials WINDOW by_serial AS ({sql.SYMBOL_DAY} ORDER BY n) QUALIFY n_missing > 0
+"""
+
+
 def lateness_allowance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ticks and bars each choice of allowed lateness would lose."""
     return quality.lateness_losses(read_table(spark, data_dir, "ticks"))
@@ -124,8 +141,9 @@ FEED_CONNECTION_HEALTH_SQL = f"""
 WITH {sql.FRAMES},
 spaced AS (
     SELECT *, CASE WHEN envelope IS NOT NULL THEN coalesce(envelope ->> 'event', '') END AS kind,
-           epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY connection_id ORDER BY received_at) AS gap
-    FROM (SELECT DISTINCT ON (frame_id) * FROM frames))
+           epoch_us(received_at) - lag(epoch_us(received_at)) OVER by_time AS gap
+    FROM (SELECT DISTINCT ON (frame_id) * FROM frames)
+    WINDOW by_time AS (PARTITION BY connection_id ORDER BY received_at))
 SELECT connection_id, count(*) AS n_frames, count(*) FILTER (kind IS NULL) AS n_unreadable,
        count(*) FILTER (kind = 'data') AS n_data, count(*) FILTER (kind = 'heartbeat') AS n_heartbeats,
        count(*) FILTER (kind = 'error') AS n_errors,
@@ -197,7 +215,8 @@ FROM placed GROUP BY partition_id
 
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog that each reader would face in each partition after a restart."""
-    topics = {RAW_TOPIC: read_table(spark, data_dir, "raw_records"), BAR_TOPIC: read_table(spark, data_dir, "bar_records")}
+    tables = {RAW_TOPIC: "raw_records", BAR_TOPIC: "bar_records"}
+    topics = {topic: read_table(spark, data_dir, table) for topic, table in tables.items()}
     return topic_audits.reader_lag(read_table(spark, data_dir, "saved_offsets"), topics)
 
 
@@ -228,9 +247,9 @@ seconds AS (
     SELECT symbol, bar_start, count(*) AS n_pieces, sum(n_copies - 1) AS n_replays, {sql.VWAP} AS whole,
            arg_max(price, seq) AS shown, sum(trade_size) - arg_max(trade_size, seq) AS hidden_size
     FROM pieces WHERE symbol IS NOT NULL AND price > 0 AND trade_size > 0 GROUP BY ALL)
-SELECT symbol, {sql.day_of("bar_start")} AS trade_date, count(*) AS n_seconds, count(*) FILTER (n_pieces > 1) AS n_split,
-       CAST(sum(n_replays) AS BIGINT) AS n_replays, CAST(sum(hidden_size) AS BIGINT) AS hidden_size,
-       max(greatest(shown / whole, whole / shown)) AS worst_ratio
+SELECT symbol, {sql.day_of("bar_start")} AS trade_date, count(*) AS n_seconds,
+       count(*) FILTER (n_pieces > 1) AS n_split, CAST(sum(n_replays) AS BIGINT) AS n_replays,
+       CAST(sum(hidden_size) AS BIGINT) AS hidden_size, max(greatest(shown / whole, whole / shown)) AS worst_ratio
 FROM seconds GROUP BY ALL
 """
 

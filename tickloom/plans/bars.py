@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import bar_store, bars, clipping, summaries
+from tickloom.operators import bar_store, bars, clipping, quality, summaries
 from tickloom.plans import sql
 from tickloom.sources.storage import job_folder
 from tickloom.sources.tables import read_table, stream_table
@@ -18,9 +18,29 @@ def vwap_bars_1s(spark: SparkSession, data_dir: str) -> DataFrame:
 VWAP_BARS_1S_SQL = f"WITH {sql.TICKS} SELECT {sql.BAR} FROM timed GROUP BY symbol, bar_start"
 
 
+def settled_vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-second bars for the record: each trade once, as last corrected, and no bad prints."""
+    ticks = read_table(spark, data_dir, "ticks").select(*bars.BAR_INPUT.columns, "serial", "tick_id")
+    return ticks.transform(quality.settled_trades).transform(bars.vwap_bars)
+
+
+SETTLED_VWAP_BARS_SQL = f"""
+WITH {sql.TICKS},
+latest AS (
+    SELECT tick_id FROM timed
+    QUALIFY serial IS NULL OR tick_id = max(tick_id) OVER (PARTITION BY symbol, trade_date, serial)),
+settled AS (
+    SELECT * FROM trades SEMI JOIN latest USING (tick_id)
+    WINDOW near AS ({sql.SYMBOL_DAY} ORDER BY seq ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+    QUALIFY count(*) OVER near < 5 OR round(price / median(price) OVER near, 9) BETWEEN 0.98 AND 1.02)
+SELECT {sql.BAR} FROM settled GROUP BY symbol, bar_start
+"""
+
+
 def bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bars from five seconds to a day wide, so that a chart can zoom out."""
-    return bar_store.store_rollups(read_table(spark, data_dir, "ticks"), job_folder(spark, "rollups")).drop("trade_date")
+    stored = bar_store.store_rollups(read_table(spark, data_dir, "ticks"), job_folder(spark, "rollups"))
+    return stored.drop("trade_date")
 
 
 BAR_ROLLUPS_SQL = f"""
@@ -41,7 +61,7 @@ def feed_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_REPLAY_BACKFILL_SQL = f"""
 WITH {sql.FRAMES},
 once AS (
-    SELECT *, row_number() OVER (ORDER BY trade_time, {sql.SERIAL_NUMBER}, frame_id) AS seq
+    SELECT *, row_number() OVER (ORDER BY trade_time, {sql.SERIAL_NUMBER} NULLS FIRST, frame_id) AS seq
     FROM (SELECT DISTINCT ON (frame_id) * FROM frame_ticks WHERE trade_time IS NOT NULL))
 SELECT {sql.day_of("bar_start")} AS trade_date, {sql.BAR} FROM once GROUP BY symbol, bar_start
 """

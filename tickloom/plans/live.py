@@ -1,6 +1,7 @@
 """The live path run over stored tables: ingestion, the bar job, read-back and their restarts."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,9 @@ RAW_TOPIC_TO_BAR_TOPIC_SQL = f"WITH {sql.RAW_TICKS} {_merged_bars_sql('raw_ticks
 def bar_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart the bar job between deliveries; the merged bars are those of an unbroken run."""
     replay = Replay(read_table(spark, data_dir, "raw_records"), "appended_at")
-    topic, output = FolderTopic(replay.inbox), BatchFolder(f"{replay.folder}/bars")
-    for _ in replay.deliveries():
-        catch_up(spark, lambda trigger: start_bar_job(spark, topic, output.write, replay.checkpoint, trigger, "earliest"))
+    output = BatchFolder(f"{replay.folder}/bars")
+    job = partial(start_bar_job, spark, FolderTopic(replay.inbox), output.write, replay.checkpoint, start="earliest")
+    replay.play_with_restarts(job)
     return merge_pieces(read_bars(output.read(spark, KEYED_SCHEMA)), F.col("position"))
 
 

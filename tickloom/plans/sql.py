@@ -39,7 +39,7 @@ TOTAL_SIZE = "CAST(sum(trade_size) AS BIGINT)"
 SPAN_TOTALS = f"""min(trade_time) AS first_time, max(trade_time) AS last_time, count(*) AS n_trades,
     {TOTAL_SIZE} AS total_size, {VWAP} AS vwap"""
 
-SERIAL_NUMBER = "CASE WHEN regexp_full_match(serial, '[+-]?[0-9]+') THEN TRY_CAST(serial AS BIGINT) END NULLS FIRST"
+SERIAL_NUMBER = "CASE WHEN regexp_full_match(serial, '[+-]?[0-9]+') THEN TRY_CAST(serial AS BIGINT) END"
 IN_TIME = "epoch_us(received_at) - epoch_us(trade_time) <= 60000000"
 QUOTE_SIDE = "CASE WHEN bid > 0 AND ask > bid THEN CASE WHEN price >= ask THEN 1 WHEN price <= bid THEN -1 END END"
 SYMBOL_DAY = "PARTITION BY symbol, trade_date"
@@ -54,7 +54,7 @@ TICKS = f"""timed AS (
     SELECT *, {day_of("trade_time")} AS trade_date,
            time_bucket(INTERVAL 1 SECOND, trade_time) AS bar_start,
            time_bucket(INTERVAL 1 MINUTE, trade_time) AS minute_start,
-           row_number() OVER (ORDER BY trade_time, {SERIAL_NUMBER}, tick_id) AS seq
+           row_number() OVER (ORDER BY trade_time, {SERIAL_NUMBER} NULLS FIRST, tick_id) AS seq
     FROM ticks WHERE trade_time IS NOT NULL),
 trades AS (SELECT * FROM timed WHERE symbol IS NOT NULL AND price > 0 AND trade_size > 0)"""
 

@@ -16,6 +16,7 @@ from tickloom.streaming.runtime import catch_up, start_stream
 from tickloom.streaming.stores import PriceBoard
 
 _TRADE = ("symbol", "trade_time", "price", "trade_size")
+_BAR_TICK = (*_TRADE, "volume", "is_continuous", "serial", "tick_id")
 
 
 def _tick_replay(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
@@ -31,13 +32,23 @@ def _appended(replay: Replay, job: Callable[[DataFrame], DataFrame]) -> DataFram
 
 def stream_final_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each one-second bar exactly once, from the ticks that arrive within a minute."""
-    replay = _tick_replay(spark, data_dir, *_TRADE, "volume", "is_continuous", "serial", "tick_id")
-    return _appended(replay, final_bars.final_bars)
+    return _appended(_tick_replay(spark, data_dir, *_BAR_TICK), final_bars.final_bars)
 
 
 STREAM_FINAL_BARS_SQL = f"WITH {sql.TICKS} SELECT {sql.BAR} FROM timed WHERE {sql.IN_TIME} GROUP BY symbol, bar_start"
 
 
+def stream_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole bars without the wait: each is emitted at once and again when late ticks change it."""
+    replay = _tick_replay(spark, data_dir, *_BAR_TICK)
+    bars, versions = final_bars.final_bars(replay.stream()), BatchFolder(f"{replay.folder}/versions")
+    replay.play(lambda trigger: start_stream(bars, versions.write, replay.checkpoint, trigger, mode="update"))
+    return versions.latest(spark, bars.schema, keys=["symbol", "bar_start"])
+
+
+STREAM_REVISED_BARS_SQL = STREAM_FINAL_BARS_SQL
+
+
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final one-second bars in which a resent trade counts once."""
     return _appended(_tick_replay(spark, data_dir, *_TRADE, "serial", "tick_id"), final_bars.deduplicated_bars)
@@ -172,6 +183,7 @@ def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate each day's raw topic, found in bounded memory."""
     folder = job_folder(spark, "hot-keys")
-    days, updates = monitors.frequent_keys(stream_table(spark, data_dir, "raw_records")), BatchFolder(f"{folder}/updates")
+    days = monitors.frequent_keys(stream_table(spark, data_dir, "raw_records"))
+    updates = BatchFolder(f"{folder}/updates")
     catch_up(spark, lambda trigger: start_stream(days, updates.write, f"{folder}/checkpoint", trigger, mode="update"))
-    return monitors.current_hot_keys(updates.read(spark, days.schema))
+    return monitors.hot_key_rows(updates.latest(spark, days.schema, keys=["append_date"]))

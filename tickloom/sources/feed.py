@@ -35,7 +35,9 @@ def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet")
     raise ValueError(f"frames can be landed as {', '.join(FEED_FORMATS)}, not as {file_format}")
 
 
-def watchlist_of(spark: SparkSession, symbols: Iterable[str] = DEFAULT_SYMBOLS, channel: str = TRADES_CHANNEL) -> DataFrame:
+def watchlist_of(
+    spark: SparkSession, symbols: Iterable[str] = DEFAULT_SYMBOLS, channel: str = TRADES_CHANNEL
+) -> DataFrame:
     """A watchlist of `symbols` on one channel."""
     listed = F.explode(F.lit(list(symbols)).cast("array<string>"))
     return spark.range(0, 1, numPartitions=1).select(listed.alias("symbol"), F.lit(channel).alias("channel"))

@@ -56,6 +56,12 @@ class BatchFolder:
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return read_stored(spark, self.path, schema)
 
+    def latest(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """For the output of a stream in update mode: the last version of each row."""
+        versions = self.read(spark, f"{schema.toDDL()}, batch_id bigint")
+        values = [F.max_by(name, "batch_id").alias(name) for name in schema.names if name not in keys]
+        return versions.groupBy(*keys).agg(*values).select(schema.names)
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -75,7 +81,8 @@ class MergedTable:
         spark, log = parts.sparkSession, f"{self.path}/parts"
         folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by])
         written = Observation()
-        replace_partitions(parts.observe(written, F.collect_set(folder).alias("folders")), log, *self.partition_by, step)
+        observed = parts.observe(written, F.collect_set(folder).alias("folders"))
+        replace_partitions(observed, log, *self.partition_by, step)
         if touched := [f"{log}/{name}" for name in written.get["folders"]]:
             stored = spark.read.schema(parts.schema).option("basePath", log).parquet(*touched)
             replace_partitions(self.merge(stored), f"{self.path}/current", *self.partition_by)

@@ -12,7 +12,8 @@ from tickloom.sources.topics import BatchWriter
 from tickloom.streaming.arrival_clock import timely
 from tickloom.streaming.runtime import EVERY_SECOND, Trigger, start_stream
 
-BURST_SCHEMA = "symbol string, first_time timestamp, last_time timestamp, n_trades bigint, total_size bigint, vwap double"
+BURST_SCHEMA = """symbol string, first_time timestamp, last_time timestamp, n_trades bigint, total_size bigint,
+    vwap double"""
 LEADER_SCHEMA = "window_start timestamp, place int, symbol string, total_size bigint, vwap double"
 
 

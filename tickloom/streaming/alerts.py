@@ -131,7 +131,10 @@ class _SilenceWatch:
         if events:
             yield pd.DataFrame(events, columns=["symbol", "event", "since_us", "until_us"])
 
-    def _advance(self, last_heard: dict[str, int], heard: pd.DataFrame, before: int | None, now: int) -> Iterator[tuple]:
+    def _advance(
+        self, last_heard: dict[str, int], heard: pd.DataFrame, before: int | None, now: int
+    ) -> Iterator[tuple]:
+        """Move the clock from `before` to `now`, updating `last_heard`, and give the events on the way."""
         for row in heard.sort_values("first_us").itertuples():
             since = last_heard.get(row.symbol, row.first_us)
             if self._over(since, row.first_us):

@@ -29,7 +29,10 @@ PRICE_POINT = DocumentFormat(
 
 
 def final_bars(ticks: DataFrame, width: int = SECOND, lateness: int = ALLOWED_LATENESS) -> DataFrame:
-    """One whole bar per symbol and `width` seconds, from the ticks that are at most `lateness` late."""
+    """One whole bar per symbol and `width` seconds, from the ticks that are at most `lateness` late.
+
+    In update mode, the same stream emits each bar at once and again, whole, whenever it changes.
+    """
     parts = merge_ticks(timely(ticks, lateness=lateness), _bar_window(width), "symbol")
     return finish_bars(parts.withColumn("bar_start", F.col("window.start")), width)
 
@@ -47,7 +50,11 @@ def deduplicated_bars(ticks: DataFrame, width: int = SECOND, lateness: int = ALL
         .agg(first.alias("first"))
         .select("window", "symbol", "first.*")
         .groupBy("window", "symbol")
-        .agg(F.count("*").alias("n_ticks"), F.sum("trade_size").alias("size_per_sec"), vwap().alias("vwap_price_per_sec"))
+        .agg(
+            F.count("*").alias("n_ticks"),
+            F.sum("trade_size").alias("size_per_sec"),
+            vwap().alias("vwap_price_per_sec"),
+        )
         .select("symbol", F.col("window.start").alias("bar_start"), "n_ticks", "size_per_sec", "vwap_price_per_sec")
     )
 
@@ -76,7 +83,9 @@ def price_line(records: DataFrame, seconds: int = AVERAGE_SECONDS, lateness: int
     )
 
 
-def start_price_line(records: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+def start_price_line(
+    records: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = EVERY_SECOND
+) -> StreamingQuery:
     """Publish each point of the `price_line` once, keyed by symbol."""
     points = PRICE_POINT.encode(price_line(records), position=F.unix_seconds("bar_start"))
     return start_stream(points, topic.writer(records.sparkSession, checkpoint), checkpoint, trigger)

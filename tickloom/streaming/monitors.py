@@ -34,13 +34,10 @@ def frequent_keys(records: DataFrame, min_share: float = 0.015) -> DataFrame:
     )
 
 
-def current_hot_keys(updates: DataFrame) -> DataFrame:
-    """One row per day and hot key from the stored updates of `frequent_keys`; the fullest one counts."""
-    latest = updates.groupBy("append_date").agg(
-        F.max("day_records").alias("day_records"), F.max_by("hot", "day_records").alias("hot")
-    )
+def hot_key_rows(days: DataFrame) -> DataFrame:
+    """Rows of `frequent_keys` as one row per day and hot key."""
     return (
-        latest.select("*", F.inline("hot"))
+        days.select("*", F.inline("hot"))
         .withColumn("record_key", F.unhex("item"))
         .select("append_date", key_text(), F.col("count").alias("est_records"), "day_records")
     )

@@ -17,13 +17,13 @@ from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage, run_folder
 from tickloom.sources.tables import stream_parquet
 from tickloom.streaming.arrival_clock import end_of_input
-from tickloom.streaming.runtime import WITHOUT_PAUSE, Stages, Trigger, stream_conf
+from tickloom.streaming.runtime import WITHOUT_PAUSE, Stages, Trigger, catch_up, stream_conf, stream_tasks
 
 DELIVERY_ROWS_SETTING = "spark.tickloom.deliveryRows"
-_DELIVERY_ROWS_PER_CORE = 250_000
+_DELIVERY_ROWS_PER_TASK = 250_000
 _MIN_DELIVERIES = 2
 
-# Every task costs files in every batch, so small replays get fewer tasks than there are cores.
+# Every task costs files in every batch, so small replays get fewer of them.
 _MIN_TASK_ROWS = 15_000
 
 
@@ -42,10 +42,10 @@ class Replay:
         self._schema = rows.schema
         self._storage = Storage(self.spark)
 
-        n_rows, cores = rows.count(), self.spark.sparkContext.defaultParallelism
-        delivery_rows = int(self.spark.conf.get(DELIVERY_ROWS_SETTING, str(cores * _DELIVERY_ROWS_PER_CORE)))
+        n_rows, tasks = rows.count(), stream_tasks(self.spark)
+        delivery_rows = int(self.spark.conf.get(DELIVERY_ROWS_SETTING, str(tasks * _DELIVERY_ROWS_PER_TASK)))
         n_deliveries = max(_MIN_DELIVERIES, math.ceil(n_rows / delivery_rows))
-        self._tasks = min(cores, 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
+        self._tasks = min(tasks, 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
 
         numbered = _with_delivery(rows, arrival, n_deliveries)
         if closing:
@@ -67,10 +67,15 @@ class Replay:
         with stream_conf(self.spark, self._tasks), scoped_conf(self.spark, only_batches_with_data):
             started = start(WITHOUT_PAUSE)
             with started if isinstance(started, Stages) else Stages([started]) as stages:
-                for _ in self.deliveries():
+                for _ in self._deliveries():
                     stages.drain()
 
-    def deliveries(self) -> Iterator[int]:
+    def play_with_restarts(self, start: Callable[[Trigger], StreamingQuery]) -> None:
+        """Let each delivery arrive while the job is down, and start the job anew to catch up."""
+        for _ in self._deliveries():
+            catch_up(self.spark, start)
+
+    def _deliveries(self) -> Iterator[int]:
         """Each step lets the next delivery arrive in the inbox, and gives its number."""
         folders = [name for name in self._storage.names_in(self._waiting) if name.startswith("delivery=")]
         for number in sorted(int(name.removeprefix("delivery=")) for name in folders):

@@ -21,9 +21,15 @@ _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
+def stream_tasks(spark: SparkSession) -> int:
+    """Tasks per stage of a micro-batch: the session's shuffle partitions, but locally one per core at most."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 def stream_conf(spark: SparkSession, tasks: int | None = None) -> AbstractContextManager[None]:
-    """Settings to run streams under: state spread over `tasks` partitions, by default one per core."""
-    conf = {"spark.sql.shuffle.partitions": tasks or spark.sparkContext.defaultParallelism}
+    """Settings to run streams under. A checkpoint keeps the number of state partitions it began with."""
+    conf = {"spark.sql.shuffle.partitions": tasks or stream_tasks(spark)}
     if is_local(spark):
         # On a local disk the default manager starts several processes for every file that it renames.
         conf[_FILE_MANAGER_SETTING] = spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)
