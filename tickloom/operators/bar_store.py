@@ -40,7 +40,7 @@ def store_rollups(ticks: DataFrame, path: str) -> DataFrame:
 
 def loaded_bar_table(path: str) -> MergedTable:
     """The table of one-second bars, divided by day, that `apply_load` maintains."""
-    return MergedTable(path, _LOADED_BARS, ["trade_date"], _merge_loads)
+    return MergedTable(path, _LOADED_BARS, ["trade_date"], "load_date", _merge_loads)
 
 
 def load_dates(ticks: DataFrame) -> list[date]:
@@ -52,19 +52,17 @@ def apply_load(table: MergedTable, ticks: DataFrame, load_date: date) -> None:
     """Merge the ticks received on `load_date` into their bars, whichever days these belong to."""
     midnight = datetime.combine(load_date, time(), UTC)
     load = ticks.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + timedelta(days=1)))
-    parts = merge_ticks(load, bar_start(), "symbol")
-    table.apply(_with_trade_date(parts).withColumn("load_date", F.lit(load_date)), step="load_date")
+    table.apply(_with_trade_date(merge_ticks(load, bar_start(), "symbol")), load_date)
 
 
 def published_bar_table(path: str) -> MergedTable:
     """The table of whole bars that `apply_pieces` maintains, divided by hour to keep updates small."""
-    return MergedTable(path, _PUBLISHED_BARS, ["trade_date", "trade_hour"], _merge_pieces)
+    return MergedTable(path, _PUBLISHED_BARS, ["trade_date", "trade_hour"], "batch_id", _merge_pieces)
 
 
 def apply_pieces(table: MergedTable, records: DataFrame, batch_id: int) -> None:
     """Merge one batch of bar topic records into their bars; pieces seen before change nothing."""
-    pieces = _by_hour(without_replays(decode_pieces(records)))
-    table.apply(pieces.withColumn("batch_id", F.lit(batch_id)), step="batch_id")
+    table.apply(_by_hour(without_replays(decode_pieces(records))), batch_id)
 
 
 def _merge_loads(parts: DataFrame) -> DataFrame:

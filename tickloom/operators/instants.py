@@ -14,6 +14,9 @@ from tickloom.functions.clock import MICROS, floor_time, shift
 
 _REACHES_PER_BLOCK = 4
 
+# At most 64, as the salts in use are kept as the bits of a long.
+_SALTS = 16
+
 
 def up_to(seconds: int) -> WindowSpec:
     """The block's instants up to `seconds` after the current one.
@@ -34,11 +37,17 @@ def with_surroundings(
     width = _REACHES_PER_BLOCK * abs(reach)
     own_block = floor_time("trade_time", width)
     blocks = F.array_distinct(F.array(own_block, floor_time(shift("trade_time", -reach), width)))
+    # The way back to the trades is salted. An instant notes which salts its trades have, and answers only those.
+    salted = trades.withColumn("_salt", F.pmod(F.hash("tick_id"), F.lit(_SALTS)))
+    salts_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))).alias("_salts_used")
     instants = (
-        trades.groupBy("trade_time", "symbol")
-        .agg(*per_instant)
+        salted.groupBy("trade_time", "symbol")
+        .agg(*per_instant, salts_used)
         .select("*", F.unix_micros("trade_time").alias("_micros"), F.explode(blocks).alias("_block"))
         .withColumns(columns)
         .where(F.col("_block") == own_block)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.getbit("_salts_used", F.col("_salt")) == 1)
     )
-    return trades.join(instants.select("trade_time", "symbol", *columns), ["trade_time", "symbol"])
+    keys = ["trade_time", "symbol", "_salt"]
+    return salted.join(instants.select(*keys, *columns), keys).drop("_salt")

@@ -12,9 +12,10 @@ from tickloom.operators.feed import subscribed
 from tickloom.operators.published_bars import merge_pieces, read_bars
 from tickloom.operators.topic_audits import saved_position
 from tickloom.plans import sql
+from tickloom.sources.feed import stream_frames
 from tickloom.sources.storage import job_folder
 from tickloom.sources.stored import BatchFolder, read_stored
-from tickloom.sources.tables import read_table, stream_table, table_path
+from tickloom.sources.tables import read_table, table_path
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic
 from tickloom.streaming.live import LiveSettings, start_bar_job, start_ingestion, start_live, start_read_back
 from tickloom.streaming.replay import Replay
@@ -27,7 +28,8 @@ def feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed frames of subscribed pairs into a raw topic, and list the records written."""
     folder = job_folder(spark, "ingestion")
     topic = FolderTopic(f"{folder}/{RAW_TOPIC}")
-    frames, watchlist = stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")
+    frames = stream_frames(spark, table_path(data_dir, "feed_frames"))
+    watchlist = read_table(spark, data_dir, "subscriptions")
     catch_up(spark, lambda trigger: start_ingestion(frames, watchlist, topic, f"{folder}/checkpoint", trigger))
     payload = F.col("record_value").cast("string")
     return topic.read(spark).select(

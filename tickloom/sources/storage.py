@@ -35,10 +35,10 @@ class Storage:
         system, target = self._resolve(path)
         system.mkdirs(target)
 
-    def names_in(self, path: str) -> list[str]:
-        """Names of a folder's direct children; none if the folder is absent."""
-        system, target = self._resolve(path)
-        return [child.getPath().getName() for child in system.listStatus(target)] if system.exists(target) else []
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        system, target = self._resolve(pattern)
+        return [status.getPath().toString() for status in system.globStatus(target) or []]
 
     def move(self, source: str, destination: str) -> None:
         """Rename in one step, so that readers see all of a folder or none of it."""

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,16 +75,16 @@ class MergedTable:
     path: str
     schema: str
     partition_by: Sequence[str]
+    step_column: str
     merge: Callable[[DataFrame], DataFrame]
 
-    def apply(self, parts: DataFrame, step: str) -> None:
-        """Store `parts` in place of earlier ones with the same `step` column, and update the table."""
+    def apply(self, parts: DataFrame, step: int | date) -> None:
+        """Store `parts` in place of any earlier ones of the same `step`, and update the table."""
         spark, log = parts.sparkSession, f"{self.path}/parts"
-        folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by])
-        written = Observation()
-        observed = parts.observe(written, F.collect_set(folder).alias("folders"))
-        replace_partitions(observed, log, *self.partition_by, step)
-        if touched := [f"{log}/{name}" for name in written.get["folders"]]:
+        parts = parts.withColumn(self.step_column, F.lit(step))
+        replace_partitions(parts, log, *self.partition_by, self.step_column)
+        pattern = "/".join([log, *[f"{name}=*" for name in self.partition_by], f"{self.step_column}={step}"])
+        if touched := [folder.rpartition("/")[0] for folder in Storage(spark).find(pattern)]:
             stored = spark.read.schema(parts.schema).option("basePath", log).parquet(*touched)
             replace_partitions(self.merge(stored), f"{self.path}/current", *self.partition_by)
 

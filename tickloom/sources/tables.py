@@ -1,6 +1,7 @@
 """The Parquet tables of a market data folder, each at `<folder>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.storage import Storage
 
@@ -18,6 +19,8 @@ SCHEMAS = {
         next_offset bigint, committed_at timestamp""",
 }
 
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -29,11 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's files as a stream, for jobs whose result does not depend on the order of rows."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    """The table's files as a stream, for jobs whose result does not depend on the order of rows.
+
+    A long backlog is taken in several micro-batches, so that a failure does not undo all of it.
+    """
+    batch_bytes = _BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=str(batch_bytes))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Follow the Parquet files below `path`, which may also be a single file."""
     if Storage(spark).is_file(path):
         # File streams take a folder or a pattern, so one file is named by a pattern that matches only it.

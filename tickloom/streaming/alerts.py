@@ -15,9 +15,6 @@ from tickloom.functions.trades import is_trade, vwap
 from tickloom.operators.feed import PAIR
 from tickloom.streaming.arrival_clock import timely
 
-# Trades wait under this many keys per symbol and minute, so that a busy symbol spreads over tasks.
-_JUMP_SALTS = 8
-
 # Watched symbols are spread over this many groups of state, and each group gets the feed's clock.
 _SILENCE_GROUPS = 4
 
@@ -29,16 +26,17 @@ _SILENCE_STATE = "clock bigint, symbols array<string>, last_heard array<bigint>"
 _SILENCE_EVENTS = "symbol string, event string, since_us bigint, until_us bigint"
 
 
-def price_jumps(ticks: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def price_jumps(ticks: DataFrame, tolerance: float = 0.01, salts: int = 8) -> DataFrame:
     """Trades priced more than `tolerance` away from their symbol's VWAP of the previous clock minute.
 
     A trade waits in a stream-stream join until that minute is final, and both sides then expire.
+    A symbol's minute waits under `salts` keys, so that a busy symbol is spread over that many tasks.
     """
     trades = timely(ticks, keep=is_trade())
     minutes = (
         trades.groupBy(F.window("trade_time", "1 minute"), "symbol")
         .agg(vwap().alias("prior_vwap"))
-        .withColumn("salt", F.explode(F.lit(list(range(_JUMP_SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .select(
             F.struct("symbol", F.unix_seconds("window.end").alias("minute"), "salt").alias("prior_key"),
             F.window_time("window").alias("prior_end"),
@@ -46,7 +44,7 @@ def price_jumps(ticks: DataFrame, tolerance: float = 0.01) -> DataFrame:
         )
     )
     minute = F.unix_seconds(floor_time("trade_time", MINUTE)).alias("minute")
-    key = F.struct("symbol", minute, F.pmod(F.hash("tick_id"), F.lit(_JUMP_SALTS)).alias("salt"))
+    key = F.struct("symbol", minute, F.pmod(F.hash("tick_id"), F.lit(salts)).alias("salt"))
     # The keys imply this range. It is what tells Spark when rows can leave the state.
     follows = F.expr("trade_time > prior_end AND trade_time <= prior_end + INTERVAL 1 MINUTE")
     return (

@@ -77,8 +77,8 @@ class Replay:
 
     def _deliveries(self) -> Iterator[int]:
         """Each step lets the next delivery arrive in the inbox, and gives its number."""
-        folders = [name for name in self._storage.names_in(self._waiting) if name.startswith("delivery=")]
-        for number in sorted(int(name.removeprefix("delivery=")) for name in folders):
+        folders = self._storage.find(f"{self._waiting}/delivery=*")
+        for number in sorted(int(folder.rpartition("=")[2]) for folder in folders):
             self._storage.move(f"{self._waiting}/delivery={number}", f"{self.inbox}/{number}")
             yield number
 
