@@ -33,8 +33,12 @@ class Part(NamedTuple):
 
 def merge_parts(rows: DataFrame, *keys: Column | str, part: Part = Part(), also: Sequence[Column] = ()) -> DataFrame:
     """One merged part per `keys`, along with the aggregates in `also`."""
-    merged = [merge(value).alias(name) for merge, name, value in zip([F.sum] * 3 + [F.max] * 3, Part._fields, part)]
-    return rows.groupBy(*keys).agg(*merged, *also)
+    values = part._asdict()
+    return rows.groupBy(*keys).agg(
+        *[F.sum(values[name]).alias(name) for name in ("n_parts", "traded_value", "traded_size")],
+        *[F.max(values[name]).alias(name) for name in ("last_time", "last_volume", "last_flag")],
+        *also,
+    )
 
 
 def merge_ticks(ticks: DataFrame, *keys: Column | str, tie_breaker: str = "tick_id") -> DataFrame:

@@ -35,6 +35,9 @@ _TURNS = pa.schema([*_DAY, *_STATE, ("confirmed_micros", pa.int64())])
 
 _DAY_START = {"rising": True, "turns": 0, "price": 0.0}
 
+# The index of a trade that becomes the extreme, and whether the walk is rising from there.
+_Step = tuple[int, bool]
+
 
 def swings(ticks: DataFrame, reversal: float = 0.005) -> DataFrame:
     """One row per peak or trough that the price later left by `reversal`, numbered within its day."""
@@ -81,25 +84,20 @@ class _Walker:
     rises_from: float
 
     def exits(self, trades: pa.Table) -> pa.Table:
+        """Step 1: a slice's openings, each with the state in which the walk from it ends."""
         trades = _in_event_order(trades)
         prices = trades["price"].to_numpy().tolist()
-        outcomes, rows = {}, []
-        for index, rising in self._openings(prices):
-            # Walks from different openings soon meet, and from there on share one outcome.
-            path = [(index, rising)]
-            for step in self._steps(prices, index + 1, rising, prices[index]):
-                path.append(step)
-                if step in outcomes:
-                    break
-            end, turns = outcomes.setdefault(path[-1], (path[-1], 0))
-            for after, before in pairwise(reversed(path)):
-                turns += after[1] != before[1]
-                outcomes[before] = end, turns
+        known, rows = {}, []
+        # Of successive highs, or lows, that lead to the same end, the last one can stand for all.
+        runs = groupby(self._openings(prices), lambda step: (step[1], self._outcome(prices, step, known)))
+        for (rising, ((end, ends_rising), turns)), run in runs:
+            *_, (index, _) = run
             opening = {"step": index, "step_rising": rising, "step_price": prices[index]}
-            rows.append({**trades.slice(end[0], 1).to_pylist()[0], "rising": end[1], "turns": turns, **opening})
+            rows.append({**_row(trades, end), "rising": ends_rising, "turns": turns, **opening})
         return pa.Table.from_pylist(rows, _EXITS)
 
     def entries(self, exits: pa.Table) -> pa.Table:
+        """Step 2: from the openings of all slices of a day, the state in which each is entered."""
         state, rows = _DAY_START, []
         in_order = exits.sort_by([(SLICE, "ascending"), ("step", "ascending")]).to_pylist()
         for number, group in groupby(in_order, itemgetter(SLICE)):
@@ -107,14 +105,15 @@ class _Walker:
             rows.append({**openings[0], **state, SLICE: number})
             prices = [opening["step_price"] for opening in openings]
             if first_step := next(self._steps(prices, 0, state["rising"], state["price"]), None):
-                step, rising = openings[first_step[0]]["step"], first_step[1]
-                way_out = next(o for o in openings if (o["step"], o["step_rising"]) == (step, rising))
-                state = {**way_out, "turns": state["turns"] + (rising != state["rising"]) + way_out["turns"]}
+                index, rising = first_step
+                taken = next(o for o in openings[index:] if o["step_rising"] == rising)
+                state = {**taken, "turns": state["turns"] + (rising != state["rising"]) + taken["turns"]}
         return pa.Table.from_pylist(rows, _ENTRIES)
 
     def turns(self, trades: pa.Table, entry: pa.Table) -> pa.Table:
+        """Step 3: the extremes that a slice's trades confirm. A day that was not cut has no `entry`."""
         trades = _in_event_order(trades)
-        first = trades.slice(0, 1).to_pylist()[0]
+        first = _row(trades, 0)
         state = entry.to_pylist()[0] if entry.num_rows else {**first, **_DAY_START}
         steps = self._steps(trades["price"].to_numpy().tolist(), 0, state["rising"], state["price"])
         # Index -1 stands for the extreme that the slice is entered with.
@@ -130,8 +129,8 @@ class _Walker:
             }
         )
 
-    def _steps(self, prices: list[float], start: int, rising: bool, extreme: float) -> Iterator[tuple[int, bool]]:
-        """The index and direction of every trade that becomes the extreme."""
+    def _steps(self, prices: list[float], start: int, rising: bool, extreme: float) -> Iterator[_Step]:
+        """The walk itself, from trade `start` on."""
         for index in range(start, len(prices)):
             price = prices[index]
             if not (price > extreme if rising else price < extreme):
@@ -141,7 +140,20 @@ class _Walker:
             extreme = price
             yield index, rising
 
-    def _openings(self, prices: list[float]) -> Iterator[tuple[int, bool]]:
+    def _outcome(self, prices: list[float], first: _Step, known: dict) -> tuple[_Step, int]:
+        """The last step of the walk from `first`, and its turns. Walks soon meet, so outcomes are shared."""
+        (index, rising), path = first, [first]
+        for step in self._steps(prices, index + 1, rising, prices[index]):
+            path.append(step)
+            if step in known:
+                break
+        last, turns = known.setdefault(path[-1], (path[-1], 0))
+        for (_, rising_after), (index, rising) in pairwise(reversed(path)):
+            turns += rising != rising_after
+            known[index, rising] = last, turns
+        return last, turns
+
+    def _openings(self, prices: list[float]) -> Iterator[_Step]:
         """New highs and lows, until they are so far apart that no extreme from outside can still stand."""
         high, low = 0.0, float("inf")
         for index, price in enumerate(prices):
@@ -155,5 +167,9 @@ class _Walker:
                 return
 
 
+def _row(table: pa.Table, index: int) -> dict:
+    return table.slice(index, 1).to_pylist()[0]
+
+
 def _in_event_order(trades: pa.Table) -> pa.Table:
     return trades.sort_by([(name, "ascending") for name in ("micros", "serial", "tick_id")], null_placement="at_start")

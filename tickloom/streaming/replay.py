@@ -8,6 +8,7 @@ are then moved one by one into the folder that the jobs follow, and each becomes
 import math
 from collections.abc import Callable, Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,6 +87,8 @@ class Replay:
 def _with_delivery(rows: DataFrame, arrival: str, n_deliveries: int) -> DataFrame:
     """Number rows by quantile of `arrival`. Rows that arrived together stay together."""
     position = F.unix_micros(arrival) if rows.schema[arrival].dataType == TimestampType() else F.col(arrival)
+    placed = rows.withColumn("_position", position.cast("double"))
     shares = [number / n_deliveries for number in range(1, n_deliveries)]
-    bounds = rows.agg(F.percentile_approx(position, shares, 100 * n_deliveries)).first()[0] or [0]
-    return rows.withColumn("delivery", F.size(F.filter(F.lit(bounds), lambda bound: bound < position)))
+    bounds = sorted(set(placed.approxQuantile("_position", shares, 0.01 / n_deliveries))) or [0.0]
+    buckets = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_position", outputCol="delivery")
+    return buckets.transform(placed).select(*rows.columns, F.col("delivery").cast("long"))
