@@ -3,7 +3,7 @@
 import json
 import random
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import count
 from pathlib import Path
 
@@ -93,18 +93,19 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 DAMAGED_VALUES = [None, "", "null", "[1, 2]", "plain text", '{"symbol": "A", "price": 1', '{"symbol": "A"} trailing']
 
 
-def awkward_market() -> dict[str, list[dict]]:
+def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
     """Sessions that run through midnight, a dominant symbol, a flood of copies and every kind of dirt."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     ticks = _awkward_ticks(rng)
     pairs = [("HOT", "trades"), ("HOT", "trades"), ("0050", "trades"), ("050", "books"), ("MUTE", "trades")]
+    pairs += [("７Ｘ", "trades"), *[(f"S{number}", "trades") for number in range(40)]]
     raw_records, bar_records = _raw_records(rng, ticks), _bar_records(rng)
     return {
         "ticks": ticks,
         "feed_frames": _frames(rng, ticks),
         "raw_records": raw_records,
         "bar_records": bar_records,
-        "subscriptions": [{"symbol": symbol, "channel": channel} for symbol, channel in [*pairs, ("７Ｘ", "trades")]],
+        "subscriptions": [{"symbol": symbol, "channel": channel} for symbol, channel in pairs],
         "saved_offsets": _commits(rng, {"raw_data": raw_records, "processed_data": bar_records, "other": bar_records}),
     }
 
@@ -132,10 +133,28 @@ def _awkward_ticks(rng: random.Random) -> list[dict]:
                 rows.append({**rows[-1], "price": rng.choice([row["price"], 55.5]), "received_at": at(now + 2)})
     flood = tick(30.5, 101.0, 3, symbol="HOT", serial="9", volume=7, bid=100.0, ask=102.0)
     rows += [{**flood, "price": rng.choice([101.0, 101.0, 102.0])} for _ in range(400)]
+    rows += [_soiled(rng, row) for row in _boundary_ticks(rng)]
     rows.sort(key=lambda row: row["received_at"])
     return [{**row, "tick_id": 10 * number - 50} for number, row in enumerate(rows)]
 
 
+def _boundary_ticks(rng: random.Random) -> Iterator[dict]:
+    """Many symbols with a handful of ticks each, at times and prices that lie on or next to some limit."""
+    times = [-300, -60, -5, -4, -0.000001, 0, 0.999999, 1, 5, 5.000001, 59.999999, 60, 65, 120, 300, 86_400]
+    for number in range(150):
+        own_times = rng.sample(times, rng.randint(1, 5))
+        for _ in range(rng.choice([1, 2, 3, 5, 12])):
+            now, price = rng.choice(own_times), rng.choice([98.0, 99.0, 99.5, 100.0, 100.0, 100.5, 101.0, 102.0])
+            yield tick(now, price, rng.randint(1, 2), symbol=f"S{number}") | {
+                "bid": rng.choice([99.0, 100.0]),
+                "ask": rng.choice([100.0, 101.0]),
+                "volume": rng.randrange(4),
+                "serial": rng.choice([None, "1", "2", "10"]),
+                "is_continuous": rng.choice([None, True, False]),
+                "received_at": at(now + rng.choice([0, 0, 1, 60, 86_400])),
+            }
+
+
 def _soiled(rng: random.Random, row: dict) -> dict:
     dirt = [
         *[{column: None} for column in TICK.columns],
@@ -169,7 +188,7 @@ def _raw_records(rng: random.Random, ticks: list[dict]) -> list[dict]:
 
 
 def _frames(rng: random.Random, ticks: list[dict]) -> list[dict]:
-    rows = [frame({}, "heartbeat", connection_id=9)]
+    rows = [frame({}, "heartbeat", rng.choice([-10, 0, 0, 9]), connection_id=rng.randrange(3, 40)) for _ in range(70)]
     for row in ticks:
         place = {"connection_id": rng.choice([1, 1, 1, 2]), "received_at": row["received_at"]}
         data = _payload_with_dirt(rng, row)
@@ -187,13 +206,14 @@ def _bar_records(rng: random.Random) -> list[dict]:
     for step in range(900):
         second = step // 3 - 150 + rng.choice([0, 0, 0, -1, -40]) + 100 * (step > 700)
         bar = {
-            "symbol": rng.choice(["HOT", "HOT", "HOT", "0050", "", None] + ["RARE"] * (step % 40 == 0)),
+            "symbol": rng.choice(["HOT", "HOT", "HOT", "0050", "", None, f"S{rng.randrange(20)}"]),
             "vwap_price_per_sec": rng.choice([None, 0.0, "1.5", *[rng.uniform(90, 110) for _ in range(9)]]),
             "size_per_sec": rng.choice([None, 0, 1, 2, 3, 10, 5 * 10**9]),
             "volume_till_now": rng.choice([None, step]),
             "isContinuous": rng.choice([None, True, False]),
         }
-        times = {"start": second, "end": second + 1, "last_data_time": second + rng.choice([0.1, 0.9])}
+        times = {"start": second + 0.5 * (rng.random() < 0.03), "end": second + 1}
+        times["last_data_time"] = second + rng.choice([0.1, 0.9])
         if rng.random() < 0.05:
             del times[rng.choice(list(times))]
         for replay in range(1 + (rng.random() < 0.1)):

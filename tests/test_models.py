@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -161,11 +162,12 @@ def test_planted_unusual_minutes_score_highest(spark):
     assert [row.symbol for row in scored.where(F.col("score").isNull()).collect()] == ["NEW"]
 
 
-def test_every_minute_of_awkward_data_gets_a_finite_score_and_regime(strained, awkward_dir):
+def test_every_minute_of_awkward_data_is_scored_and_labelled(strained, awkward_dir):
     minutes = brute_force.windows(brute_force.trades(awkward_dir), 60)
     scored = rows_of(JOBS["unusual_trading_scores"](strained, awkward_dir).select("symbol", "minute_start", "score"))
     assert_same_rows([row[:2] for row in scored], list(minutes))
-    assert all(0 <= score < math.inf for *_, score in scored)
+    n_minutes = Counter(symbol for symbol, _ in minutes)
+    assert all(score is None if n_minutes[symbol] < 10 else 0 <= score < math.inf for symbol, _, score in scored)
     regimes = rows_of(JOBS["volatility_regimes"](strained, awkward_dir))
     assert len(regimes) == len(minutes) - len({(minute[0].symbol, minute[0].day) for minute in minutes.values()})
     assert all(0 <= row[3] <= 1 for row in regimes)

@@ -1,5 +1,6 @@
 """A replay delivers every row once, in order of arrival, whatever the order of the table."""
 
+import math
 from itertools import pairwise
 
 from tests.support import assert_same_rows, rows_of
@@ -23,7 +24,7 @@ def test_batches_are_even_and_follow_each_other(strained, awkward_dir):
     ticks = read_table(strained, awkward_dir, "ticks").select("received_at", "tick_id")
     batches = batches_of(Replay(ticks, "received_at"))
     assert_same_rows([row for batch in batches for row in batch], ticks)
-    assert len(batches) == 4 and max(map(len, batches)) < 1_400
+    assert len(batches) == math.ceil(ticks.count() / 900) and max(map(len, batches)) < 1_400
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(batches))
 
 

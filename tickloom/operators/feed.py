@@ -66,7 +66,7 @@ def connection_health(frames: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("connection_id", F.col("received_at").alias("first_at"))
         .agg(F.count("*").alias("n_frames"), *[F.count_if(F.col("counter") == name).alias(name) for name in counters])
-        .withColumns({"last_at": F.col("first_at"), "longest_silence_us": F.lit(None).cast("long")})
+        .withColumns({"last_at": F.col("first_at"), "longest_silence_us": F.when(F.col("n_frames") > 1, 0)})
     )
     totals = [F.sum(name).alias(name) for name in ("n_frames", *counters)]
     for seconds in _SILENCE_STEPS:
