@@ -35,7 +35,7 @@ def test_a_job_with_a_store_goes_on_where_it_left_off(spark, tmp_path):
         output = str(tmp_path / f"tally-{number}")
         main(["run", "tick_archive_load", f"--data={tmp_path}", f"--store={tmp_path}/store", f"--output={output}"])
     assert sum(row.n_records for row in spark.read.parquet(output).collect()) == 9
-    stored = spark.read.parquet(f"{tmp_path}/store/archive/ticks")
+    stored = spark.read.parquet(f"{tmp_path}/store/archive/table/area=ticks")
     assert_same_rows(stored.groupBy("batch_id").count(), [(0, 4), (1, 4)])
 
 
@@ -56,4 +56,4 @@ def test_every_view_follows_a_raw_topic(spark, tmp_path, view):
     later = [record(payload(tick(second, 500.0, symbol="2330")), second) for second in (70, 900)]
     topic = land(tmp_path / "raw", "raw_records", [*RECORDS[0], *RECORDS[1], *later])
     main(["follow", view, f"--raw-topic={topic}", f"--folder={tmp_path}/view", "--start=earliest", "--once"])
-    assert spark.read.parquet(f"{tmp_path}/view/{'ticks' if view == 'archive' else 'table'}").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/view/table").count() > 0

@@ -5,11 +5,10 @@ import pytest
 from tests import worked_example
 from tests.made_up import at, land, record, tick
 from tests.support import assert_same_rows, rows_of
-from tickloom.session import scoped_conf
 from tickloom.sources.feed import watchlist_of
 from tickloom.sources.tables import SCHEMAS, stream_parquet
 from tickloom.streaming import activity, alerts, final_bars
-from tickloom.streaming.runtime import UNTIL_CAUGHT_UP, start_stream
+from tickloom.streaming.runtime import UNTIL_CAUGHT_UP, start_stream, stream_conf
 
 
 class Stepper:
@@ -21,9 +20,9 @@ class Stepper:
         """Deliver `rows`, and return what the job emits for them."""
         emitted, inbox = [], land(self.folder / "inbox", self.table, rows)
         stream, checkpoint = stream_parquet(self.spark, inbox, SCHEMAS[self.table]), str(self.folder / "checkpoint")
-        with scoped_conf(self.spark, {"spark.sql.shuffle.partitions": 2}):
+        with stream_conf(self.spark, tasks=2):
             query = self.start(stream, lambda batch, _: emitted.extend(rows_of(batch)), checkpoint, UNTIL_CAUGHT_UP)
-        query.awaitTermination()
+            query.awaitTermination()
         self.state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
         return emitted
 

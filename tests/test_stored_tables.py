@@ -91,9 +91,9 @@ def test_the_archive_stores_no_record_twice_and_keeps_bad_bytes(spark, tmp_path)
         forget_last_commit(tmp_path / "archive" / "checkpoint")
     tally = archive.tally(spark).select("outcome", "n_records", "total_size")
     assert_same_rows(tally, [("stored", 2, 2), ("not_json", 1, None), ("no_symbol", 1, 4)])
-    quarantine = spark.read.parquet(f"{archive.path}/quarantine")
+    quarantine = spark.read.parquet(archive.quarantine_path)
     assert_same_rows(quarantine.select("record_value"), [(b"\xff{",), (b'{"size": 4}',)])
-    assert {"partition_id", "log_offset", "channel"} <= set(spark.read.parquet(f"{archive.path}/ticks").columns)
+    assert {"partition_id", "log_offset", "channel"} <= set(spark.read.parquet(archive.ticks_path).columns)
 
 
 def test_the_board_updates_changed_symbols_and_counts_each_tick_once(spark, tmp_path):

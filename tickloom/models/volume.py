@@ -23,7 +23,7 @@ _MAX_LOG_SIZE = 44.0
 def forecast_volume(ticks: DataFrame) -> DataFrame:
     """`next_size` and its `forecast_size` for every traded minute of the last day."""
     minutes, last_day = durable(_examples(ticks)), last_trade_date(ticks)
-    examples = _with_history(_with_history(minutes, minutes, "symbol"), minutes, "minute_of_day")
+    examples = durable(_with_history(_with_history(minutes, minutes, "symbol"), minutes, "minute_of_day"))
     training = examples.where(F.col("trade_date") < last_day)
     score = fit_linear_score(LinearRegression(regParam=0.01, solver="normal"), training, _features())
     forecast = F.lit(0.0) if score is None else F.expm1(clamp(score, 0.0, _MAX_LOG_SIZE))

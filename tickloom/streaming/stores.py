@@ -14,7 +14,7 @@ from tickloom.operators.codec import TICK
 from tickloom.sources.stored import MergedTable, cached, read_stored, replace_partitions
 from tickloom.streaming.runtime import EVERY_MINUTE, EVERY_SECOND, Trigger, start_stream
 
-_TALLIED = "trade_date date, symbol string, trade_size bigint, trade_time timestamp"
+_TALLIED = "outcome string, trade_date date, symbol string, trade_size bigint, trade_time timestamp"
 
 _BOARD_VALUES = ("price", "bid", "ask", "volume", "is_continuous")
 _BOARD = """symbol string, price double, bid double, ask double, volume bigint, is_continuous boolean,
@@ -31,44 +31,50 @@ def start_bar_table(records: DataFrame, table: MergedTable, trigger: Trigger = E
 
 @dataclass(frozen=True)
 class TickArchive:
-    """The raw topic as typed ticks by day at `<path>/ticks`, with unusable records at `<path>/quarantine`.
+    """The raw topic as typed ticks by day, with unusable records set aside in a quarantine.
 
-    Every micro-batch has sub-folders of its own, which it replaces if it is redone. Batch ids are
-    those of the archive's checkpoint, which therefore lives with it.
+    The two tables are partitions of one write, so each record is parsed once. Every micro-batch has
+    sub-folders of its own, which it replaces if it is redone. Batch ids are those of the archive's
+    checkpoint, which therefore lives with it.
     """
 
     path: str
 
     @property
-    def checkpoint(self) -> str:
-        return f"{self.path}/checkpoint"
+    def ticks_path(self) -> str:
+        return f"{self.path}/table/area=ticks"
 
-    def start(self, records: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        return start_stream(records, self.store, self.checkpoint, trigger)
+    @property
+    def quarantine_path(self) -> str:
+        """Here records keep their key and value, beside the `outcome` that says what is wrong."""
+        return f"{self.path}/table/area=quarantine"
 
-    def store(self, records: DataFrame, batch_id: int) -> None:
+    def start(self, records: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         outcome = (
             F.when(~F.col("is_document"), "not_json")
             .when(F.col("symbol").isNull(), "no_symbol")
             .when(F.col("trade_time").isNull(), "no_time")
+            .otherwise("stored")
         )
-        is_unusable = F.col("outcome").isNotNull()
-        judged = (
+        is_usable = F.col("outcome") == "stored"
+        sorted_out = (
             TICK.decode(records)
-            .withColumns({"outcome": outcome, "trade_date": utc_date("trade_time"), "batch_id": F.lit(batch_id)})
-            .withColumns({name: F.when(is_unusable, F.col(name)) for name in ("record_key", "record_value")})
+            .withColumns({"outcome": outcome, "trade_date": utc_date("trade_time")})
+            .withColumns({name: F.when(~is_usable, F.col(name)) for name in ("record_key", "record_value")})
+            .withColumn("area", F.when(is_usable, "ticks").otherwise("quarantine"))
             .drop("is_document")
         )
-        with cached(judged):
-            ticks = judged.where(~is_unusable).drop("outcome", "record_key", "record_value")
-            replace_partitions(ticks, f"{self.path}/ticks", "trade_date", "batch_id")
-            replace_partitions(judged.where(is_unusable), f"{self.path}/quarantine", "batch_id")
+        return start_stream(sorted_out, self._store, f"{self.path}/checkpoint", trigger)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(rows, f"{self.path}/table", "area", "trade_date", "batch_id")
 
     def tally(self, spark: SparkSession) -> DataFrame:
         """What became of all records so far, per outcome, day and symbol."""
-        stored = read_stored(spark, f"{self.path}/ticks", _TALLIED).withColumn("outcome", F.lit("stored"))
         return (
-            stored.unionByName(read_stored(spark, f"{self.path}/quarantine", f"{_TALLIED}, outcome string"))
+            read_stored(spark, self.ticks_path, _TALLIED)
+            .unionByName(read_stored(spark, self.quarantine_path, _TALLIED))
             .groupBy("outcome", "trade_date", "symbol")
             .agg(
                 F.count("*").alias("n_records"),
