@@ -26,7 +26,7 @@ NOISE_ABOVE = 1.000000001
 def with_moving_average(bars: DataFrame, price: str, seconds: int = AVERAGE_SECONDS) -> DataFrame:
     """Add `moving_avg` and `n_bars`: mean and count of the symbol's prices in the last `seconds`.
 
-    The span is time, not rows, and may be up to a day long.
+    The span is time, not rows, and may be up to a day long. The rows also get their `trade_date`.
     """
     span = along_day("_second").rangeBetween(1 - seconds, 0)
     averaged = (

@@ -24,7 +24,7 @@ from tickloom.sources.storage import durable
 MIN_RETURNS = 10
 
 # A task holds two blocks by 1,440 minutes, and their products.
-BLOCK_SYMBOLS = 512
+BLOCK_SYMBOLS = 1_000
 
 # Correlations are compared at this many decimals, so that the order of summation does not matter.
 _DECIMALS = 6

@@ -61,7 +61,8 @@ class FolderTopic:
     """A topic as Parquet files, with one sub-folder per published batch.
 
     A record's offset is its producer's `position`, so a key's order is fixed by value and a busy key
-    is still written by many tasks. A batch appears all at once, and only once however often it is redone.
+    is still written by many tasks. Offsets may therefore have gaps, and records that need no order
+    among them may share one. A batch appears all at once, and only once however often it is redone.
     """
 
     path: str
