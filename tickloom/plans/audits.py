@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import feed, published_bars, quality, topic_audits
 from tickloom.plans import sql
 from tickloom.sources.storage import job_folder
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_for_parsing, read_table, stream_table
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC
 from tickloom.streaming.runtime import catch_up
 from tickloom.streaming.stores import TickArchive
@@ -134,7 +134,7 @@ GROUP BY allowance_seconds
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed connection's traffic, errors, unreadable frames and longest silence."""
-    return feed.connection_health(read_table(spark, data_dir, "feed_frames"))
+    return feed.connection_health(read_for_parsing(spark, data_dir, "feed_frames"))
 
 
 FEED_CONNECTION_HEALTH_SQL = f"""
@@ -155,7 +155,7 @@ FROM spaced GROUP BY connection_id
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist against what the feed delivers: pairs that stay silent and pairs that come unasked."""
-    frames, watchlist = read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")
+    frames, watchlist = read_for_parsing(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")
     return feed.watchlist_coverage(frames, watchlist)
 
 
@@ -173,7 +173,7 @@ FROM delivered FULL JOIN (SELECT DISTINCT channel, symbol, true AS wanted FROM s
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sends, against the fixed tick schema."""
-    return topic_audits.schema_drift(read_table(spark, data_dir, "raw_records"))
+    return topic_audits.schema_drift(read_for_parsing(spark, data_dir, "raw_records"))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -196,7 +196,7 @@ FROM used, LATERAL json_each(doc) AS field GROUP BY ALL
 
 def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw topic partition: are records keyed by their symbol and in time order, and how skewed are keys?"""
-    return topic_audits.key_audit(read_table(spark, data_dir, "raw_records"))
+    return topic_audits.key_audit(read_for_parsing(spark, data_dir, "raw_records"))
 
 
 TOPIC_KEY_AUDIT_SQL = f"""
@@ -238,7 +238,7 @@ GROUP BY ALL
 
 def partial_bar_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong a chart gets if it shows only the last published piece of each second."""
-    return published_bars.last_piece_errors(read_table(spark, data_dir, "bar_records"))
+    return published_bars.last_piece_errors(read_for_parsing(spark, data_dir, "bar_records"))
 
 
 PARTIAL_BAR_ERROR_AUDIT_SQL = f"""
@@ -256,7 +256,7 @@ FROM seconds GROUP BY ALL
 
 def bar_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, how long after its second each bar was published."""
-    return published_bars.freshness(read_table(spark, data_dir, "bar_records"))
+    return published_bars.freshness(read_for_parsing(spark, data_dir, "bar_records"))
 
 
 BAR_FRESHNESS_REPORT_SQL = f"""

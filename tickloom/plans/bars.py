@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import bar_store, bars, clipping, quality, summaries
 from tickloom.plans import sql
 from tickloom.sources.storage import job_folder
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_for_parsing, read_table, stream_table
 from tickloom.streaming.runtime import catch_up
 from tickloom.streaming.stores import start_bar_table
 
@@ -55,7 +55,7 @@ FROM widened GROUP BY ALL
 
 def feed_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a stored table of one-second bars straight from the landed frames, as after an outage."""
-    return bar_store.backfill_bars(read_table(spark, data_dir, "feed_frames"), job_folder(spark, "backfill"))
+    return bar_store.backfill_bars(read_for_parsing(spark, data_dir, "feed_frames"), job_folder(spark, "backfill"))
 
 
 FEED_REPLAY_BACKFILL_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import averages, charts, published_bars, swings
 from tickloom.plans import sql
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_for_parsing, read_table
 
 
 def moving_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def ema_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_chart_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """The displayed chart from published bars: a price each second, carried over short gaps, and its average."""
-    return charts.filled_chart(published_bars.published_prices(read_table(spark, data_dir, "bar_records")))
+    return charts.filled_chart(published_bars.published_prices(read_for_parsing(spark, data_dir, "bar_records")))
 
 
 PRICE_CHART_PER_SECOND_SQL = f"""

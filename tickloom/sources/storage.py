@@ -27,9 +27,10 @@ class Storage:
         system, target = self._resolve(path)
         return system.exists(target)
 
-    def is_file(self, path: str) -> bool:
+    def file_size(self, path: str) -> int | None:
+        """The bytes in the file at `path`; None if there is a folder or nothing."""
         system, target = self._resolve(path)
-        return system.isFile(target)
+        return system.getFileStatus(target).getLen() if system.isFile(target) else None
 
     def make_folder(self, path: str) -> None:
         system, target = self._resolve(path)

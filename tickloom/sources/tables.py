@@ -20,6 +20,7 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_TASK = 128 * 2**20
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts. Only if it is one small file, which a single task would parse, is it spread first."""
+    rows, size = read_table(spark, data_dir, name), Storage(spark).file_size(table_path(data_dir, name))
+    is_small = size is not None and size < _SMALL_FILE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as a stream, for jobs whose result does not depend on the order of rows.
 
@@ -42,7 +50,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Follow the Parquet files below `path`, which may also be a single file."""
-    if Storage(spark).is_file(path):
+    if Storage(spark).file_size(path) is not None:
         # File streams take a folder or a pattern, so one file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
