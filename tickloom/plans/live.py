@@ -157,7 +157,8 @@ FROM raw_ticks WHERE trade_time IS NOT NULL GROUP BY batch_time, symbol, bar_sta
 
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw topic record as a typed tick; what cannot be read is null."""
-    return TICK.decode(read_for_parsing(spark, data_dir, "raw_records")).select("partition_id", "log_offset", *TICK.columns)
+    ticks = TICK.decode(read_for_parsing(spark, data_dir, "raw_records"))
+    return ticks.select("partition_id", "log_offset", *TICK.columns)
 
 
 TICK_DECODE_SQL = f"WITH {sql.RAW_TICKS} SELECT partition_id, log_offset, {', '.join(TICK.columns)} FROM raw_ticks"
