@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -159,6 +160,16 @@ def test_the_application_runs_all_stages_together_and_resumes(spark, settings, t
     assert_same_rows(spark.read.parquet(settings.output).select(BAR_COLUMNS), PIECES[0] + PIECES[1])
 
 
+def test_new_checkpoints_on_old_topics_read_only_what_is_published_from_then_on(spark, settings, tmp_path):
+    for run, ticks in zip(("old", "new"), BATCHES):
+        frames = [frame(payload(row), frame_id=number) for number, row in enumerate(ticks)]
+        paths = {name: str(tmp_path / run / name) for name in ("checkpoints", "output")}
+        fresh = replace(settings, feed_path=land(tmp_path / run / "feed", "feed_frames", frames), **paths)
+        with start_live(spark, fresh) as stages:
+            stages.drain()
+    assert_same_rows(spark.read.parquet(fresh.output).select(BAR_COLUMNS), PIECES[1])
+
+
 def test_one_failed_stage_stops_them_all(spark, settings, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "damaged.parquet").write_text("made up to be no Parquet file")

@@ -111,3 +111,9 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_when_it_ends(spark, stepp
     one_day = step.state_rows
     assert step(arrival(210), arrival(90_000)) == [("A", "day_ended", at(80), None, 130_000_000)]
     assert step.state_rows == one_day
+
+
+def test_a_straggler_does_not_turn_the_clock_back(spark, stepper):
+    step = stepper(lambda ticks: alerts.silence_events(ticks, watchlist_of(spark, ["A"])))
+    assert step(tick(0), arrival(60.2)) == [("A", "raised", at(0), None, 60_200_000)]
+    assert step(arrival(59.9)) == step(arrival(61)) == []

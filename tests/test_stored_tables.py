@@ -119,7 +119,11 @@ def test_validation_puts_every_tick_in_exactly_one_table(spark, tmp_path):
     assert_same_rows(quarantine.select("tick_id", "broken_rules"), expected)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
+    def session(master, conf):
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session("local[2]", {})).startswith("file:")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session("yarn", {}))

@@ -34,6 +34,7 @@ def test_producers_with_different_checkpoints_do_not_hide_each_other(spark, tmp_
 
 def test_addresses():
     assert open_topic("hdfs://storage/topics/raw") == FolderTopic("hdfs://storage/topics/raw")
+    assert open_topic("/raw?maxFilesPerTrigger=5") == FolderTopic("/raw", options={"maxFilesPerTrigger": "5"})
     limited = KafkaTopic("a:9092,b:9092", "raw_data", options={"maxOffsetsPerTrigger": "100"})
     assert open_topic("kafka://a:9092,b:9092/raw_data?maxOffsetsPerTrigger=100") == limited
 

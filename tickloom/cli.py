@@ -115,7 +115,7 @@ def _run_live(arguments: argparse.Namespace) -> None:
 def _run_view(arguments: argparse.Namespace) -> None:
     spark, trigger = _session(arguments), {"processingTime": arguments.every}
     watchlist = _watchlist(spark, arguments)
-    settings = ViewSettings(arguments.raw_topic, watchlist, arguments.folder, trigger, arguments.start)
+    settings = ViewSettings(spark, arguments.raw_topic, watchlist, arguments.folder, trigger, arguments.start)
     _keep_running(spark, lambda: Stages([VIEWS[arguments.view](settings)]), arguments.once)
 
 

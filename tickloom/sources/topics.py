@@ -49,11 +49,12 @@ class Topic(Protocol):
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port/name?option=value`; any other address is a folder."""
-    parts = urlsplit(address)
+    """The topic at `kafka://host:port/name`, or else in that folder. Source options may follow as `?a=1&b=2`."""
+    place, _, query = address.partition("?")
+    parts, options = urlsplit(place), dict(parse_qsl(query))
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), options=dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), options=options)
+    return FolderTopic(place, options=options)
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,12 @@ class FolderTopic:
         return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        first = Storage(spark).remember(f"{checkpoint}/first_offsets.json", lambda: self._first_offsets(spark, start))
+        first = Storage(spark).remember(f"{checkpoint}/start.json", lambda: self._first_positions(spark, start))
         records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)
-        for partition, offset in first:
-            records = records.where((F.col("partition_id") != partition) | (F.col("log_offset") >= offset))
+        for partition, offset, appended_us in first:
+            # A new producer numbers its records afresh, so what lies past a partition's end is also told by time.
+            is_unread = (F.col("log_offset") >= offset) | (F.unix_micros("appended_at") > F.lit(appended_us))
+            records = records.where((F.col("partition_id") != partition) | is_unread)
         return records
 
     def writer(self, spark: SparkSession, checkpoint: str | None = None) -> BatchWriter:
@@ -111,11 +114,15 @@ class FolderTopic:
             "record_value",
         )
 
-    def _first_offsets(self, spark: SparkSession, start: Start) -> list[tuple[int, int]]:
+    def _first_positions(self, spark: SparkSession, start: Start) -> list[tuple[int, int, int | None]]:
+        """Per partition its first unread offset and, if it starts at its end, the time of its last record."""
         if start == "earliest":
             return []
-        ends = self.read(spark).groupBy("partition_id").agg(F.max("log_offset") + 1).collect()
-        return sorted({**dict(ends), **({} if start == "latest" else start)}.items())
+        given = {} if start == "latest" else start
+        end = F.max("log_offset") + 1, F.unix_micros(F.max("appended_at"))
+        ends = self.read(spark).groupBy("partition_id").agg(*end).collect()
+        at_end = [tuple(row) for row in ends if row.partition_id not in given]
+        return at_end + [(partition, offset, None) for partition, offset in given.items()]
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,7 @@ from tickloom.functions.trades import is_trade, vwap
 from tickloom.operators.feed import PAIR
 from tickloom.streaming.arrival_clock import timely
 
-# Watched symbols are spread over this many groups of state, and each group gets the feed's clock.
-_SILENCE_GROUPS = 4
-
-# The end of the input lies beyond the times that pandas can hold; the year 2255 does as well.
+# pandas cannot hold the time that marks the end of the input, so the watermark stops in the year 2255.
 _LAST_PANDAS_MICROS = 9 * 10**15
 
 _HEARD = "day int, symbol string, slot bigint, first_us bigint, last_us bigint"
@@ -56,11 +53,12 @@ def price_jumps(ticks: DataFrame, tolerance: float = 0.01, salts: int = 8) -> Da
     )
 
 
-def silence_events(ticks: DataFrame, watchlist: DataFrame, limit_seconds: int = MINUTE) -> DataFrame:
+def silence_events(ticks: DataFrame, watchlist: DataFrame, limit_seconds: int = MINUTE, n_groups: int = 8) -> DataFrame:
     """Events about watched symbols that go unheard for more than `limit_seconds`.
 
     A silence is `raised` as soon as other ticks show that it has passed the limit. It ends as
     `resumed`, or as `day_ended` at the day's last arrival. `silence_us` is its length so far.
+    The symbols are spread over `n_groups` groups of state, each of which also gets the feed's clock.
     """
     watched = watchlist.select(PAIR).distinct().withColumn("watched", F.col("symbol"))
     arrivals = ticks.join(watched, PAIR, "left").select(
@@ -69,8 +67,8 @@ def silence_events(ticks: DataFrame, watchlist: DataFrame, limit_seconds: int =
         F.when(F.col("watched").isNotNull(), F.unix_seconds(floor_time("received_at", limit_seconds))).alias("slot"),
         F.unix_micros("received_at").alias("micros"),
     )
-    own_group = F.array(F.pmod(F.hash("symbol"), F.lit(_SILENCE_GROUPS)))
-    groups = F.when(F.col("symbol").isNull(), F.lit(list(range(_SILENCE_GROUPS)))).otherwise(own_group)
+    own_group = F.array(F.pmod(F.hash("symbol"), F.lit(n_groups)))
+    groups = F.when(F.col("symbol").isNull(), F.lit(list(range(n_groups)))).otherwise(own_group)
     events = (
         arrivals.mapInArrow(_heard, _HEARD)
         .withColumn("group", F.explode(groups))
@@ -122,10 +120,11 @@ class _SilenceWatch:
             state.remove()
         else:
             heard = pd.concat(batches)
-            now = int(heard["last_us"].max())
+            now = max(int(heard["last_us"].max()), clock or 0)
             events = list(self._advance(last_heard, heard.dropna(subset="symbol"), clock, now))
             state.update((now, list(last_heard), list(last_heard.values())))
-            state.setTimeoutTimestamp((int(key[0]) + 1) * DAY * 1_000)
+            midnight_ms = (int(key[0]) + 1) * DAY * 1_000
+            state.setTimeoutTimestamp(max(midnight_ms, state.getCurrentWatermarkMs()))
         if events:
             yield pd.DataFrame(events, columns=["symbol", "event", "since_us", "until_us"])
 

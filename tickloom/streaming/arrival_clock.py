@@ -2,7 +2,8 @@
 
 A watermark on `trade_time` trusts the feed: one tick dated tomorrow would close today's windows and
 drop every tick after it. Here a tick is late by its own arrival alone, and windows close once arrivals
-have passed their end by the allowance. So no accepted tick is ever dropped, however batches fall.
+have passed their end by the allowance. So as long as batches come in order of arrival, no accepted
+tick is ever dropped, wherever their boundaries fall.
 """
 
 from pyspark.sql import Column, DataFrame

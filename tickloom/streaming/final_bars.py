@@ -1,6 +1,6 @@
 """Bars and price lines that are emitted once, when their second can no longer change.
 
-Each function turns a stream into a stream for append mode. State is held for open seconds only.
+The streams here are meant for append mode. State is held for open seconds only.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.codec import topic_ticks
@@ -18,6 +18,7 @@ from tickloom.streaming.stores import PriceBoard, TickArchive
 class ViewSettings:
     """What a view reads, and the `folder` in which it keeps its table and its checkpoint."""
 
+    spark: SparkSession
     raw_topic: Topic
     watchlist: DataFrame
     folder: str
@@ -33,7 +34,7 @@ class ViewSettings:
         return f"{self.folder}/checkpoint"
 
     def records(self) -> DataFrame:
-        return self.raw_topic.stream(self.watchlist.sparkSession, self.checkpoint, self.start)
+        return self.raw_topic.stream(self.spark, self.checkpoint, self.start)
 
     def ticks(self) -> DataFrame:
         return topic_ticks(self.records())
