@@ -4,6 +4,8 @@ A document is one whole JSON object in UTF-8. A missing or mistyped field is nul
 fields are kept; the last of a repeated name wins.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,20 +34,22 @@ def with_document(rows: DataFrame, source: str, schema: T.StructType) -> DataFra
     """
     text = F.col(source).cast("string")
     flaw = T.StructField(_FLAWED, T.StringType())
-    items = T.StructField("items", T.ArrayType(T.StructType([*schema, T.StructField(_END_MARK, T.BooleanType())])))
+    item = T.StructType([*schema, T.StructField(_END_MARK, T.BooleanType())])
     marked = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    parsed = F.from_json(marked, T.StructType([T.StructField("items", T.ArrayType(item)), flaw]), _READING)
 
-    found, is_flawless = F.col("_parsed.items"), F.col("_parsed")[_FLAWED].isNull()
-    is_whole = (F.size(found) == 2) & F.get(found, 1)[_END_MARK]
-    has_valid_syntax = F.from_json(text, T.StructType([flaw]), _READING)[_FLAWED].isNull()
-    last_values = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(schema))
-    fields = _without_mistyped(F.get(found, 0), F.col("_last_values"), schema)
-    return (
-        rows.withColumn("_parsed", F.from_json(marked, T.StructType([items, flaw]), _READING))
-        .withColumn("_last_values", F.when(~is_flawless, last_values))
-        .withColumn("document", _evaluated_once(F.when(is_whole & (is_flawless | has_valid_syntax), fields)))
-        .drop("_parsed", "_last_values")
-    )
+    def second_look(first: Column) -> Column:
+        has_valid_syntax = F.from_json(text, T.StructType([flaw]), _READING)[_FLAWED].isNull()
+        as_text = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(item))
+        return F.when(has_valid_syntax, _with_value(as_text, lambda last: _without_mistyped(first, last, item))[0])
+
+    def document_in(result: Column) -> Column:
+        items, first = result["items"], F.get(result["items"], 0)
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
+        return F.when(is_whole, F.when(result[_FLAWED].isNull(), first).otherwise(second_look(first)))
+
+    # Catalyst copies an expression into every filter that uses it, but never a generator.
+    return rows.withColumn("document", F.explode(_with_value(parsed, document_in)))
 
 
 def to_document(*fields: Column) -> Column:
@@ -82,9 +86,9 @@ def zoned_time(text: Column) -> Column:
     return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp"))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Catalyst copies an expression into every filter that uses it, but never a generator."""
-    return F.explode(F.array(value))
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An array of just `use(value)`, in which `value` is computed once however often it is used."""
+    return F.transform(F.array(value), use)
 
 
 def _all_text(data_type: T.DataType) -> T.DataType:
