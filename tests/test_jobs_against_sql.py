@@ -3,6 +3,9 @@
 import pytest
 
 from tests.support import JOBS, STATEMENTS, assert_matches_sql, data_dir
+from tickloom.session import scoped_conf
+from tickloom.sources import tables
+from tickloom.sources.storage import STORE_SETTING
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -16,6 +19,14 @@ def test_on_awkward_data_with_split_groups(strained, awkward_dir, name):
     assert_matches_sql(JOBS[name](strained, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["bar_table_upsert", "stream_latest_price_board", "tick_archive_load"])
+def test_on_a_backlog_that_comes_in_batches_out_of_order(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_TASK", 1)
+    with scoped_conf(spark, {STORE_SETTING: str(tmp_path)}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]"))) == 3
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

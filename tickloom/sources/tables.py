@@ -19,7 +19,7 @@ SCHEMAS = {
         next_offset bigint, committed_at timestamp""",
 }
 
-_BATCH_BYTES_PER_TASK = 128 * 2**20
+BATCH_BYTES_PER_TASK = 128 * 2**20
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
@@ -44,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A long backlog is taken in several micro-batches, so that a failure does not undo all of it.
     """
-    batch_bytes = _BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_bytes = BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=str(batch_bytes))
 
 
