@@ -5,7 +5,8 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -104,6 +105,21 @@ def durable(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and, unlike a checkpoint, tells Spark the true size for planning joins.
     """
-    path = run_folder(rows.sparkSession, "step")
+    return _written(rows, run_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `durable` for tables that only the block needs; their folder is made here and goes at its end."""
+    folder = run_folder(spark, "scratch")
+    system, made = Storage(spark)._resolve(folder)
+    system.mkdirs(made)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        system.delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
