@@ -1,20 +1,36 @@
 """Ready-made corpus jobs. Each takes a session and a corpus folder, and reports on every row of its table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.chat import format_conversations, loss_texts, parse_turns
 from tickloom.llm.decontamination import with_contamination
+from tickloom.llm.licences import with_licences
+from tickloom.llm.main_text import fit_main_text_model, with_main_text
 from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.packing import pack_pieces
+from tickloom.llm.personal_data import PATTERN_KINDS, fit_corpus_tagger, with_personal_data
+from tickloom.llm.quality_classifier import fit_quality_classifier, with_quality_scores, with_statistics
+from tickloom.llm.quality_rules import fit_ngram_model, with_quality_verdict
+from tickloom.llm.reply_trees import chain_turns
 from tickloom.llm.sharding import assign_shards, shard_of, write_shards
 from tickloom.llm.tables import read_corpus_table
 from tickloom.llm.tokenizing import token_pieces
-from tickloom.sources.storage import run_folder
+from tickloom.sources.storage import durable, run_folder
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 16
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. The labels of a third are held out, to measure the scores by."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    described = durable(with_statistics(docs).select("doc_id", "statistics"))
+    scored = with_quality_scores(described, fit_quality_classifier(described, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 1,024 tokens."""
     pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), SEQUENCE_TOKENS)
@@ -41,6 +57,69 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), percent=85)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repeat counts, and whether the rules and the n-gram model keep it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return with_quality_verdict(docs.select("doc_id", "text"), fit_ngram_model(docs, labels)).drop("text")
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one templated text with its loss mask."""
+    return format_conversations(chain_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Sizes and digests of the turns and the masked text that formatted `conversations` give back, for auditing them."""
+    turns, loss = parse_turns("formatted"), F.array_join(loss_texts("formatted", "loss_spans"), "")
+    read_back = conversations.select("conv_id", "formatted", turns.alias("turns"), loss.alias("loss"))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of those from patterns."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda span: span.kind.isin(*kinds))
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_personal_data(docs, fit_corpus_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, where the plain names stand, and its best match's score."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    base = F.filter("licences", lambda match: match.is_base)
+    return with_licences(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max("licences.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of benchmark items, and of which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -52,3 +131,10 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, fit_main_text_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
