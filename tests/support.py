@@ -23,6 +23,7 @@ STATEMENTS = {
 
 
 def data_dir(name: str) -> str:
+    assert "TEST_DATA_DIR" in os.environ, "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

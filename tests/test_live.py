@@ -9,14 +9,16 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, land, payload, record, tick
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_dir, rows_of
 from tests.worked_example import BAR_COLUMNS, BATCHES, PIECES, RECORDS, bar
 from tickloom.operators.codec import BAR, KEYED_SCHEMA
 from tickloom.operators.published_bars import merge_pieces, read_bars
 from tickloom.sources.stored import BatchFolder
+from tickloom.sources.tables import table_path
 from tickloom.sources.topics import FolderTopic
+from tickloom.streaming import live
 from tickloom.streaming.live import LiveSettings, start_bar_job, start_live, start_read_back
-from tickloom.streaming.runtime import catch_up
+from tickloom.streaming.runtime import Stages, catch_up
 
 
 class BarJob:
@@ -138,7 +140,22 @@ def test_read_back_shows_each_bar_once_on_the_console(job, tmp_path, capsys):
         job.run()
         catch_up(job.spark, lambda t: start_read_back(job.spark, job.bar_topic, None, checkpoint, t, "earliest"))
         shown.append(capsys.readouterr().out)
-    assert [("|110.0" in text, "|130.0" in text) for text in shown] == [(True, False), (False, True)]
+    assert [(":110.0" in text, ":130.0" in text) for text in shown] == [(True, False), (False, True)]
+
+
+def test_the_console_gets_all_of_a_large_batch_in_order(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(live, "_PRINTED_AT_ONCE", 700)
+    topic = FolderTopic(table_path(data_dir("sf0.01"), "bar_records"))
+    catch_up(spark, lambda trigger: start_read_back(spark, topic, None, str(tmp_path), trigger, "earliest"))
+    printed = [json.loads(line) for line in capsys.readouterr().out.split("\n")[:-1]]
+    bars = read_bars(topic.read(spark)).orderBy("appended_at", "partition_id", "log_offset")
+    expected = rows_of(bars.select("partition_id", "log_offset"))
+    assert len(expected) > 3_000 and [(row["partition_id"], row["log_offset"]) for row in printed] == expected
+
+
+def test_a_stage_runs_every_second_unless_told_otherwise(job):
+    with Stages([start_bar_job(job.spark, job.raw_topic, job.publisher(), job.checkpoint)]) as stages:
+        assert stages.queries[0]._jsq.streamingQuery().trigger().intervalMs() == 1_000
 
 
 @pytest.fixture

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.made_up import at, table, tick
 from tests.support import JOBS, assert_same_rows, data_dir, rows_of, run_sql
+from tickloom.models import liquidity
 from tickloom.models.direction import predict_direction
 from tickloom.models.liquidity import liquidity_classes
 from tickloom.models.regimes import label_regimes
@@ -171,3 +172,16 @@ def test_every_minute_of_awkward_data_is_scored_and_labelled(strained, awkward_d
     regimes = rows_of(JOBS["volatility_regimes"](strained, awkward_dir))
     assert len(regimes) == len(minutes) - len({(minute[0].symbol, minute[0].day) for minute in minutes.values()})
     assert all(0 <= row[3] <= 1 for row in regimes)
+
+
+def test_a_regime_model_that_has_not_settled_is_an_error(spark):
+    ticks = table(spark, "ticks", [tick(60 * minute, 10.0 + minute**2 % 7) for minute in range(30)])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        label_regimes(ticks, max_passes=1)
+
+
+def test_liquidity_classes_that_explain_too_little_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(liquidity, "_MAX_UNEXPLAINED", 0.0)
+    monkeypatch.setattr(liquidity, "_MAX_STARTS", 1)
+    with pytest.raises(ArithmeticError, match="variance"):
+        JOBS["symbol_liquidity_clusters"](spark, data_dir("sf0.01"))

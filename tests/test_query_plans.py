@@ -54,10 +54,6 @@ def test_one_scan_and_the_fewest_shuffles(plan_of, name, shuffles):
     assert (found.count("Scan"), found.count("Exchange")) == (1, shuffles)
 
 
-def test_a_lone_small_file_is_spread_before_it_is_parsed(plan_of):
-    assert operators(plan_of("tick_decode", data_dir("sf0.001")))[:2] == ["Scan", "Exchange"]
-
-
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("running_day_vwap")
     assert "ReadSchema: struct<symbol:string,price:double,trade_size:bigint,trade_time:timestamp>" in plan

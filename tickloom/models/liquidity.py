@@ -16,6 +16,7 @@ _CONSTANT_BELOW = 1e-12
 # k-means starts afresh if it leaves a class empty or more than this share of the variance unexplained.
 _MAX_UNEXPLAINED = 0.65
 _MAX_STARTS = 10
+_MAX_STEPS = 1_000
 
 
 def liquidity_classes(ticks: DataFrame, classes: int = 4, min_trades: int = 20) -> DataFrame:
@@ -51,14 +52,14 @@ def _centres(points: DataFrame, classes: int, variance: float) -> list[list[floa
     distinct = [row.point for row in points.select("point").distinct().take(classes + 1)]
     if len(distinct) <= classes:
         return distinct or [[0.0] * len(_FEATURES)]
-    features, fits = points.select(array_to_vector("point").alias("features")), []
+    features = points.select(array_to_vector("point").alias("features"))
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=classes, seed=seed, tol=1e-3, maxIter=1_000).fit(features)
-        n_empty = classes - sum(size > 0 for size in model.summary.clusterSizes)
-        fits.append((n_empty, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not n_empty and model.summary.trainingCost <= _MAX_UNEXPLAINED * variance:
-            break
-    return min(fits)[-1]
+        model = KMeans(k=classes, seed=seed, tol=1e-3, maxIter=_MAX_STEPS).fit(features)
+        fit = model.summary
+        is_full = sum(size > 0 for size in fit.clusterSizes) == classes
+        if is_full and fit.numIter < _MAX_STEPS and fit.trainingCost <= _MAX_UNEXPLAINED * variance:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise ArithmeticError(f"none of {_MAX_STARTS} starts gave {classes} classes that explain enough of the variance")
 
 
 def _nearest(point: Column, centres: list[list[float]]) -> Column:

@@ -66,10 +66,10 @@ class RegimeModel:
         return [day[:length, 1].clip(0, 1) for day, length in zip(states, lengths)], counts
 
 
-def label_regimes(ticks: DataFrame) -> DataFrame:
+def label_regimes(ticks: DataFrame, max_passes: int = 100) -> DataFrame:
     """Each symbol's minutes that have a return, with `p_turbulent` given the whole day, and the `regime`."""
     days = durable(_days(ticks))
-    model = fit_regimes(days)
+    model = fit_regimes(days, max_passes)
 
     @F.pandas_udf("array<double>")
     def turbulence(classes: pd.Series) -> pd.Series:
@@ -89,7 +89,7 @@ def label_regimes(ticks: DataFrame) -> DataFrame:
     )
 
 
-def fit_regimes(days: DataFrame, tolerance: float = 2e-4, max_passes: int = 100) -> RegimeModel:
+def fit_regimes(days: DataFrame, max_passes: int, tolerance: float = 2e-4) -> RegimeModel:
     """Improve the model until a pass gains less than `tolerance` in log likelihood per minute."""
     slope = np.arange(_CLASSES) * 2.0
     model = RegimeModel.from_counts(np.ones(2), np.eye(2) * 8, np.array([slope[::-1], slope]))
@@ -97,14 +97,14 @@ def fit_regimes(days: DataFrame, tolerance: float = 2e-4, max_passes: int = 100)
     for _ in range(max_passes):
         totals = _expected_counts(days, model)
         if not len(totals):
-            break
+            return model
         likelihood, start, transition, emission = np.split(totals, [1, 3, 7])
         model = RegimeModel.from_counts(start, transition.reshape(2, 2), emission.reshape(2, _CLASSES))
         fit = likelihood[0] / emission.sum()
         if fit - fit_before < tolerance:
-            break
+            return model
         fit_before = fit
-    return model
+    raise ArithmeticError(f"the regime model did not settle in {max_passes} passes")
 
 
 def _days(ticks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tickloom.plans import sql
 from tickloom.sources.feed import stream_frames
 from tickloom.sources.storage import job_folder
 from tickloom.sources.stored import BatchFolder, read_stored
-from tickloom.sources.tables import read_for_parsing, read_table, table_path
+from tickloom.sources.tables import read_table, table_path
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic
 from tickloom.streaming.live import LiveSettings, start_bar_job, start_ingestion, start_live, start_read_back
 from tickloom.streaming.replay import Replay
@@ -145,7 +145,7 @@ wanted AS (SELECT *, frame_id AS seq FROM frame_ticks SEMI JOIN subscriptions US
 
 def partial_bars_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar pieces that the live job publishes when it takes the raw topic second by second."""
-    return pieces_per_trigger(read_for_parsing(spark, data_dir, "raw_records"))
+    return pieces_per_trigger(read_table(spark, data_dir, "raw_records"))
 
 
 PARTIAL_BARS_PER_TRIGGER_SQL = f"""
@@ -157,7 +157,7 @@ FROM raw_ticks WHERE trade_time IS NOT NULL GROUP BY batch_time, symbol, bar_sta
 
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw topic record as a typed tick; what cannot be read is null."""
-    ticks = TICK.decode(read_for_parsing(spark, data_dir, "raw_records"))
+    ticks = TICK.decode(read_table(spark, data_dir, "raw_records"))
     return ticks.select("partition_id", "log_offset", *TICK.columns)
 
 

@@ -20,7 +20,6 @@ SCHEMAS = {
 }
 
 BATCH_BYTES_PER_TASK = 128 * 2**20
-_SMALL_FILE_BYTES = 16 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,20 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON texts. Only if it is one small file, which a single task would parse, is it spread first."""
-    rows, size = read_table(spark, data_dir, name), Storage(spark).file_size(table_path(data_dir, name))
-    is_small = size is not None and size < _SMALL_FILE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's files as a stream, for jobs whose result does not depend on the order of rows.
+    """The table's files as a stream, for jobs whose result does not depend on the order of rows."""
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **batch_limit(spark))
+
 
-    A long backlog is taken in several micro-batches, so that a failure does not undo all of it.
-    """
-    batch_bytes = BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=str(batch_bytes))
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """Source options that take a long backlog in several micro-batches, so that a failure does not undo all of it."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))}
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:

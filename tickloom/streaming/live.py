@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import SECOND
+from tickloom.functions.documents import to_document
+from tickloom.functions.trades import arrival_order
 from tickloom.operators.bars import arrived_ticks, bar_pieces
 from tickloom.operators.feed import tick_records
 from tickloom.operators.published_bars import bar_records, read_bars
 from tickloom.sources.feed import stream_frames, watchlist_of
+from tickloom.sources.stored import cached
 from tickloom.sources.topics import BatchWriter, Start, Topic
 from tickloom.streaming.runtime import EVERY_SECOND, Stages, Trigger, start_stream
 
-_CONSOLE_ROWS = 1_000
+_PRINTED_AT_ONCE = 100_000
 
 
 def start_ingestion(
@@ -56,15 +59,26 @@ def start_read_back(
     checkpoint: str,
     trigger: Trigger = EVERY_SECOND,
     start: Start = "latest",
+    output_format: str = "parquet",
 ) -> StreamingQuery:
-    """Decode the bar topic into the Parquet table at `output`, or onto the console if there is none."""
-    bars = read_bars(bar_topic.stream(spark, checkpoint, start))
-    return start_stream(bars, output or _show, checkpoint, trigger)
-
+    """Decode the bar topic into the folder `output`, as `parquet` or `text`, or onto the console if there is none.
 
-def _show(bars: DataFrame, batch_id: int) -> None:
-    """Unlike Spark's console sink, a batch writer can resume from a checkpoint."""
-    bars.show(_CONSOLE_ROWS, truncate=False)
+    Text and console get every bar as one line of JSON.
+    """
+    bars = read_bars(bar_topic.stream(spark, checkpoint, start))
+    line = to_document(*map(F.col, bars.columns)).cast("string").alias("line")
+    if output is None:
+        return start_stream(bars.select(arrival_order().alias("order"), line), _print_lines, checkpoint, trigger)
+    rows = bars.select(line) if output_format == "text" else bars
+    return start_stream(rows, output, checkpoint, trigger, file_format=output_format)
+
+
+def _print_lines(lines: DataFrame, batch_id: int) -> None:
+    """Print a batch of any size in order, a portion at a time. Unlike Spark's console sink, this can resume."""
+    with cached(lines) as lines:
+        portions = lines.repartitionByRange(lines.count() // _PRINTED_AT_ONCE + 1, "order", "line")
+        for (line,) in portions.sortWithinPartitions("order", "line").select("line").toLocalIterator():
+            print(line)
 
 
 @dataclass(frozen=True)

@@ -41,12 +41,17 @@ def stream_conf(spark: SparkSession, tasks: int | None = None) -> AbstractContex
 
 
 def start_stream(
-    rows: DataFrame, output: str | BatchWriter, checkpoint: str, trigger: Trigger = EVERY_SECOND, mode: str = "append"
+    rows: DataFrame,
+    output: str | BatchWriter,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    mode: str = "append",
+    file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Send a stream to `output`: the path of a Parquet table, written exactly once, or a batch writer."""
+    """Send a stream to `output`: the path of a table, written exactly once, or a batch writer."""
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     if isinstance(output, str):
-        return writer.format("parquet").start(output)
+        return writer.format(file_format).start(output)
     return writer.foreachBatch(output).start()
 
 
