@@ -4,14 +4,18 @@ import json
 import math
 import os
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tickloom.plans import catalog
+from tickloom.sources.storage import Storage
 from tickloom.sources.tables import SCHEMAS, table_path
 
 JOBS = catalog()
@@ -27,6 +31,21 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def crashing_move(monkeypatch: pytest.MonkeyPatch, moves_before: int) -> Iterator[None]:
+    """Inside the block, renaming a folder fails once it has worked `moves_before` times."""
+    move, calls = Storage.move, count()
+
+    def move_or_crash(storage: Storage, source: str, destination: str) -> None:
+        if next(calls) >= moves_before:
+            raise OSError("crash made up for the test")
+        move(storage, source, destination)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Storage, "move", move_or_crash)
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -4,13 +4,17 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.made_up import at, frame, iso_time, land, payload, record, table, tick
-from tests.support import assert_same_rows
+from tests.support import JOBS, STATEMENTS, assert_matches_sql, assert_same_rows, crashing_move, data_dir, rows_of
+from tickloom.functions.clock import utc_date
 from tickloom.operators import bar_store
 from tickloom.operators.quality import split_valid
-from tickloom.sources.storage import shared_folder
-from tickloom.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_parquet
+from tickloom.operators.sketches import distinct_counts, store_daily_sketches
+from tickloom.sources.storage import Storage, durable, scratch_tables, shared_folder
+from tickloom.sources.tables import RECORD_SCHEMA, SCHEMAS, read_table, stream_parquet
 from tickloom.streaming.runtime import catch_up
 from tickloom.streaming.stores import PriceBoard, TickArchive, start_bar_table
 
@@ -45,7 +49,31 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
 
 def test_rollups_are_stored_by_width_and_day(spark, tmp_path):
     bar_store.store_rollups(table(spark, "ticks", [tick(0), tick(7), tick(DAY)]), str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "width_seconds=60" / "trade_date=2024-01-01")).first().n_ticks == 2
+    assert spark.read.parquet(f"{tmp_path}/current/width_seconds=60/trade_date=2024-01-01").first().n_ticks == 2
+
+
+def test_loading_day_by_day_keeps_every_tick_in_rollups_and_sketches(spark, tmp_path):
+    folder, arrival = data_dir("sf0.01"), utc_date("received_at")
+    ticks = read_table(spark, folder, "ticks")
+    days = sorted(day for (day,) in ticks.select(arrival).distinct().collect())
+    assert ticks.where(utc_date("trade_time") == F.date_sub(arrival, 1)).count() > 0
+    for day in [*days, days[1]]:
+        rollups = bar_store.store_rollups(ticks.where(arrival == day), str(tmp_path / "rollups"))
+        sketches = store_daily_sketches(ticks.where(arrival == day), str(tmp_path / "sketches"))
+    assert_matches_sql(rollups.drop("trade_date"), STATEMENTS["bar_rollups"], folder)
+    at_once = {day: counts for day, *counts in rows_of(JOBS["approx_distinct_trades"](spark, folder))}
+    by_day = {day: counts for day, *counts in rows_of(distinct_counts(sketches))}
+    assert {day: counts[0] for day, counts in by_day.items()} == {day: counts[0] for day, counts in at_once.items()}
+    assert by_day[None] == pytest.approx(at_once[None], rel=0.02)
+
+
+def test_a_backfill_of_named_days_ignores_stray_frames(spark, tmp_path):
+    def frames(*ticks):
+        return table(spark, "feed_frames", [frame(payload(row)) for row in ticks])
+
+    bar_store.backfill_bars(frames(tick(0), tick(1)), str(tmp_path))
+    bars = bar_store.backfill_bars(frames(tick(2), tick(DAY)), str(tmp_path), days=[date(2024, 1, 2)])
+    assert_same_rows(bars.select("bar_start"), [(at(0),), (at(1),), (at(DAY),)])
 
 
 def test_a_load_repairs_earlier_bars_and_may_be_repeated(spark, tmp_path):
@@ -74,12 +102,13 @@ def test_the_bar_table_merges_pieces_and_ignores_replays_across_restarts(spark,
         catch_up(spark, lambda trigger: start_bar_table(stream, bars, trigger))
         return bars.read(spark).select("bar_start", "n_pieces", "vwap_price_per_sec", "volume_till_now")
 
-    bars = bar_store.published_bar_table(str(tmp_path / "bars"))
+    bars = bar_store.PublishedBarTable(str(tmp_path / "bars"))
     assert_same_rows(run(piece(0, 10.0, 1, 1)), [(at(0), 1, 10.0, 1)])
     expected = [(at(0), 2, 17.5, 3), (at(1), 1, 5.0, 2)]
     assert_same_rows(run(piece(0, 20.0, 3, 2), piece(0, 10.0, 1, 3), piece(1, 5.0, 2, 3)), expected)
     forget_last_commit(tmp_path / "bars" / "checkpoint")
     assert_same_rows(run(), expected)
+    assert len(files_in(tmp_path / "bars" / "pieces")) == 1
 
 
 def test_the_archive_stores_no_record_twice_and_keeps_bad_bytes(spark, tmp_path):
@@ -111,6 +140,39 @@ def test_the_board_updates_changed_symbols_and_counts_each_tick_once(spark, tmp_
     assert_same_rows(run(), [("A", 50.0, 9.0, 2), *others])
 
 
+@pytest.mark.parametrize("moves_before_crash", [0, 1, 2])
+def test_a_crash_while_the_board_is_written_loses_no_symbol(spark, tmp_path, monkeypatch, moves_before_crash):
+    def run(*ticks):
+        stream = stream_parquet(spark, land(tmp_path / "inbox", "ticks", ticks), SCHEMAS["ticks"])
+        catch_up(spark, lambda trigger: board().start(stream, str(tmp_path / "checkpoint"), trigger))
+
+    def board():
+        return PriceBoard(str(tmp_path / "board"), buckets=2)
+
+    run(*[tick(0, symbol=symbol) for symbol in "ABCDEFGHIJ"])
+    with crashing_move(monkeypatch, moves_before_crash), pytest.raises(StreamingQueryException):
+        run(*[tick(1, symbol=symbol) for symbol in "ABCDEF"])
+    assert_same_rows(board().read(spark).select("symbol"), [(symbol,) for symbol in "ABCDEFGHIJ"])
+    run()
+    assert_same_rows(board().read(spark).select("symbol", "n_ticks"), zip("ABCDEFGHIJ", [2] * 6 + [1] * 4))
+
+
+def test_a_corrected_tick_leaves_the_quarantine(spark, tmp_path):
+    paths, other_day = (str(tmp_path / "clean"), str(tmp_path / "quarantine")), tick(DAY, -1.0)
+    split_valid(table(spark, "ticks", [tick(0, -1.0, tick_id=-1), other_day]), *paths)
+    quarantine = split_valid(table(spark, "ticks", [tick(0, tick_id=-1)]), *paths)
+    for stored in (quarantine, spark.read.parquet(paths[1])):
+        assert_same_rows(stored.select("tick_id"), [(other_day["tick_id"],)])
+    assert_same_rows(spark.read.parquet(paths[0]).select("tick_id"), [(-1,)])
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch_tables(spark) as stored:
+        numbers = stored(spark.range(3))
+        files, kept = numbers.inputFiles(), durable(numbers)
+    assert files and not any(map(Storage(spark).exists, files)) and kept.count() == 3
+
+
 def test_validation_puts_every_tick_in_exactly_one_table(spark, tmp_path):
     good, bad = tick(0), tick(None, -1.0, symbol="a")
     quarantine = split_valid(table(spark, "ticks", [good, bad]), str(tmp_path / "clean"), str(tmp_path / "quarantine"))

@@ -1,16 +1,26 @@
 """Stored bar tables: backfills, rollups, and tables that late ticks and bar pieces are merged into."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, second_of_day, utc_date
-from tickloom.operators.bars import BAR_INPUT, bar_start, finish_bars, merge_parts, merge_ticks, rollup_bars, vwap_bars
+from tickloom.functions.clock import HOUR, SECOND, second_of_day, utc_date
+from tickloom.operators.bars import (
+    BAR_INPUT,
+    ROLLUP_WIDTHS,
+    bar_start,
+    finish_bars,
+    merge_parts,
+    merge_ticks,
+    rollup_bars,
+    vwap_bars,
+)
 from tickloom.operators.codec import TICK
 from tickloom.operators.feed import frame_ticks
 from tickloom.operators.published_bars import decode_pieces, whole_bars, without_replays
-from tickloom.sources.stored import MergedTable, clustered, read_stored, replace_partitions
+from tickloom.sources.stored import MergedTable, VersionedTable, cached, clustered, read_stored, replace_partitions
 
 _BACKFILL_INPUT = TICK.only(*BAR_INPUT.columns, "serial")
 
@@ -18,67 +28,92 @@ _LOADED_BARS = """symbol string, bar_start timestamp, bar_end timestamp, vwap_pr
     size_per_sec bigint, volume_till_now bigint, last_data_time timestamp, is_continuous boolean,
     n_loads bigint, last_load date, trade_date date"""
 
+_ROLLUPS = """width_seconds int, symbol string, bar_start timestamp, n_ticks bigint, total_size bigint, vwap double,
+    last_data_time timestamp, volume_till_now bigint, is_continuous boolean, trade_date date"""
+
 _PUBLISHED_BARS = """symbol string, bar_start timestamp, n_pieces bigint, size_per_sec bigint,
-    vwap_price_per_sec double, last_data_time timestamp, volume_till_now bigint, is_continuous boolean,
-    trade_date date, trade_hour int"""
+    vwap_price_per_sec double, last_data_time timestamp, volume_till_now bigint, is_continuous boolean"""
+
+_PIECES = """symbol string, bar_start timestamp, bar_end timestamp, vwap_price_per_sec double, size_per_sec bigint,
+    volume_till_now bigint, last_data_time timestamp, is_continuous boolean,
+    arrival struct<appended_at: timestamp, partition_id: bigint, log_offset: bigint>, trade_date date, trade_hour int"""
+
+_HOUR = ("trade_date", "trade_hour")
 
 
-def backfill_bars(frames: DataFrame, path: str) -> DataFrame:
-    """Rebuild the days of the bar table at `path` that landed frames cover, and return the table."""
-    ticks = frame_ticks(frames, _BACKFILL_INPUT).select("frame_id", *_BACKFILL_INPUT.columns).distinct()
-    bars = vwap_bars(ticks, tie_breaker="frame_id").select(utc_date("bar_start").alias("trade_date"), "*")
+def backfill_bars(frames: DataFrame, path: str, days: Collection[date] | None = None) -> DataFrame:
+    """Rebuild days of the bar table at `path` from landed frames, and return the table.
+
+    Name the `days` that the frames cover in full. By default every day with a frame is rebuilt, even from a stray one.
+    """
+    ticks = frame_ticks(frames, _BACKFILL_INPUT).select("frame_id", *_BACKFILL_INPUT.columns)
+    if days is not None:
+        ticks = ticks.where(utc_date("trade_time").isin(*days))
+    bars = vwap_bars(ticks.distinct(), tie_breaker="frame_id").select(utc_date("bar_start").alias("trade_date"), "*")
     replace_partitions(clustered(bars, "trade_date"), path, "trade_date")
     return read_stored(frames.sparkSession, path, bars.schema)
 
 
 def store_rollups(ticks: DataFrame, path: str) -> DataFrame:
-    """Write bars of every rollup width to `path`, divided by width and day, and return the table."""
-    bars = _with_trade_date(rollup_bars(ticks))
-    replace_partitions(clustered(bars, "width_seconds", "trade_date"), path, "width_seconds", "trade_date")
-    return read_stored(ticks.sparkSession, path, bars.schema)
+    """Merge whole days of arrivals into the bars of every rollup width, divided by width and day; return the table."""
+    table = MergedTable(path, _ROLLUPS, lambda parts: _by_day(rollup_bars(parts)), ["width_seconds", "trade_date"])
+    apply_loads(table, ticks, min(ROLLUP_WIDTHS))
+    return table.read(ticks.sparkSession)
 
 
 def loaded_bar_table(path: str) -> MergedTable:
-    """The table of one-second bars, divided by day, that `apply_load` maintains."""
-    return MergedTable(path, _LOADED_BARS, ["trade_date"], "load_date", _merge_loads)
+    """The table of one-second bars, divided by day, that `apply_loads` maintains."""
+    return MergedTable(path, _LOADED_BARS, _merge_loads)
+
 
+def apply_loads(table: MergedTable, ticks: DataFrame, width: int = SECOND) -> None:
+    """Merge ticks into their bars, whichever days these belong to. The ticks received on one UTC date are a load.
 
-def load_dates(ticks: DataFrame) -> list[date]:
-    """The UTC dates on which ticks were received, oldest first."""
-    return sorted(ticks.agg(F.collect_set(utc_date("received_at"))).first()[0])
+    However many loads there are, the ticks are read once, and each day that they touch is written once.
+    """
+    load_date = utc_date("received_at").alias("load_date")
+    table.apply(_by_day(merge_ticks(ticks, bar_start(width), "symbol", load_date)))
 
 
 def apply_load(table: MergedTable, ticks: DataFrame, load_date: date) -> None:
-    """Merge the ticks received on `load_date` into their bars, whichever days these belong to."""
-    midnight = datetime.combine(load_date, time(), UTC)
-    load = ticks.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + timedelta(days=1)))
-    table.apply(_with_trade_date(merge_ticks(load, bar_start(), "symbol")), load_date)
+    """Merge just the ticks received on `load_date`."""
+    midnight, received = datetime.combine(load_date, time(), UTC), F.col("received_at")
+    apply_loads(table, ticks.where((received >= midnight) & (received < midnight + timedelta(days=1))))
 
 
-def published_bar_table(path: str) -> MergedTable:
-    """The table of whole bars that `apply_pieces` maintains, divided by hour to keep updates small."""
-    return MergedTable(path, _PUBLISHED_BARS, ["trade_date", "trade_hour"], "batch_id", _merge_pieces)
+class PublishedBarTable:
+    """Whole bars at `<path>/current`, merged from the bar topic's pieces and divided by hour to keep updates small.
 
+    Each hour's distinct pieces are kept in one compact version, so a batch costs the same however many came before.
+    """
 
-def apply_pieces(table: MergedTable, records: DataFrame, batch_id: int) -> None:
-    """Merge one batch of bar topic records into their bars; pieces seen before change nothing."""
-    table.apply(_by_hour(without_replays(decode_pieces(records))), batch_id)
+    def __init__(self, path: str):
+        self.path, self._pieces = path, VersionedTable(f"{path}/pieces", _PIECES, _HOUR)
+
+    def apply(self, records: DataFrame, batch_id: int) -> None:
+        """Merge one batch of bar topic records into their bars; pieces seen before change nothing."""
+        spark = records.sparkSession
+        with cached(_by_hour(decode_pieces(records))) as fresh:
+            if not (hours := self._pieces.partitions_of(fresh)):
+                return
+            pieces = without_replays(self._pieces.read(spark, hours).unionByName(fresh))
+            self._pieces.replace(clustered(_by_hour(pieces), *_HOUR))
+        bars = _by_hour(whole_bars(self._pieces.read(spark, hours)))
+        replace_partitions(clustered(bars, *_HOUR), f"{self.path}/current", *_HOUR)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_stored(spark, f"{self.path}/current", _PUBLISHED_BARS)
 
 
 def _merge_loads(parts: DataFrame) -> DataFrame:
     loads = [F.count("*").alias("n_loads"), F.max("load_date").alias("last_load")]
     merged = merge_parts(parts, "bar_start", "symbol", also=loads)
-    return _with_trade_date(finish_bars(merged, keep=["n_loads", "last_load"]))
-
-
-def _merge_pieces(pieces: DataFrame) -> DataFrame:
-    return _by_hour(whole_bars(without_replays(pieces)))
+    return _by_day(finish_bars(merged, keep=["n_loads", "last_load"]))
 
 
-def _with_trade_date(bars: DataFrame) -> DataFrame:
+def _by_day(bars: DataFrame) -> DataFrame:
     return bars.withColumn("trade_date", utc_date("bar_start"))
 
 
 def _by_hour(bars: DataFrame) -> DataFrame:
-    hour = (second_of_day("bar_start") / HOUR).cast("int")
-    return clustered(_with_trade_date(bars).withColumn("trade_hour", hour), "trade_date", "trade_hour")
+    return _by_day(bars).withColumn("trade_hour", (second_of_day("bar_start") / HOUR).cast("int"))

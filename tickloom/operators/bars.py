@@ -92,13 +92,11 @@ def pieces_per_trigger(records: DataFrame, trigger_seconds: int = SECOND) -> Dat
     return pieces.select("batch_time", *pieces.drop("batch_time", "traded_value").columns)
 
 
-def rollup_bars(ticks: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFrame:
-    """Bars at every width. Ticks are read once; the wider bars are merged from the narrowest."""
-    finest = min(widths)
-    if any(width % finest for width in widths):
-        raise ValueError(f"every width must be a multiple of the narrowest, {finest}: {widths}")
+def rollup_bars(parts: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFrame:
+    """Bars at every width, merged from parts of the narrowest."""
+    if any(width % min(widths) for width in widths):
+        raise ValueError(f"every width must be a multiple of the narrowest: {widths}")
     width = F.col("width_seconds")
-    parts = merge_ticks(ticks, bar_start(finest), "symbol")
     widened = parts.withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
     merged = merge_parts(widened, floor_time("bar_start", width).alias("bar_start"), "symbol", width)
     return finish_bars(merged, width, keep=["width_seconds", "n_parts"]).select(

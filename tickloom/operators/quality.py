@@ -12,7 +12,7 @@ from tickloom.functions.trades import event_order, is_trade, serial_number
 from tickloom.operators.ordered import OrderedGroups, max_before, previous
 from tickloom.operators.series import SYMBOL_DAY, trades_in_order
 from tickloom.sources.storage import durable
-from tickloom.sources.stored import read_stored, replace_partitions
+from tickloom.sources.stored import VersionedTable
 
 
 def latest_deliveries(ticks: DataFrame) -> DataFrame:
@@ -57,16 +57,19 @@ def validation_rules() -> dict[str, Column]:
 def split_valid(ticks: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean ticks to one table and the rest, with their `broken_rules`, to another; return that one.
 
-    Both tables are divided by the day of arrival, and a run replaces the days it writes.
+    Both tables are divided by the day of arrival, and a run replaces each day of its input in both, if need be by nothing.
     """
     rules = validation_rules()
     names = [F.when(broken, name) for name, broken in rules.items()]
     is_clean = F.coalesce(*names).isNull()
     ticks = ticks.withColumn("received_date", utc_date("received_at"))
     quarantined = ticks.where(~is_clean).withColumn("broken_rules", F.array_compact(F.array(*names)))
-    replace_partitions(ticks.where(is_clean), clean_path, "received_date")
-    replace_partitions(quarantined, quarantine_path, "received_date")
-    return read_stored(ticks.sparkSession, quarantine_path, quarantined.schema)
+    clean = VersionedTable(clean_path, ticks.schema.toDDL(), ["received_date"])
+    quarantine = VersionedTable(quarantine_path, quarantined.schema.toDDL(), ["received_date"])
+    days = clean.partitions_of(ticks)
+    clean.replace(ticks.where(is_clean), also=days)
+    quarantine.replace(quarantined, also=days)
+    return quarantine.read(ticks.sparkSession)
 
 
 def bad_prints(ticks: DataFrame, reach: int = 5, tolerance: float = 0.02, min_trades: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.operators.series import SYMBOL_DAY, trades
-from tickloom.sources.stored import read_stored, replace_partitions
+from tickloom.sources.stored import MergedTable
 
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2_000
@@ -34,22 +34,27 @@ def size_quantiles(ticks: DataFrame) -> DataFrame:
 
 
 def store_daily_sketches(ticks: DataFrame, path: str) -> DataFrame:
-    """Write each day's HyperLogLog sketches of trades and symbols to `path`, and return all stored days."""
+    """Merge whole days of arrivals into each trade day's sketches of trades and symbols, and return all stored days."""
     # The length in front keeps ("1", "23") apart from ("12", "3"); sketches would skip an empty text.
     symbol = F.concat_ws(":", F.length("symbol"), "symbol")
     trade = F.concat_ws(":", F.unix_date("trade_date"), symbol, "serial")
-    days = (
+    table = MergedTable(path, "trade_date date, n_ticks bigint, trades binary, symbols binary", _merge_sketches)
+    table.apply(
         ticks.dropna(subset=["symbol", "trade_time", "serial"])
         .withColumn("trade_date", utc_date("trade_time"))
-        .groupBy("trade_date")
+        .groupBy("trade_date", utc_date("received_at").alias("load_date"))
         .agg(
             F.count("*").alias("n_ticks"),
             F.hll_sketch_agg(trade, _LOG_REGISTERS).alias("trades"),
             F.hll_sketch_agg(symbol, _LOG_REGISTERS).alias("symbols"),
         )
     )
-    replace_partitions(days, path, "trade_date")
-    return read_stored(ticks.sparkSession, path, days.schema)
+    return table.read(ticks.sparkSession)
+
+
+def _merge_sketches(parts: DataFrame) -> DataFrame:
+    unions = [F.hll_union_agg(name).alias(name) for name in ("trades", "symbols")]
+    return parts.groupBy("trade_date").agg(F.sum("n_ticks").alias("n_ticks"), *unions)
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Bars over the tick history, and the tables in which they are stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bar_store, bars, clipping, quality, summaries
@@ -9,6 +11,8 @@ from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.runtime import catch_up
 from tickloom.streaming.stores import start_bar_table
 
+BACKFILL_DAYS_SETTING = "spark.tickloom.backfillDays"
+
 
 def vwap_bars_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole VWAP bar per symbol and second."""
@@ -55,7 +59,9 @@ FROM widened GROUP BY ALL
 
 def feed_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a stored table of one-second bars straight from the landed frames, as after an outage."""
-    return bar_store.backfill_bars(read_table(spark, data_dir, "feed_frames"), job_folder(spark, "backfill"))
+    named = spark.conf.get(BACKFILL_DAYS_SETTING, None)
+    days = [date.fromisoformat(day.strip()) for day in named.split(",")] if named else None
+    return bar_store.backfill_bars(read_table(spark, data_dir, "feed_frames"), job_folder(spark, "backfill"), days)
 
 
 FEED_REPLAY_BACKFILL_SQL = f"""
@@ -69,9 +75,8 @@ SELECT {sql.day_of("bar_start")} AS trade_date, {sql.BAR} FROM once GROUP BY sym
 
 def late_tick_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ticks into a stored bar table by day of arrival; late ones correct the bars of earlier days."""
-    ticks, table = read_table(spark, data_dir, "ticks"), bar_store.loaded_bar_table(job_folder(spark, "loaded-bars"))
-    for load_date in bar_store.load_dates(ticks):
-        bar_store.apply_load(table, ticks, load_date)
+    table = bar_store.loaded_bar_table(job_folder(spark, "loaded-bars"))
+    bar_store.apply_loads(table, read_table(spark, data_dir, "ticks"))
     return table.read(spark).drop("trade_date")
 
 
@@ -84,9 +89,9 @@ FROM timed GROUP BY symbol, bar_start
 
 def bar_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bar topic's pieces into a stored table of whole bars, ignoring replays."""
-    table = bar_store.published_bar_table(job_folder(spark, "bar-table"))
+    table = bar_store.PublishedBarTable(job_folder(spark, "bar-table"))
     catch_up(spark, lambda trigger: start_bar_table(stream_table(spark, data_dir, "bar_records"), table, trigger))
-    return table.read(spark).drop(*table.partition_by)
+    return table.read(spark)
 
 
 BAR_TABLE_UPSERT_SQL = f"""

@@ -12,7 +12,7 @@ from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import activity, alerts, final_bars, monitors
 from tickloom.streaming.replay import Replay
-from tickloom.streaming.runtime import catch_up, start_stream
+from tickloom.streaming.runtime import catch_up, fan_out, start_stream
 from tickloom.streaming.stores import PriceBoard
 
 _TRADE = ("symbol", "trade_time", "price", "trade_size")
@@ -84,8 +84,9 @@ in_time AS (SELECT * FROM raw_ticks WHERE epoch_us(appended_at) - epoch_us(trade
 def stream_latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each symbol's latest price, quotes and cumulative volume."""
     folder = job_folder(spark, "board")
-    board, ticks = PriceBoard(f"{folder}/board"), stream_table(spark, data_dir, "ticks")
-    catch_up(spark, lambda trigger: board.start(ticks, f"{folder}/checkpoint", trigger))
+    ticks, checkpoint = stream_table(spark, data_dir, "ticks"), f"{folder}/checkpoint"
+    board = PriceBoard(f"{folder}/board", fan_out(spark, checkpoint))
+    catch_up(spark, lambda trigger: board.start(ticks, checkpoint, trigger))
     return board.read(spark)
 
 
@@ -139,7 +140,8 @@ FROM totals QUALIFY place <= 10
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on trades priced more than 1% away from their symbol's VWAP of the minute before."""
-    return _appended(_tick_replay(spark, data_dir, *_TRADE, "tick_id"), alerts.price_jumps)
+    replay = _tick_replay(spark, data_dir, *_TRADE, "tick_id")
+    return _appended(replay, lambda ticks: alerts.price_jumps(ticks, salts=fan_out(spark, replay.checkpoint)))
 
 
 STREAM_PRICE_JUMP_ALERTS_SQL = f"""
@@ -157,7 +159,8 @@ def stream_stale_symbol_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of over a minute for which a watched symbol's alert was raised and then closed."""
     watchlist = read_table(spark, data_dir, "subscriptions")
     replay = _tick_replay(spark, data_dir, "channel", "symbol")
-    events = _appended(replay, lambda ticks: alerts.silence_events(ticks, watchlist))
+    n_groups = fan_out(spark, replay.checkpoint)
+    events = _appended(replay, lambda ticks: alerts.silence_events(ticks, watchlist, n_groups=n_groups))
     return events.where(F.col("event") != "raised").drop("event")
 
 

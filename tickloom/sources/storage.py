@@ -48,6 +48,21 @@ class Storage:
         if self.exists(destination) or not system.rename(origin, self._resolve(destination)[1]):
             raise OSError(f"cannot move {source} to {destination}")
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that the caller made itself in this run."""
+        system, target = self._resolve(path)
+        system.delete(target, True)
+
+    @contextmanager
+    def own_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A new folder in `parent` that goes, with whatever is still in it, at the end of the block."""
+        folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self.remove(folder)
+
     def remember(self, path: str, first_value: Callable[[], Any]) -> Any:
         """The JSON value saved at `path`; the first call computes and saves it."""
         system, target = self._resolve(path)
@@ -111,13 +126,8 @@ def durable(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like `durable` for tables that only the block needs; their folder is made here and goes at its end."""
-    folder = run_folder(spark, "scratch")
-    system, made = Storage(spark)._resolve(folder)
-    system.mkdirs(made)
-    try:
+    with Storage(spark).own_folder(shared_folder(spark), "scratch") as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
-    finally:
-        system.delete(made, True)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

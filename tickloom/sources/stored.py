@@ -1,9 +1,9 @@
 """Parquet outputs that a job can write again after a crash without doubling or losing rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,19 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.storage import Storage
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The `schema` columns of the table at `path`; empty if nothing was written there yet."""
+    return _read_folders(spark, path, [path] if Storage(spark).exists(path) else [], schema)
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not Storage(spark).exists(path):
-        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema.toDDL()).parquet(path).select(schema.names)
+    if not folders:
+        return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+    return spark.read.schema(schema.toDDL()).option("basePath", path).parquet(*folders).select(schema.names)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -65,28 +71,103 @@ class BatchFolder:
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A table at `<path>/current` that is kept up to date by merging in parts, step by step.
+class VersionedTable:
+    """A partitioned table in which a crash can neither empty nor double a partition.
 
-    Each step's parts are kept at `<path>/parts`, and the partitions they touch are merged anew from
-    there. A step can therefore be repeated at any time, also after a crash in the middle of a write.
+    New rows are written aside and renamed to `<partition>/version=<n>`; `read` takes each partition's highest number.
+    Only then is the old version retired: removed if this object made it, and else kept as `_superseded-<n>`, a name
+    that Parquet readers skip. A partition is named by its folder, as in `bucket=3`, and holds numbers or dates.
     """
 
     path: str
     schema: str
     partition_by: Sequence[str]
-    step_column: str
-    merge: Callable[[DataFrame], DataFrame]
+    _made: set[str] = field(default_factory=set, compare=False, repr=False)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        values = rows.select([F.col(name).cast("string") for name in self.partition_by]).distinct().collect()
+        return ["/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in self.partition_by) for row in values]
+
+    def folders(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> dict[str, str]:
+        """The folder of the newest version of each partition; by default of all. Names may be glob patterns."""
+        versions = self._versions(Storage(spark), [self._any_partition] if partitions is None else partitions)
+        return {partition: self._folder(partition, max(numbers)) for partition, numbers in versions.items()}
+
+    def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
+        return _read_folders(spark, self.path, list(self.folders(spark, partitions).values()), self.schema)
+
+    def replace(
+        self, rows: DataFrame, also: Iterable[str] = (), check: Callable[[DataFrame], None] | None = None
+    ) -> list[str]:
+        """Replace the partitions that `rows` fall in, empty any other in `also`, and name them all.
+
+        `check` sees the rows as they were written, and can raise an error to leave the table as it is.
+        """
+        storage = Storage(rows.sparkSession)
+        with storage.own_folder(self.path, "_draft") as folder:
+            draft = f"{folder}/rows"
+            rows.write.partitionBy(*self.partition_by).parquet(draft)
+            if check:
+                check(read_stored(rows.sparkSession, draft, self.schema))
+            partitions = sorted({*also, *map(self._partition_at, storage.find(f"{draft}/{self._any_partition}"))})
+            before = self._versions(storage, partitions)
+            for partition in partitions:
+                self._publish(storage, f"{draft}/{partition}", partition, before.get(partition, []))
+        return partitions
+
+    def _publish(self, storage: Storage, draft: str, partition: str, old_numbers: list[int]) -> None:
+        newest = self._folder(partition, max(old_numbers, default=-1) + 1)
+        storage.make_folder(draft)
+        storage.make_folder(f"{self.path}/{partition}")
+        storage.move(draft, newest)
+        self._made.add(newest)
+        for number in old_numbers:
+            old = self._folder(partition, number)
+            if old in self._made:
+                self._made.remove(old)
+                storage.remove(old)
+            else:
+                storage.move(old, f"{self.path}/{partition}/_superseded-{number}")
+
+    def _versions(self, storage: Storage, partitions: Iterable[str]) -> dict[str, list[int]]:
+        versions = defaultdict(list)
+        for pattern in partitions:
+            for folder in storage.find(self._folder(pattern, "*")):
+                parent, _, number = folder.rpartition("/version=")
+                versions[self._partition_at(parent)].append(int(number))
+        return versions
+
+    def _folder(self, partition: str, version: int | str) -> str:
+        return f"{self.path}/{partition}/version={version}"
+
+    def _partition_at(self, folder: str) -> str:
+        return "/".join(folder.split("/")[-len(self.partition_by) :])
+
+    @property
+    def _any_partition(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_by)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table at `<path>/current` that is kept up to date by merging in daily loads.
+
+    Mergeable parts are kept per `trade_date` and `load_date`, and the trade days that a load touches are merged anew
+    from all their parts. So a late tick adds to its day, and a load can be repeated at any time, also after a crash.
+    """
 
-    def apply(self, parts: DataFrame, step: int | date) -> None:
-        """Store `parts` in place of any earlier ones of the same `step`, and update the table."""
-        spark, log = parts.sparkSession, f"{self.path}/parts"
-        parts = parts.withColumn(self.step_column, F.lit(step))
-        replace_partitions(parts, log, *self.partition_by, self.step_column)
-        pattern = "/".join([log, *[f"{name}=*" for name in self.partition_by], f"{self.step_column}={step}"])
-        if touched := [folder.rpartition("/")[0] for folder in Storage(spark).find(pattern)]:
-            stored = spark.read.schema(parts.schema).option("basePath", log).parquet(*touched)
-            replace_partitions(self.merge(stored), f"{self.path}/current", *self.partition_by)
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    partition_by: Sequence[str] = ("trade_date",)
+
+    def apply(self, parts: DataFrame) -> None:
+        """Store the parts of one or more whole loads in place of their earlier ones, and update the table."""
+        log = VersionedTable(f"{self.path}/parts", parts.schema.toNullable().toDDL(), ["trade_date", "load_date"])
+        days = {partition.partition("/")[0] for partition in log.replace(clustered(parts, *log.partition_by))}
+        if days:
+            merged = self.merge(log.read(parts.sparkSession, [f"{day}/load_date=*" for day in days]))
+            replace_partitions(clustered(merged, *self.partition_by), f"{self.path}/current", *self.partition_by)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_stored(spark, f"{self.path}/current", self.schema)

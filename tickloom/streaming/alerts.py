@@ -14,6 +14,7 @@ from tickloom.functions.numbers import strays
 from tickloom.functions.trades import is_trade, vwap
 from tickloom.operators.feed import PAIR
 from tickloom.streaming.arrival_clock import timely
+from tickloom.streaming.runtime import DEFAULT_FAN_OUT
 
 # pandas cannot hold the time that marks the end of the input, so the watermark stops in the year 2255.
 _LAST_PANDAS_MICROS = 9 * 10**15
@@ -23,7 +24,7 @@ _SILENCE_STATE = "clock bigint, symbols array<string>, last_heard array<bigint>"
 _SILENCE_EVENTS = "symbol string, event string, since_us bigint, until_us bigint"
 
 
-def price_jumps(ticks: DataFrame, tolerance: float = 0.01, salts: int = 8) -> DataFrame:
+def price_jumps(ticks: DataFrame, tolerance: float = 0.01, salts: int = DEFAULT_FAN_OUT) -> DataFrame:
     """Trades priced more than `tolerance` away from their symbol's VWAP of the previous clock minute.
 
     A trade waits in a stream-stream join until that minute is final, and both sides then expire.
@@ -53,7 +54,9 @@ def price_jumps(ticks: DataFrame, tolerance: float = 0.01, salts: int = 8) -> Da
     )
 
 
-def silence_events(ticks: DataFrame, watchlist: DataFrame, limit_seconds: int = MINUTE, n_groups: int = 8) -> DataFrame:
+def silence_events(
+    ticks: DataFrame, watchlist: DataFrame, limit_seconds: int = MINUTE, n_groups: int = DEFAULT_FAN_OUT
+) -> DataFrame:
     """Events about watched symbols that go unheard for more than `limit_seconds`.
 
     A silence is `raised` as soon as other ticks show that it has passed the limit. It ends as

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import is_local, scoped_conf
+from tickloom.sources.storage import Storage
 from tickloom.sources.topics import BatchWriter
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -17,6 +18,9 @@ EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+FAN_OUT_SETTING = "spark.tickloom.fanOut"
+DEFAULT_FAN_OUT = 8
+
 _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -27,6 +31,12 @@ def stream_tasks(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+def fan_out(spark: SparkSession, checkpoint: str) -> int:
+    """Over how many keys a stream spreads what would be one hot key. A checkpoint keeps the number it began with."""
+    wanted = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+    return Storage(spark).remember(f"{checkpoint}/fan_out.json", lambda: wanted)
+
+
 def stream_conf(spark: SparkSession, tasks: int | None = None) -> AbstractContextManager[None]:
     """Settings to run streams under. A checkpoint keeps the number of state partitions it began with."""
     conf = {

@@ -1,7 +1,6 @@
 """Streams that keep stored tables current: the tick archive, the bar table and the price board."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_date
 from tickloom.functions.trades import event_order, stamped
-from tickloom.operators.bar_store import apply_pieces
+from tickloom.operators.bar_store import PublishedBarTable
 from tickloom.operators.codec import TICK
-from tickloom.sources.stored import MergedTable, cached, read_stored, replace_partitions
-from tickloom.streaming.runtime import EVERY_MINUTE, EVERY_SECOND, Trigger, start_stream
+from tickloom.sources.stored import VersionedTable, cached, read_stored, replace_partitions
+from tickloom.streaming.runtime import DEFAULT_FAN_OUT, EVERY_MINUTE, EVERY_SECOND, Trigger, start_stream
 
 _TALLIED = "outcome string, trade_date date, symbol string, trade_size bigint, trade_time timestamp"
 
@@ -21,12 +20,9 @@ _BOARD = """symbol string, price double, bid double, ask double, volume bigint,
     last_data_time timestamp, n_ticks bigint, bucket int"""
 
 
-def start_bar_table(records: DataFrame, table: MergedTable, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Merge the bar topic's pieces into a `published_bar_table` as they arrive.
-
-    The table's parts are named by the checkpoint's batch ids, so the checkpoint lives with the table.
-    """
-    return start_stream(records, partial(apply_pieces, table), f"{table.path}/checkpoint", trigger)
+def start_bar_table(records: DataFrame, table: PublishedBarTable, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+    """Merge the bar topic's pieces into `table` as they arrive. The checkpoint lives with the table."""
+    return start_stream(records, table.apply, f"{table.path}/checkpoint", trigger)
 
 
 @dataclass(frozen=True)
@@ -85,16 +81,15 @@ class TickArchive:
         )
 
 
-@dataclass(frozen=True)
 class PriceBoard:
     """A stored table of each symbol's latest values in event order, which late ticks never overwrite.
 
     The stream's state holds the totals and the table only mirrors them, so a redone batch counts
-    nothing twice. Symbols are hashed into `buckets`, and a batch rewrites only those that changed.
+    nothing twice. Symbols are hashed into `buckets`, and a batch writes new versions of those that changed.
     """
 
-    path: str
-    buckets: int = 8
+    def __init__(self, path: str, buckets: int = DEFAULT_FAN_OUT):
+        self.buckets, self._table = buckets, VersionedTable(path, _BOARD, ["bucket"])
 
     def start(self, ticks: DataFrame, checkpoint: str, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
         latest = (
@@ -111,10 +106,9 @@ class PriceBoard:
         return start_stream(latest, self._upsert, checkpoint, trigger, mode="update")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, self.path, _BOARD).drop("bucket")
+        return self._table.read(spark).drop("bucket")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed.repartition("bucket")) as changed:
-            touched = F.col("bucket").isin(changed.agg(F.collect_set("bucket")).first()[0])
-            stored = read_stored(changed.sparkSession, self.path, _BOARD).where(touched)
-            replace_partitions(stored.join(changed, "symbol", "left_anti").unionByName(changed), self.path, "bucket")
+        with cached(changed) as changed:
+            stored = self._table.read(changed.sparkSession, self._table.partitions_of(changed))
+            self._table.replace(stored.join(changed, "symbol", "left_anti").unionByName(changed).repartition("bucket"))

@@ -10,7 +10,7 @@ from tickloom.operators.codec import topic_ticks
 from tickloom.sources.stored import BatchFolder
 from tickloom.sources.topics import Start, Topic
 from tickloom.streaming import activity, alerts, final_bars, monitors
-from tickloom.streaming.runtime import Trigger, start_stream
+from tickloom.streaming.runtime import Trigger, fan_out, start_stream
 from tickloom.streaming.stores import PriceBoard, TickArchive
 
 
@@ -33,6 +33,10 @@ class ViewSettings:
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
+    @property
+    def fan_out(self) -> int:
+        return fan_out(self.spark, self.checkpoint)
+
     def records(self) -> DataFrame:
         return self.raw_topic.stream(self.spark, self.checkpoint, self.start)
 
@@ -53,11 +57,11 @@ VIEWS: dict[str, Callable[[ViewSettings], StreamingQuery]] = {
     "final_bars": lambda s: s.append(final_bars.final_bars(s.ticks())),
     "revised_bars": lambda s: s.log_updates(final_bars.final_bars(s.ticks())),
     "deduplicated_bars": lambda s: s.append(final_bars.deduplicated_bars(s.ticks())),
-    "price_board": lambda s: PriceBoard(s.table).start(s.ticks(), s.checkpoint, s.trigger),
+    "price_board": lambda s: PriceBoard(s.table, s.fan_out).start(s.ticks(), s.checkpoint, s.trigger),
     "bursts": lambda s: activity.start_bursts(s.ticks(), s.table, s.checkpoint, s.trigger),
     "leaders": lambda s: activity.start_leaders(s.ticks(), BatchFolder(s.table).write, s.checkpoint, s.trigger),
-    "price_jumps": lambda s: s.append(alerts.price_jumps(s.ticks())),
-    "silences": lambda s: s.append(alerts.silence_events(s.ticks(), s.watchlist)),
+    "price_jumps": lambda s: s.append(alerts.price_jumps(s.ticks(), salts=s.fan_out)),
+    "silences": lambda s: s.append(alerts.silence_events(s.ticks(), s.watchlist, n_groups=s.fan_out)),
     "feed_delays": lambda s: s.append(monitors.delay_quantiles(s.ticks())),
     "hot_keys": lambda s: s.log_updates(monitors.frequent_keys(s.records())),
     "archive": lambda s: TickArchive(s.folder).start(s.records(), s.trigger),
