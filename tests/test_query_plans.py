@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import JOBS, data_dir
+from tickloom.operators.ordered import OrderedGroups, slice_rows
 
 WINDOW_JOBS = [
     "bad_print_detection",
@@ -76,6 +78,29 @@ def test_windows_are_partitioned_and_need_no_python_or_loop_join(strained, plan_
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
 
 
+@pytest.mark.parametrize("name", ["order_flow_per_minute", "trading_phase_runs"])
+def test_chained_calculations_on_split_groups_sort_the_saved_rows_once(strained, plan_of, name):
+    plan = plan_of(name)
+    found = operators(plan)
+    assert "ticks.parquet" not in plan
+    assert (found.count("Scan"), found.count("BroadcastExchange"), found.count("Exchange")) == (3, 2, 2)
+
+
+@pytest.mark.parametrize("name", ["moving_vwap_spans", "trade_markouts"])
+def test_look_ups_slice_the_blocks_of_a_busy_symbol(strained, awkward_dir, monkeypatch, name):
+    sorted_groups, with_columns = [], OrderedGroups.with_columns
+
+    def recording(groups, **columns):
+        sorted_groups.append(groups)
+        return with_columns(groups, **columns)
+
+    monkeypatch.setattr(OrderedGroups, "with_columns", recording)
+    JOBS[name](strained, awkward_dir)
+    (groups,) = sorted_groups
+    largest = [groups.rows.groupBy(keys).count().agg(F.max("count")).first()[0] for keys in (groups.keys, groups.slice_keys)]
+    assert largest[0] > 5 * slice_rows(strained) and largest[1] < 2.5 * slice_rows(strained)
+
+
 def test_a_streaming_job_leaves_the_session_as_it_found_it(spark):
     before = spark.conf.getAll
     JOBS["stream_trading_bursts"](spark, data_dir("sf0.001"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import summable_parts
 from tickloom.functions.trades import trade_value, vwap
 from tickloom.operators.bars import bar_start
-from tickloom.operators.instants import up_to, with_surroundings
-from tickloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
+from tickloom.operators.instants import up_to, with_look_ups
+from tickloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR, sum_before
 from tickloom.operators.series import SYMBOL_DAY, along_day, per_second, trades, with_lead_in, without_lead_in
 
 AVERAGE_SECONDS = 5
@@ -86,12 +86,12 @@ def trailing_vwaps(ticks: DataFrame, spans: Sequence[int] = (5, 60, 300)) -> Dat
     values = summable_parts("value", F.sum(trade_value()))
 
     def total(column: str, seconds: int) -> Column:
-        return F.sum(column).over(up_to(0)) - F.zeroifnull(F.sum(column).over(up_to(-seconds)))
+        return up_to(column, 0) - up_to(column, -seconds)
 
     sizes = {f"size_{s}s": total("size", s) for s in spans}
     vwaps = {f"vwap_{s}s": sum(total(part, s) for part in values) / total("size", s) for s in spans}
-    per_instant = [F.sum("trade_size").alias("size"), *[part.alias(name) for name, part in values.items()]]
-    return with_surroundings(trades(ticks), per_instant, -max(spans), vwaps | sizes)
+    offsets = [0, *(-seconds for seconds in spans)]
+    return with_look_ups(trades(ticks), {"size": F.sum("trade_size"), **values}, sum_before, offsets, vwaps | sizes)
 
 
 def exponential_averages(ticks: DataFrame, fast_bars: int = 5, slow_bars: int = 60) -> DataFrame:

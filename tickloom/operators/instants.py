@@ -1,53 +1,77 @@
 """Looking a fixed time back or ahead from every trade.
 
-Trades are reduced to instants, and each symbol's timeline is cut into blocks a few times as long as
-the reach, with the instants near an edge lent to the neighbouring block. A task so sorts minutes of
-a symbol, never its history, and at most one row per microsecond however many copies there are.
+Trades are reduced to instants. Each instant puts a question on its symbol's timeline at every offset that it wants to
+know about, and a running calculation answers all questions in one pass. The timeline is cut into blocks a few times
+as long as the reach, with the instants near an edge lent to the neighbouring block, and a block with too many rows is
+sliced like any other ordered group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROS, floor_time, shift
+from tickloom.functions.clock import floor_time, shift
+from tickloom.operators.ordered import OrderedGroups, Running
+from tickloom.sources.storage import durable
 
 _REACHES_PER_BLOCK = 4
 
 # At most 64, as the salts in use are kept as the bits of a long.
-_SALTS = 16
+_SALTS = 64
 
 
-def up_to(seconds: int) -> WindowSpec:
-    """The block's instants up to `seconds` after the current one.
-
-    Such a frame only grows, so Spark updates it in linear time, where it would redo a sliding one per row.
-    """
-    block = Window.partitionBy("_block", "symbol").orderBy("_micros")
-    return block.rangeBetween(Window.unboundedPreceding, seconds * MICROS)
+def up_to(name: str, seconds: int) -> Column:
+    """The running value of the aggregate `name` up to `seconds` after a trade, for the columns of `with_look_ups`."""
+    return F.col(_answer(name, seconds))
 
 
-def with_surroundings(
-    trades: DataFrame, per_instant: Sequence[Column], reach: int, columns: Mapping[str, Column]
+def with_look_ups(
+    trades: DataFrame,
+    per_instant: Mapping[str, Column],
+    running: Callable[[Column], Running],
+    offsets: Sequence[int],
+    columns: Mapping[str, Column],
 ) -> DataFrame:
-    """Add `columns`, which apply `up_to` frames to the aggregates `per_instant`.
+    """Add `columns`, which use `up_to` at the given `offsets` on the `running` values of the aggregates `per_instant`.
 
-    The frames are complete from each trade to `reach` seconds after it; a negative reach looks back.
+    A running value covers at least the instants from the earliest offset, or the trade itself, on.
     """
-    width = _REACHES_PER_BLOCK * abs(reach)
-    own_block = floor_time("trade_time", width)
-    blocks = F.array_distinct(F.array(own_block, floor_time(shift("trade_time", -reach), width)))
+    offsets, instant = sorted(set(offsets)), ["trade_time", "symbol"]
     # The way back to the trades is salted. An instant notes which salts its trades have, and answers only those.
     salted = trades.withColumn("_salt", F.pmod(F.hash("tick_id"), F.lit(_SALTS)))
     salts_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))).alias("_salts_used")
-    instants = (
-        salted.groupBy("trade_time", "symbol")
-        .agg(*per_instant, salts_used)
-        .select("*", F.unix_micros("trade_time").alias("_micros"), F.explode(blocks).alias("_block"))
+    aggregates = [aggregate.alias(name) for name, aggregate in per_instant.items()]
+    timeline = _timeline(durable(salted.groupBy(instant).agg(*aggregates, salts_used)), list(per_instant), offsets)
+
+    answered = timeline.with_columns(**{f"_so_far_{name}": running(F.col(name)) for name in per_instant}).rows
+    gathered = [
+        F.max(F.when(F.col("_offset") == seconds, F.col(f"_so_far_{name}"))).alias(_answer(name, seconds))
+        for name in per_instant
+        for seconds in offsets
+    ]
+    answers = (
+        answered.where(F.col("_offset").isNotNull())
+        .groupBy(*instant, "_salts_used")
+        .agg(*gathered)
         .withColumns(columns)
-        .where(F.col("_block") == own_block)
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         .where(F.getbit("_salts_used", F.col("_salt")) == 1)
     )
-    keys = ["trade_time", "symbol", "_salt"]
-    return salted.join(instants.select(*keys, *columns), keys).drop("_salt")
+    return salted.join(answers.select(*instant, "_salt", *columns), [*instant, "_salt"]).drop("_salt")
+
+
+def _timeline(instants: DataFrame, values: Sequence[str], offsets: Sequence[int]) -> OrderedGroups:
+    """Per symbol and block, the instants' `values` and their questions, which have an `_offset` and sort after values."""
+    back, ahead = -min(0, *offsets), max(0, *offsets)
+    width = _REACHES_PER_BLOCK * max(back, ahead, 1)
+    needed_by = F.array_distinct(F.array(*[floor_time(shift("trade_time", by), width) for by in (-ahead, back)]))
+    facts = instants.select("symbol", "trade_time", F.explode(needed_by).alias("_block"), *values)
+    asked = floor_time("trade_time", width).alias("_block"), F.explode(F.lit(list(offsets))).alias("_offset")
+    rows = facts.unionByName(instants.select("symbol", "trade_time", "_salts_used", *asked), allowMissingColumns=True)
+    order = F.struct(shift("trade_time", F.zeroifnull("_offset")).alias("time"), "_offset")
+    return OrderedGroups.of(rows, ["_block", "symbol"], order)
+
+
+def _answer(name: str, seconds: int) -> str:
+    return f"_{name}_{'back' if seconds < 0 else 'ahead'}_{abs(seconds)}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time, micros_between, utc_date
 from tickloom.functions.trades import event_order, quote_side
-from tickloom.operators.instants import up_to, with_surroundings
+from tickloom.operators.instants import up_to, with_look_ups
 from tickloom.operators.ordered import OrderedGroups, following, previous
 from tickloom.operators.series import SYMBOL_DAY, close_price, trades, trades_in_order
 
@@ -16,6 +16,7 @@ def daily_spreads(ticks: DataFrame) -> DataFrame:
     """Each symbol's daily bid-ask spread: the widest, the mean per quote and the mean over time."""
     bid, ask = F.col("bid"), F.col("ask")
     quotes = ticks.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull() & (bid > 0) & (ask >= bid))
+    quotes = quotes.select("symbol", "tick_id", "trade_time", "serial", "bid", "ask")
     ordered = OrderedGroups.of(quotes.withColumn("trade_date", utc_date("trade_time")), SYMBOL_DAY, event_order())
     standing_time = micros_between("trade_time", "replaced_at")
     return (
@@ -34,7 +35,7 @@ def order_flow(ticks: DataFrame) -> DataFrame:
     """Size bought and sold per symbol and minute: by the quotes, or else by the last price move."""
     move = F.nullifzero(F.signum(F.col("price") - F.col("price_before")))
     sided = (
-        trades_in_order(ticks)
+        trades_in_order(ticks, "trade_size", "bid", "ask")
         .with_columns(price_before=previous(F.col("price")))
         .with_columns(move_before=previous(move))
         .rows.withColumn("side", F.coalesce(quote_side(), move, "move_before", F.lit(0)))
@@ -50,6 +51,6 @@ def order_flow(ticks: DataFrame) -> DataFrame:
 
 def markouts(ticks: DataFrame, horizons: Sequence[int] = (1, 5, 60)) -> DataFrame:
     """Every trade with `price_after_<H>s`, the symbol's last price up to H seconds after it."""
-    later = {f"price_after_{seconds}s": F.last("close_price").over(up_to(seconds)) for seconds in horizons}
-    marked = with_surroundings(trades(ticks), [close_price()], max(horizons), later)
+    later = {f"price_after_{seconds}s": up_to("close_price", seconds) for seconds in horizons}
+    marked = with_look_ups(trades(ticks), {"close_price": close_price()}, previous, horizons, later)
     return marked.select("tick_id", "symbol", "trade_time", "price", *later)

@@ -4,6 +4,7 @@ A window partitioned by symbol and day sorts each group in one task, and one sym
 of all ticks. Here a group that is too large is cut into slices at sampled points of its sort key,
 the window runs inside each slice, and a summary of one row per slice carries the calculation across
 the cuts. Cuts can fall between rows of the same instant, so a flood of copies is split as well.
+Sliced rows and summaries are saved, so a chain of calculations never goes back to the input.
 Where no group is too large, Catalyst prunes the summaries and a plain window remains.
 """
 
@@ -92,12 +93,13 @@ class OrderedGroups:
 
     rows: DataFrame
     keys: Sequence[str]
+    has_cuts: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Column, source: DataFrame | None = None
     ) -> "OrderedGroups":
-        """Count the groups now, and cut those that are larger than a slice.
+        """Count the groups now, and cut those that are larger than a slice. Pass only the columns that are needed.
 
         If `rows` is an aggregate, pass the `source` it was reduced from, which is cheaper to measure.
         """
@@ -106,7 +108,7 @@ class OrderedGroups:
         total, largest = source.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         limit = max(slice_rows(rows.sparkSession), (total or 0) // MAX_SLICES + 1)
         if (largest or 0) > limit:
-            rows = _with_slices(rows, keys, _cut_points(source, keys, limit))
+            return cls(durable(_with_slices(rows, keys, _cut_points(source, keys, limit))), keys, has_cuts=True)
         return cls(rows, keys)
 
     @property
@@ -128,7 +130,7 @@ class OrderedGroups:
             carries[carry] = running.over(F.col(carry), across)
             results[name] = running.combine(running.over(running.value, self._inside), F.col(carry))
         per_slice = self.split_rows.groupBy(self.slice_keys).agg(*summaries).withColumns(carries)
-        rows = self.rows.join(F.broadcast(per_slice), self.slice_keys, "left")
+        rows = self.rows.join(F.broadcast(durable(per_slice) if self.has_cuts else per_slice), self.slice_keys, "left")
         return replace(self, rows=rows.withColumns(results).drop(*carries))
 
     def with_neighbours(self, name: str, value: str, reach: int) -> "OrderedGroups":

@@ -153,9 +153,8 @@ def lateness_losses(ticks: DataFrame, allowances: Sequence[int] = (0, 1, 5, 30,
 
 def _with_overdue(ticks: DataFrame) -> DataFrame:
     """Add `overdue`: whole seconds from the end of a tick's `second` to the latest time seen before it."""
-    timed = ticks.where(F.col("trade_time").isNotNull()).withColumns(
-        {"second": F.unix_seconds("trade_time"), "received_date": utc_date("received_at")}
-    )
+    second, day = F.unix_seconds("trade_time").alias("second"), utc_date("received_at").alias("received_date")
+    timed = ticks.where(F.col("trade_time").isNotNull()).select("tick_id", "symbol", "trade_size", "received_at", second, day)
     # One row per calendar day carries the latest time seen from each day into the next.
     days = timed.groupBy("received_date").agg(F.max("second").alias("front")).toArrow().sort_by("received_date")
     overnight = days.select(["received_date"])[1:].append_column("overnight", pc.cumulative_max(days["front"])[:-1])

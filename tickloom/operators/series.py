@@ -19,9 +19,10 @@ def trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_trade()).withColumns({"trade_date": utc_date("trade_time"), "event_order": event_order()})
 
 
-def trades_in_order(ticks: DataFrame) -> OrderedGroups:
-    """Each symbol's day of trades in event order, for calculations that go trade by trade."""
-    return OrderedGroups.of(trades(ticks), SYMBOL_DAY, F.col("event_order"))
+def trades_in_order(ticks: DataFrame, *columns: str) -> OrderedGroups:
+    """Each symbol's day of trades in event order, with their id, time, serial and price, and any further `columns`."""
+    narrow = trades(ticks).select(*SYMBOL_DAY, "tick_id", "trade_time", "serial", "price", *columns)
+    return OrderedGroups.of(narrow, SYMBOL_DAY, event_order())
 
 
 def open_price() -> Column:

@@ -111,7 +111,8 @@ def volume_curve(ticks: DataFrame, slot_minutes: int = 5) -> DataFrame:
 def volume_bars(ticks: DataFrame, bars_per_day: int = 50) -> DataFrame:
     """Cut each symbol's day into up to `bars_per_day` bars of about equal size, splitting no trade."""
     size = F.col("trade_size")
-    placed = trades_in_order(ticks).with_columns(size_before=sum_before(size), day_size=overall(F.sum, size)).rows
+    ordered = trades_in_order(ticks, "trade_size")
+    placed = ordered.with_columns(size_before=sum_before(size), day_size=overall(F.sum, size)).rows
     number = F.call_function("div", F.col("size_before").cast("decimal(20, 0)") * bars_per_day, F.col("day_size"))
     return placed.groupBy(*SYMBOL_DAY, number.cast("int").alias("bar_number")).agg(*span_totals())
 
@@ -121,7 +122,7 @@ def phase_runs(ticks: DataFrame) -> DataFrame:
     flag, flag_before = F.col("is_continuous"), F.col("flag_before")
     starts_run = (F.col("tick_before").isNull() | (flag.isNotNull() & ~flag.eqNullSafe(flag_before))).cast("long")
     counted = (
-        trades_in_order(ticks)
+        trades_in_order(ticks, "trade_size", "is_continuous")
         .with_columns(flag_before=previous(flag), tick_before=previous(F.col("tick_id")))
         .with_columns(runs_before=sum_before(starts_run))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.operators.ordered import SLICE
+from tickloom.operators.ordered import ORDER, SLICE
 from tickloom.operators.series import trades_in_order
 
 # Ratios count as rounded to nine decimals.
@@ -47,7 +47,7 @@ def swings(ticks: DataFrame, reversal: float = 0.005) -> DataFrame:
         F.unix_date("trade_date").alias("day"),
         SLICE,
         F.unix_micros("trade_time").alias("micros"),
-        "event_order.serial",
+        F.col(ORDER)["serial"].alias("serial"),
         "tick_id",
         "price",
     ]
