@@ -4,6 +4,7 @@ import math
 from itertools import pairwise
 
 from tests.support import assert_same_rows, rows_of
+from tickloom.sources.storage import Storage, durable
 from tickloom.sources.tables import read_table
 from tickloom.streaming.arrival_clock import END_OF_INPUT_MICROS
 from tickloom.streaming.replay import Replay
@@ -32,3 +33,9 @@ def test_a_closing_replay_ends_with_marks(spark, awkward_dir):
     ticks = read_table(spark, awkward_dir, "ticks").select("received_at", "tick_id")
     *_, last_rows, after = batches_of(Replay(ticks, "received_at", closing=True))
     assert [last_rows[-1]] == after == [(END_OF_INPUT_MICROS, None)]
+
+
+def test_the_files_follow_the_deliveries_and_not_the_tasks_that_read_the_table(strained, awkward_dir):
+    ticks = read_table(strained, awkward_dir, "ticks").select("received_at", "tick_id")
+    replay = Replay(durable(ticks.repartition(16)), "received_at")
+    assert len(Storage(strained).find(f"{replay.folder}/waiting/*/*.parquet")) == math.ceil(ticks.count() / 900)

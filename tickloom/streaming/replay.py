@@ -1,8 +1,9 @@
 """Playing a stored table to streaming jobs in the order in which its rows once arrived.
 
 A table's files are in no particular order, and a job that keeps state could not hold a whole history
-at once. So one pass, without a shuffle, cuts the table into *deliveries* of consecutive arrivals. They
-are then moved one by one into the folder that the jobs follow, and each becomes one micro-batch.
+at once. So a histogram of arrivals cuts the table into *deliveries* of consecutive rows, and one copy
+gathers each in a few files. They are then moved one by one into the folder that the jobs follow, and
+each becomes one micro-batch.
 """
 
 import math
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
+from tickloom.operators.ordered import OrderedGroups, overall, sum_before
 from tickloom.session import scoped_conf
-from tickloom.sources.storage import Storage, run_folder
+from tickloom.sources.storage import Storage, run_folder, scratch_tables
+from tickloom.sources.stored import clustered
 from tickloom.sources.tables import stream_parquet
 from tickloom.streaming.arrival_clock import end_of_input
 from tickloom.streaming.runtime import WITHOUT_PAUSE, Stages, Trigger, catch_up, stream_conf, stream_tasks
@@ -24,6 +27,10 @@ DELIVERY_ROWS_SETTING = "spark.tickloom.deliveryRows"
 _DELIVERY_ROWS_PER_TASK = 250_000
 _MIN_DELIVERIES = 2
 
+# Width of the histogram's cells, which no delivery cuts through.
+_CELL_MICROS = 100_000
+_CELL_NUMBERS = 100
+
 # Every task costs files in every batch, so small replays get fewer of them.
 _MIN_TASK_ROWS = 15_000
 
@@ -43,20 +50,20 @@ class Replay:
         self._schema = rows.schema
         self._storage = Storage(self.spark)
 
-        n_rows, tasks = rows.count(), stream_tasks(self.spark)
+        tasks = stream_tasks(self.spark)
         delivery_rows = int(self.spark.conf.get(DELIVERY_ROWS_SETTING, str(tasks * _DELIVERY_ROWS_PER_TASK)))
-        n_deliveries = max(_MIN_DELIVERIES, math.ceil(n_rows / delivery_rows))
+        numbered, n_rows, n_deliveries = _with_delivery(rows, arrival, delivery_rows)
         self._tasks = min(tasks, 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
 
-        numbered = _with_delivery(rows, arrival, n_deliveries)
         if closing:
             # The first mark moves the watermark, and the batch of the second emits what that has closed.
             marks = self.spark.range(n_deliveries - 1, n_deliveries + 1, numPartitions=1)
             marks = marks.select(F.col("id").alias("delivery"), end_of_input().alias(arrival))
             numbered = numbered.unionByName(marks, allowMissingColumns=True)
-        # A table in arrival order would otherwise leave each delivery in a few files, read by a few tasks.
+        # A delivery gets about one file for each task that will read it.
         file_rows = max(_MIN_TASK_ROWS, n_rows // n_deliveries // self._tasks)
-        numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self._waiting)
+        writer = clustered(numbered, "delivery").write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("delivery").parquet(self._waiting)
         self._storage.make_folder(self.inbox)
 
     def stream(self) -> DataFrame:
@@ -84,11 +91,18 @@ class Replay:
             yield number
 
 
-def _with_delivery(rows: DataFrame, arrival: str, n_deliveries: int) -> DataFrame:
-    """Number rows by quantile of `arrival`. Rows that arrived together stay together."""
-    position = F.unix_micros(arrival) if rows.schema[arrival].dataType == TimestampType() else F.col(arrival)
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = [number / n_deliveries for number in range(1, n_deliveries)]
-    bounds = sorted(set(placed.approxQuantile("_position", shares, 0.01 / n_deliveries))) or [0.0]
-    buckets = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_position", outputCol="delivery")
-    return buckets.transform(placed).select(*rows.columns, F.col("delivery").cast("long"))
+def _with_delivery(rows: DataFrame, arrival: str, delivery_rows: int) -> tuple[DataFrame, int, int]:
+    """The rows with their `delivery`, and the numbers of rows and of deliveries. Only the latter's bounds are collected."""
+    is_time = rows.schema[arrival].dataType == TimestampType()
+    cell = F.floor(F.unix_micros(arrival) / _CELL_MICROS if is_time else F.col(arrival) / _CELL_NUMBERS)
+    placed, count = rows.withColumn("_cell", cell.cast("double")), F.col("count")
+    with scratch_tables(rows.sparkSession) as stored:
+        histogram = OrderedGroups.of(stored(placed.groupBy(F.lit(0).alias("all"), "_cell").count()), ["all"], F.col("_cell"))
+        cells = histogram.with_columns(before=sum_before(count), total=overall(F.sum, count)).rows
+        wanted = F.greatest(F.ceil(F.col("total") / delivery_rows), F.lit(_MIN_DELIVERIES))
+        deliveries = cells.groupBy(F.floor(F.col("before") / F.col("total") * wanted))
+        bounds = sorted(deliveries.agg(F.min("_cell").alias("first"), F.sum(count).alias("size")).collect())
+    later_starts = [delivery.first for delivery in bounds[1:]] or [0.0]
+    buckets = Bucketizer(splits=[-math.inf, *later_starts, math.inf], inputCol="_cell", outputCol="delivery")
+    numbered = buckets.transform(placed).select(*rows.columns, F.col("delivery").cast("long"))
+    return numbered, sum(delivery.size for delivery in bounds), len(later_starts) + 1
