@@ -7,6 +7,15 @@ from tickloom.session import scoped_conf
 from tickloom.sources import tables
 from tickloom.sources.storage import STORE_SETTING
 
+BACKLOG_JOBS = [
+    "bar_table_upsert",
+    "bar_topic_read_back",
+    "feed_to_raw_topic",
+    "stream_latest_price_board",
+    "tick_archive_load",
+    "watchlist_replay_to_raw_topic",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_market_data(spark, name):
@@ -19,7 +28,7 @@ def test_on_awkward_data_with_split_groups(strained, awkward_dir, name):
     assert_matches_sql(JOBS[name](strained, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["bar_table_upsert", "stream_latest_price_board", "tick_archive_load"])
+@pytest.mark.parametrize("name", BACKLOG_JOBS)
 def test_on_a_backlog_that_comes_in_batches_out_of_order(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_TASK", 1)
     with scoped_conf(spark, {STORE_SETTING: str(tmp_path)}):

@@ -1,6 +1,7 @@
 """The live stages, batch by batch: what they publish, and how they start, stop and recover."""
 
 import json
+import os
 import time
 from dataclasses import replace
 
@@ -8,17 +9,22 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, land, payload, record, tick
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.made_up import frame, land, payload, record, table, tick, write_tables
+from tests.support import JOBS, assert_same_rows, data_dir, rows_of
 from tests.worked_example import BAR_COLUMNS, BATCHES, PIECES, RECORDS, bar
-from tickloom.operators.codec import BAR, KEYED_SCHEMA
+from tickloom.operators.bars import vwap_bars
+from tickloom.operators.codec import BAR, KEYED_SCHEMA, TICK
 from tickloom.operators.published_bars import merge_pieces, read_bars
+from tickloom.session import scoped_conf
+from tickloom.sources.feed import stream_frames, with_frame_ids
+from tickloom.sources.storage import STORE_SETTING
 from tickloom.sources.stored import BatchFolder
 from tickloom.sources.tables import table_path
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import live
+from tickloom.streaming.final_bars import price_line
 from tickloom.streaming.live import LiveSettings, start_bar_job, start_live, start_read_back
-from tickloom.streaming.runtime import Stages, catch_up
+from tickloom.streaming.runtime import Stages, catch_up, start_stream
 
 
 class BarJob:
@@ -158,6 +164,46 @@ def test_a_stage_runs_every_second_unless_told_otherwise(job):
         assert stages.queries[0]._jsq.streamingQuery().trigger().intervalMs() == 1_000
 
 
+def test_a_rate_limit_leaves_the_merged_bars_as_they_are(job, tmp_path):
+    spark, rows = job.spark, [tick(n // 50, symbol=f"S{n % 5}", volume=n) for n in range(200)]
+    ticks = table(spark, "ticks", rows).drop("received_at").repartition(4)
+    with scoped_conf(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 5}):
+        job.raw_topic.writer(spark)(TICK.encode(ticks, position=F.col("tick_id")), 0)
+    job.raw_topic = replace(job.raw_topic, options={"maxFilesPerTrigger": "1"})
+    job.run()
+    assert job.pieces().select("log_offset").distinct().count() == 5
+    assert_same_rows(merge_pieces(job.pieces(), F.col("log_offset")), vwap_bars(ticks))
+
+
+def test_lines_of_text_files_get_distinct_ids_in_landing_order(spark, tmp_path):
+    feed, numbered, landed_at = tmp_path / "feed", [], time.time()
+    feed.mkdir()
+
+    def keep(batch, batch_id):
+        numbered.extend(rows_of(with_frame_ids(batch, batch_id)))
+
+    for names in ("ba", "c"):
+        for name in names:
+            (feed / name).write_text("".join(f"{name}{line:03}\n" for line in range(300)))
+            os.utime(feed / name, (landed_at, landed_at))
+        with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": 400}):
+            frames = stream_frames(spark, str(feed), "text")
+            catch_up(spark, lambda trigger: start_stream(frames, keep, str(tmp_path / "checkpoint"), trigger))
+    assert len(dict(numbered)) == 900
+    assert [text for _, text in sorted(numbered)] == sorted(text for _, text in numbered)
+
+
+def test_republished_history_reaches_the_live_views_once(spark, tmp_path):
+    rows = [tick(0, 10.0), tick(1, 20.0), tick(200, 30.0)]
+    folder = write_tables(tmp_path / "data", ticks=rows, subscriptions=[{"symbol": "A", "channel": "trades"}])
+    with scoped_conf(spark, {STORE_SETTING: str(tmp_path)}):
+        assert [JOBS["watchlist_replay_to_raw_topic"](spark, folder).count() for _ in range(2)] == [3, 3]
+    topic, checkpoint = FolderTopic(f"{tmp_path}/republish/raw_data"), str(tmp_path / "checkpoint")
+    line = price_line(topic.stream(spark, checkpoint, "earliest"))
+    catch_up(spark, lambda trigger: start_stream(line, str(tmp_path / "line"), checkpoint, trigger))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "line")), [("A", at(0), 10.0, 10.0, 1), ("A", at(1), 20.0, 15.0, 2)])
+
+
 @pytest.fixture
 def settings(tmp_path):
     topics = FolderTopic(str(tmp_path / "raw")), FolderTopic(str(tmp_path / "bars"))

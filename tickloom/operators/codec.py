@@ -74,11 +74,16 @@ class DocumentFormat:
 
 
 def keyed_records(rows: DataFrame, value: Column, position: Column) -> DataFrame:
-    """What a topic takes: the symbol as key, a value, and a `position` that orders each key's records."""
+    """What a topic takes: the symbol as key, a value, and a `position` that orders each key's records.
+
+    Stored rows pass on their `received_at` as `appended_at`, so that live jobs find them no later than they were.
+    """
+    arrival = [F.col("received_at").alias("appended_at")] if "received_at" in rows.columns else []
     return rows.select(
         F.col("symbol").cast("binary").alias("record_key"),
         value.cast("binary").alias("record_value"),
         position.cast("long").alias("position"),
+        *arrival,
     )
 
 

@@ -12,14 +12,13 @@ from tickloom.operators.feed import subscribed
 from tickloom.operators.published_bars import merge_pieces, read_bars
 from tickloom.operators.topic_audits import saved_position
 from tickloom.plans import sql
-from tickloom.sources.feed import stream_frames
 from tickloom.sources.storage import job_folder
 from tickloom.sources.stored import BatchFolder, read_stored
-from tickloom.sources.tables import read_table, table_path
-from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic
+from tickloom.sources.tables import batch_limit, read_table, stream_table, table_path
+from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic, Start
 from tickloom.streaming.live import LiveSettings, start_bar_job, start_ingestion, start_live, start_read_back
 from tickloom.streaming.replay import Replay
-from tickloom.streaming.runtime import catch_up
+from tickloom.streaming.runtime import catch_up, start_stream
 
 BAR_JOB_GROUP = "bar_builder"
 
@@ -28,7 +27,7 @@ def feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed frames of subscribed pairs into a raw topic, and list the records written."""
     folder = job_folder(spark, "ingestion")
     topic = FolderTopic(f"{folder}/{RAW_TOPIC}")
-    frames = stream_frames(spark, table_path(data_dir, "feed_frames"))
+    frames = stream_table(spark, data_dir, "feed_frames").drop("connection_id")
     watchlist = read_table(spark, data_dir, "subscriptions")
     catch_up(spark, lambda trigger: start_ingestion(frames, watchlist, topic, f"{folder}/checkpoint", trigger))
     payload = F.col("record_value").cast("string")
@@ -50,10 +49,13 @@ FROM frame_ticks SEMI JOIN subscriptions USING (channel, symbol)
 
 def raw_topic_to_bar_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the raw topic to the bar job, and merge the pieces it published into whole one-second bars."""
-    replay = Replay(read_table(spark, data_dir, "raw_records"), "appended_at")
-    raw_topic, bar_topic = FolderTopic(replay.inbox), FolderTopic(f"{replay.folder}/{BAR_TOPIC}")
-    publish = bar_topic.writer(spark, replay.checkpoint)
-    replay.play(lambda trigger: start_bar_job(spark, raw_topic, publish, replay.checkpoint, trigger, "earliest"))
+    return _published_bars(Replay(read_table(spark, data_dir, "raw_records"), "appended_at"), "earliest")
+
+
+def _published_bars(replay: Replay, start: Start) -> DataFrame:
+    spark, raw_topic, bar_topic = replay.spark, FolderTopic(replay.inbox), FolderTopic(f"{replay.folder}/{BAR_TOPIC}")
+    publish = bar_topic.writer(spark, replay.checkpoint, in_order=False)
+    replay.play(lambda trigger: start_bar_job(spark, raw_topic, publish, replay.checkpoint, trigger, start))
     return merge_pieces(read_bars(bar_topic.read(spark)), F.col("log_offset"))
 
 
@@ -81,13 +83,12 @@ BAR_JOB_RESTART_SQL = RAW_TOPIC_TO_BAR_TOPIC_SQL
 
 def bar_job_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the bar job where its reader group last committed, and merge the pieces it publishes."""
-    folder = job_folder(spark, "bar-job")
-    checkpoint = f"{folder}/checkpoint"
-    raw_topic, bar_topic = FolderTopic(table_path(data_dir, "raw_records")), FolderTopic(f"{folder}/{BAR_TOPIC}")
+    stored = FolderTopic(table_path(data_dir, "raw_records"))
     start = saved_position(read_table(spark, data_dir, "saved_offsets"), BAR_JOB_GROUP, RAW_TOPIC)
-    publish = bar_topic.writer(spark, checkpoint)
-    catch_up(spark, lambda trigger: start_bar_job(spark, raw_topic, publish, checkpoint, trigger, start))
-    return merge_pieces(read_bars(bar_topic.read(spark)), F.col("log_offset"))
+    # The backlog comes in ordered batches, but a partition without an offset starts at the end of all of it.
+    replay = Replay(stored.read(spark), "appended_at")
+    stored.fix_start(spark, replay.checkpoint, start)
+    return _published_bars(replay, start)
 
 
 BAR_JOB_FROM_SAVED_OFFSETS_SQL = f"""
@@ -103,7 +104,7 @@ unread AS (SELECT * FROM raw_ticks JOIN saved USING (partition_id) WHERE log_off
 def bar_topic_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the bar topic from its beginning and return every bar document as a typed row."""
     folder = job_folder(spark, "read-back")
-    topic, output = FolderTopic(table_path(data_dir, "bar_records")), f"{folder}/bars"
+    topic, output = FolderTopic(table_path(data_dir, "bar_records"), options=batch_limit(spark)), f"{folder}/bars"
     catch_up(spark, lambda trigger: start_read_back(spark, topic, output, f"{folder}/checkpoint", trigger, "earliest"))
     return read_stored(spark, output, _READ_BACK_SCHEMA)
 
@@ -166,9 +167,11 @@ TICK_DECODE_SQL = f"WITH {sql.RAW_TICKS} SELECT partition_id, log_offset, {', '.
 
 def watchlist_replay_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived ticks of subscribed pairs to a raw topic again, and decode what was written."""
-    topic = FolderTopic(f"{job_folder(spark, 'republish')}/{RAW_TOPIC}")
-    ticks = subscribed(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "subscriptions"))
-    topic.writer(spark)(TICK.encode(ticks, position=F.col("tick_id")), 0)
+    folder = job_folder(spark, "republish")
+    topic, checkpoint = FolderTopic(f"{folder}/{RAW_TOPIC}"), f"{folder}/checkpoint"
+    ticks = subscribed(stream_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "subscriptions"))
+    records, publish = TICK.encode(ticks, position=F.col("tick_id")), topic.writer(spark, checkpoint)
+    catch_up(spark, lambda trigger: start_stream(records, publish, checkpoint, trigger))
     return TICK.decode(topic.read(spark)).select(key_text(), *TICK.columns)
 
 

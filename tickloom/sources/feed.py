@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.tables import stream_parquet
@@ -14,27 +14,40 @@ DEFAULT_SYMBOLS = ("2330", "0050", "00670L", "2454", "2603")
 FEED_FORMATS = ("parquet", "json", "text")
 
 _FRAME_SCHEMA = "frame_id bigint, frame_text string"
-_IDS_PER_MILLISECOND = 1_000_000
+_IDS_PER_BATCH = 2**36
 
 
 def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Follow the folder in which a feed client lands its frames, and give their `frame_id` and `frame_text`.
 
-    Parquet files and JSON lines hold these two columns. Text files hold one bare frame per line, and
-    their frames are numbered by the file's time and the line.
+    Parquet files and JSON lines hold these two columns. Text files hold one bare frame per line; their
+    frames have the `block` of the file that they came from until `with_frame_ids` numbers them.
     """
     if file_format == "parquet":
         return stream_parquet(spark, path, _FRAME_SCHEMA)
     if file_format == "json":
         return spark.readStream.schema(_FRAME_SCHEMA).json(path, recursiveFileLookup=True)
     if file_format == "text":
-        files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True)
-        first_id = F.unix_millis("_metadata.file_modification_time") * _IDS_PER_MILLISECOND
-        lines = files.select(first_id.alias("first_id"), F.posexplode(F.split("value", "\n")))
-        return lines.select((F.col("first_id") + F.col("pos")).alias("frame_id"), F.col("col").alias("frame_text"))
+        block = F.struct(*[f"_metadata.file_{name}" for name in ("modification_time", "path", "block_start")])
+        lines = spark.readStream.text(path, recursiveFileLookup=True)
+        return lines.select(block.alias("block"), F.col("value").alias("frame_text"))
     raise ValueError(f"frames can be landed as {', '.join(FEED_FORMATS)}, not as {file_format}")
 
 
+def with_frame_ids(frames: DataFrame, batch_id: int) -> DataFrame:
+    """Number a micro-batch's frames, unless they have ids: by batch, then by their file's time and name, then by line."""
+    if "frame_id" in frames.columns:
+        return frames
+    # One task reads a block, so its lines get consecutive numbers. The window below has one row per block.
+    lines = frames.withColumn("line", F.monotonically_increasing_id())
+    blocks = lines.groupBy("block").agg(F.max("line").alias("last_line"), F.count("*").alias("n_lines"))
+    through = F.sum("n_lines").over(Window.orderBy("block"))
+    through = F.when(through <= _IDS_PER_BATCH, through).otherwise(F.raise_error("too many frames for one batch"))
+    shifts = blocks.select("block", (through - 1 - F.col("last_line")).alias("shift"))
+    frame_id = F.col("line") + F.col("shift") + batch_id * _IDS_PER_BATCH
+    return lines.join(shifts, "block").select(frame_id.alias("frame_id"), "frame_text")
+
+
 def watchlist_of(
     spark: SparkSession, symbols: Iterable[str] = DEFAULT_SYMBOLS, channel: str = TRADES_CHANNEL
 ) -> DataFrame:

@@ -48,6 +48,11 @@ class Storage:
         if self.exists(destination) or not system.rename(origin, self._resolve(destination)[1]):
             raise OSError(f"cannot move {source} to {destination}")
 
+    def set_time(self, path: str, epoch_millis: int) -> None:
+        """Set a file's modification time, by which file streams order their input."""
+        system, target = self._resolve(path)
+        system.setTimes(target, epoch_millis, -1)
+
     def remove(self, path: str) -> None:
         """Remove a folder that the caller made itself in this run."""
         system, target = self._resolve(path)

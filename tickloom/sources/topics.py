@@ -5,6 +5,7 @@ Both kinds are read as `RECORD_SCHEMA` and take the (record_key, record_value, p
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.storage import Storage
-from tickloom.sources.stored import BatchFolder
+from tickloom.sources.stored import BatchFolder, cached
 from tickloom.sources.tables import RECORD_SCHEMA, stream_parquet
 
 # Names and width of the two topics.
@@ -44,8 +45,11 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """Follow the topic from `start`, or from where the query with this `checkpoint` left off."""
 
-    def writer(self, spark: SparkSession, checkpoint: str | None = None) -> BatchWriter:
-        """The function by which the query with this `checkpoint`, or a one-off job, publishes."""
+    def writer(self, spark: SparkSession, checkpoint: str | None = None, in_order: bool = True) -> BatchWriter:
+        """The function by which the query with this `checkpoint`, or a one-off job, publishes.
+
+        If all records of a batch share one position, as a batch's bars do, `in_order=False` may spare a sort.
+        """
 
 
 def open_topic(address: str) -> Topic:
@@ -64,6 +68,9 @@ class FolderTopic:
     A record's offset is its producer's `position`, so a key's order is fixed by value and a busy key
     is still written by many tasks. Offsets may therefore have gaps, and records that need no order
     among them may share one. A batch appears all at once, and only once however often it is redone.
+
+    Its files hold consecutive offsets and are dated in that order, so a reader with a limit on files or bytes per
+    trigger still gets them in order. Records that bring their own `appended_at`, as replayed history does, keep it.
     """
 
     path: str
@@ -81,27 +88,39 @@ class FolderTopic:
         return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        first = Storage(spark).remember(f"{checkpoint}/start.json", lambda: self._first_positions(spark, start))
         records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.options)
-        for partition, offset, appended_us in first:
+        for partition, offset, appended_us in self.fix_start(spark, checkpoint, start):
             # A new producer numbers its records afresh, so what lies past a partition's end is also told by time.
-            is_unread = (F.col("log_offset") >= offset) | (F.unix_micros("appended_at") > F.lit(appended_us))
+            is_later = F.col("appended_at") > F.timestamp_micros(F.lit(appended_us).cast("long"))
+            is_unread = (F.col("log_offset") >= offset) | is_later
             records = records.where((F.col("partition_id") != partition) | is_unread)
         return records
 
-    def writer(self, spark: SparkSession, checkpoint: str | None = None) -> BatchWriter:
+    def fix_start(self, spark: SparkSession, checkpoint: str, start: Start) -> list[tuple[int, int, int | None]]:
+        """Where the reader with this `checkpoint` begins. The first call settles it, by the records there are then."""
+        return Storage(spark).remember(f"{checkpoint}/start.json", lambda: self._first_positions(spark, start))
+
+    def writer(self, spark: SparkSession, checkpoint: str | None = None, in_order: bool = True) -> BatchWriter:
         self.create(spark)
         storage = Storage(spark)
         # Batch ids start at 0 for every checkpoint, so each checkpoint publishes under a name of its own.
         fresh = uuid.uuid4().hex[:12]
         producer = storage.remember(f"{checkpoint}/producer.json", lambda: fresh) if checkpoint else fresh
-        drafts = BatchFolder(f"{self.path}/_drafts/{producer}", sort_by=["partition_id", "log_offset"])
+        drafts, last_dated = BatchFolder(f"{self.path}/_drafts/{producer}", sort_by=["log_offset"]), 0
 
         def publish(records: DataFrame, batch_id: int) -> None:
-            drafts.write(self._stored(records), batch_id)
-            published = f"{self.path}/{producer}-{batch_id:010d}"
-            if storage.exists(drafts.folder_of(batch_id)) and not storage.exists(published):
-                storage.move(drafts.folder_of(batch_id), published)
+            nonlocal last_dated
+            draft, published = drafts.folder_of(batch_id), f"{self.path}/{producer}-{batch_id:010d}"
+            if in_order:
+                with cached(self._stored(records)) as stored:
+                    drafts.write(stored.repartitionByRange("log_offset", "record_key"), batch_id)
+                for file in sorted(storage.find(f"{draft}/part-*"), key=lambda name: (len(name), name)):
+                    last_dated = max(last_dated + 1, time.time_ns() // 1_000_000)
+                    storage.set_time(file, last_dated)
+            else:
+                drafts.write(self._stored(records), batch_id)
+            if storage.exists(draft) and not storage.exists(published):
+                storage.move(draft, published)
 
         return publish
 
@@ -109,7 +128,7 @@ class FolderTopic:
         return records.select(
             F.col("position").alias("log_offset"),
             F.pmod(F.hash("record_key"), F.lit(self.partitions)).cast("long").alias("partition_id"),
-            F.current_timestamp().alias("appended_at"),
+            "appended_at" if "appended_at" in records.columns else F.current_timestamp().alias("appended_at"),
             "record_key",
             "record_value",
         )
@@ -154,7 +173,7 @@ class KafkaTopic:
         options = self.read_options(start, None if isinstance(start, str) else self._partition_count(spark))
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def writer(self, spark: SparkSession, checkpoint: str | None = None) -> BatchWriter:
+    def writer(self, spark: SparkSession, checkpoint: str | None = None, in_order: bool = True) -> BatchWriter:
         def publish(records: DataFrame, batch_id: int) -> None:
             to_kafka(records).write.format("kafka").options(**self.write_options()).save()
 

@@ -15,7 +15,7 @@ from tickloom.functions.trades import arrival_order
 from tickloom.operators.bars import arrived_ticks, bar_pieces
 from tickloom.operators.feed import tick_records
 from tickloom.operators.published_bars import bar_records, read_bars
-from tickloom.sources.feed import stream_frames, watchlist_of
+from tickloom.sources.feed import stream_frames, watchlist_of, with_frame_ids
 from tickloom.sources.stored import cached
 from tickloom.sources.topics import BatchWriter, Start, Topic
 from tickloom.streaming.runtime import EVERY_SECOND, Stages, Trigger, start_stream
@@ -27,8 +27,12 @@ def start_ingestion(
     frames: DataFrame, watchlist: DataFrame, raw_topic: Topic, checkpoint: str, trigger: Trigger = EVERY_SECOND
 ) -> StreamingQuery:
     """Publish the payload of every subscribed tick frame to the raw topic, keyed by its symbol."""
-    publish = raw_topic.writer(frames.sparkSession, checkpoint)
-    return start_stream(tick_records(frames, watchlist), publish, checkpoint, trigger)
+    output = raw_topic.writer(frames.sparkSession, checkpoint)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        output(tick_records(with_frame_ids(batch, batch_id), watchlist), batch_id)
+
+    return start_stream(frames, publish, checkpoint, trigger)
 
 
 def start_bar_job(
@@ -110,7 +114,7 @@ def start_live(spark: SparkSession, settings: LiveSettings) -> Stages:
     queries = []
     try:
         queries.append(start_read_back(spark, s.bar_topic, s.output, read_back, s.trigger, bar_start))
-        publish = s.bar_topic.writer(spark, bars)
+        publish = s.bar_topic.writer(spark, bars, in_order=False)
         queries.append(start_bar_job(spark, s.raw_topic, publish, bars, s.trigger, raw_start, s.width))
         frames = stream_frames(spark, s.feed_path, s.feed_format)
         queries.append(start_ingestion(frames, watchlist, s.raw_topic, ingestion, s.trigger))
