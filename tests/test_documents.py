@@ -28,6 +28,8 @@ NO_DOCUMENTS = [
     '{"symbol": "A"}{"symbol": "B"}',
     '{"symbol": "A"},{"symbol": "B"}',
     '{"symbol": "A"}]}',
+    '{"symbol": "A"},{"_end_of_document_": true}]}',
+    '{"symbol": "A"},{"_end_of_document_": 0}]}',
     '{"symbol": "A",}',
     "{'symbol': 'A'}",
     '{"symbol": "A", "price": NaN}',
@@ -46,10 +48,14 @@ TICK_DOCUMENTS = {
         "price": 2.0,
         "bid": 3.0,
     },
+    '{"serial": 1e3, "id": 2.50, "symbol": "1.0", "market": -0, "type": 1E999, "bid": 2.50}': {
+        **{"serial": "1e3", "channel_id": "2.50", "symbol": "1.0"},
+        **{"market": "-0", "security_type": "1E999", "bid": 2.5},
+    },
     '{"time": 1704067200000001}': {"trade_time": at(0.000001)},
     '{"time": "0001704067200000001"}': {"trade_time": at(0.000001)},
     '{"time": 253402300799999999}': {"trade_time": 253402300799999999},
-    **{f'{{"time": {number}}}': {} for number in ("253402300800000000", "-1", "1.5", "1e3", "9" * 30)},
+    **{f'{{"time": {number}}}': {} for number in ("253402300800000000", "-1", "-0", "1.5", "1e3", "9" * 30)},
     **{json.dumps({"time": text}): {} for text in ("", "1 ", "1\n", "+1")},
 }
 

@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.made_up import land, record, table, tick
 from tests.support import JOBS, assert_same_rows, data_dir, rows_of, run_sql
-from tickloom.operators.sketches import distinct_counts, store_daily_sketches
+from tickloom.operators.sketches import distinct_counts, size_quantiles, store_daily_sketches
 from tickloom.plans import sql
 from tickloom.sources.stored import BatchFolder
 from tickloom.sources.tables import RECORD_SCHEMA, stream_parquet
@@ -41,6 +41,12 @@ def test_trade_size_quantiles(spark, folder):
     check_quantiles(JOBS["approx_trade_size_quantiles"](spark, folder), groups, (0.5, 0.9, 0.99))
 
 
+def test_quantiles_keep_all_64_bits(spark):
+    size = 2**53 + 3
+    result = size_quantiles(table(spark, "ticks", [tick(0, size=size)]))
+    assert_same_rows(result.select("p50_size", "p99_size", "max_size"), [(size, size, size)] * 2)
+
+
 def test_feed_delay_quantiles(spark, folder):
     delays = """SELECT exchange_code, time_bucket(INTERVAL 1 MINUTE, received_at),
         list(epoch_us(received_at) - epoch_us(trade_time)) FROM ticks WHERE trade_time IS NOT NULL GROUP BY ALL"""

@@ -4,13 +4,18 @@ A document is one whole JSON object in UTF-8. A missing or mistyped field is nul
 fields are kept; the last of a repeated name wins.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _END_MARK = "_end_of_document_"
+# Drawn anew by each application, so that no document can bring its own end mark.
+_END_VALUE = secrets.randbits(63)
 _FLAWED = "flawed"
 
 _READING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAWED}
@@ -19,6 +24,9 @@ _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "U
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 # A string and, if it names a field that holds a string, that one too. The groups skip only the latter's body.
 _STRINGS = rf'(")({_STRING_BODY}")(?:(\s*+:\s*+"){_STRING_BODY}("))?'
+_STRING_OR_NUMBER = rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)'
+# What Spark makes of -0, a fraction or an exponent in a text field.
+_RESPELLED_NUMBER = r'\A(0|-?[0-9]++\.[0-9]++(E-?[0-9]++)?|"-?Infinity")\z'
 _ZONED_TIME = r"\A\+?\d{4,}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _YEAR_10000_MICROS = 253_402_300_800_000_000
 
@@ -31,22 +39,26 @@ def with_document(rows: DataFrame, source: str, schema: T.StructType) -> DataFra
 
     That one parse settles nearly every row. Where a field fails, though, Spark carries on even past a
     syntax error and keeps the earlier value of a repeated name, so these few rows get a second look.
+    So do those in which Spark may have respelled a number that stands in a text field.
     """
     text = F.col(source).cast("string")
     flaw = T.StructField(_FLAWED, T.StringType())
-    item = T.StructType([*schema, T.StructField(_END_MARK, T.BooleanType())])
-    marked = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    item = T.StructType([*schema, T.StructField(_END_MARK, T.LongType())])
+    marked = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":{_END_VALUE}}}]}}'))
     parsed = F.from_json(marked, T.StructType([T.StructField("items", T.ArrayType(item)), flaw]), _READING)
 
     def second_look(first: Column) -> Column:
         has_valid_syntax = F.from_json(text, T.StructType([flaw]), _READING)[_FLAWED].isNull()
         as_text = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(item))
-        return F.when(has_valid_syntax, _with_value(as_text, lambda last: _without_mistyped(first, last, item))[0])
+        as_written = F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'), _all_text(item))
+        looks = F.struct(as_text.alias("last"), as_written.alias("written"))
+        return F.when(has_valid_syntax, _with_value(looks, lambda look: _mended(first, look.last, look.written, item))[0])
 
     def document_in(result: Column) -> Column:
         items, first = result["items"], F.get(result["items"], 0)
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-        return F.when(is_whole, F.when(result[_FLAWED].isNull(), first).otherwise(second_look(first)))
+        is_whole = (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == _END_VALUE)
+        is_doubtful = reduce(or_, _respelled(first, schema), result[_FLAWED].isNotNull())
+        return F.when(is_whole, F.when(is_doubtful, second_look(first)).otherwise(first))
 
     # Catalyst copies an expression into every filter that uses it, but never a generator.
     return rows.withColumn("document", F.explode(_with_value(parsed, document_in)))
@@ -97,12 +109,22 @@ def _all_text(data_type: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def _without_mistyped(value: Column, last_value: Column, data_type: T.DataType) -> Column:
+def _respelled(value: Column, data_type: T.DataType) -> Iterator[Column]:
+    """For each text field, whether it may be a number that is no longer spelled as in the document."""
     if isinstance(data_type, T.StructType):
-        fields = [_without_mistyped(value[f.name], last_value[f.name], f.dataType).alias(f.name) for f in data_type]
+        for field in data_type:
+            yield from _respelled(value[field.name], field.dataType)
+    elif data_type == T.StringType():
+        yield value.rlike(_RESPELLED_NUMBER)
+
+
+def _mended(value: Column, last_value: Column, written: Column, data_type: T.DataType) -> Column:
+    """`value` without fields whose `last_value` is mistyped, and with numbers in text fields as `written`."""
+    if isinstance(data_type, T.StructType):
+        fields = [_mended(value[f.name], last_value[f.name], written[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
     if data_type == T.StringType():
-        return value
+        return F.when(value.rlike(_RESPELLED_NUMBER), written).otherwise(value)
     if data_type == T.BooleanType():
         return F.when(last_value.isNull() | last_value.isin("true", "false"), value)
     return F.when(last_value.isNull() | last_value.try_cast(data_type).isNotNull(), value)

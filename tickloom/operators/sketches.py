@@ -7,16 +7,17 @@ from tickloom.functions.clock import utc_date
 from tickloom.operators.series import SYMBOL_DAY, trades
 from tickloom.sources.stored import MergedTable
 
-# Quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact up to as many values. Beyond, 99% of its ranks are off by less than 0.1%.
+_KLL_SIZE = 3_000
 
 # 2 ** 15 registers take 32 KiB at most and have a standard error of 0.6%.
 _LOG_REGISTERS = 15
 
 
 def quantiles(value: Column | str, percents: list[int], name: str) -> list[Column]:
-    """Aggregates `p<percent>_<name>`, all read from one summary. Each is a value that occurs."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    """Aggregates `p<percent>_<name>`, all read from one summary. Each is a 64-bit integer that occurs."""
+    shares = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, _KLL_SIZE), shares)
     return [estimates[index].alias(f"p{percent}_{name}") for index, percent in enumerate(percents)]
 
 
