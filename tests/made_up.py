@@ -63,6 +63,10 @@ def frame(data: object, event: str | None = "data", seconds: float = 0, **others
     return {"frame_id": next(_ids), "connection_id": 1, "received_at": at(seconds), "frame_text": text, **others}
 
 
+def report(seconds: float | None, latest_serial: int | None, symbol: str | None = "A") -> dict:
+    return {"report_id": next(_ids), "symbol": symbol, "counted_at": at(seconds), "latest_serial": latest_serial}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     return pa.Table.from_pylist(list(rows), pa.schema([(column, _TYPES[kind]) for column, kind in columns]))
@@ -102,11 +106,16 @@ def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
     raw_records, bar_records = _raw_records(rng, ticks), _bar_records(rng)
     return {
         "ticks": ticks,
+        "bar_day_ticks": ticks,
         "feed_frames": _frames(rng, ticks),
         "raw_records": raw_records,
         "bar_records": bar_records,
         "subscriptions": [{"symbol": symbol, "channel": channel} for symbol, channel in pairs],
         "saved_offsets": _commits(rng, {"raw_data": raw_records, "processed_data": bar_records, "other": bar_records}),
+        "serial_reports": [
+            report(rng.choice([-60, 60, 2 * 86_400, None]), rng.choice([0, 5, 2_000, 2**63 - 1, None]), symbol=symbol)
+            for symbol in ["HOT", "HOT ", "0050", "MUTE", "S1", None] * 4
+        ],
     }
 
 

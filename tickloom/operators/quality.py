@@ -105,23 +105,35 @@ def volume_gaps(ticks: DataFrame) -> DataFrame:
     )
 
 
-def missing_serials(ticks: DataFrame) -> DataFrame:
-    """The ranges of serials that never arrived, each with the times of the trades before and after it."""
-    numbered = ticks.withColumns({"trade_date": utc_date("trade_time"), "number": serial_number()}).where(
-        F.col("symbol").isNotNull() & F.col("trade_time").isNotNull() & (F.col("number") >= 0)
-    )
-    ordered = OrderedGroups.of(numbered, SYMBOL_DAY, F.struct("number", "trade_time", "tick_id"))
+def missing_serials(ticks: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ranges of serials that never arrived, each with the times of the trades before and after it, if known.
+
+    A symbol's day runs from serial 1 to the highest that was delivered or that the exchange `reports`. A tick whose
+    time is missing, or over a week off its arrival, did arrive: it counts for the day on which it did.
+    """
+    is_usable = F.abs(F.unix_seconds("received_at") - F.unix_seconds("trade_time")) <= 7 * DAY
+    time = F.when(is_usable, F.col("trade_time"))
+    day = utc_date(F.coalesce(time, "received_at")).alias("trade_date")
+    delivered = ticks.select("symbol", day, serial_number().alias("number"), time.alias("time"), "tick_id")
+    delivered = delivered.where(F.col("number") >= 1).withColumn("due_before", F.col("number") - 1)
+    # The exchange's count is one more row, which sorts after all ticks of its day.
+    counted = reports.groupBy("symbol", utc_date("counted_at").alias("trade_date"))
+    rows = delivered.unionByName(counted.agg(F.max("latest_serial").alias("due_before")), allowMissingColumns=True)
+    order = F.struct(F.col("number").isNull().alias("is_count"), "number", "time", "tick_id")
+
+    arrived = F.zeroifnull("before.number")
     return (
-        ordered.with_columns(before=previous(F.struct("number", "trade_time")))
-        .rows.select(
+        OrderedGroups.of(rows.dropna(subset=SYMBOL_DAY), SYMBOL_DAY, order)
+        .with_columns(before=previous(F.struct("number", "time")))
+        .rows.where(F.col("due_before") > arrived)
+        .select(
             *SYMBOL_DAY,
-            F.try_add("before.number", F.lit(1)).alias("first_serial"),
-            (F.col("number") - 1).alias("last_serial"),
-            (F.col("number") - F.col("before.number") - 1).alias("n_missing"),
-            F.col("before.trade_time").alias("after_time"),
-            F.col("trade_time").alias("before_time"),
+            (arrived + 1).alias("first_serial"),
+            F.col("due_before").alias("last_serial"),
+            (F.col("due_before") - arrived).alias("n_missing"),
+            F.col("before.time").alias("after_time"),
+            F.col("time").alias("before_time"),
         )
-        .where(F.col("n_missing") > 0)
     )
 
 

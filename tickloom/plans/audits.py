@@ -99,17 +99,30 @@ FROM once QUALIFY missing_size <> 0
 
 def missing_trade_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade serials that never arrived: what to ask the feed to send again."""
-    return quality.missing_serials(read_table(spark, data_dir, "ticks"))
+    return quality.missing_serials(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "serial_reports"))
 
 
 MISSING_TRADE_RANGES_SQL = f"""
-WITH {sql.TICKS},
+WITH placed AS (
+    SELECT *, CASE WHEN abs(floor(epoch(received_at)) - floor(epoch(trade_time))) <= 604800 THEN trade_time END AS time
+    FROM ticks WHERE symbol IS NOT NULL),
 serials AS (
-    SELECT symbol, trade_date, {sql.SERIAL_NUMBER} AS n, min(trade_time) AS first_time, max(trade_time) AS last_time
-    FROM timed WHERE symbol IS NOT NULL AND n >= 0 GROUP BY ALL)
-SELECT symbol, trade_date, lag(n) OVER by_serial + 1 AS first_serial, n - 1 AS last_serial,
-       n - first_serial AS n_missing, lag(last_time) OVER by_serial AS after_time, first_time AS before_time
-FROM serials WINDOW by_serial AS ({sql.SYMBOL_DAY} ORDER BY n) QUALIFY n_missing > 0
+    SELECT symbol, {sql.day_of("coalesce(time, received_at)")} AS trade_date, {sql.SERIAL_NUMBER} AS n,
+           min(time) AS first_time, max(time) AS last_time
+    FROM placed WHERE n >= 1 GROUP BY ALL),
+counts AS (
+    SELECT symbol, {sql.day_of("counted_at")} AS trade_date, max(latest_serial) AS latest FROM serial_reports
+    WHERE symbol IS NOT NULL AND counted_at IS NOT NULL GROUP BY ALL),
+gaps AS (
+    SELECT symbol, trade_date, lag(n, 1, 0) OVER by_serial AS arrived, n - 1 AS last_serial,
+           lag(last_time) OVER by_serial AS after_time, first_time AS before_time
+    FROM serials WINDOW by_serial AS ({sql.SYMBOL_DAY} ORDER BY n)
+    UNION ALL
+    SELECT symbol, trade_date, coalesce(max(n), 0), latest, arg_max_null(last_time, n), NULL
+    FROM counts LEFT JOIN serials USING (symbol, trade_date) GROUP BY symbol, trade_date, latest)
+SELECT symbol, trade_date, arrived + 1 AS first_serial, last_serial, last_serial - arrived AS n_missing,
+       after_time, before_time
+FROM gaps WHERE last_serial > arrived
 """
 
 

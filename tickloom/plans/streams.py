@@ -39,14 +39,14 @@ STREAM_FINAL_BARS_SQL = f"WITH {sql.TICKS} SELECT {sql.BAR} FROM timed WHERE {sq
 
 
 def stream_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole bars without the wait: each is emitted at once and again when late ticks change it."""
+    """Whole bars without the wait: each is emitted at once and again when late ticks change it.
+
+    All versions are returned. How many a bar has depends on where batches end, but its latest is its final bar.
+    """
     replay = _tick_replay(spark, data_dir, *_BAR_TICK)
     bars, versions = final_bars.final_bars(replay.stream()), BatchFolder(f"{replay.folder}/versions")
     replay.play(lambda trigger: start_stream(bars, versions.write, replay.checkpoint, trigger, mode="update"))
-    return versions.latest(spark, bars.schema, keys=["symbol", "bar_start"])
-
-
-STREAM_REVISED_BARS_SQL = STREAM_FINAL_BARS_SQL
+    return versions.revisions(spark, bars.schema, keys=["symbol", "bar_start"])
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:

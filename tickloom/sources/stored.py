@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,9 +65,17 @@ class BatchFolder:
 
     def latest(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> DataFrame:
         """For the output of a stream in update mode: the last version of each row."""
-        versions = self.read(spark, f"{schema.toDDL()}, batch_id bigint")
         values = [F.max_by(name, "batch_id").alias(name) for name in schema.names if name not in keys]
-        return versions.groupBy(*keys).agg(*values).select(schema.names)
+        return self._versions(spark, schema).groupBy(*keys).agg(*values).select(schema.names)
+
+    def revisions(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """For the same: every version of each row, with its `revision` from 0 and whether it `is_latest`."""
+        history = Window.partitionBy(*keys).orderBy("batch_id")
+        numbers = {"revision": F.row_number().over(history) - 1, "is_latest": F.lead("batch_id").over(history).isNull()}
+        return self._versions(spark, schema).withColumns(numbers).drop("batch_id")
+
+    def _versions(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return self.read(spark, f"{schema.toDDL()}, batch_id bigint")
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,14 @@ from tickloom.sources.storage import Storage
 
 RECORD_SCHEMA = "log_offset bigint, partition_id bigint, appended_at timestamp, record_key binary, record_value binary"
 
+TICK_SCHEMA = """tick_id bigint, symbol string, security_type string, exchange_code string, market string,
+    price double, trade_size bigint, bid double, ask double, volume bigint, is_continuous boolean,
+    trade_time timestamp, serial string, channel_id string, channel string, received_at timestamp"""
+
 SCHEMAS = {
-    "ticks": """tick_id bigint, symbol string, security_type string, exchange_code string, market string,
-        price double, trade_size bigint, bid double, ask double, volume bigint, is_continuous boolean,
-        trade_time timestamp, serial string, channel_id string, channel string, received_at timestamp""",
+    "ticks": TICK_SCHEMA,
+    "bar_day_ticks": TICK_SCHEMA,
+    "serial_reports": "report_id bigint, symbol string, counted_at timestamp, latest_serial bigint",
     "feed_frames": "frame_id bigint, connection_id bigint, received_at timestamp, frame_text string",
     "raw_records": RECORD_SCHEMA,
     "bar_records": RECORD_SCHEMA,
