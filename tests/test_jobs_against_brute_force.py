@@ -1,6 +1,7 @@
 """Sequential and iterative jobs against their plain Python versions."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,13 @@ from tests import brute_force
 from tests.made_up import tick, write_tables
 from tests.support import JOBS, STATEMENTS, assert_matches_sql, assert_same_rows, data_dir, rows_of
 from tickloom.operators.components import merge_labels
-from tickloom.operators.correlation import closest_peers, linked_groups
+from tickloom.operators.correlation import (
+    closest_peers,
+    linked_groups,
+    promising_tiles,
+    unit_returns,
+    with_period_blocks,
+)
 from tickloom.operators.ordered import SLICE_ROWS_SETTING
 from tickloom.session import scoped_conf
 from tickloom.sources.tables import read_table
@@ -61,6 +68,20 @@ def test_groups_are_joined_across_tiles(spark, threshold):
     assert_same_rows(groups, brute_force.comovement_groups(brute_force.trades(folder), threshold))
 
 
+def test_tiles_of_symbols_from_different_periods_are_skipped_without_losing_a_link(spark, tmp_path):
+    rng, rows = random.Random(3), []
+    market = {(day, minute): rng.gauss(0, 1) for day in range(9) for minute in range(12)}
+    for number, (day, minute) in product(range(32), market):
+        if day - number // 4 in (0, 1):
+            price = 100 + market[day, minute] + rng.gauss(0, 0.7)
+            rows.append(tick(86_400 * day + 60 * minute, price, symbol=f"W{number}"))
+    folder = write_tables(tmp_path, ticks=rows)
+    ticks = read_table(spark, folder, "ticks")
+    tiles = promising_tiles(with_period_blocks(unit_returns(ticks), 4), 0.4).drop("trade_date").distinct()
+    assert tiles.count() <= 22 < 8 * 9 / 2
+    assert_same_rows(linked_groups(ticks, block_symbols=4), brute_force.comovement_groups(brute_force.trades(folder)))
+
+
 def test_peers_are_ranked_across_tiles(spark):
     folder = data_dir("sf0.01")
     watched = read_table(spark, folder, "subscriptions").where(F.col("channel") == "trades")

@@ -3,6 +3,10 @@
 Scaled to unit length, return series correlate as their dot product. Symbols are hashed into blocks,
 and one task multiplies two blocks, a *tile*, a day at a time. Pairs of symbols never become rows:
 a tile gives out only its best peers, or one link per symbol that spans its linked groups.
+
+For links, blocks gather the symbols whose returns weigh most on the same day, and a tile is skipped
+where norms prove that none of its pairs can reach the threshold. Symbols that trade in different
+periods, as warrants and contracts that expire do, are so never multiplied.
 """
 
 import math
@@ -12,6 +16,7 @@ from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +28,10 @@ from tickloom.sources.storage import durable
 
 MIN_RETURNS = 10
 
-# A task holds two blocks by 1,440 minutes, and their products.
-BLOCK_SYMBOLS = 1_000
+# The memory that a task may spend on one tile, and about how much of it each pair of symbols takes.
+TILE_BYTES_SETTING = "spark.tickloom.tileBytes"
+_DEFAULT_TILE_BYTES = 256 * 2**20
+_BYTES_PER_PAIR = 48
 
 # Correlations are compared at this many decimals, so that the order of summation does not matter.
 _DECIMALS = 6
@@ -57,7 +64,7 @@ def unit_returns(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 
 
 def closest_peers(
-    ticks: DataFrame, watched: DataFrame, places: int = 5, block_symbols: int = BLOCK_SYMBOLS
+    ticks: DataFrame, watched: DataFrame, places: int = 5, block_symbols: int | None = None
 ) -> DataFrame:
     """For each `symbol` in `watched`, the symbols that are most positively correlated with it."""
     market = durable(unit_returns(ticks))
@@ -79,12 +86,17 @@ def closest_peers(
     return ranked.select("symbol", "place", "peer", "correlation")
 
 
-def linked_groups(ticks: DataFrame, threshold: float = 0.4, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
+def linked_groups(ticks: DataFrame, threshold: float = 0.4, block_symbols: int | None = None) -> DataFrame:
     """Every symbol's group: all that it reaches over correlations of at least `threshold`."""
     series = durable(unit_returns(ticks))
-    blocks = _count_blocks(series, block_symbols)
-    left = _placed(series, _block(blocks), _blocks_between(_block(blocks), blocks - 1), is_left=True)
-    right = _placed(series, _blocks_between(0, _block(blocks)), _block(blocks), is_left=False)
+    series = durable(with_period_blocks(series, block_symbols or _fitting_block(series)))
+    tiles = durable(promising_tiles(series, threshold))
+
+    def side(block: str) -> DataFrame:
+        own = series.withColumnRenamed("block", block).join(tiles, [block, "trade_date"])
+        return _placed(own, F.col("left_block"), F.col("right_block"), is_left=block == "left_block")
+
+    left, right = side("left_block"), side("right_block")
 
     def links_of_tile(symbols: np.ndarray, others: np.ndarray, correlations: np.ndarray) -> pd.DataFrame:
         names, index = np.unique(np.concatenate([symbols, others]), return_inverse=True)
@@ -102,8 +114,46 @@ def linked_groups(ticks: DataFrame, threshold: float = 0.4, block_symbols: int =
     return members.join(groups, "label").select("symbol", "group_symbol", "group_size", "n_links")
 
 
-def _count_blocks(series: DataFrame, block_symbols: int) -> int:
-    return max(1, math.ceil(series.agg(F.approx_count_distinct("symbol")).first()[0] / block_symbols))
+def with_period_blocks(series: DataFrame, block_symbols: int) -> DataFrame:
+    """Add `block` to `unit_returns`: symbols are lined up by their weightiest day and cut about every `block_symbols`."""
+    peaks = series.groupBy("symbol").agg(F.max(F.struct(_norm(2), "trade_date"))["trade_date"].alias("peak"))
+    days = peaks.groupBy("peak").count().toArrow().sort_by("peak")
+    days = series.sparkSession.createDataFrame(days.append_column("through", pc.cumulative_sum(days["count"])))
+    place = F.col("through") - 1 - F.pmod(F.xxhash64("symbol"), "count")
+    blocks = peaks.join(F.broadcast(days), "peak").select("symbol", F.floor(place / block_symbols).alias("block"))
+    return series.join(blocks, "symbol")
+
+
+def promising_tiles(series: DataFrame, threshold: float) -> DataFrame:
+    """`left_block`, `right_block` and each `trade_date` that they share, for the tiles that may hold a link.
+
+    By Hölder's inequality, a day adds to a correlation at most the product of two dual norms of its returns.
+    """
+    norms = {"sum": _norm(1), "length": _norm(2), "peak": F.array_max(F.transform("returns", lambda r: F.abs(r)))}
+    limits = series.groupBy("block", "trade_date").agg(F.struct(*[F.max(v).alias(k) for k, v in norms.items()]))
+    shared = limits.toDF("left_block", "trade_date", "a").join(limits.toDF("right_block", "trade_date", "b"), "trade_date")
+    a, b = F.col("a"), F.col("b")
+    at_most = F.least(a["length"] * b["length"], a["sum"] * b["peak"], a["peak"] * b["sum"])
+    return (
+        shared.where(F.col("left_block") <= F.col("right_block"))
+        .withColumn("bound", F.sum(at_most).over(Window.partitionBy("left_block", "right_block")))
+        .where(F.col("bound") >= min(threshold, 1) - 10**-_DECIMALS)
+        .select("left_block", "right_block", "trade_date")
+    )
+
+
+def _norm(power: int) -> Column:
+    total = F.aggregate("returns", F.lit(0.0), lambda so_far, value: so_far + F.abs(value) ** power)
+    return (total ** (1 / power)).alias("norm")
+
+
+def _fitting_block(series: DataFrame) -> int:
+    return math.isqrt(int(series.sparkSession.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES))) // _BYTES_PER_PAIR)
+
+
+def _count_blocks(series: DataFrame, block_symbols: int | None) -> int:
+    n_symbols = series.agg(F.approx_count_distinct("symbol")).first()[0]
+    return max(1, math.ceil(n_symbols / (block_symbols or _fitting_block(series))))
 
 
 def _block(blocks: int) -> Column:
