@@ -51,6 +51,19 @@ def test_the_live_application_takes_frames_landed_as_lines(spark, tmp_path, feed
     assert_same_rows(spark.read.parquet(str(tmp_path / "output")).select(BAR_COLUMNS), PIECES[1])
 
 
+def test_the_bar_job_and_the_reader_run_as_commands_of_their_own(spark, tmp_path, capsys):
+    common = [f"--bar-topic={tmp_path}/bars", "--start=earliest", "--once"]
+    for records, pieces in zip(RECORDS, PIECES):
+        raw_topic = land(tmp_path / "raw", "raw_records", records)
+        main(["bars", f"--raw-topic={raw_topic}", f"--checkpoint={tmp_path}/builder", *common])
+        main(["read", f"--checkpoint={tmp_path}/reader", *common])
+        printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+        expected = [(piece[0], piece[BAR_COLUMNS.index("size_per_sec")]) for piece in pieces]
+        assert_same_rows([(bar.get("symbol"), bar.get("size_per_sec")) for bar in printed], expected)
+    main(["read", f"--checkpoint={tmp_path}/to-text", f"--output={tmp_path}/text", *common])
+    assert spark.read.text(f"{tmp_path}/text").count() == len(PIECES[0] + PIECES[1])
+
+
 @pytest.mark.parametrize("view", VIEWS)
 def test_every_view_follows_a_raw_topic(spark, tmp_path, view):
     later = [record(payload(tick(second, 500.0, symbol="2330")), second) for second in (70, 900)]

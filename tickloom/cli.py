@@ -1,4 +1,4 @@
-"""The command line: `live` and `follow` run streams, `run` runs one job, and `jobs` lists the jobs."""
+"""The command line: `live`, `bars`, `read` and `follow` run streams, `run` runs one job, and `jobs` lists the jobs."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,8 @@ from tickloom.session import build_session, scoped_conf
 from tickloom.sources.feed import DEFAULT_SYMBOLS, FEED_FORMATS, watchlist_of
 from tickloom.sources.storage import STORE_SETTING
 from tickloom.sources.topics import Start, open_topic
-from tickloom.streaming.live import LiveSettings, start_live
-from tickloom.streaming.runtime import Stages, stream_conf
+from tickloom.streaming.live import OUTPUT_FORMATS, LiveSettings, start_bar_publisher, start_live, start_read_back
+from tickloom.streaming.runtime import EVERY_MINUTE, EVERY_SECOND, WITHOUT_PAUSE, Stages, Trigger, stream_conf
 from tickloom.streaming.views import VIEWS, ViewSettings
 
 
@@ -40,32 +41,53 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="folder in which jobs keep their tables from one run to the next")
     run.set_defaults(command=_run_job)
 
-    live = commands.add_parser("live", parents=[_stream_options()], help="turn feed frames into published bars")
+    live = commands.add_parser("live", help="turn feed frames into published bars and read them back")
+    _add_stream_options(live, "--raw-topic", "--bar-topic")
     live.add_argument("--feed", required=True, help="folder in which feed frames land")
     live.add_argument("--feed-format", choices=FEED_FORMATS, default="parquet")
-    live.add_argument("--bar-topic", required=True, type=open_topic, help="a folder, or kafka://host:port/name")
     live.add_argument("--checkpoints", required=True, help="folder in which the stages save their progress")
-    live.add_argument("--output", help="Parquet folder for the bars read back; by default they are shown")
-    live.add_argument("--width", type=int, default=1, help="seconds per bar")
+    live.add_argument("--output", help="Parquet folder for the bars read back; by default they are printed")
     live.set_defaults(command=_run_live)
 
-    follow = commands.add_parser("follow", parents=[_stream_options()], help="keep a live view of the raw topic")
+    bars = commands.add_parser("bars", help="turn an existing raw topic into published bars")
+    _add_stream_options(bars, "--raw-topic", "--bar-topic")
+    bars.set_defaults(command=_run_bar_job)
+
+    read = commands.add_parser("read", help="print every bar of an existing bar topic")
+    _add_stream_options(read, "--bar-topic")
+    read.add_argument("--output", help="folder for the bars instead of the console")
+    read.add_argument("--output-format", choices=OUTPUT_FORMATS, default="text")
+    read.set_defaults(command=_run_reader)
+
+    follow = commands.add_parser("follow", help="keep a live view of the raw topic")
+    _add_stream_options(follow, "--raw-topic")
     follow.add_argument("view", choices=VIEWS)
     follow.add_argument("--folder", required=True, help="folder for the view's table and checkpoint")
     follow.set_defaults(command=_run_view)
+
+    for command in (bars, read):
+        command.add_argument("--checkpoint", required=True, help="folder in which the job saves its progress")
+    for command in (live, bars):
+        command.add_argument("--width", type=int, default=1, help="seconds per bar")
+    for command in (live, follow):
+        watch = command.add_mutually_exclusive_group()
+        watch.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols whose trades to watch")
+        watch.add_argument("--watchlist", help="Parquet table of the (channel, symbol) pairs to watch")
     return parser
 
 
-def _stream_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--raw-topic", required=True, type=open_topic, help="a folder, or kafka://host:port/name")
-    options.add_argument("--start", type=_start, default="latest", help='latest, earliest or offsets like {"0": 120}')
-    options.add_argument("--every", default="1 second", help="time between micro-batches")
-    options.add_argument("--once", action="store_true", help="stop when the input so far is through")
-    watch = options.add_mutually_exclusive_group()
-    watch.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS, help="symbols whose trades to watch")
-    watch.add_argument("--watchlist", help="Parquet table of the (channel, symbol) pairs to watch")
-    return options
+def _add_stream_options(command: argparse.ArgumentParser, *topics: str) -> None:
+    for topic in topics:
+        command.add_argument(topic, required=True, type=open_topic, help="a folder, or kafka://host:port/name")
+    command.add_argument("--start", type=_start, default="latest", help='latest, earliest or offsets like {"0": 120}')
+    command.add_argument("--every", help="time between micro-batches: 1 second, or for the archive 1 minute")
+    command.add_argument("--once", action="store_true", help="stop when the input so far is through")
+
+
+def _trigger(arguments: argparse.Namespace, usual: Trigger = EVERY_SECOND) -> Trigger:
+    if arguments.every:
+        return {"processingTime": arguments.every}
+    return WITHOUT_PAUSE if arguments.once else usual
 
 
 def _start(text: str) -> Start:
@@ -107,13 +129,27 @@ def _run_live(arguments: argparse.Namespace) -> None:
         output=arguments.output,
         start=arguments.start,
         width=arguments.width,
-        trigger={"processingTime": arguments.every},
+        trigger=_trigger(arguments),
     )
     _keep_running(spark, lambda: start_live(spark, settings), arguments.once)
 
 
+def _run_bar_job(arguments: argparse.Namespace) -> None:
+    spark, a = _session(arguments), arguments
+    job = partial(start_bar_publisher, spark, a.raw_topic, a.bar_topic, a.checkpoint, _trigger(a), a.start, a.width)
+    _keep_running(spark, lambda: Stages([job()]), a.once)
+
+
+def _run_reader(arguments: argparse.Namespace) -> None:
+    spark, a = _session(arguments), arguments
+    job = partial(start_read_back, spark, a.bar_topic, a.output, a.checkpoint, _trigger(a), a.start, a.output_format)
+    _keep_running(spark, lambda: Stages([job()]), a.once)
+
+
 def _run_view(arguments: argparse.Namespace) -> None:
-    spark, trigger = _session(arguments), {"processingTime": arguments.every}
+    spark = _session(arguments)
+    # Each of the archive's batches makes folders of its own.
+    trigger = _trigger(arguments, EVERY_MINUTE if arguments.view == "archive" else EVERY_SECOND)
     watchlist = _watchlist(spark, arguments)
     settings = ViewSettings(spark, arguments.raw_topic, watchlist, arguments.folder, trigger, arguments.start)
     _keep_running(spark, lambda: Stages([VIEWS[arguments.view](settings)]), arguments.once)

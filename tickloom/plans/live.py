@@ -6,17 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import MINUTE, floor_time
+from tickloom.functions.documents import zoned_time
 from tickloom.operators.bars import pieces_per_trigger
 from tickloom.operators.codec import KEYED_SCHEMA, TICK, key_text
 from tickloom.operators.feed import subscribed
 from tickloom.operators.published_bars import merge_pieces, read_bars
 from tickloom.operators.topic_audits import saved_position
 from tickloom.plans import sql
-from tickloom.sources.storage import job_folder
+from tickloom.sources.storage import job_folder, run_folder
 from tickloom.sources.stored import BatchFolder, read_stored
 from tickloom.sources.tables import batch_limit, read_table, stream_table, table_path
 from tickloom.sources.topics import BAR_TOPIC, RAW_TOPIC, FolderTopic, Start
-from tickloom.streaming.live import LiveSettings, start_bar_job, start_ingestion, start_live, start_read_back
+from tickloom.streaming.live import (
+    LiveSettings,
+    start_bar_job,
+    start_bar_publisher,
+    start_ingestion,
+    start_live,
+    start_read_back,
+)
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.runtime import catch_up, start_stream
 
@@ -54,8 +63,7 @@ def raw_topic_to_bar_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_bars(replay: Replay, start: Start) -> DataFrame:
     spark, raw_topic, bar_topic = replay.spark, FolderTopic(replay.inbox), FolderTopic(f"{replay.folder}/{BAR_TOPIC}")
-    publish = bar_topic.writer(spark, replay.checkpoint, in_order=False)
-    replay.play(lambda trigger: start_bar_job(spark, raw_topic, publish, replay.checkpoint, trigger, start))
+    replay.play(lambda trigger: start_bar_publisher(spark, raw_topic, bar_topic, replay.checkpoint, trigger, start))
     return merge_pieces(read_bars(bar_topic.read(spark)), F.col("log_offset"))
 
 
@@ -121,6 +129,37 @@ FROM published WHERE doc IS NOT NULL
 """
 
 
+def standalone_bars_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bar job and then the reader on existing topics, as `bars` and `read` do, and tally what was printed."""
+    folder, limit = run_folder(spark, "standalone"), batch_limit(spark)
+    raw_topic = FolderTopic(table_path(data_dir, "raw_records"), options=limit)
+    # The input is not to be written to, so the new bars are appended to a copy of the bar topic.
+    bar_topic, printed = FolderTopic(f"{folder}/{BAR_TOPIC}", options=limit), f"{folder}/printed"
+    read_table(spark, data_dir, "bar_records").write.parquet(f"{bar_topic.path}/earlier")
+    catch_up(spark, partial(start_bar_publisher, spark, raw_topic, bar_topic, f"{folder}/bars", start="earliest"))
+    reader = partial(start_read_back, spark, bar_topic, printed, f"{folder}/read", start="earliest", output_format="text")
+    catch_up(spark, reader)
+
+    bar = F.from_json("value", "symbol string, bar_start string, size_per_sec bigint")
+    return (
+        spark.read.text(printed)
+        .select(F.inline(F.array(bar)))
+        .withColumn("bar_start", zoned_time(F.col("bar_start")))
+        .groupBy("symbol", floor_time("bar_start", MINUTE).alias("minute_start"))
+        .agg(F.count_distinct("bar_start").alias("n_seconds"), F.sum("size_per_sec").alias("total_size"))
+    )
+
+
+STANDALONE_BARS_TO_CONSOLE_SQL = f"""
+WITH {sql.RAW_TICKS}, {sql.PUBLISHED}
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, bar_start) AS minute_start, count(DISTINCT bar_start) AS n_seconds,
+       {sql.TOTAL_SIZE} AS total_size
+FROM (SELECT symbol, bar_start, trade_size FROM raw_ticks WHERE trade_time IS NOT NULL
+      UNION ALL SELECT symbol, bar_start, size_per_sec FROM published WHERE doc IS NOT NULL)
+GROUP BY ALL
+"""
+
+
 def feed_to_bars_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the landed frames to the whole live application, and merge the bars that its reader received."""
     replay = Replay(read_table(spark, data_dir, "feed_frames").select("frame_id", "frame_text"), "frame_id")

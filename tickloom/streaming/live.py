@@ -20,6 +20,7 @@ from tickloom.sources.stored import cached
 from tickloom.sources.topics import BatchWriter, Start, Topic
 from tickloom.streaming.runtime import EVERY_SECOND, Stages, Trigger, start_stream
 
+OUTPUT_FORMATS = ("parquet", "text")
 _PRINTED_AT_ONCE = 100_000
 
 
@@ -56,6 +57,20 @@ def start_bar_job(
     return start_stream(arrived_ticks(raw_topic.stream(spark, checkpoint, start)), publish, checkpoint, trigger)
 
 
+def start_bar_publisher(
+    spark: SparkSession,
+    raw_topic: Topic,
+    bar_topic: Topic,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    start: Start = "latest",
+    width: int = SECOND,
+) -> StreamingQuery:
+    """The bar job from one topic to another, which needs no feed and no watchlist."""
+    publish = bar_topic.writer(spark, checkpoint, in_order=False)
+    return start_bar_job(spark, raw_topic, publish, checkpoint, trigger, start, width)
+
+
 def start_read_back(
     spark: SparkSession,
     bar_topic: Topic,
@@ -114,8 +129,7 @@ def start_live(spark: SparkSession, settings: LiveSettings) -> Stages:
     queries = []
     try:
         queries.append(start_read_back(spark, s.bar_topic, s.output, read_back, s.trigger, bar_start))
-        publish = s.bar_topic.writer(spark, bars, in_order=False)
-        queries.append(start_bar_job(spark, s.raw_topic, publish, bars, s.trigger, raw_start, s.width))
+        queries.append(start_bar_publisher(spark, s.raw_topic, s.bar_topic, bars, s.trigger, raw_start, s.width))
         frames = stream_frames(spark, s.feed_path, s.feed_format)
         queries.append(start_ingestion(frames, watchlist, s.raw_topic, ingestion, s.trigger))
     except BaseException:
