@@ -1,6 +1,6 @@
 """Jobs on a few ticks whose results were worked out by hand."""
 
-from tests.made_up import at, report, tick, write_tables
+from tests.made_up import at, iso_time, record, report, tick, write_tables
 from tests.support import JOBS, STATEMENTS, assert_matches_sql, assert_same_rows, data_dir
 from tickloom.session import scoped_conf
 from tickloom.streaming.replay import DELIVERY_ROWS_SETTING
@@ -54,3 +54,27 @@ def test_settled_bars_take_corrections_and_leave_out_repeats_and_bad_prints(spar
     ticks += [tick(0.1, 100.0, serial="1"), tick(0.5, 101.0, 4, serial="5")]
     bars = JOBS["settled_vwap_bars"](spark, write_tables(tmp_path, ticks=ticks))
     assert_same_rows(bars.select("bar_start", "vwap_price_per_sec", "size_per_sec"), [(at(0), 100.5, 8)])
+
+
+def test_a_backtest_fills_at_later_quotes_and_closes_out_at_the_last(spark, tmp_path):
+    prices = [10.0, 9.0, 12.0, 13.0, 8.0, 7.0, 20.0, 21.0, 30.0]
+    ticks = [tick(second, price, bid=price - 1, ask=price + 1) for second, price in enumerate(prices)]
+    assert_same_rows(
+        JOBS["moving_avg_backtest"](spark, write_tables(tmp_path, ticks=[*ticks, tick(9, 1.0), tick(10, 99.0)])),
+        [
+            ("A", at(2), at(3), 14.0, at(5), 6.0, 6 / 14, 6 / 14),
+            ("A", at(6), at(7), 22.0, at(8), 29.0, 29 / 22, 6 / 14 * 29 / 22),
+        ],
+    )
+
+
+def test_reconciliation_names_the_first_difference(spark, tmp_path):
+    def piece(second, price=10.0, size=1, volume=7):
+        bar = {"vwap_price_per_sec": price, "size_per_sec": size, "volume_till_now": volume}
+        return record({"symbol": "A", "start": iso_time(second), **bar})
+
+    pieces = [piece(1), piece(2, 11.0, size=2), piece(3, 10.0001), piece(4, volume=None), piece(5), piece(5)]
+    ticks = [tick(second, volume=7) for second in (0, 2, 3, 4, 5)]
+    result = JOBS["bar_reconciliation"](spark, write_tables(tmp_path, bar_records=pieces, bar_day_ticks=ticks))
+    statuses = ["archive_only", "live_only", "size_differs", "price_differs", "volume_differs", "match"]
+    assert_same_rows(result.select("bar_start", "status"), [(at(n), status) for n, status in enumerate(statuses)])

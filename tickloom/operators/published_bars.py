@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, MINUTE, SECOND, floor_time, micros_between, utc_date
-from tickloom.functions.trades import arrival_order, stamped
-from tickloom.operators.bars import Part, finish_bars, merge_parts
+from tickloom.functions.trades import arrival_order, stamped, trade_value
+from tickloom.operators.bars import Part, bar_start, finish_bars, merge_parts
 from tickloom.operators.codec import BAR, DocumentFormat, Field, key_text
 from tickloom.operators.ordered import ALL_ROWS
 
@@ -140,6 +140,46 @@ def freshness(records: DataFrame, fresh_seconds: int = SECOND) -> DataFrame:
     )
 
 
+def reconcile(records: DataFrame, ticks: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per symbol and second, the distinct published pieces beside the archived `ticks`, and how they first differ.
+
+    Both sides go into one aggregation, which needs no join and treats a null symbol like any other.
+    """
+    pieces = decode_pieces(records).select(PIECE.columns).distinct()
+    live = ["size_per_sec", _piece_value(), "volume_till_now", F.lit("live")]
+    archived = ["trade_size", trade_value(), "volume", F.lit("archive")]
+    parts = (
+        pieces.select("symbol", floor_time("bar_start", SECOND), *live)
+        .union(ticks.where(F.col("trade_time").isNotNull()).select("symbol", bar_start(), *archived))
+        .toDF("symbol", "bar_start", "size", "value", "volume", "side")
+    )
+
+    def of(side: str, name: str) -> Column:
+        return F.when(F.col("side") == side, F.col(name))
+
+    def differs(name: str) -> Column:
+        return ~F.col(f"live_{name}").eqNullSafe(F.col(f"archive_{name}"))
+
+    sides = ("live", "archive")
+    seconds = parts.groupBy("symbol", "bar_start").agg(
+        F.count(of("live", "side")).alias("n_pieces"),
+        F.count(of("archive", "side")).alias("n_ticks"),
+        *[F.sum(of(side, "size")).alias(f"{side}_size") for side in sides],
+        *[F.try_divide(F.sum(of(side, "value")), F.sum(of(side, "size"))).alias(f"{side}_vwap") for side in sides],
+        *[F.max(of(side, "volume")).alias(f"{side}_volume") for side in sides],
+    )
+    allowed = tolerance * F.greatest(F.abs("live_vwap"), F.abs("archive_vwap"))
+    status = (
+        F.when(F.col("n_pieces") == 0, "archive_only")
+        .when(F.col("n_ticks") == 0, "live_only")
+        .when(differs("size"), "size_differs")
+        .when(F.coalesce(F.abs(F.col("live_vwap") - F.col("archive_vwap")) > allowed, differs("vwap")), "price_differs")
+        .when(differs("volume"), "volume_differs")
+        .otherwise("match")
+    )
+    return seconds.select("symbol", "bar_start", status.alias("status"), *seconds.columns[2:])
+
+
 def _piece_value() -> Column:
     return F.col("vwap_price_per_sec") * F.col("size_per_sec")
 

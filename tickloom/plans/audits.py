@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import feed, published_bars, quality, topic_audits
+from tickloom.operators.compaction import DailyArchive
 from tickloom.plans import sql
 from tickloom.sources.storage import job_folder
 from tickloom.sources.tables import read_table, stream_table
@@ -29,6 +30,18 @@ FROM raw_ticks GROUP BY ALL
 """
 
 
+def tick_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the ticks in hourly loads, rewrite each day into few sorted files, and tally what the archive holds."""
+    archive = DailyArchive(spark, job_folder(spark, "daily-archive"))
+    archive.load(read_table(spark, data_dir, "ticks"))
+    before = archive.file_counts("files_before")
+    archive.compact()
+    tally = archive.tally()
+    for days in (before, archive.file_counts("files_after")):
+        tally = tally.join(F.broadcast(days), tally.trade_date.eqNullSafe(days.trade_date)).drop(days.trade_date)
+    return tally
+
+
 def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade, in which the latest delivery corrects the earlier ones."""
     ticks = read_table(spark, data_dir, "ticks")
@@ -284,3 +297,31 @@ SELECT time_bucket(INTERVAL 1 MINUTE, bar_start) AS minute_start, count(*) AS n_
        list_sort(list(first_delay))[(count(*) * 99 + 99) // 100] AS p99_us, max(worst) AS worst_us
 FROM bars GROUP BY minute_start
 """
+
+
+def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that were published live beside those rebuilt from the archive, and where they differ."""
+    records, ticks = (read_table(spark, data_dir, name) for name in ("bar_records", "bar_day_ticks"))
+    return published_bars.reconcile(records, ticks)
+
+
+BAR_RECONCILIATION_SQL = f"""
+WITH {sql.PIECES},
+live AS (
+    SELECT symbol, time_bucket(INTERVAL 1 SECOND, bar_start) AS start, count(*) AS n, {sql.TOTAL_SIZE} AS live_size,
+           {sql.VWAP} AS live_vwap, max(volume_till_now) AS live_volume
+    FROM pieces GROUP BY ALL),
+archive AS (
+    SELECT symbol, time_bucket(INTERVAL 1 SECOND, trade_time) AS start, count(*) AS n, {sql.TOTAL_SIZE} AS archive_size,
+           {sql.VWAP} AS archive_vwap, max(volume) AS archive_volume
+    FROM bar_day_ticks WHERE trade_time IS NOT NULL GROUP BY ALL)
+SELECT coalesce(live.symbol, archive.symbol) AS symbol, coalesce(live.start, archive.start) AS bar_start,
+       CASE WHEN live.n IS NULL THEN 'archive_only' WHEN archive.n IS NULL THEN 'live_only'
+            WHEN live_size IS DISTINCT FROM archive_size THEN 'size_differs'
+            WHEN (live_vwap IS NULL) <> (archive_vwap IS NULL) THEN 'price_differs'
+            WHEN abs(live_vwap - archive_vwap) > 1e-9 * greatest(abs(live_vwap), abs(archive_vwap)) THEN 'price_differs'
+            WHEN live_volume IS DISTINCT FROM archive_volume THEN 'volume_differs' ELSE 'match' END AS status,
+       coalesce(live.n, 0) AS n_pieces, coalesce(archive.n, 0) AS n_ticks,
+       live_size, archive_size, live_vwap, archive_vwap, live_volume, archive_volume
+FROM live FULL JOIN archive ON live.symbol IS NOT DISTINCT FROM archive.symbol AND live.start = archive.start
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import averages, charts, published_bars, swings
+from tickloom.operators import averages, backtest, charts, published_bars, swings
 from tickloom.plans import sql
 from tickloom.sources.tables import read_table
 
@@ -33,6 +33,36 @@ QUALIFY direction <> lag(direction) OVER (PARTITION BY symbol, {sql.day_of("bar_
 """
 
 
+def moving_avg_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying above the five-second average and selling below it would have made, trade by trade."""
+    return backtest.round_trips(read_table(spark, data_dir, "ticks"))
+
+
+MOVING_AVG_BACKTEST_SQL = f"""
+WITH {sql.TICKS},
+sided AS (
+    SELECT *, vwap / avg(vwap) OVER ({sql.SYMBOL_DAY} ORDER BY epoch_us(bar_start) RANGE 4000000 PRECEDING) AS ratio,
+           CASE WHEN ratio > 1.000000001 THEN 'buy' WHEN ratio < 0.999999999 THEN 'sell' END AS side
+    FROM (SELECT symbol, trade_date, bar_start, {sql.VWAP} AS vwap FROM trades GROUP BY ALL)),
+signals AS (
+    SELECT * FROM sided WHERE side IS NOT NULL
+    QUALIFY side <> lag(side, 1, 'sell') OVER ({sql.SYMBOL_DAY} ORDER BY bar_start)),
+quotes AS (SELECT * FROM trades WHERE bid > 0 AND ask >= bid),
+quoted_seconds AS (
+    SELECT symbol, trade_date, bar_start, min(seq) AS fill, max(max(seq)) OVER ({sql.SYMBOL_DAY}) AS day_close
+    FROM quotes GROUP BY symbol, trade_date, bar_start),
+filled AS (
+    SELECT s.*, fill, coalesce(lead(fill) OVER in_turn, day_close) AS sale
+    FROM signals s ASOF LEFT JOIN quoted_seconds q
+    ON s.symbol = q.symbol AND s.trade_date = q.trade_date AND s.bar_start < q.bar_start
+    WINDOW in_turn AS (PARTITION BY s.symbol, s.trade_date ORDER BY s.bar_start))
+SELECT f.symbol, f.bar_start AS signal_start, bought.trade_time AS entry_time, bought.ask AS entry_price,
+       sold.trade_time AS exit_time, sold.bid AS exit_price, sold.bid / bought.ask AS price_ratio,
+       product(price_ratio) OVER (PARTITION BY f.symbol, f.trade_date ORDER BY f.bar_start) AS day_growth
+FROM filled f JOIN quotes bought ON bought.seq = fill JOIN quotes sold ON sold.seq = sale WHERE side = 'buy'
+"""
+
+
 def running_day_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """VWAP, size, high and low since the start of the day, at every traded second."""
     return averages.day_so_far(read_table(spark, data_dir, "ticks"))

@@ -42,6 +42,11 @@ class Storage:
         system, target = self._resolve(pattern)
         return [status.getPath().toString() for status in system.globStatus(target) or []]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes in each file that matches a glob pattern."""
+        system, target = self._resolve(pattern)
+        return [status.getLen() for status in system.globStatus(target) or []]
+
     def move(self, source: str, destination: str) -> None:
         """Rename in one step, so that readers see all of a folder or none of it."""
         system, origin = self._resolve(source)

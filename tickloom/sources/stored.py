@@ -1,7 +1,7 @@
 """Parquet outputs that a job can write again after a crash without doubling or losing rows."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -101,6 +101,16 @@ class VersionedTable:
         versions = self._versions(Storage(spark), [self._any_partition] if partitions is None else partitions)
         return {partition: self._folder(partition, max(numbers)) for partition, numbers in versions.items()}
 
+    def open_partitions(self, spark: SparkSession, partitions: Collection[str]) -> dict[str, str]:
+        """Like `folders`, to add files to: a partition that does not exist yet is begun, empty."""
+        folders = {partition: self._folder(partition, 0) for partition in partitions} | self.folders(spark, partitions)
+        storage = Storage(spark)
+        for folder in folders.values():
+            if not storage.exists(folder):
+                storage.make_folder(folder)
+                self._made.add(folder)
+        return folders
+
     def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
         return _read_folders(spark, self.path, list(self.folders(spark, partitions).values()), self.schema)
 
