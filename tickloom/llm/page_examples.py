@@ -58,7 +58,7 @@ class _Layout:
 
     def _article(self, ending: str) -> str:
         paragraphs = self._random.choice(self._articles)[: self._random.choice([1, 2, 4, 6, 8, 12])]
-        blocks = [self._block(paragraph) + self._maybe(0.06, self._advert()) for paragraph in paragraphs]
+        blocks = [self._block(paragraph) + self._maybe(0.12, self._insert()) for paragraph in paragraphs]
         body = self._part("body", "".join(blocks)) if self._chance(0.4) else "".join(blocks)
         title = self._tagged("h1" if self._chance(0.85) else "h2", MARK + self._words(10))
         title = self._maybe(0.85, self._part("title", title) if self._chance(0.2) else title)
@@ -78,6 +78,11 @@ class _Layout:
             return self._tagged("p", text) + self._tagged(outer, "".join(items))
         return self._tagged(self._random.choice(["p"] * 6 + ["div", "blockquote"]), text)
 
+    def _insert(self) -> str:
+        """Something that stands between an article's blocks without being one."""
+        aside = self._part(self._random.choice(["sidebar", "sidebar", "footer"]), self._loose(self._words(40)))
+        return self._random.choice([aside, aside, self._advert(), self._advert(), self._notice(), self._form()])
+
     def _sidebar(self) -> str:
         about = self._maybe(0.6, self._tagged("p", self._words(50)))
         return self._part("sidebar", self._tagged("h3", self._words(3)) + about + self._maybe(0.8, self._links("menu")))
@@ -109,7 +114,8 @@ class _Layout:
     def _part(self, part: str, content: str) -> str:
         tag, names = _PARTS[part]
         is_named = self._chance(self._named) or tag in ("div", "section") and self._chance(self._semantic)
-        tag = tag if self._chance(self._semantic) else "div"
+        plain_tags = ["div"] * 5 + ["section", "td"] + ([] if "</" in content else ["div", "p", "p", "span", "li"])
+        tag = tag if tag != "div" and self._chance(self._semantic) else self._random.choice(plain_tags)
         return f'<{tag} class="{self._random.choice(names.split()) if is_named else "box"}">{content}</{tag}>'
 
     def _words(self, most: int) -> str:
