@@ -5,7 +5,6 @@ numbers, however large the corpus. It is a list of layouts, each with how often
 the pieces of each length, and that number says which place in which sequence a piece takes.
 """
 
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -64,18 +63,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[tuple[Layout, int]]:
     """Layouts and their repeats that hold exactly `counts[length]` pieces of each length.
 
-    The longest piece in stock opens a sequence, and one, two or three others fill its gap exactly. While the gap is
-    too wide for that, the next longest piece joins it. Pieces for which nothing fits exactly are left to best fit.
+    The longest piece in stock opens a sequence, and one, two or three others fill its gap exactly. Where none do, the
+    piece that fits best joins it and the gap that is left is looked up again. Exact fits can use up short pieces and
+    strand long ones, so a second plan opens each sequence with two pieces; the one with fewer sequences is taken.
     """
-    stock, plan, residuals = _Stock(counts), [], Counter()
+    plans = [list(_layouts(counts, capacity, opening_pieces)) for opening_pieces in (1, 2)]
+    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
+def _layouts(counts: Mapping[int, int], capacity: int, opening_pieces: int) -> Iterator[tuple[Layout, int]]:
+    stock = _Stock(counts)
     for longest in sorted(counts, reverse=True):
         while stock.copies_of((longest,)):
-            layout = _exact_layout(stock, longest, capacity)
-            if layout:
-                plan.append((layout, stock.take_all(layout)))
-            else:
-                residuals[longest] = stock.take_all((longest,))
-    return plan + _best_fit(residuals, capacity)
+            layout = _filled(stock, longest, capacity, opening_pieces)
+            yield layout, stock.take_all(layout)
 
 
 class _Stock:
@@ -122,34 +123,19 @@ class _Stock:
                     yield (*rest, shortest)
 
 
-def _exact_layout(stock: _Stock, longest: int, capacity: int) -> Layout | None:
-    opening, gap = (longest,), capacity - longest
+def _filled(stock: _Stock, longest: int, capacity: int, opening_pieces: int) -> Layout:
+    layout, gap = (longest,), capacity - longest
     while gap:
-        for size in range(-(-gap // longest), 4):
-            if filling := stock.complement(opening, size, gap):
-                return opening + filling
-        fitting = range(min(gap, opening[-1]), 0, -1)
-        following = next((length for length in fitting if stock.counts[length] > opening.count(length)), None)
-        if following is None:
-            return None
-        opening, gap = (*opening, following), gap - following
-    return opening
-
-
-def _best_fit(counts: Mapping[int, int], capacity: int) -> list[tuple[Layout, int]]:
-    """Best fit decreasing, on whole groups of equal sequences: (gap, layout, copies), kept sorted by gap."""
-    groups: list[tuple[int, Layout, int]] = []
-    for length, left in sorted(counts.items(), reverse=True):
-        while left:
-            tightest = bisect_left(groups, (length,))
-            gap, layout, copies = groups.pop(tightest) if tightest < len(groups) else (capacity, (), left)
-            each = min(gap // length, left)
-            filled = min(copies, left // each)
-            insort(groups, (gap - each * length, layout + (length,) * each, filled))
-            if layout and filled < copies:
-                insort(groups, (gap, layout, copies - filled))
-            left -= each * filled
-    return [(layout, copies) for _, layout, copies in groups]
+        sizes = range(-(-gap // longest), 4) if len(layout) >= opening_pieces else ()
+        for size in sizes:
+            if exact := stock.complement(layout, size, gap):
+                return layout + exact
+        fitting = range(min(gap, layout[-1]), 0, -1)
+        best_fit = next((length for length in fitting if stock.counts[length] > layout.count(length)), None)
+        if best_fit is None:
+            break
+        layout, gap = (*layout, best_fit), gap - best_fit
+    return layout
 
 
 def _runs(plan: list[tuple[Layout, int]]) -> Iterator[tuple[int, int, int, int, int, int]]:
