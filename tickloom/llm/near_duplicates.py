@@ -4,21 +4,21 @@ Equal shingle sets are first reduced to one node. Each tree then sorts the nodes
 region is its shortest label prefix that at most `region_size` nodes share, so the depth adapts to how crowded that
 part of the tree is, and its neighbours there, which share the longest prefixes with it, are its candidates. In each
 crowded prefix above that region, it is also compared with the prefix's most central node. A group of a million
-copies thus costs a number of comparisons in proportion to its size, and is never gathered in one task.
+copies thus costs a number of comparisons in proportion to its size, and is never gathered in one task. What this leaves
+uncompared in a crowd is settled exactly by `crowds`. So a link is missed only if its two sets share no root, which at
+85% happens to 7 pairs in a million, or if their sketches differ by five standard deviations.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.crowds import Store, remaining_links
 from tickloom.llm.shingles import PATH_DIGITS, is_similar, sketch
 from tickloom.operators.components import merge_labels
 from tickloom.sources.storage import durable, scratch_tables
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, width: int = 5, trees: int = 16, region_size: int = 32
@@ -40,15 +40,16 @@ def near_duplicate_groups(
         nodes = linkable.join(copies, ["doc_id", "digest"], "anti").withColumnRenamed("doc_id", "node")
 
         prefixes = stored(_shared_prefixes(nodes, region_size, stored))
-        profiles = stored(_profiles(linkable, prefixes))
+        profiles = stored(_profiles(linkable, prefixes, copies))
         pairs = _region_neighbours(prefixes, region_size).union(_to_centres(prefixes, profiles, region_size, stored))
         candidates = stored(_plausible(pairs, profiles, percent))
 
-        ends = candidates.select(F.explode(F.array("node", "partner")).alias("doc_id")).distinct()
-        needed = stored(texts.join(ends, "doc_id", "semi"))
+        crowded = prefixes.where((F.col("depth") == 0) & (F.col("size") > region_size)).select("root", "node")
+        ends = candidates.select(F.explode(F.array("node", "partner"))).union(crowded.select("node")).distinct()
+        needed = stored(texts.toDF("node", "text").join(ends.toDF("node"), "node", "semi"))
 
         def confirmed(unchecked: DataFrame) -> DataFrame:
-            both = unchecked.join(needed.toDF("partner", "other_text"), "partner").join(needed.toDF("node", "text"), "node")
+            both = unchecked.join(needed.toDF("partner", "other_text"), "partner").join(needed, "node")
             return both.where(is_similar("text", "other_text", width, percent)).select(unchecked.columns)
 
         # Most nodes link with their most central candidate. Pairs that this has joined need no comparison of their own.
@@ -56,11 +57,10 @@ def near_duplicate_groups(
         anchors = stored(confirmed(best).distinct())
         apart = _with_labels(candidates, anchors).where(F.col("label") != F.col("other"))
         links = confirmed(apart).union(_with_labels(_bridging_copies(copies, sketches), anchors))
+        members = stored(merge_labels(_members(sketches, copies, anchors), links.select("label", "other")))
 
-        originals = copies.groupBy("doc_id").agg(F.min("original").alias("original"))
-        members = sketches.select("doc_id", "n_shingles").join(originals, "doc_id", "left")
-        members = _labelled(members.withColumn("node", F.coalesce("original", "doc_id")), "node", "label", anchors)
-        members = stored(merge_labels(members.select("doc_id", "n_shingles", "label"), links.select("label", "other")))
+        crowded = stored(crowded.join(members.withColumnRenamed("doc_id", "node").where("n_shingles > 0"), "node"))
+        members = merge_labels(members, remaining_links(crowded, needed, width, percent, stored))
         firsts = members.groupBy("label").agg(F.min("doc_id").alias("first"))
         grouped = members.join(stored(firsts.where(F.col("first") != F.col("label"))), "label", "left")
         component = F.coalesce("first", "label")
@@ -109,9 +109,10 @@ def _shared_prefixes(nodes: DataFrame, region_size: int, stored: Store) -> DataF
     return levels.join(stored(sizes), "prefix")
 
 
-def _profiles(sketches: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each node that shares a prefix, with its sketch and a `rank` that rises with the company it has in all trees."""
-    company = prefixes.groupBy("node").agg(F.sum("size").alias("company"))
+def _profiles(sketches: DataFrame, prefixes: DataFrame, copies: DataFrame) -> DataFrame:
+    """The nodes that have company, in the trees or by copies, with their sketch and a `rank` that rises with it."""
+    company = prefixes.select("node", "size").union(copies.select("original", F.lit(1)))
+    company = company.groupBy("node").agg(F.sum("size").alias("company"))
     nodes = sketches.withColumnRenamed("doc_id", "node").join(company, "node")
     return nodes.select("node", F.struct("company", "node").alias("rank"), "n_shingles", "paths")
 
@@ -157,6 +158,14 @@ def _sketches_allow(paths: Column, others: Column, percent: int) -> Column:
     return F.aggregate(differing, F.lit(0), lambda a, b: a + b) <= 4 * apart * digits + 5 * deviation * F.sqrt(digits)
 
 
+def _members(sketches: DataFrame, copies: DataFrame, anchors: DataFrame) -> DataFrame:
+    """`doc_id`, `n_shingles` and a first `label` for every row; a copy has that of its original."""
+    originals = copies.groupBy("doc_id").agg(F.min("original").alias("original"))
+    rows = sketches.select("doc_id", "n_shingles").join(originals, "doc_id", "left")
+    labelled = _labelled(rows.withColumn("node", F.coalesce("original", "doc_id")), "node", "label", anchors)
+    return labelled.select("doc_id", "n_shingles", "label")
+
+
 def _with_labels(pairs: DataFrame, anchors: DataFrame) -> DataFrame:
     labelled = _labelled(_labelled(pairs, "partner", "other", anchors), "node", "label", anchors)
     return labelled.select("node", "partner", "label", "other")

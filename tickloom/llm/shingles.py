@@ -3,6 +3,8 @@
 A text's set holds its distinct runs of `width` words, with A-Z in lower case. Fewer words are one shingle.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,6 +64,31 @@ def is_similar(text: Column | str, other: Column | str, width: int, percent: int
     return text_function(kernel, "boolean")(text, other)
 
 
+def similar_rows(texts: pa.Array, others: pa.Array, width: int, percent: int) -> Iterator[np.ndarray]:
+    """For each of the `texts`, the numbers of the `others` that `is_similar` accepts."""
+    if not len(texts) or not len(others):
+        return
+    words = Words(pc.ascii_lower(pa.concat_arrays([texts, others])))
+    sets = _distinct_per_text(words, words.window_ids(width, np.zeros(len(words), np.int64)), width)
+    theirs, sizes = np.concatenate(sets[len(texts) :]), np.array([len(shingles) for shingles in sets[len(texts) :]])
+    firsts, shared = (np.cumsum(sizes) - sizes)[sizes > 0], np.zeros_like(sizes)
+    for own in sets[: len(texts)]:
+        held = np.zeros(len(words), bool)
+        held[own] = True
+        shared[sizes > 0] = np.add.reduceat(held[theirs], firsts, dtype=np.int64)
+        yield np.flatnonzero((shared > 0) & (100 * shared >= percent * (len(own) + sizes - shared)))
+
+
+def shingle_hashes(text: Column | str, width: int) -> Column:
+    """A text's set as an array of 64-bit hashes."""
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        sets = _hashed_sets(Words(pc.ascii_lower(texts)), width)
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+    return text_function(kernel, "array<long>")(text)
+
+
 def _begins_shingle(words: Words, width: int) -> np.ndarray:
     return words.remaining() >= np.minimum(width, words.counts)[words.text]
 
@@ -71,8 +98,12 @@ def _hashed_sets(words: Words, width: int) -> list[np.ndarray]:
     word_hashes, hashes = words.hashes(), np.zeros(len(words), np.uint64)
     for step in range(width):
         hashes = mix(hashes + words.ahead(word_hashes, step))
+    return _distinct_per_text(words, hashes, width)
+
+
+def _distinct_per_text(words: Words, windows: np.ndarray, width: int) -> list[np.ndarray]:
     begins, sets = _begins_shingle(words, width), []
-    for shingles in np.split(hashes[begins], np.cumsum(words.count_words(begins))[:-1]):
+    for shingles in np.split(windows[begins], np.cumsum(words.count_words(begins))[:-1]):
         shingles.sort()
         sets.append(np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]]))
     return sets
