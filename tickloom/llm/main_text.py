@@ -15,6 +15,7 @@ from tickloom.llm.batches import text_function
 from tickloom.llm.boosting import BoostedTrees, fit_boosted_trees
 from tickloom.llm.page_examples import MARK, staged_pages
 from tickloom.llm.page_tree import COMMENT_HINT, FORM, LANDMARK, MARGIN, MARGIN_HINT, TEXT, PageForest
+from tickloom.llm.sampling import bounded_sample
 
 
 def with_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -53,14 +54,13 @@ def decode(parents: np.ndarray, logits: np.ndarray) -> np.ndarray:
 
 
 def fit_main_text_model(pages: DataFrame, sample: int = 100, staged: int = 500, max_bytes: int = 200_000) -> BoostedTrees:
-    """Fit without hand-made labels, on a bounded sample: the `sample` pages of up to `max_bytes` with the least hashes.
+    """Fit without hand-made labels, on a bounded sample: at most `sample` pages of up to `max_bytes` each.
 
     Sampled pages that mark their article with a semantic tag teach the corpus's own layouts. Their articles are also
     set into `staged` made-up layouts, which teach what to do where markup says less.
     """
-    short = pages.select("html").where(F.octet_length("html") <= max_bytes)
-    sampled = short.orderBy(F.xxhash64("html")).limit(sample).select(F.make_valid_utf8("html")).collect()
-    found = PageForest(["", *(html for (html,) in sampled)])
+    sampled = bounded_sample(pages.select("html"), sample, F.octet_length("html") <= max_bytes)
+    found = PageForest(["", *(html for (html,) in sampled.select(F.make_valid_utf8("html")).collect())])
     is_margin = np.isin(found.group, (MARGIN, FORM)) | (found.hints & (COMMENT_HINT | MARGIN_HINT) > 0)
     in_article = (found.above(found.group == LANDMARK) > 0) & (found.above(is_margin) == 0)
 

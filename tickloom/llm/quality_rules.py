@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import STARTS_CHARACTER, Words, chunks, struct_array, text_function, with_fields
 from tickloom.llm.fitting import minimize, sigmoid
+from tickloom.llm.sampling import bounded_sample
 from tickloom.llm.text_statistics import COUNTS_TYPE, text_counts
+from tickloom.sources.storage import durable
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -76,15 +78,15 @@ def drop_low_quality(docs: DataFrame, model: NgramModel, min_probability: float
 def fit_ngram_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes: int = 20_000) -> NgramModel:
     """Fit on a sample of the `docs` that `labels` (`doc_id`, `quality`) marks as 1 (good) or 0; others are ignored.
 
-    The sample is bounded: per label, the `rows_per_label` documents with the least hash of their id, less those of
-    over `max_bytes`. The model learns from the ones that pass the base rules, since it judges no others.
+    The sample is bounded: at most `rows_per_label` documents per label, of up to `max_bytes` each.
+    The model learns from the ones that pass the base rules, since it judges no others.
     Its logits are calibrated (Platt, 1999) on rows held out in turn, weighted to the share each label has among all.
     Without examples of both labels there is nothing to tell apart, and every text gets the probability 0.5.
     """
-    marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    marked = marked.join(docs.select("doc_id"), "doc_id", "semi")
+    marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    marked = durable(marked.join(docs.select("doc_id"), "doc_id", "semi"))
     totals = dict(marked.groupBy("quality").count().collect())
-    bad, good = (marked.where(F.col("quality") == n).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for n in (0, 1))
+    bad, good = (bounded_sample(marked.where(F.col("quality") == label), rows_per_label) for label in (0, 1))
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
     sample = short.join(F.broadcast(bad.union(good)), "doc_id").groupBy("doc_id", "quality")
     sample = sample.agg(F.make_valid_utf8(F.min("text")).alias("text"))
