@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.made_up import frame, land, payload, record, table, tick, write_tables
+from tests.made_up import at, frame, land, payload, record, table, tick, write_tables
 from tests.support import JOBS, assert_same_rows, data_dir, rows_of
 from tests.worked_example import BAR_COLUMNS, BATCHES, PIECES, RECORDS, bar
 from tickloom.operators.bars import vwap_bars
