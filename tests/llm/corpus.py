@@ -25,9 +25,10 @@ def prose(seed: int | str, n_words: int) -> str:
 
 
 LONG_TEXT = prose("long", 320_000)
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "one", "A\u00a0b \x00 É\u2003é \U0001f701\n\nx\r\n x\nx", prose(1, 80), LONG_TEXT]
+_ODD_CHARACTERS = "A\u00a0b \x00 É\u2003é \U0001f701\n\nx\r\n x\nx"
+ODD_ROWS = list(enumerate([None, "", " \t\n\v\f\r ", "one", _ODD_CHARACTERS, prose(1, 80), LONG_TEXT]))
 # Besides odd texts: a repeated row, a repeated id, a repeated text, null ids and a negative one.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (5, prose(1, 80)), (3, prose(2, 60)), (-7, prose(1, 80)), (None, prose(3, 70)), (None, None)]
+ODD_ROWS += [(5, prose(1, 80)), (3, prose(2, 60)), (-7, prose(1, 80)), (None, prose(3, 70)), (None, None)]
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:

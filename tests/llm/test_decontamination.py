@@ -60,7 +60,8 @@ def test_phrase_and_proximity_matches_in_a_stored_index(spark, slop, broadcast_r
 
 def test_the_limit_is_one_word_in_twenty_other_columns_stay_and_no_python_runs(spark, capsys):
     item = prose("item", 13)
-    rows = [(1, f"{item.replace('k', 'K')} {prose(1, 247)}"), (2, f"{prose(1, 248)} {item}"), (1, item.replace("é", "É"))]
+    rows = [(1, f"{item.replace('k', 'K')} {prose(1, 247)}"), (2, f"{prose(1, 248)} {item}")]
+    rows += [(1, item.replace("é", "É"))]
     docs = with_strangers(table(spark, "documents", rows), "n_hit", "n_words", "doc_key", "text_hash", "phrase")
     benchmark = with_strangers(table(spark, "benchmark", [(7, item)]), "words", "phrase")
     judged = with_contamination(docs, benchmark)

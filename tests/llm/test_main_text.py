@@ -76,7 +76,8 @@ def test_references_spacing_and_unseen_elements(model):
 
 
 def test_odd_pages_have_a_defined_text(spark, tmp_path):
-    pages = {None: "", "": "", "<p> </p><![x <": "", A: A, f"<p>{LONG_TEXT}": LONG_TEXT, f"</b>{'<div>' * 20_000}{A}": A}
+    pages = {None: "", "": "", "<p> </p><![x <": "", A: A, f"<p>{LONG_TEXT}": LONG_TEXT}
+    pages[f"</b>{'<div>' * 20_000}{A}"] = A
     rows = [(None, None, page) for page in pages] * 2
     result = jobs.html_extraction(spark, write_corpus(tmp_path, pages=rows))
     assert_same_rows(result, [(None, None, text, len(text)) for text in pages.values()] * 2)

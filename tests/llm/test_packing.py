@@ -77,7 +77,8 @@ def test_sequences_give_back_every_document_and_other_columns_stay(spark):
     pieces = token_pieces(with_strangers(table(spark, "documents", enumerate(texts)), "piece").coalesce(1), capacity=16)
     placed = pack_pieces(with_strangers(pieces.drop("start"), "offset", "sequence_id", "number"), capacity=16)
     assert strangers_survive(placed)
-    sequences, returned = {row.sequence_id: row.input_ids for row in assemble_sequences(placed).collect()}, defaultdict(list)
+    sequences = {row.sequence_id: row.input_ids for row in assemble_sequences(placed).collect()}
+    returned = defaultdict(list)
     for row in placed.orderBy("piece").collect():
         returned[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
     assert returned == dict(enumerate(ids_of(texts))) and max(map(len, sequences.values())) == 16

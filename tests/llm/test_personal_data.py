@@ -35,7 +35,9 @@ def pattern_spans(text):
         luhn = sum((digit * (1 + at % 2) - 1) % 9 + 1 for at, digit in enumerate(digits[::-1]) if digit)
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     return [(kind, *m.span()) for kind, e in EXPRESSIONS.items() for m in re.finditer(e, text) if is_valid(kind, m[0])]
 
@@ -77,7 +79,7 @@ def test_on_a_graph_with_a_loop_marginals_and_gradients_are_close_to_exact():
     graph = TokenGraph(np.array([[0, 1, 2, 3]]), [np.array([[0, 2], [1, 3]]), np.array([[0, 1], [2, 3]])])
     field, exact = SkipChainField(random.normal(size=(3, 4)), 0.4 * random.normal(size=(2, 3, 3))), np.zeros((3, 4))
     for state in map(np.array, product(range(3), repeat=4)):
-        pairs = sum(table[state[heads], state[tails]].sum() for table, (heads, tails) in zip(field.pairwise, graph.edges))
+        pairs = sum(scores[tuple(state[ends])].sum() for scores, ends in zip(field.pairwise, graph.edges))
         exact[state, range(4)] += np.exp(field.unary[state, range(4)].sum() + pairs)
     assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0), abs=0.005)
 

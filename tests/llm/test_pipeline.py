@@ -15,9 +15,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     junk = {n: prose(n, 120).replace(" ", "$$$ ") for n in range(20, 30)} | {30: "too short", 31: None}
     copies = {40: clean[0], 41: f"{clean[1]} and more"}
     leaked, private = {50: f"{prose(50, 100)} {prose('item', 20)}"}, {60: f"{prose(60, 99)} ann@mail.example.org"}
+    planted = clean | junk | copies | leaked | private
     folder = write_corpus(
         tmp_path,
-        documents=[(n, text, "xx", "web", text and len(text)) for n, text in (clean | junk | copies | leaked | private).items()],
+        documents=[(n, text, "xx", "web", text and len(text)) for n, text in planted.items()],
         labels=[(n, int(n < 20)) for n in range(8, 28)],
         benchmark=[(1, prose("item", 20))],
     )

@@ -59,7 +59,7 @@ def test_a_probability_does_not_depend_on_the_rest_of_the_batch():
 
 
 def test_without_labels_the_base_rules_decide_and_other_columns_stay(spark):
-    rows = [(1, prose(1, 50)), (2, prose(1, 49)), (3, f"{prose(1, 50)} {'x ' * 50}"), (4, f"{prose(1, 50)} {'x ' * 51}")]
+    rows = [(1, prose(1, 50)), (2, prose(1, 49)), (3, prose(1, 50) + " x" * 50), (4, prose(1, 50) + " x" * 51)]
     docs = with_strangers(table(spark, "documents", rows), "kept", "n_words", "quality")
     model = fit_ngram_model(docs, table(spark, "labels", []))
     assert strangers_survive(with_quality_verdict(docs, model))

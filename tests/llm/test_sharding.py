@@ -40,7 +40,7 @@ def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
 
 def test_the_job_puts_every_row_in_one_gapless_slot(spark, corpus):
     listed, slots = rows_of(jobs.jump_sharding(spark, corpus)), defaultdict(list)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for doc_id, text in documents(corpus)]
+    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for n, text in documents(corpus)]
     assert_same_rows([row[:4] for row in listed], expected)
     for *_, shard, slot, grown_shard in listed:
         assert 0 <= shard < 16 and grown_shard in (shard, 16)
@@ -64,4 +64,5 @@ def test_other_columns_stay_and_no_python_runs(spark, capsys):
     assigned = assign_shards(docs, 1)
     assigned.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
-    assert strangers_survive(assigned) and sorted(rows_of(assigned.select("shard", "slot"))) == [(0, n) for n in range(5)]
+    assert strangers_survive(assigned)
+    assert sorted(rows_of(assigned.select("shard", "slot"))) == [(0, n) for n in range(5)]

@@ -21,7 +21,7 @@ Store = Callable[[DataFrame], DataFrame]
 def remaining_links(crowded: DataFrame, texts: DataFrame, width: int, percent: int, stored: Store) -> DataFrame:
     """`label` and `other` for all groups that are linked through two nodes with a common root.
 
-    `crowded` has a `root`, `node`, its group's `label` and `n_shingles` in each row, and `texts` a `node` and its `text`.
+    `crowded` has `root`, `node`, its group's `label` and `n_shingles`; `texts` has `node` and `text`.
     """
     if crowded.isEmpty():
         return crowded.select("label", F.col("label").alias("other"))
@@ -44,7 +44,8 @@ def remaining_links(crowded: DataFrame, texts: DataFrame, width: int, percent: i
         own, others = asking["label"].to_pylist(), answering["label"].to_numpy()
         found = similar_rows(asking["text"].combine_chunks(), answering["text"].combine_chunks(), width, percent)
         links = [(label, other) for label, rows in zip(own, found) for other in set(others[rows].tolist())]
-        return pa.Table.from_struct_array(pa.array(links, pa.struct(dict.fromkeys(["label", "other"], tile["label"].type))))
+        link_type = pa.struct(dict.fromkeys(["label", "other"], tile["label"].type))
+        return pa.Table.from_struct_array(pa.array(links, link_type))
 
     tiles = _tiles(members, stored).join(texts.withColumn("text", F.make_valid_utf8("text")), "node")
     schema = crowded.select("label", F.col("label").alias("other")).schema.toNullable()
@@ -54,8 +55,8 @@ def remaining_links(crowded: DataFrame, texts: DataFrame, width: int, percent: i
 def _outward_shingles(texts: DataFrame, width: int, stored: Store) -> DataFrame:
     """Per `label`, how many of its distinct shingles also occur under another."""
     held = stored(texts.select("label", F.explode_outer(shingle_hashes("text", width)).alias("shingle")).distinct())
-    private = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("labels")).where("labels = 1")
-    signed = held.select("label", F.lit(1).alias("sign")).union(private.select("label", F.lit(-1)))
+    owners = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n_labels"))
+    signed = held.select("label", F.lit(1).alias("sign")).union(owners.where("n_labels = 1").select("label", F.lit(-1)))
     return signed.groupBy("label").agg(F.sum("sign").alias("outward"))
 
 

@@ -66,7 +66,7 @@ class EntityTagger:
 
 
 def fit_entity_tagger(examples: Sequence[Example], cues: tuple[str, ...] = CUES) -> EntityTagger:
-    """Learn from texts with all their entities marked as (kind, start, end) in code points; `cues` are in lower case."""
+    """Learn from texts with all entities marked as (kind, start, end) in code points; `cues` are in lower case."""
     kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
     tokens = _Tokens(pa.array([text for text, _ in examples]))
     words, labels = tokens.words, np.zeros(len(tokens.words), np.int64)
@@ -149,7 +149,7 @@ class _Tokens:
         return np.roll(values, 1) * (self.before != _LINE_END)
 
     def _skip_edges(self, is_anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each occurrence of an anchor's word in its text, tied to the latest such anchor before it, or else the first."""
+        """Each occurrence of an anchor's word in its text, tied to the last such anchor before it, else the first."""
         in_text = self.words.text * len(self.folded) + self.keys
         anchors = np.flatnonzero(is_anchor)
         if not len(anchors):
@@ -168,7 +168,6 @@ class _Tokens:
         """For runs of tokens, their text and their start and end in its code points."""
         words, text = self.words, self.words.text[firsts]
         continuations = np.flatnonzero(words.look_up(~STARTS_CHARACTER))
-        origin, start, end = (
-            at - np.searchsorted(continuations, at) for at in (words.offsets[text], words.starts[firsts], words.ends[lasts])
-        )
+        in_bytes = words.offsets[text], words.starts[firsts], words.ends[lasts]
+        origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
         return text, start - origin, end - origin

@@ -69,7 +69,7 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Sizes and digests of the turns and the masked text that formatted `conversations` give back, for auditing them."""
+    """Sizes and digests of the turns and the masked text that formatted `conversations` give back, for audits."""
     turns, loss = parse_turns("formatted"), F.array_join(loss_texts("formatted", "loss_spans"), "")
     read_back = conversations.select("conv_id", "formatted", turns.alias("turns"), loss.alias("loss"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))

@@ -21,7 +21,8 @@ from tickloom.llm.licence_templates import TEMPLATES, Template
 _MATCH = pa.struct(
     {"label": pa.string(), "is_base": pa.bool_(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
 )
-_SCAN_TYPE = "n_words long, licences array<struct<label: string, is_base: boolean, start: long, end: long, score: double>>"
+_SCAN_TYPE = """n_words long,
+    licences array<struct<label: string, is_base: boolean, start: long, end: long, score: double>>"""
 # Words that a notice may gain or lose between two of its rare words.
 _DRIFT = 4
 
@@ -102,7 +103,7 @@ class _TemplateIndex:
         return struct_array(n_words=words.counts, licences=pa.array(in_order, pa.list_(_MATCH)))
 
     def _agreed_starts(self, words: Words, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(template, text, start) wherever two postings agree on the start: exactly for a name, roughly for a notice."""
+        """(template, text, start) where two postings agree on a start: exactly for a name, roughly for a notice."""
         is_rare = np.isin(np.arange(len(self.vocabulary) + 1), list(self.postings))
         hits, votes = np.flatnonzero(is_rare[terms]), defaultdict(list)
         for term in np.unique(terms[hits]):

@@ -53,7 +53,9 @@ def decode(parents: np.ndarray, logits: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
-def fit_main_text_model(pages: DataFrame, sample: int = 100, staged: int = 500, max_bytes: int = 200_000) -> BoostedTrees:
+def fit_main_text_model(
+    pages: DataFrame, sample: int = 100, staged: int = 500, max_bytes: int = 200_000
+) -> BoostedTrees:
     """Fit without hand-made labels, on a bounded sample: at most `sample` pages of up to `max_bytes` each.
 
     Sampled pages that mark their article with a semantic tag teach the corpus's own layouts. Their articles are also

@@ -23,8 +23,8 @@ def with_row_numbers(rows: DataFrame, group: str, identity: Sequence[str], name:
     widths = keyed.groupBy("group").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
     striped = keyed.join(F.broadcast(widths), "group").withColumn("stripe", F.pmod(F.hash("identity"), "stripes"))
 
-    so_far = F.sum("count").over(Window.partitionBy("group").orderBy("stripe"))
-    starts = striped.groupBy("group", "stripe").count().select("group", "stripe", (so_far - F.col("count")).alias("start"))
+    before = F.sum("count").over(Window.partitionBy("group").orderBy("stripe")) - F.col("count")
+    starts = striped.groupBy("group", "stripe").count().select("group", "stripe", before.alias("start"))
     in_stripe = F.row_number().over(Window.partitionBy("group", "stripe").orderBy("identity")) - 1
     return (
         striped.repartitionByRange("group", "stripe")

@@ -8,7 +8,7 @@ from html import escape
 from random import Random
 
 # A private-use character that marks each run of an article's text.
-MARK = ""
+MARK = chr(0xE000)
 
 # For each part of a page, the tag that it has in semantic markup, and class names that sites give it.
 _PARTS = {
@@ -26,6 +26,7 @@ _PARTS = {
     "title": ("header", "entry-header post-head"),
     "body": ("div", "entry-content article-body text"),
 }
+_WRAPPERS = ("row", "wrap", "page", "content", "has-sidebar")
 
 
 def staged_pages(articles: Sequence[Sequence[str]], count: int, seed: int = 0) -> list[str]:
@@ -47,9 +48,10 @@ class _Layout:
         columns = [self._part("main", column) if self._chance(0.5) else column, self._maybe(0.6, self._sidebar())]
         middle = "".join(self._random.sample(columns, 2))
         for _ in range(self._random.randrange(3)):
-            middle = f'<div class="{self._random.choice(["row", "wrap", "page", "content", "has-sidebar"])}">{middle}</div>'
-        brand = self._tagged(self._random.choice(["h1", "div", "p"]), self._link() if self._chance(0.5) else self._words(4))
-        top = [self._maybe(0.7, self._part("header", brand + self._maybe(0.5, self._links("menu")))), self._links("menu")]
+            middle = f'<div class="{self._random.choice(_WRAPPERS)}">{middle}</div>'
+        site = self._link() if self._chance(0.5) else self._words(4)
+        brand = self._tagged(self._random.choice(["h1", "div", "p"]), site) + self._maybe(0.5, self._links("menu"))
+        top = [self._maybe(0.7, self._part("header", brand)), self._links("menu")]
         footer = self._part("footer", self._loose(self._words(25)) + self._maybe(0.5, self._links("menu")))
         parts = [*top, self._maybe(0.5, self._advert()), middle, self._maybe(0.2, self._advert()), footer]
         parts.insert(self._random.choice([0, 2, len(parts)]), self._maybe(0.5, self._notice()))

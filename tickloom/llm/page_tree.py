@@ -52,8 +52,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class PageForest:
     """The trees of several pages. Nodes are numbered in page order, so a subtree is a range that ends before `end`.
 
-    Per node there are its `page`, `parent` (itself at a root), `depth`, tag `group` and attribute `hints`. A run of text
-    also has its `texts` entry, whether it `is_link`, and a `block` number that it shares with the rest of its block.
+    Per node there are its `page`, `parent` (itself at a root), `depth`, tag `group` and attribute `hints`. A run of
+    text also has its `texts` entry, whether it `is_link`, and a `block` number shared with the rest of its block.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -79,7 +79,7 @@ class PageForest:
         return np.array([len(text.strip()) for text in self.texts])
 
     def features(self) -> np.ndarray:
-        """A row per node: its tag and hints, those of its ancestors, its subtree's densities, its place and siblings."""
+        """A row per node: its tag and hints, those of its ancestors, subtree densities, its place and siblings."""
         parent, root, group, own = self.parent, self.roots[self.page], self.group, self.characters()
         size, in_links, elements = self.below(own), self.below(own * self.is_link), self.below(group != TEXT)
         stops = self.below([text.count(".") + text.count(",") for text in self.texts])

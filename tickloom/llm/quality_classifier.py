@@ -35,7 +35,8 @@ class FourierFeatures:
 
     @classmethod
     def draw(cls, centre: np.ndarray, spread: np.ndarray, count: int, bandwidth: float) -> "FourierFeatures":
-        return cls(centre, np.random.default_rng(0).normal(size=(len(centre), count // 2)) / spread[:, None] / bandwidth)
+        directions = np.random.default_rng(0).normal(size=(len(centre), count // 2))
+        return cls(centre, directions / (spread[:, None] * bandwidth))
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         angles = (statistics.flatten().to_numpy().reshape(-1, len(self.centre)) - self.centre) @ self.frequencies
@@ -91,7 +92,8 @@ def fit_quality_classifier(
         examples = stored(examples)
         features = FourierFeatures.draw(*_centre_and_spread(examples), n_features, bandwidth)
         weights, weights_without = _solve(_normal_equations(examples, features))
-        return QualityClassifier(features, weights, *isotonic_curve(_score_histogram(examples, features, weights_without)))
+        histogram = _score_histogram(examples, features, weights_without)
+    return QualityClassifier(features, weights, *isotonic_curve(histogram))
 
 
 def isotonic_curve(bins: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -75,13 +75,15 @@ def drop_low_quality(docs: DataFrame, model: NgramModel, min_probability: float
     return with_quality_verdict(rows, model, min_probability).where("kept").select("row.*")
 
 
-def fit_ngram_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes: int = 20_000) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = 800, max_bytes: int = 20_000
+) -> NgramModel:
     """Fit on a sample of the `docs` that `labels` (`doc_id`, `quality`) marks as 1 (good) or 0; others are ignored.
 
     The sample is bounded: at most `rows_per_label` documents per label, of up to `max_bytes` each.
     The model learns from the ones that pass the base rules, since it judges no others.
     Its logits are calibrated (Platt, 1999) on rows held out in turn, weighted to the share each label has among all.
-    Without examples of both labels there is nothing to tell apart, and every text gets the probability 0.5.
+    Without two such examples of each label there is nothing to learn, and every text gets the probability 0.5.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     marked = durable(marked.join(docs.select("doc_id"), "doc_id", "semi"))
@@ -92,8 +94,8 @@ def fit_ngram_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = 80
     sample = sample.agg(F.make_valid_utf8(F.min("text")).alias("text"))
     sample = sample.toArrow().sort_by([("quality", "ascending"), ("text", "ascending")])
 
-    marks = sample["quality"].to_numpy()
-    rows = [row for (texts,) in chunks(sample["text"].combine_chunks()) for row in _feature_rows(texts)] if len(marks) else []
+    marks, texts = sample["quality"].to_numpy(), sample["text"].combine_chunks()
+    rows = [row for (chunk,) in chunks(texts) if len(chunk) for row in _feature_rows(chunk)]
     usable = np.array([row is not None for row in rows], bool)
     if np.bincount(marks[usable], minlength=2).min() < _FOLDS:
         return NgramModel(np.zeros(2**_BUCKET_BITS, np.float32), 0.0)
@@ -148,7 +150,9 @@ def _calibrated_fit(rows: list[SparseRow], labels: np.ndarray, importance: np.nd
     return NgramModel(mean[:-1].astype(np.float32), float(mean[-1] + shift))
 
 
-def _logistic(rows: list[SparseRow], width: int, targets: np.ndarray, importance: np.ndarray, penalty: float) -> np.ndarray:
+def _logistic(
+    rows: list[SparseRow], width: int, targets: np.ndarray, importance: np.ndarray, penalty: float
+) -> np.ndarray:
     """The `width` weights, and then the intercept, of a weighted logistic regression with an L2 penalty."""
     columns, values = (np.concatenate(part) for part in zip(*rows))
     columns, sizes = columns.astype(np.intp), np.array([len(row[0]) for row in rows])

@@ -47,7 +47,9 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump_hash(F.xxhash64((F.col(key) if isinstance(key, str) else key).cast("string")), shards)
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add `shard`, decided by `key` and `shards` alone, and `slot`, the row's gapless place in it from 0.
 
     Slots follow a hash of the `identity` columns, so a shard is shuffled, and is numbered by many tasks even if one

@@ -19,7 +19,7 @@ PATH_DIGITS = 7
 
 
 def sketch(text: Column | str, width: int, trees: int) -> Column:
-    """A struct of the set's size `n_shingles`, a 128-bit `digest` of it, and each tree's label in `roots` and `paths`."""
+    """A struct of the set's size `n_shingles`, its 128-bit `digest`, and each tree's label in `roots` and `paths`."""
     random = np.random.default_rng(0)
     factors, addends = random.integers(2**32, size=(2, trees * (ROOT_VALUES + PATH_DIGITS)), dtype=np.uint32)
 
@@ -55,7 +55,8 @@ def is_similar(text: Column | str, other: Column | str, width: int, percent: int
         pairs = len(texts)
         words = Words(pc.ascii_lower(pa.concat_arrays([texts, others])))
         begins = _begins_shingle(words, width)
-        shingles, (side, pair) = words.window_ids(width, words.text % pairs)[begins], np.divmod(words.text[begins], pairs)
+        shingles = words.window_ids(width, words.text % pairs)[begins]
+        side, pair = np.divmod(words.text[begins], pairs)
         held, pair_of = np.zeros((2, len(words)), bool), np.zeros(len(words), np.int64)
         held[side, shingles], pair_of[shingles] = True, pair
         shared, union = (np.bincount(pair_of[chosen], minlength=pairs) for chosen in (held.all(0), held.any(0)))

@@ -42,7 +42,8 @@ class SkipChainField:
         """Log beliefs, and per kind of edge the log messages to its heads and to its tails."""
         factors = np.exp(self.pairwise - self.pairwise.max(axis=(1, 2), keepdims=True))
         beliefs, messages = scores, [(0.0, 0.0)] * len(graph.edges)
-        voices = [np.minimum(1, _MAX_VOICES / np.bincount(heads)[heads], dtype=scores.dtype) for heads, _ in graph.edges]
+        n_tails = [np.bincount(heads)[heads] for heads, _ in graph.edges]
+        voices = [np.minimum(1, _MAX_VOICES / count, dtype=scores.dtype) for count in n_tails]
         for _ in range(_ROUNDS):
             messages = [
                 (
