@@ -55,7 +55,7 @@ def test_large_days_become_sorted_files_near_the_target_size(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves_before_crash", [1, 3, 4])
-def test_a_crash_at_any_rename_loses_and_doubles_nothing(spark, hourly_ticks, tmp_path, monkeypatch, moves_before_crash):
+def test_a_crash_loses_and_doubles_nothing(spark, hourly_ticks, tmp_path, monkeypatch, moves_before_crash):
     def run():
         DailyArchive(spark, str(tmp_path)).load(hourly_ticks)
         DailyArchive(spark, str(tmp_path)).compact()

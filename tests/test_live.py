@@ -201,7 +201,8 @@ def test_republished_history_reaches_the_live_views_once(spark, tmp_path):
     topic, checkpoint = FolderTopic(f"{tmp_path}/republish/raw_data"), str(tmp_path / "checkpoint")
     line = price_line(topic.stream(spark, checkpoint, "earliest"))
     catch_up(spark, lambda trigger: start_stream(line, str(tmp_path / "line"), checkpoint, trigger))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "line")), [("A", at(0), 10.0, 10.0, 1), ("A", at(1), 20.0, 15.0, 2)])
+    expected = [("A", at(0), 10.0, 10.0, 1), ("A", at(1), 20.0, 15.0, 2)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "line")), expected)
 
 
 @pytest.fixture

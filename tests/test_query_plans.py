@@ -97,7 +97,8 @@ def test_look_ups_slice_the_blocks_of_a_busy_symbol(strained, awkward_dir, monke
     monkeypatch.setattr(OrderedGroups, "with_columns", recording)
     JOBS[name](strained, awkward_dir)
     (groups,) = sorted_groups
-    largest = [groups.rows.groupBy(keys).count().agg(F.max("count")).first()[0] for keys in (groups.keys, groups.slice_keys)]
+    sizes = [groups.rows.groupBy(keys).count() for keys in (groups.keys, groups.slice_keys)]
+    largest = [counts.agg(F.max("count")).first()[0] for counts in sizes]
     assert largest[0] > 5 * slice_rows(strained) and largest[1] < 2.5 * slice_rows(strained)
 
 

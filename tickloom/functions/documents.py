@@ -52,7 +52,8 @@ def with_document(rows: DataFrame, source: str, schema: T.StructType) -> DataFra
         as_text = F.from_json(F.regexp_replace(text, _STRINGS, "$1$2$3$4"), _all_text(item))
         as_written = F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'), _all_text(item))
         looks = F.struct(as_text.alias("last"), as_written.alias("written"))
-        return F.when(has_valid_syntax, _with_value(looks, lambda look: _mended(first, look.last, look.written, item))[0])
+        mended = _with_value(looks, lambda look: _mended(first, look.last, look.written, item))
+        return F.when(has_valid_syntax, mended[0])
 
     def document_in(result: Column) -> Column:
         items, first = result["items"], F.get(result["items"], 0)
@@ -121,7 +122,8 @@ def _respelled(value: Column, data_type: T.DataType) -> Iterator[Column]:
 def _mended(value: Column, last_value: Column, written: Column, data_type: T.DataType) -> Column:
     """`value` without fields whose `last_value` is mistyped, and with numbers in text fields as `written`."""
     if isinstance(data_type, T.StructType):
-        fields = [_mended(value[f.name], last_value[f.name], written[f.name], f.dataType).alias(f.name) for f in data_type]
+        readings = value, last_value, written
+        fields = [_mended(*(read[f.name] for read in readings), f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
     if data_type == T.StringType():
         return F.when(value.rlike(_RESPELLED_NUMBER), written).otherwise(value)

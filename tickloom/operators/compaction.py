@@ -47,7 +47,7 @@ class DailyArchive:
                 self._storage.move(file, f"{folders[day]}/part-{uuid.uuid4().hex}.parquet")
 
     def compact(self) -> None:
-        """Rewrite the days that have small files. A day is replaced at once, and only if its new files hold its rows."""
+        """Rewrite the days that have small files. A day is replaced at once, if its new files hold its rows."""
         # Sorted ticks compress better, so a rewritten day may turn out to need fewer files still.
         while days := {day: sizes for day, sizes in self._file_sizes().items() if not self._is_compact(sizes)}:
             with ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:

@@ -115,7 +115,7 @@ def linked_groups(ticks: DataFrame, threshold: float = 0.4, block_symbols: int |
 
 
 def with_period_blocks(series: DataFrame, block_symbols: int) -> DataFrame:
-    """Add `block` to `unit_returns`: symbols are lined up by their weightiest day and cut about every `block_symbols`."""
+    """Add `block` to `unit_returns`: symbols line up by their weightiest day, cut about every `block_symbols`."""
     peaks = series.groupBy("symbol").agg(F.max(F.struct(_norm(2), "trade_date"))["trade_date"].alias("peak"))
     days = peaks.groupBy("peak").count().toArrow().sort_by("peak")
     days = series.sparkSession.createDataFrame(days.append_column("through", pc.cumulative_sum(days["count"])))
@@ -131,11 +131,12 @@ def promising_tiles(series: DataFrame, threshold: float) -> DataFrame:
     """
     norms = {"sum": _norm(1), "length": _norm(2), "peak": F.array_max(F.transform("returns", lambda r: F.abs(r)))}
     limits = series.groupBy("block", "trade_date").agg(F.struct(*[F.max(v).alias(k) for k, v in norms.items()]))
-    shared = limits.toDF("left_block", "trade_date", "a").join(limits.toDF("right_block", "trade_date", "b"), "trade_date")
+    left, right = limits.toDF("left_block", "trade_date", "a"), limits.toDF("right_block", "trade_date", "b")
     a, b = F.col("a"), F.col("b")
     at_most = F.least(a["length"] * b["length"], a["sum"] * b["peak"], a["peak"] * b["sum"])
     return (
-        shared.where(F.col("left_block") <= F.col("right_block"))
+        left.join(right, "trade_date")
+        .where(F.col("left_block") <= F.col("right_block"))
         .withColumn("bound", F.sum(at_most).over(Window.partitionBy("left_block", "right_block")))
         .where(F.col("bound") >= min(threshold, 1) - 10**-_DECIMALS)
         .select("left_block", "right_block", "trade_date")
@@ -148,7 +149,8 @@ def _norm(power: int) -> Column:
 
 
 def _fitting_block(series: DataFrame) -> int:
-    return math.isqrt(int(series.sparkSession.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES))) // _BYTES_PER_PAIR)
+    tile_bytes = int(series.sparkSession.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES)))
+    return math.isqrt(tile_bytes // _BYTES_PER_PAIR)
 
 
 def _count_blocks(series: DataFrame, block_symbols: int | None) -> int:

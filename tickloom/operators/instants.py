@@ -62,7 +62,7 @@ def with_look_ups(
 
 
 def _timeline(instants: DataFrame, values: Sequence[str], offsets: Sequence[int]) -> OrderedGroups:
-    """Per symbol and block, the instants' `values` and their questions, which have an `_offset` and sort after values."""
+    """Per symbol and block, the instants' `values` and their questions, which have an `_offset` and lose ties."""
     back, ahead = -min(0, *offsets), max(0, *offsets)
     width = _REACHES_PER_BLOCK * max(back, ahead, 1)
     needed_by = F.array_distinct(F.array(*[floor_time(shift("trade_time", by), width) for by in (-ahead, back)]))

@@ -57,7 +57,7 @@ def validation_rules() -> dict[str, Column]:
 def split_valid(ticks: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean ticks to one table and the rest, with their `broken_rules`, to another; return that one.
 
-    Both tables are divided by the day of arrival, and a run replaces each day of its input in both, if need be by nothing.
+    Both tables are divided by the day of arrival. A run replaces each day of its input in both, if need be by nothing.
     """
     rules = validation_rules()
     names = [F.when(broken, name) for name, broken in rules.items()]
@@ -166,7 +166,8 @@ def lateness_losses(ticks: DataFrame, allowances: Sequence[int] = (0, 1, 5, 30,
 def _with_overdue(ticks: DataFrame) -> DataFrame:
     """Add `overdue`: whole seconds from the end of a tick's `second` to the latest time seen before it."""
     second, day = F.unix_seconds("trade_time").alias("second"), utc_date("received_at").alias("received_date")
-    timed = ticks.where(F.col("trade_time").isNotNull()).select("tick_id", "symbol", "trade_size", "received_at", second, day)
+    timed = ticks.where(F.col("trade_time").isNotNull())
+    timed = timed.select("tick_id", "symbol", "trade_size", "received_at", second, day)
     # One row per calendar day carries the latest time seen from each day into the next.
     days = timed.groupBy("received_date").agg(F.max("second").alias("front")).toArrow().sort_by("received_date")
     overnight = days.select(["received_date"])[1:].append_column("overnight", pc.cumulative_max(days["front"])[:-1])

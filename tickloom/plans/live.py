@@ -137,8 +137,8 @@ def standalone_bars_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     bar_topic, printed = FolderTopic(f"{folder}/{BAR_TOPIC}", options=limit), f"{folder}/printed"
     read_table(spark, data_dir, "bar_records").write.parquet(f"{bar_topic.path}/earlier")
     catch_up(spark, partial(start_bar_publisher, spark, raw_topic, bar_topic, f"{folder}/bars", start="earliest"))
-    reader = partial(start_read_back, spark, bar_topic, printed, f"{folder}/read", start="earliest", output_format="text")
-    catch_up(spark, reader)
+    reader = partial(start_read_back, spark, bar_topic, printed, f"{folder}/read")
+    catch_up(spark, partial(reader, start="earliest", output_format="text"))
 
     bar = F.from_json("value", "symbol string, bar_start string, size_per_sec bigint")
     return (

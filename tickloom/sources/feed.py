@@ -35,7 +35,7 @@ def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def with_frame_ids(frames: DataFrame, batch_id: int) -> DataFrame:
-    """Number a micro-batch's frames, unless they have ids: by batch, then by their file's time and name, then by line."""
+    """Number a micro-batch's frames, unless they have ids: by batch, by their file's time and name, and by line."""
     if "frame_id" in frames.columns:
         return frames
     # One task reads a block, so its lines get consecutive numbers. The window below has one row per block.

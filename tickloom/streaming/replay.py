@@ -92,13 +92,14 @@ class Replay:
 
 
 def _with_delivery(rows: DataFrame, arrival: str, delivery_rows: int) -> tuple[DataFrame, int, int]:
-    """The rows with their `delivery`, and the numbers of rows and of deliveries. Only the latter's bounds are collected."""
+    """The rows with their `delivery`, and the numbers of rows and of deliveries. Only their bounds are collected."""
     is_time = rows.schema[arrival].dataType == TimestampType()
     cell = F.floor(F.unix_micros(arrival) / _CELL_MICROS if is_time else F.col(arrival) / _CELL_NUMBERS)
     placed, count = rows.withColumn("_cell", cell.cast("double")), F.col("count")
     with scratch_tables(rows.sparkSession) as stored:
-        histogram = OrderedGroups.of(stored(placed.groupBy(F.lit(0).alias("all"), "_cell").count()), ["all"], F.col("_cell"))
-        cells = histogram.with_columns(before=sum_before(count), total=overall(F.sum, count)).rows
+        histogram = stored(placed.groupBy("_cell").count().withColumn("table", F.lit(0)))
+        in_order = OrderedGroups.of(histogram, ["table"], F.col("_cell"))
+        cells = in_order.with_columns(before=sum_before(count), total=overall(F.sum, count)).rows
         wanted = F.greatest(F.ceil(F.col("total") / delivery_rows), F.lit(_MIN_DELIVERIES))
         deliveries = cells.groupBy(F.floor(F.col("before") / F.col("total") * wanted))
         bounds = sorted(deliveries.agg(F.min("_cell").alias("first"), F.sum(count).alias("size")).collect())
