@@ -114,25 +114,29 @@ def missing_serials(ticks: DataFrame, reports: DataFrame) -> DataFrame:
     is_usable = F.abs(F.unix_seconds("received_at") - F.unix_seconds("trade_time")) <= 7 * DAY
     time = F.when(is_usable, F.col("trade_time"))
     day = utc_date(F.coalesce(time, "received_at")).alias("trade_date")
-    delivered = ticks.select("symbol", day, serial_number().alias("number"), time.alias("time"), "tick_id")
-    delivered = delivered.where(F.col("number") >= 1).withColumn("due_before", F.col("number") - 1)
-    # The exchange's count is one more row, which sorts after all ticks of its day.
+    delivered = (
+        ticks.groupBy("symbol", day, serial_number().alias("number"))
+        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+        .where(F.col("number") >= 1)
+        .withColumn("due_before", F.col("number") - 1)
+    )
+    # The exchange's count is one more row, which sorts after all serials of its day.
     counted = reports.groupBy("symbol", utc_date("counted_at").alias("trade_date"))
     rows = delivered.unionByName(counted.agg(F.max("latest_serial").alias("due_before")), allowMissingColumns=True)
-    order = F.struct(F.col("number").isNull().alias("is_count"), "number", "time", "tick_id")
+    order = F.struct(F.col("number").isNull().alias("is_count"), "number")
 
     arrived = F.zeroifnull("before.number")
     return (
-        OrderedGroups.of(rows.dropna(subset=SYMBOL_DAY), SYMBOL_DAY, order)
-        .with_columns(before=previous(F.struct("number", "time")))
+        OrderedGroups.of(durable(rows.dropna(subset=SYMBOL_DAY)), SYMBOL_DAY, order)
+        .with_columns(before=previous(F.struct("number", "last_time")))
         .rows.where(F.col("due_before") > arrived)
         .select(
             *SYMBOL_DAY,
             (arrived + 1).alias("first_serial"),
             F.col("due_before").alias("last_serial"),
             (F.col("due_before") - arrived).alias("n_missing"),
-            F.col("before.time").alias("after_time"),
-            F.col("time").alias("before_time"),
+            F.col("before.last_time").alias("after_time"),
+            F.col("first_time").alias("before_time"),
         )
     )
 
