@@ -138,3 +138,20 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = with_main_text(pages, fit_main_text_model(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        html_extraction,
+        quality_rules,
+        quality_classifier,
+        near_dedup,
+        benchmark_decontamination,
+        personal_data_scan,
+        licence_scan,
+        chat_formatting,
+        sequence_packing,
+        jump_sharding,
+    )
+}
