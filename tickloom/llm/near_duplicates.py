@@ -37,7 +37,7 @@ def near_duplicate_groups(
         sketches = stored(texts.select("doc_id", sketch("text", width, trees).alias("s")).select("doc_id", "s.*"))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copies = stored(_equal_sets(linkable, stored))
-        nodes = linkable.join(copies, ["doc_id", "digest"], "anti").withColumnRenamed("doc_id", "node")
+        nodes = linkable.join(_by_hash(copies), ["doc_id", "digest"], "anti").withColumnRenamed("doc_id", "node")
 
         prefixes = stored(_shared_prefixes(nodes, region_size, stored))
         profiles = stored(_profiles(linkable, prefixes, copies))
@@ -46,7 +46,7 @@ def near_duplicate_groups(
 
         crowded = prefixes.where((F.col("depth") == 0) & (F.col("size") > region_size)).select("root", "node")
         ends = candidates.select(F.explode(F.array("node", "partner"))).union(crowded.select("node")).distinct()
-        needed = stored(texts.toDF("node", "text").join(ends.toDF("node"), "node", "semi"))
+        needed = stored(texts.toDF("node", "text").join(_by_hash(ends.toDF("node")), "node", "semi"))
 
         def confirmed(unchecked: DataFrame) -> DataFrame:
             both = unchecked.join(needed.toDF("partner", "other_text"), "partner").join(needed, "node")
@@ -69,7 +69,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The rows of `docs`, unchanged, that `near_duplicate_groups` keeps; of rows with one id, that with the least text."""
+    """The rows of `docs`, unchanged, that `near_duplicate_groups` keeps; one id stays once, by its least text."""
     dropped = near_duplicate_groups(docs, percent, width).where(~F.col("kept")).select("doc_id")
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
@@ -77,6 +77,11 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def _by_hash(selection: DataFrame) -> DataFrame:
+    """The smaller side of a join with the corpus. It grows with it, so it is not broadcast; neither side is sorted."""
+    return selection.hint("shuffle_hash")
+
+
 def _equal_sets(sketches: DataFrame, stored: Store) -> DataFrame:
     """`doc_id`, `digest` and `original` for each document whose set a document with a lesser id also has.
 
@@ -90,7 +95,7 @@ def _equal_sets(sketches: DataFrame, stored: Store) -> DataFrame:
 def _bridging_copies(copies: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links from ids with several texts to the originals of each, since such an id joins their groups."""
     repeated = sketches.groupBy("doc_id").count().where(F.col("count") > 1)
-    return copies.join(repeated, "doc_id", "semi").select(F.col("doc_id").alias("node"), F.col("original").alias("partner"))
+    return copies.join(repeated, "doc_id", "semi").select("doc_id", "original").toDF("node", "partner")
 
 
 def _shared_prefixes(nodes: DataFrame, region_size: int, stored: Store) -> DataFrame:
@@ -103,7 +108,8 @@ def _shared_prefixes(nodes: DataFrame, region_size: int, stored: Store) -> DataF
     roots = stored(labels.groupBy("root").count().where(F.col("count") > 1))
     depths = F.sequence(F.lit(0), F.when(F.col("count") > region_size, PATH_DIGITS).otherwise(0))
     digits = F.call_function("shiftright", F.col("path"), 8 * (PATH_DIGITS - F.col("depth")))
-    levels = stored(labels.join(roots, "root")).select("node", "root", "path", F.explode(depths).alias("depth"))
+    shared = stored(labels.join(_by_hash(roots), "root"))
+    levels = shared.select("node", "root", "path", F.explode(depths).alias("depth"))
     levels = levels.withColumn("prefix", F.xxhash64("root", "depth", digits))
     sizes = levels.groupBy("prefix").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return levels.join(stored(sizes), "prefix")
@@ -113,7 +119,7 @@ def _profiles(sketches: DataFrame, prefixes: DataFrame, copies: DataFrame) -> Da
     """The nodes that have company, in the trees or by copies, with their sketch and a `rank` that rises with it."""
     company = prefixes.select("node", "size").union(copies.select("original", F.lit(1)))
     company = company.groupBy("node").agg(F.sum("size").alias("company"))
-    nodes = sketches.withColumnRenamed("doc_id", "node").join(company, "node")
+    nodes = sketches.withColumnRenamed("doc_id", "node").join(_by_hash(company), "node")
     return nodes.select("node", F.struct("company", "node").alias("rank"), "n_shingles", "paths")
 
 
@@ -121,7 +127,8 @@ def _region_neighbours(prefixes: DataFrame, region_size: int) -> DataFrame:
     """Pairs of a node and those before it in its region. Many nodes with one whole label are dealt into regions."""
     uncrowded = prefixes.where((F.col("size") <= region_size) | (F.col("depth") == PATH_DIGITS))
     part = F.pmod(F.xxhash64("node", "root"), F.ceil(F.col("size") / region_size))
-    regions = uncrowded.groupBy("node", "root", "path").agg(F.min_by(F.xxhash64("prefix", part), "depth").alias("region"))
+    shallowest = F.min_by(F.xxhash64("prefix", part), "depth")
+    regions = uncrowded.groupBy("node", "root", "path").agg(shallowest.alias("region"))
     before = Window.partitionBy("region").orderBy("path", "node").rowsBetween(Window.unboundedPreceding, -1)
     neighbours = regions.select("node", F.collect_list("node").over(before).alias("before"))
     return neighbours.select("node", F.explode("before").alias("partner"))
@@ -150,7 +157,7 @@ def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
 def _sketches_allow(paths: Column, others: Column, percent: int) -> Column:
     """False if the paths differ in more bits than a pair at the threshold would, by five standard deviations.
 
-    A digit of such a pair is drawn anew with probability `apart`; its differing bits then have mean 4 and mean square 18.
+    A digit of such a pair is drawn anew with probability `apart`; its differing bits have mean 4, mean square 18.
     """
     apart, digits = 1 - percent / 100, F.size(paths) * PATH_DIGITS
     differing = F.zip_with(paths, others, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
