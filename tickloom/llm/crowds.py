@@ -6,13 +6,15 @@ reach no one. The stragglers that remain are compared with everyone they could r
 size. Only links come out, never pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.shingles import shingle_hashes, similar_rows
+from tickloom.llm.batches import chunks
+from tickloom.llm.shingles import hashed_sets, similar_rows
 
 BLOCK_SHINGLES = 500_000
 Store = Callable[[DataFrame], DataFrame]
@@ -25,9 +27,10 @@ def remaining_links(crowded: DataFrame, texts: DataFrame, width: int, percent: i
     """
     if crowded.isEmpty():
         return crowded.select("label", F.col("label").alias("other"))
+    texts = texts.select("node", F.make_valid_utf8("text").alias("text")).dropna()
     largest = F.max(F.struct("count", "label"))["label"].alias("crowd")
     crowds = stored(crowded.groupBy("root", "label").count().groupBy("root").agg(largest))
-    outward = stored(_outward_shingles(crowded.select("node", "label").distinct().join(texts, "node"), width, stored))
+    outward = stored(_outward_shingles(crowded.select("node", "label").distinct().join(texts, "node"), width))
 
     # `reach` is the size of the largest set that a node could still be linked with.
     size, overlap = F.col("n_shingles"), F.least("n_shingles", "outward")
@@ -47,17 +50,39 @@ def remaining_links(crowded: DataFrame, texts: DataFrame, width: int, percent: i
         link_type = pa.struct(dict.fromkeys(["label", "other"], tile["label"].type))
         return pa.Table.from_struct_array(pa.array(links, link_type))
 
-    tiles = _tiles(members, stored).join(texts.withColumn("text", F.make_valid_utf8("text")), "node")
+    tiles = _tiles(members, stored).join(texts, "node")
     schema = crowded.select("label", F.col("label").alias("other")).schema.toNullable()
     return tiles.groupBy("crowd", "asking_block", "answering_block").applyInArrow(compare, schema)
 
 
-def _outward_shingles(texts: DataFrame, width: int, stored: Store) -> DataFrame:
-    """Per `label`, how many of its distinct shingles also occur under another."""
-    held = stored(texts.select("label", F.explode_outer(shingle_hashes("text", width)).alias("shingle")).distinct())
-    owners = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n_labels"))
-    signed = held.select("label", F.lit(1).alias("sign")).union(owners.where("n_labels = 1").select("label", F.lit(-1)))
-    return signed.groupBy("label").agg(F.sum("sign").alias("outward"))
+def _outward_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Per `label`, an upper bound on its shingles that occur under another: all it holds, less its private ones.
+
+    A chunk of texts reports each shingle once, with the first and last label that has it, and each label's count.
+    Sorting keeps a small group within one chunk and spreads a large one, whose count may then come out too high.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for (chunk,) in chunks(batch["text"]):
+                sets = hashed_sets(chunk, width)
+                labels = batch["label"].take(done + np.repeat(np.arange(len(sets)), list(map(len, sets))))
+                held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "label": labels})
+                owners = held.group_by("shingle", use_threads=False).aggregate([("label", "min"), ("label", "max")])
+                counts = held.group_by("label", use_threads=False).aggregate([("shingle", "count_distinct")])
+                yield from pa.concat_tables([owners, counts], promote_options="default").to_batches()
+                done += len(sets)
+
+    kind = texts.schema["label"].dataType.simpleString()
+    schema = f"shingle long, label_min {kind}, label_max {kind}, label {kind}, shingle_count_distinct long"
+    summaries = texts.repartitionByRange("label", "node").sortWithinPartitions("label").mapInArrow(summarise, schema)
+    merged = summaries.groupBy("shingle", "label").agg(
+        F.when(F.min("label_min") == F.max("label_max"), F.min("label_min")).alias("sole_owner"),
+        F.coalesce(F.sum("shingle_count_distinct"), F.lit(-1)).alias("change"),
+    )
+    changes = merged.select(F.coalesce("label", "sole_owner").alias("label"), "change").dropna()
+    return changes.groupBy("label").agg(F.sum("change").alias("outward"))
 
 
 def _tiles(members: DataFrame, stored: Store) -> DataFrame:

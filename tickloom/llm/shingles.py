@@ -24,7 +24,7 @@ def sketch(text: Column | str, width: int, trees: int) -> Column:
     factors, addends = random.integers(2**32, size=(2, trees * (ROOT_VALUES + PATH_DIGITS)), dtype=np.uint32)
 
     def kernel(texts: pa.Array) -> pa.Array:
-        sets = _hashed_sets(Words(pc.ascii_lower(texts)), width)
+        sets = hashed_sets(texts, width)
         sizes = np.array([len(shingles) for shingles in sets])
         values, firsts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
         least = np.zeros((len(factors), len(sets)), np.uint64)
@@ -80,28 +80,19 @@ def similar_rows(texts: pa.Array, others: pa.Array, width: int, percent: int) ->
         yield np.flatnonzero((shared > 0) & (100 * shared >= percent * (len(own) + sizes - shared)))
 
 
-def shingle_hashes(text: Column | str, width: int) -> Column:
-    """A text's set as an array of 64-bit hashes."""
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        sets = _hashed_sets(Words(pc.ascii_lower(texts)), width)
-        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
-
-    return text_function(kernel, "array<long>")(text)
-
-
-def _begins_shingle(words: Words, width: int) -> np.ndarray:
-    return words.remaining() >= np.minimum(width, words.counts)[words.text]
-
-
-def _hashed_sets(words: Words, width: int) -> list[np.ndarray]:
+def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct 64-bit hashes of its shingles."""
+    words = Words(pc.ascii_lower(texts))
     word_hashes, hashes = words.hashes(), np.zeros(len(words), np.uint64)
     for step in range(width):
         hashes = mix(hashes + words.ahead(word_hashes, step))
     return _distinct_per_text(words, hashes, width)
 
 
+def _begins_shingle(words: Words, width: int) -> np.ndarray:
+    return words.remaining() >= np.minimum(width, words.counts)[words.text]
+
+
 def _distinct_per_text(words: Words, windows: np.ndarray, width: int) -> list[np.ndarray]:
     begins, sets = _begins_shingle(words, width), []
     for shingles in np.split(windows[begins], np.cumsum(words.count_words(begins))[:-1]):
