@@ -51,12 +51,13 @@ def found_in(text, tagger):
     return [(kind, text[start:end]) for kind, start, end in find_spans(pa.array([text]), tagger)[0]]
 
 
-def test_the_job_lists_all_pattern_spans_and_adds_only_the_secrets(spark, corpus):
+def test_the_job_lists_all_pattern_spans_and_adds_only_secrets_and_adjoining_cards(spark, corpus):
     expected = []
     for doc_id, text in documents(corpus):
         spans = pattern_spans(text)
-        secrets = [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "([0-9a-f]+)', text)]
-        base, whole = (",".join("{}:{}:{}".format(*span) for span in listed) for listed in (spans, spans + secrets))
+        added = [("account", *match.span()) for match in re.finditer("[0-9]{16}( [0-9]{16})+", text)]
+        added += [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "([0-9a-f]+)', text)]
+        base, whole = (",".join("{}:{}:{}".format(*span) for span in listed) for listed in (spans, spans + added))
         counts = [sum(span[0] == kind for span in spans) for kind in EXPRESSIONS]
         expected.append((doc_id, *counts, sha256(base.encode()).hexdigest(), whole))
     assert_same_rows(jobs.personal_data_scan(spark, corpus), expected)
@@ -103,10 +104,16 @@ def test_skip_edges_carry_a_name_to_distant_repeats_within_its_text_only(tagger)
     text = f"Dr. Ilse Quévedo runs the lab. {prose(1, 5_000)} {later}"
     assert found_in(text, tagger) == [("person", "Ilse Quévedo"), ("person", "Quévedo"), ("person", "QUÉVEDO")]
     assert find_spans(pa.array([text, later]), tagger)[1] == []
-    chain_only = replace(tagger.field, pairwise=tagger.field.pairwise * np.array([1, 0, 0])[:, None, None])
+    chain_only = replace(tagger.field, pairwise=tagger.field.pairwise * np.array([1, 1, 0, 0])[:, None, None])
     assert ("person", "Quévedo") not in found_in(text, replace(tagger, field=chain_only))
 
 
+def test_access_keys_need_no_cue_and_ordinary_numbers_are_left_alone(tagger):
+    key = "AKIA" + "MADEUP0123456789"
+    text = f"Smith (2019) ran 3 + 4 tests on 2024-03-15 with {key} and commit {'1f' * 20}, see pages 12-140."
+    assert found_in(text, tagger) == [("secret", key)]
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark, tagger):
     rows = [(1, "é a@10.0.0.1 or 4111-1111-1111-1111. Ask Mrs. Ada Vint."), (2, None), (None, ""), (3, "Plain Words")]
     docs = with_strangers(table(spark, "documents", rows), "personal_data")

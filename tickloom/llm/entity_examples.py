@@ -8,11 +8,12 @@ import string
 from collections.abc import Sequence
 from random import Random
 
-from tickloom.llm.entity_tagger import Example
+from tickloom.llm.entity_tagger import KEY_PREFIXES, Example, is_card_number
 
 _KIND_OF_SLOT = {
     "first": "person", "last": "person", "full": "person", "shouted": "person",
-    "secret": "secret", "password": "secret", "account": "account", "telephone": "telephone",
+    "secret": "secret", "password": "secret", "key": "secret",
+    "account": "account", "card": "account", "telephone": "telephone", "dialled": "telephone",
 }
 
 # Sentences that announce an entity, sentences that only repeat one, and look-alikes that hold none.
@@ -28,18 +29,21 @@ _INTRODUCTIONS = {
         'token = "{secret}"', 'TOKEN = "{secret}"', "api_key={secret}", "secret: {secret}", "Bearer {secret}",
         'access_token: "{secret}"', "API_KEY = '{secret}'", 'password = "{password}"', "password: {password}",
         "The password is {secret}.", "Passwort: {password}", 'secret = "{secret}"', "client_secret={secret}",
+        "{key}", "{key}", "Sign in with {key} there.", "password={secret}",
     ),
     "account": (
         "SSN {account}", "SSN: {account}", "The passport number is {account}.", "Passport: {account}", "IBAN {account}",
         "IBAN: {account}", "Pay into account {account} today.", "Account number: {account}", "Konto {account}",
+        "{card}", "{card}", "Charge {card} for it.",
     ),
     "telephone": (
         "Call {telephone} now.", "Call me at {telephone}.", "Phone: {telephone}", "Tel. {telephone}", "Fax {telephone}",
         "My phone is {telephone}.", "Mobile: {telephone}", "Telefon {telephone}", "Téléphone : {telephone}",
-        "Teléfono: {telephone}",
+        "Teléfono: {telephone}", "+{dialled}", "+{dialled}", "Try +{dialled} later.",
     ),
 }
 _REPEATS = ("{}", "Later {} left.", "{} said so.", "It went to {}.", "Then {} came up again.", "See {}, too.")
+_ENDINGS = ("", "", "", ".", ".", ",", ",", ")", "*", ";")
 _REPEATED_AS = {"full": ("full", "last", "first", "last", "shouted"), "last": ("last", "last", "shouted")}
 _LOOK_ALIKES = (
     "The name of {thing} is old.", "Its name is unknown.", "Dear friends, welcome.", "They call it {thing}.",
@@ -49,14 +53,19 @@ _LOOK_ALIKES = (
     "Version {number}.{number} of {year}", "On {year}-0{digit}-1{digit} it rained.", "It costs {number},{number}.",
     "The phone rang in {year}.", "Copyright {year} {thing} {thing}.", "Released under the {acronym} {thing} License.",
     "Pages {number}-{number}", "Serial {serial}", "Host {number}.{number}.{number}.{number}",
+    "{thing} ({year})", "As in ({number}) above.", "{number} + {number}",
 )
 _ALONE = ("{thing}", "{thing}", "{thing} {thing}", "{acronym}", "{number}", "{serial}", "{word}{digit}")
 
 
 def planted_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """`count` texts that mix passages of the `backgrounds`, taken to hold no entities, with made-up sentences."""
+    """`count` texts that mix made-up sentences with passages of the `backgrounds`.
+
+    The passages are taken to hold no entities, so words with digits, which may well be some, are left out of them.
+    """
     random = Random(seed)
-    passages = [text.split(" ") for text in backgrounds] or [[_word(random) for _ in range(500)]]
+    passages = [[word for word in text.split(" ") if not re.search("[0-9]", word)] for text in backgrounds]
+    passages = list(filter(None, passages)) or [[_word(random) for _ in range(500)]]
     return [_example(random, random.choice(passages)) for _ in range(count)]
 
 
@@ -76,7 +85,7 @@ def _example(random: Random, background: list[str]) -> Example:
     for sentence, filling, is_personal in sentences:
         start = random.randrange(len(background))
         text += "".join(f"{word} " for word in background[start : start + random.choice([0, 3, 6, 12])])
-        for literal, slot, _, _ in string.Formatter().parse(sentence.rstrip(".,") + random.choice([".", ",", ""])):
+        for literal, slot, _, _ in string.Formatter().parse(sentence.rstrip(".,") + random.choice(_ENDINGS)):
             text += literal
             if slot and is_personal:
                 spans.append((_KIND_OF_SLOT[slot], len(text), len(text) + len(filling[slot])))
@@ -94,6 +103,7 @@ def _values(random: Random) -> dict[str, str]:
 
     first, last = _word(random).capitalize(), _word(random).capitalize()
     alphabet = random.choice(["0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits])
+    stem, serial = drawn(string.digits, 14, 15), drawn(string.digits, 4, 17)
     return {
         "first": first,
         "last": last,
@@ -103,11 +113,14 @@ def _values(random: Random) -> dict[str, str]:
         "password": _word(random) + drawn(string.digits, 0, 3),
         "account": numbered("###-##-####", "DE####################", "X########", "##########"),
         "telephone": numbered("(###) ###-####", "###-###-####", "0## #######", "0# ## ## ## ##", "###-####"),
+        "dialled": numbered("# (###) ###-####", "## ## #### ####", "# ###-###-####"),
+        "key": random.choice(KEY_PREFIXES) + drawn(random.choice([alphabet, string.ascii_uppercase]), 16, 36),
+        "card": next(stem + digit for digit in string.digits if is_card_number(stem + digit)),
+        "serial": next(serial + digit for digit in string.digits if not is_card_number(serial + digit)),
         "thing": _word(random).capitalize(),
         "acronym": drawn(string.ascii_uppercase, 2, 6),
         "word": _word(random),
         "number": drawn(string.digits, 1, 3),
-        "serial": drawn(string.digits, 5, 18),
         "year": numbered("19##", "20##"),
         "digit": numbered("#"),
     }

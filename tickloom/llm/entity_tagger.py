@@ -21,12 +21,16 @@ Span = tuple[str, int, int]
 Example = tuple[str, list[Span]]
 
 _TOKEN_BYTES = byte_class(string.ascii_letters + string.digits + "_", beyond_ascii=True)
-_LOWER, _CAPITALISED, _UPPER, _DIGITS, _MIXED = range(5)
+_CASES = 5
+_LOWER, _CAPITALISED, _UPPER, _DIGITS, _MIXED = range(_CASES)
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 13, 20)
-_SHAPES = 1 + 5 * (len(_LENGTH_STEPS) + 1)
+# A token's shape is its case and length, unless it looks like an access key or a card number.
+_KEY_SHAPE = _CASES * (len(_LENGTH_STEPS) + 1)
+_CARD_SHAPE = _KEY_SHAPE + 1
 # What stands between two tokens, from the weakest break to the strongest; anything else counts as the last but one.
-_BREAKS = (" \t", "-/()'", '"`', ",;", ".!?", ":=", "", "\n\r")
+_BREAKS = (" \t", "-/'", '"`', ",;", ".!?", "+()", ":=", "", "\n\r")
 _ASSIGNMENT, _LINE_END = _BREAKS.index(":="), _BREAKS.index("\n\r")
+_MAY_JOIN = np.array([marks[:1] in (" ", "-", "+") for marks in _BREAKS])
 _BREAK_OF = np.array(
     [next((n for n, marks in enumerate(_BREAKS) if chr(byte) in marks), _BREAKS.index("")) for byte in range(256)],
     np.uint8,
@@ -40,6 +44,16 @@ CUES = tuple(
     call phone tel fax mobile telefon téléphone teléfono""".split()
 )
 
+# The publicly documented beginnings of access keys of widely used services.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "sk_live_", "hf_")
+
+
+def is_card_number(text: str) -> bool:
+    """Whether the digits in `text` are 13 to 19 and pass the Luhn check."""
+    digits = [int(character) for character in reversed(text) if character in string.digits]
+    luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+
 
 @dataclass(frozen=True)
 class EntityTagger:
@@ -56,7 +70,7 @@ class EntityTagger:
         labels = self.field.marginals(graph).argmax(axis=0)
         chosen, labels = chosen[labels > 0], labels[labels > 0]
         opens = np.ones(len(chosen), bool)
-        opens[1:] = (np.diff(chosen) > 1) | (np.diff(labels) != 0) | (tokens.before[chosen[1:]] == _LINE_END)
+        opens[1:] = (np.diff(chosen) > 1) | (np.diff(labels) != 0) | ~_MAY_JOIN[tokens.before[chosen[1:]]]
 
         found = [[] for _ in range(len(texts))]
         places = tokens.places(chosen[opens], chosen[np.roll(opens, -1)])
@@ -82,7 +96,7 @@ def fit_entity_tagger(examples: Sequence[Example], cues: tuple[str, ...] = CUES)
 
 def _feature_width(cues: Sequence[str]) -> int:
     """Room for the values of any one feature."""
-    return max(_SHAPES * len(_BREAKS), 2 * (len(cues) + 1))
+    return max((_CASES + 1) * _CASES * len(_BREAKS), 2 * (len(cues) + 1))
 
 
 class _Tokens:
@@ -101,9 +115,15 @@ class _Tokens:
         has_digit = np.zeros(len(folded), bool)
         has_digit[words.ids[np.searchsorted(words.ends, digit_places, "right")]] = True
         case = np.select([all_digits, has_digit, all_capitals, has_capital], [_DIGITS, _MIXED, _UPPER, _CAPITALISED])
-        length = np.digitize(pc.utf8_length(words.vocabulary).to_numpy(), _LENGTH_STEPS)
-        self.case = case.astype(np.int16)[words.ids]
-        self.shape = (1 + case * (len(_LENGTH_STEPS) + 1) + length).astype(np.int16)[words.ids]
+        length = pc.utf8_length(words.vocabulary).to_numpy()
+        shape = case * (len(_LENGTH_STEPS) + 1) + np.digitize(length, _LENGTH_STEPS)
+        for word in np.flatnonzero((length >= 13) & (case >= _UPPER) | (length >= 20)):
+            spelling = words.vocabulary[word].as_py()
+            if len(spelling) >= 20 and spelling.startswith(KEY_PREFIXES):
+                shape[word] = _KEY_SHAPE
+            elif all_digits[word] and is_card_number(spelling):
+                shape[word] = _CARD_SHAPE
+        self.case, self.shape = case.astype(np.int16)[words.ids], shape.astype(np.int16)[words.ids]
 
         # Each text ends in a line feed, so the break after its last token is also the one before the next text's first.
         breaks = words.look_up(np.where(_TOKEN_BYTES, 0, _BREAK_OF).astype(np.uint8))
@@ -130,18 +150,21 @@ class _Tokens:
             self.shape[chosen],
             case * len(_BREAKS) + before,
             case * len(_BREAKS) + after,
-            (words.ahead(self.case + 1, -1)[chosen] * 5 + case) * len(_BREAKS) + before,
-            (words.ahead(self.case + 1, 1)[chosen] * 5 + case) * len(_BREAKS) + after,
+            (words.ahead(self.case + 1, -1)[chosen] * _CASES + case) * len(_BREAKS) + before,
+            (words.ahead(self.case + 1, 1)[chosen] * _CASES + case) * len(_BREAKS) + after,
             cue[chosen],
             *(2 * earlier[chosen] + is_number for earlier in cues_before),
             2 * cues_before[0][chosen] + (before == _ASSIGNMENT),
-            sum((earlier[chosen] > 0) << step for step, earlier in enumerate(cues_before)) * 5 + case,
+            2 * self.shape[chosen] + (cues_before[0][chosen] > 0),
+            sum((earlier[chosen] > 0) << step for step, earlier in enumerate(cues_before)) * _CASES + case,
         ]
         features = np.stack(features) + _feature_width(cues) * np.arange(len(features))[:, None]
 
-        follows = np.flatnonzero((np.diff(chosen) == 1) & (before[1:] != _LINE_END))
+        follows = np.flatnonzero((np.diff(chosen) == 1) & _MAY_JOIN[before[1:]])
+        chain, cased_alike = np.stack([follows, follows + 1]), case[follows] == case[follows + 1]
         skips = np.searchsorted(chosen, [anchors, repeats])
-        edges = [np.stack([follows, follows + 1]), skips[:, spelled_alike], skips[:, notable[repeats] & ~spelled_alike]]
+        edges = [chain[:, cased_alike], chain[:, ~cased_alike]]
+        edges += [skips[:, spelled_alike], skips[:, notable[repeats] & ~spelled_alike]]
         return chosen, TokenGraph(features, edges)
 
     def _one_on(self, values: np.ndarray) -> np.ndarray:

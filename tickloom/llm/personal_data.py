@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import text_function
 from tickloom.llm.entity_examples import planted_examples
-from tickloom.llm.entity_tagger import EntityTagger, Span, fit_entity_tagger
+from tickloom.llm.entity_tagger import EntityTagger, Span, fit_entity_tagger, is_card_number
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -25,19 +25,13 @@ class _Pattern(NamedTuple):
     is_valid: Callable[[str], bool]
 
 
-def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
-
-
 def _is_address(match: str) -> bool:
     parts = [part.lstrip("0") for part in match.split(".")]
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
-    digits = _digits(match)[::-1]
-    luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+def _is_phone(match: str) -> bool:
+    return 9 <= sum(map(str.isdigit, match)) <= 15
 
 
 # The first two expressions also consume a run that leads nowhere, which the test then rejects. Without that, each of
@@ -45,8 +39,8 @@ def _is_card(match: str) -> bool:
 _PATTERNS = (
     _Pattern("email", "@", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+)?"), lambda m: "@" in m),
     _Pattern("ip", r"\.[0-9]+\.[0-9]", re.compile(r"[0-9]++((\.[0-9]++){3})?"), _is_address),
-    _Pattern("card", r"[0-9]([ -]?[0-9]){12}", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    _Pattern("phone", r"\+[0-9]", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 9 <= len(_digits(m)) <= 15),
+    _Pattern("card", r"[0-9]([ -]?[0-9]){12}", re.compile(r"[0-9](?:[ -]?[0-9])++"), is_card_number),
+    _Pattern("phone", r"\+[0-9]", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 )
 PATTERN_KINDS = tuple(pattern.kind for pattern in _PATTERNS)
 
@@ -80,7 +74,7 @@ def redact(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
     return docs.withColumn("text", F.coalesce(text_function(kernel, "string")("text"), "text"))
 
 
-def fit_corpus_tagger(docs: DataFrame, examples: int = 600, max_bytes: int = 4_000) -> EntityTagger:
+def fit_corpus_tagger(docs: DataFrame, examples: int = 1_000, max_bytes: int = 4_000) -> EntityTagger:
     """A tagger for a corpus without marked entities, fitted on `examples` texts with planted mentions.
 
     Their background is a bounded sample: as many documents of up to `max_bytes`, those with the least hashes.

@@ -11,7 +11,7 @@ import numpy as np
 
 from tickloom.llm.fitting import minimize
 
-_ROUNDS = 6
+_SWEEPS = 6
 # Repeats are no independent evidence: however many tails a head has, their messages weigh as much as this many.
 _MAX_VOICES = 3
 
@@ -44,7 +44,7 @@ class SkipChainField:
         beliefs, messages = scores, [(0.0, 0.0)] * len(graph.edges)
         n_tails = [np.bincount(heads)[heads] for heads, _ in graph.edges]
         voices = [np.minimum(1, _MAX_VOICES / count, dtype=scores.dtype) for count in n_tails]
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             messages = [
                 (
                     np.log(factor @ _normalised(beliefs.take(tails, axis=1) - down)) * voice,
@@ -82,7 +82,7 @@ class SkipChainField:
 
 
 def fit_field(
-    graph: TokenGraph, labels: np.ndarray, n_labels: int, n_features: int, penalty: float = 0.3, steps: int = 50
+    graph: TokenGraph, labels: np.ndarray, n_labels: int, n_features: int, penalty: float = 0.1, steps: int = 80
 ) -> SkipChainField:
     """The field that best explains `labels`, under an L2 penalty on all potentials."""
     split, kinds = n_labels * n_features, len(graph.edges)
