@@ -1,8 +1,9 @@
 """From trees of replies to their best conversations.
 
-Each self-join doubles how far up its tree a message can point, so trees of depth d take about log2(d) of them. On
-the way every root-to-leaf path gets its score. The same pointers then list the messages of the chosen paths. Rows
-stay narrow and hold no path, so neither a very deep nor a very wide tree is gathered anywhere.
+Each self-join doubles how far up its tree a message can point, so trees of depth d take about log2(d) of them, and
+a message drops out once it has reached its root. On the way every root-to-leaf path gets its score. The same pointers
+then list the messages of the chosen paths. Rows stay narrow and hold no path, so neither a very deep nor a very wide
+tree is gathered anywhere.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -34,23 +35,26 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A message whose parent is null or unknown is a root, and those in or below a cycle lie on no path. A null id is
     an id like any other, though no message can answer it. Of rows with one id, the best scored stands for all.
     """
+    content = F.max(F.struct("score", "parent_id", "role", "text")).alias("content")
+    # Within a struct, a null id joins with itself.
+    boxed = [F.struct(F.col(name).alias("id")).alias(name) for name in _MESSAGE]
+    nodes = durable(messages.groupBy(_MESSAGE).agg(content).select(*boxed, "content.*"))
     with scratch_tables(messages.sparkSession) as stored:
-        # Within a struct, a null id joins with itself.
-        content = F.max(F.struct("score", "parent_id", "role", "text")).alias("content")
-        boxed = [F.struct(F.col(name).alias("id")).alias(name) for name in _MESSAGE]
-        nodes = stored(messages.groupBy(*boxed).agg(content).select(*_MESSAGE, "content.*"))
-
         pointers = [stored(_to_parents(nodes))]
-        unfinished, before = _count_unfinished(pointers[-1]), None
-        while unfinished and unfinished != before:
-            pointers.append(stored(_doubled(pointers[-1])))
-            unfinished, before = _count_unfinished(pointers[-1]), unfinished
-
-        path = _ranked_leaves(pointers[0], pointers[-1], branches)
+        at_root, n_open, n_before = _finished(pointers[0]), _open(pointers[0]).count(), None
+        # Each doubling takes some message past its root, unless only cycles are left.
+        while n_open and n_open != n_before:
+            pointers.append(stored(_doubled(_open(pointers[-1]), at_root)))
+            at_root, n_open, n_before = at_root.union(_finished(pointers[-1])), _open(pointers[-1]).count(), n_open
+
+        leaves = stored(_ranked_leaves(pointers[0], at_root, branches))
+        path = leaves.limit(0)
         for level, pointer in reversed(list(enumerate(pointers[:-1]))):
-            path = _with_ancestors(path, pointer, 2**level)
-        found = path.join(nodes, _MESSAGE).withColumn("conv_id", F.col("conv_id.id"))
-        return durable(found.select("conv_id", "branch", "branch_score", "position", "role", "text"))
+            path = path.unionByName(leaves.where(F.col("position").between(2**level, 2 ** (level + 1) - 1)))
+            path = _with_ancestors(path, _open(pointer), 2**level)
+        path = durable(path.unionByName(leaves.where(F.col("position") == 0)))
+    found = path.join(nodes, _MESSAGE).withColumn("conv_id", F.col("conv_id.id"))
+    return found.select("conv_id", "branch", "branch_score", "position", "role", "text")
 
 
 def _to_parents(nodes: DataFrame) -> DataFrame:
@@ -61,25 +65,28 @@ def _to_parents(nodes: DataFrame) -> DataFrame:
     return linked.select(*_MESSAGE, "above", F.lit(1).cast("long").alias("length"), "total")
 
 
-def _doubled(pointer: DataFrame) -> DataFrame:
-    further = pointer.toDF("conv_id", "above", "beyond", "further_length", "further_total")
-    return pointer.join(further, ["conv_id", "above"], "left").select(
+def _open(pointer: DataFrame) -> DataFrame:
+    return pointer.where(F.col("above").isNotNull())
+
+
+def _finished(pointer: DataFrame) -> DataFrame:
+    return pointer.where(F.col("above").isNull())
+
+
+def _doubled(still_open: DataFrame, at_root: DataFrame) -> DataFrame:
+    """Each open pointer followed by that of the ancestor it points to."""
+    further = still_open.union(at_root).toDF("conv_id", "above", "beyond", "further_length", "further_total")
+    return still_open.join(further, ["conv_id", "above"]).select(
         *_MESSAGE,
         F.col("beyond").alias("above"),
-        (F.col("length") + F.coalesce("further_length", F.lit(0))).alias("length"),
-        (F.col("total") + F.coalesce("further_total", F.lit(0.0))).alias("total"),
+        (F.col("length") + F.col("further_length")).alias("length"),
+        (F.col("total") + F.col("further_total")).alias("total"),
     )
 
 
-def _count_unfinished(pointer: DataFrame) -> int:
-    """Each doubling takes some message past its root, unless only cycles are left."""
-    return pointer.where(F.col("above").isNotNull()).count()
-
-
 def _ranked_leaves(to_parent: DataFrame, to_root: DataFrame, branches: int | None) -> DataFrame:
     answered = to_parent.select("conv_id", F.col("above").alias("message_id")).distinct()
-    leaves = to_root.where(F.col("above").isNull()).join(answered, _MESSAGE, "anti")
-    leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
+    leaves = to_root.join(answered, _MESSAGE, "anti").withColumn("branch_score", F.col("total") / F.col("length"))
     by_merit = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     ranked = leaves.withColumn("rank", F.row_number().over(by_merit))
     chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
@@ -92,4 +99,4 @@ def _with_ancestors(path: DataFrame, pointer: DataFrame, distance: int) -> DataF
     here = F.struct("message_id", "position")
     there = F.struct(F.col("above").alias("message_id"), (F.col("position") - distance).alias("position"))
     both = F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, there))
-    return path.join(pointer, _MESSAGE).select("conv_id", F.inline(both), "branch", "branch_score")
+    return path.join(pointer, _MESSAGE, "left").select("conv_id", F.inline(both), "branch", "branch_score")
