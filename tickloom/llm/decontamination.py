@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.storage import durable, scratch_tables
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Tables with one short row per phrase or phrase word are broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 2_000_000
 _RAREST_WORDS = 2
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _TEXT_KEY = ["doc_key", "text_hash"]
 
 
 def words(text: Column) -> Column:
     """The runs of digits, ASCII letters (in lower case) and non-ASCII characters; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")
 
 
 def postings(docs: DataFrame) -> DataFrame:
@@ -59,10 +59,12 @@ def find_phrases(
         n_terms, longest = phrases.agg(F.sum(F.size("phrase")), F.max(F.size("phrase"))).first()
         if_small = F.broadcast if (n_terms or 0) <= broadcast_rows else lambda table: table
 
-        terms = phrases.select("phrase_id", F.posexplode(F.transform("phrase", lambda w: F.hash(w))).alias("offset", "term"))
+        terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word"))
+        terms = terms.select("phrase_id", "offset", F.hash("word").alias("term"))
         frequencies = index.join(if_small(terms.select("term").distinct()), "term", "semi").groupBy("term").count()
-        probes = stored(_rarest_terms(terms, frequencies))
-        lists = [_possible_starts(index, if_small(probes.where(F.col("rank") == n)), slop) for n in range(_RAREST_WORDS)]
+        probes = stored(_rarest_terms(terms, if_small(frequencies)))
+        by_rank = [if_small(probes.where(F.col("rank") == rank)) for rank in range(_RAREST_WORDS)]
+        lists = [_possible_starts(index, ranked, slop) for ranked in by_rank]
         agreed = reduce(lambda rarer, other: rarer.join(other, rarer.columns, "semi"), lists)
         candidates = stored(agreed.distinct())
 
@@ -88,20 +90,16 @@ def with_contamination(
     windows = item_windows(benchmark, width)
     matches = find_phrases(docs, windows, slop)
     listed = matches.select(_doc_key(), "text_hash", "phrase").distinct().join(windows, "phrase")
-    listed = listed.groupBy(_TEXT_KEY).agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    listed = listed.groupBy(_TEXT_KEY).agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
     found = _hits(matches).join(listed, _TEXT_KEY)
 
-    # Counting needs no lower case, so this pattern is `WORD` with the capitals let in.
-    n_words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    rows = _keyed(docs.withColumn("n_words", F.coalesce(n_words, F.lit(0)).cast("long")))
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    judged = (
-        F.col("row")
-        .withField("n_hit", n_hit)
-        .withField("item_ids", F.array_sort(F.coalesce("items", F.array())))
-        .withField("contaminated", _is_contaminated(n_hit, F.col("row.n_words"), hit_percent))
+    counted = docs.drop("n_hit", "item_ids").withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+    return (
+        _joined_by_text(counted, found.drop("n_words"), "left")
+        .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)))
+        .withColumn("item_ids", F.array_sort(F.coalesce("item_ids", F.array())))
+        .withColumn("contaminated", _is_contaminated(hit_percent))
     )
-    return rows.join(found, _TEXT_KEY, "left").select(judged.alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -109,8 +107,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that `with_contamination` does not call contaminated."""
     hits = _hits(find_phrases(docs, item_windows(benchmark, width), slop))
-    dirty = hits.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), hit_percent))
-    return _keyed(docs).join(durable(dirty.select(_TEXT_KEY)), _TEXT_KEY, "anti").select("row.*")
+    return _joined_by_text(docs, durable(hits.where(_is_contaminated(hit_percent)).select(_TEXT_KEY)), "anti")
 
 
 def _rarest_terms(terms: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -132,9 +129,10 @@ def _possible_starts(index: DataFrame, probes: DataFrame, slop: int) -> DataFram
 def _passages(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """The `length` words at each candidate start. A document is split once, and has no more starts than words."""
     wanted = candidates.groupBy("doc_key").agg(F.collect_set("start").alias("starts"))
-    texts = docs.select(_doc_key(), "doc_id", "text").join(wanted, "doc_key")
+    texts = docs.select(_doc_key(), "doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_key")
     split = texts.select("doc_id", "starts", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-    cut = F.transform("starts", lambda at: F.struct(at.alias("start"), F.slice("words", at + 1, length).alias("passage")))
+    passages = F.transform("starts", lambda start: F.slice("words", start + 1, length))
+    cut = F.arrays_zip(F.col("starts").alias("start"), passages.alias("passage"))
     split = split.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), cut.alias("cut"))
     return split.select(_doc_key(), "doc_id", "text_hash", "n_words", F.inline_outer("cut"))
 
@@ -166,12 +164,15 @@ def _hits(matches: DataFrame) -> DataFrame:
     return spans.withColumn("fresh", fresh).groupBy(*_TEXT_KEY, "n_words").agg(F.sum("fresh").alias("n_hit"))
 
 
-def _is_contaminated(n_hit: Column, n_words: Column, hit_percent: int) -> Column:
-    return (n_hit > 0) & (100 * n_hit >= hit_percent * n_words)
+def _is_contaminated(hit_percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= hit_percent * F.col("n_words"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("*").alias("row"), _doc_key(), F.xxhash64("text").alias("text_hash"))
+def _joined_by_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on `_TEXT_KEY` under a name that no column has. The text itself is shuffled only if the result needs it."""
+    key = "_" * max(map(len, docs.columns)) + "key"
+    keyed = docs.withColumn(key, F.struct(_doc_key(), F.xxhash64("text").alias("text_hash")))
+    return keyed.join(found.withColumn(key, F.struct(_TEXT_KEY)).drop(*_TEXT_KEY), key, how).drop(key)
 
 
 def _doc_key() -> Column:
