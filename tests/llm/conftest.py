@@ -21,7 +21,7 @@ _TURNS = [
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
-    passages = [LONG_TEXT[-200:], prose(2, 60), prose(3, 70)[:60], "ONE", None, "..."]
+    passages = [LONG_TEXT[-200:], prose(2, 60), prose(3, 8), "ONE", None, "..."]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=[*ODD_ROWS, _LATE_FINDS],
