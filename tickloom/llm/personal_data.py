@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import text_function
 from tickloom.llm.entity_examples import planted_examples
 from tickloom.llm.entity_tagger import EntityTagger, Span, fit_entity_tagger, is_card_number
+from tickloom.llm.sampling import bounded_sample
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -77,12 +78,12 @@ def redact(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
 def fit_corpus_tagger(docs: DataFrame, examples: int = 1_000, max_bytes: int = 4_000) -> EntityTagger:
     """A tagger for a corpus without marked entities, fitted on `examples` texts with planted mentions.
 
-    Their background is a bounded sample: as many documents of up to `max_bytes`, those with the least hashes.
+    Their background is a bounded sample: at most as many documents, of up to `max_bytes` each.
     With marked texts of your own, use `fit_entity_tagger`.
     """
-    short = docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes))
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(examples).select(F.make_valid_utf8("text"))
-    return fit_entity_tagger(planted_examples([text for (text,) in sample.collect()], examples))
+    sample = bounded_sample(docs.select("text"), examples, F.octet_length("text").between(1, max_bytes))
+    backgrounds = [text for (text,) in sample.select(F.make_valid_utf8("text")).collect()]
+    return fit_entity_tagger(planted_examples(backgrounds, examples))
 
 
 def find_spans(texts: pa.Array, tagger: EntityTagger) -> list[list[Span]]:
