@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -40,10 +40,10 @@ def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable
     return call
 
 
-def chunks(*columns: pa.Array) -> Iterator[list[pa.Array]]:
-    """Runs of whole rows with about `CHUNK_BYTES` of text, so that a kernel's memory follows only the longest text."""
+def chunks(*columns: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
+    """Runs of whole rows with about `size` bytes of text, so that a kernel's memory follows only the longest text."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
     for start, end in pairwise([0, *cuts, len(sizes)]):
         yield [column[start:end] for column in columns]
 
