@@ -2,13 +2,16 @@
 
 import json
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,10 +20,20 @@ from tickloom.llm.batches import chunks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 24
+# Larger than other chunks, since a word is looked up once per chunk.
+_CHUNK_BYTES = 2**21
 _PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long, ids array<int>"
 
+# The byte-level splitter leaves Latin letters, and a space before them, whole: such a word needs only merging.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]{1,64}")
+# Byte-level vocabularies write the bytes that are no visible Latin-1 character as the characters from U+0100 on.
+_BYTE_OF_STAND_IN = dict(enumerate((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), 256))
 
-def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_file: str | None = None) -> DataFrame:
+
+def token_pieces(
+    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_file: str | None = None
+) -> DataFrame:
     """One row per piece of each document's ids, which are those of its `text` followed by `end_id`.
 
     Only a document of more than `capacity` ids is cut, into full pieces after a first one that may be shorter.
@@ -35,14 +48,15 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeniz
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    # A worker unpacks a broadcast once, so what the encoder remembers serves all of that worker's tasks.
-    encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": {}})
+    # A worker unpacks a broadcast once, so an encoder left in it, and the words it knows, serve all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in batches:
-            encode, done = encode or _Encoder(**encoder.value), 0
-            for (texts,) in chunks(batch["text"]):
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            encode, done = shared.value["encoder"], 0
+            for (texts,) in chunks(batch["text"], size=_CHUNK_BYTES):
                 yield _pieces(batch["doc_id"][done : done + len(texts)], *encode(texts), capacity, end_id)
                 done += len(texts)
 
@@ -65,7 +79,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64()),
+            "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(cuts)], pa.int64()),
             "ids": pa.ListArray.from_arrays(cuts, ids),
         }
     )
@@ -74,25 +88,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
 class _Encoder:
     """Texts to ids. Where no token can span words, as in byte-level BPE, each distinct word is encoded once."""
 
-    def __init__(self, definition: str, known: dict[str, bytes]):
+    def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer, self._known = Tokenizer.from_str(definition), known
+        self._tokenizer, self._known = Tokenizer.from_str(definition), {}
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer and json.loads(self._tokenizer.pre_tokenizer.__getstate__())
-        self._by_word = (
-            splitter is not None
-            and splitter["type"] == "ByteLevel"
-            and splitter["use_regex"]
-            and self._tokenizer.normalizer is None
-            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
-        )
+        self._merge = _word_merger(json.loads(self._tokenizer.to_str()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
-        parts, bounds = _cut_before_spaces(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        parts, bounds = _cut_into_words(texts) if self._merge else (texts, np.arange(len(texts) + 1))
         parts = parts.dictionary_encode()
         packed = pa.array(self._packed_ids(parts.dictionary), pa.large_binary()).take(parts.indices)
         ends = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // 4
@@ -100,28 +107,53 @@ class _Encoder:
 
     def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
         parts = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, parts))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([parts[at] for at in missing], add_special_tokens=False)
-        for at, encoding in zip(missing, encodings):
-            packed[at] = array("i", encoding.ids).tobytes()
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update((parts[at], packed[at]) for at in missing[:room] if len(parts[at]) <= 24)
+        return [ids or self._encode(part) for part, ids in zip(parts, map(self._known.get, parts))]
+
+    def _encode(self, part: str) -> bytes:
+        if self._merge and _ONE_PIECE.fullmatch(part):
+            ids = self._merge(part)
+        else:
+            ids = self._tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
+        packed = array("i", ids).tobytes()
+        if len(self._known) < _REMEMBERED_WORDS and len(part) <= _LONGEST_REMEMBERED:
+            self._known[part] = packed
         return packed
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that touches a visible ASCII character, and the bounds of each text's parts.
-
-    The byte-level splitter always cuts there too, and splits each side as it would within the whole.
+def _word_merger(config: dict) -> Callable[[str], list[int]] | None:
+    """For plain byte-level BPE whose ids follow its merges, a faster function that merges one word; else None."""
+    model, splitter = config["model"], config["pre_tokenizer"] or {}
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    extras = [config["normalizer"], *(not token["special"] for token in config["added_tokens"])]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    if model["type"] != "BPE" or not is_byte_level or any(extras):
+        return None
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not all(ids[earlier] < ids[later] for earlier, later in pairwise(merged)):
+        return None
+    tokens = [*(token for token in ids if len(token) == 1), *merged]
+    ranks = {token.translate(_BYTE_OF_STAND_IN).encode("latin-1"): ids[token] for token in tokens}
+    return tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into words and punctuation, and the bounds of each text's parts.
+
+    Cuts fall only where the byte-level splitter always cuts too, and splits each side as it would within the whole:
+    before a space that touches a character that is surely no white space, around a line feed between two such, and
+    between an ASCII letter and any other visible ASCII character.
     """
+    # A copy, whose buffers begin with the first text.
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
-    visible = (data > 0x20) & (data < 0x7F)
+    visible, letter, here = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26, data[1:-1]
+    # No character from U+00C0 to U+0FFF is white space.
+    solid_before, solid_after = visible[:-2], visible[2:] | (data[2:] >= 0xC3) & (data[2:] <= 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    is_cut[offsets] = True
+    is_cut[1:-2] = (here == ord(" ")) & (solid_before | solid_after) | letter[:-2] & visible[1:-1] & ~letter[1:-1]
+    line_feeds = np.flatnonzero((here == ord("\n")) & solid_before & solid_after) + 1
+    is_cut[line_feeds] = is_cut[line_feeds + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
     return parts, np.searchsorted(cuts, offsets)
