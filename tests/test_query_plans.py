@@ -67,6 +67,14 @@ def test_filters_do_not_repeat_the_parsing(plan_of, name):
     assert plan_of(name).count("from_json(StructField(items") == 1
 
 
+def test_a_stream_that_is_started_again_reuses_its_compiled_code(spark, awkward_dir):
+    compilations = spark.sparkContext._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    JOBS["raw_topic_to_bar_topic"](spark, awkward_dir).collect()
+    after_first_run = compilations.getCount()
+    JOBS["raw_topic_to_bar_topic"](spark, awkward_dir).collect()
+    assert compilations.getCount() - after_first_run < 15
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("top_movers_per_minute"))
 

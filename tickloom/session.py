@@ -15,6 +15,10 @@ def build_session(master: str | None = None, conf: Mapping[str, object] | None =
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python line behind every expression slows down each micro-batch.
             "spark.python.sql.dataFrameDebugging.enabled": False,
+            # A few streams together generate more than the 100 classes that Spark keeps compiled by default.
+            "spark.sql.codegen.cache.maxEntries": 1_000,
+            # With isolation, each stream has a class loader of its own and compiles all its code again.
+            "spark.sql.artifact.isolation.enabled": False,
             **(conf or {}),
         }
     )
