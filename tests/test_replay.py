@@ -4,6 +4,7 @@ import math
 from itertools import pairwise
 
 from tests.support import assert_same_rows, rows_of
+from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage, durable
 from tickloom.sources.tables import read_table
 from tickloom.streaming.arrival_clock import END_OF_INPUT_MICROS
@@ -39,3 +40,12 @@ def test_the_files_follow_the_deliveries_and_not_the_tasks_that_read_the_table(s
     ticks = read_table(strained, awkward_dir, "ticks").select("received_at", "tick_id")
     replay = Replay(durable(ticks.repartition(16)), "received_at")
     assert len(Storage(strained).find(f"{replay.folder}/waiting/*/*.parquet")) == math.ceil(ticks.count() / 900)
+
+
+def test_deliveries_stay_even_when_many_tasks_share_a_sparse_histogram(strained):
+    frames = strained.range(4_500).selectExpr("id * id * id - 1000000 AS frame_id")
+    with scoped_conf(strained, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        replay = Replay(frames, "frame_id")
+    batches = batches_of(replay)
+    assert [row for batch in batches for row in batch] == sorted(rows_of(frames))
+    assert len(batches) == 5 and all(840 <= len(batch) <= 960 for batch in batches)

@@ -8,16 +8,17 @@ each becomes one micro-batch.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from tickloom.operators.ordered import OrderedGroups, overall, sum_before
+from tickloom.operators.ordered import ALL_ROWS
 from tickloom.session import scoped_conf
-from tickloom.sources.storage import Storage, run_folder, scratch_tables
+from tickloom.sources.storage import Storage, run_folder
 from tickloom.sources.stored import clustered
 from tickloom.sources.tables import stream_parquet
 from tickloom.streaming.arrival_clock import end_of_input
@@ -30,6 +31,8 @@ _MIN_DELIVERIES = 2
 # Width of the histogram's cells, which no delivery cuts through.
 _CELL_MICROS = 100_000
 _CELL_NUMBERS = 100
+# A delivery is made of about this many runs of cells or more, which is how closely deliveries agree in size.
+_RUNS = 16
 
 # Every task costs files in every batch, so small replays get fewer of them.
 _MIN_TASK_ROWS = 15_000
@@ -92,18 +95,29 @@ class Replay:
 
 
 def _with_delivery(rows: DataFrame, arrival: str, delivery_rows: int) -> tuple[DataFrame, int, int]:
-    """The rows with their `delivery`, and the numbers of rows and of deliveries. Only their bounds are collected."""
+    """The rows with their `delivery`, and the numbers of rows and of deliveries."""
     is_time = rows.schema[arrival].dataType == TimestampType()
     cell = F.floor(F.unix_micros(arrival) / _CELL_MICROS if is_time else F.col(arrival) / _CELL_NUMBERS)
-    placed, count = rows.withColumn("_cell", cell.cast("double")), F.col("count")
-    with scratch_tables(rows.sparkSession) as stored:
-        histogram = stored(placed.groupBy("_cell").count().withColumn("table", F.lit(0)))
-        in_order = OrderedGroups.of(histogram, ["table"], F.col("_cell"))
-        cells = in_order.with_columns(before=sum_before(count), total=overall(F.sum, count)).rows
-        wanted = F.greatest(F.ceil(F.col("total") / delivery_rows), F.lit(_MIN_DELIVERIES))
-        deliveries = cells.groupBy(F.floor(F.col("before") / F.col("total") * wanted))
-        bounds = sorted(deliveries.agg(F.min("_cell").alias("first"), F.sum(count).alias("size")).collect())
-    later_starts = [delivery.first for delivery in bounds[1:]] or [0.0]
+    placed = rows.withColumn("_cell", cell.cast("double"))
+    runs = _runs_of_cells(placed, delivery_rows)
+    *rows_before, n_rows = accumulate((run.size for run in runs), initial=0)
+    wanted, starts = max(math.ceil(n_rows / delivery_rows), _MIN_DELIVERIES), {}
+    for run, before in zip(runs, rows_before):
+        starts.setdefault(before * wanted // n_rows, run.first)
+
+    later_starts = list(starts.values())[1:] or [0.0]
     buckets = Bucketizer(splits=[-math.inf, *later_starts, math.inf], inputCol="_cell", outputCol="delivery")
     numbered = buckets.transform(placed).select(*rows.columns, F.col("delivery").cast("long"))
-    return numbered, sum(delivery.size for delivery in bounds), len(later_starts) + 1
+    return numbered, n_rows, len(later_starts) + 1
+
+
+def _runs_of_cells(placed: DataFrame, delivery_rows: int) -> list[Row]:
+    """The histogram of `_cell` in order, condensed to runs of consecutive cells with their `first` and `size`.
+
+    Each task condenses one span of cells, so at most `_RUNS` are collected per shuffle partition and per delivery.
+    """
+    cells = placed.groupBy("_cell").count().repartitionByRange("_cell").withColumn("span", F.spark_partition_id())
+    span, count = Window.partitionBy("span").orderBy("_cell"), F.col("count")
+    run_rows = F.least(F.sum(count).over(span.rowsBetween(*ALL_ROWS)), F.lit(delivery_rows)) / _RUNS
+    runs = cells.withColumn("run", F.floor((F.sum(count).over(span) - count) / run_rows)).groupBy("span", "run")
+    return sorted(runs.agg(F.min("_cell").alias("first"), F.sum(count).alias("size")).select("first", "size").collect())
