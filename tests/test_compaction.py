@@ -1,13 +1,18 @@
 """Compaction changes the archive's files and never its ticks."""
 
+import uuid
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.made_up import table, tick
-from tests.support import JOBS, assert_same_rows, crashing_move, data_dir, run_sql
+from tests.support import JOBS, assert_same_rows, crashing_move, data_dir, rows_of, run_sql
 from tickloom.operators import compaction
 from tickloom.operators.compaction import FILE_BYTES_SETTING, DailyArchive
+from tickloom.operators.ordered import SLICE_ROWS_SETTING
 from tickloom.plans import sql
 from tickloom.session import scoped_conf
 from tickloom.sources.storage import STORE_SETTING
@@ -54,6 +59,34 @@ def test_large_days_become_sorted_files_near_the_target_size(spark, tmp_path):
     assert_same_rows(archive.read().drop("trade_date"), ticks)
 
 
+@pytest.mark.parametrize(("file_bytes", "is_one_file"), [(2**20, True), (130_000, False)])
+def test_no_task_sorts_a_whole_file(spark, tmp_path, monkeypatch, file_bytes, is_one_file):
+    symbols = ["A", "A", "A", "B", "C", None]
+    # The made-up channel ids keep the day from compressing into one small file.
+    rows = [tick(n * 7_919 % 100 * 720, symbol=symbols[n % 6], channel_id=uuid.uuid4().hex) for n in range(6_000)]
+    ticks = table(spark, "ticks", rows)
+    with scoped_conf(spark, {FILE_BYTES_SETTING: file_bytes}):
+        archive = DailyArchive(spark, str(tmp_path))
+    archive.load(ticks)
+    write, sorted_at_once = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        write(writer, path)
+        if "Sort" in writer._df._jdf.queryExecution().executedPlan().toString():
+            sorted_at_once.extend(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with scoped_conf(spark, {SLICE_ROWS_SETTING: 500}):
+        archive.compact()
+    assert max(sorted_at_once) < 1_000
+    files, order = live_files(tmp_path), ["symbol", "trade_time", "tick_id"]
+    assert (len(files) == 1) == is_one_file and sorted(tmp_path.rglob("*.parquet")) == files
+    for file in files:
+        keys = [(symbol or "", *rest) for symbol, *rest in rows_of(pq.ParquetFile(file).read(order))]
+        assert keys == sorted(keys)
+    assert_same_rows(archive.read().drop("trade_date"), ticks)
+
+
 @pytest.mark.parametrize("moves_before_crash", [1, 3, 4])
 def test_a_crash_loses_and_doubles_nothing(spark, hourly_ticks, tmp_path, monkeypatch, moves_before_crash):
     def run():

@@ -4,11 +4,14 @@ import math
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, floor_time, utc_date
+from tickloom.operators.ordered import slice_rows
+from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage
 from tickloom.sources.stored import VersionedTable, clustered
 from tickloom.sources.tables import TICK_SCHEMA
@@ -17,6 +20,12 @@ FILE_BYTES_SETTING = "spark.tickloom.archiveFileBytes"
 _DEFAULT_FILE_BYTES = 256 * 2**20
 _FILE_ORDER = ("symbol", "trade_time", "tick_id")
 _DAYS_AT_ONCE = 8
+_WRITE_AS_LAID_OUT = {
+    # With one writer, Spark would sort each file's rows by their date, which is the same in all of them.
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
+    # Otherwise a union of single partitions becomes one partition, and so one file.
+    "spark.sql.unionOutputPartitioning": False,
+}
 
 
 class DailyArchive:
@@ -50,7 +59,7 @@ class DailyArchive:
         """Rewrite the days that have small files. A day is replaced at once, if its new files hold its rows."""
         # Sorted ticks compress better, so a rewritten day may turn out to need fewer files still.
         while days := {day: sizes for day, sizes in self._file_sizes().items() if not self._is_compact(sizes)}:
-            with ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
+            with scoped_conf(self.spark, _WRITE_AS_LAID_OUT), ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
                 list(pool.map(self._rewrite, days, map(sum, days.values())))
 
     def file_counts(self, name: str) -> DataFrame:
@@ -81,14 +90,29 @@ class DailyArchive:
         return len(sizes) <= 1 or 2 * sum(sizes) > len(sizes) * self._file_bytes
 
     def _rewrite(self, day: str, n_bytes: int) -> None:
+        """Sort the day in slices and chain those into its files, since a file is many times larger in memory."""
         old = self._table.read(self.spark, [day])
 
         def check(new: DataFrame) -> None:
             if _fingerprint(new) != _fingerprint(old):
                 raise OSError(f"the rewritten {day} does not hold the same ticks, and was not put in place")
 
-        spread = old.repartitionByRange(math.ceil(n_bytes / self._file_bytes), *_FILE_ORDER)
-        self._table.replace(spread.sortWithinPartitions("trade_date", *_FILE_ORDER), check=check)
+        n_files = math.ceil(n_bytes / self._file_bytes)
+        per_file = max(1, math.ceil(old.count() / n_files / slice_rows(self.spark)))
+        rows = old.repartitionByRange(n_files * per_file, *_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
+        with self._storage.own_folder(self._table.path, "_slices") as folder:
+            if per_file > 1:
+                rows = self._chained(rows, per_file, f"{folder}/rows")
+            self._table.replace(rows, check=check)
+
+    def _chained(self, rows: DataFrame, length: int, path: str) -> DataFrame:
+        """Save the partitions of `rows` at `path`, and read each `length` of them end to end as one partition."""
+        rows.write.parquet(path)
+        files = sorted(self._storage.find(f"{path}/part-*"), key=lambda name: (len(name), name))
+        # One scan of several files would take them by size and not in order.
+        slices = [self.spark.read.schema(self._table.schema).parquet(file) for file in files]
+        chains = [reduce(DataFrame.union, slices[first : first + length]) for first in range(0, len(slices), length)]
+        return reduce(DataFrame.union, [chain.coalesce(1) for chain in chains])
 
 
 def _load() -> Column:
