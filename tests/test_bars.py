@@ -6,7 +6,7 @@ from tests import worked_example
 from tests.made_up import at, table, tick
 from tests.support import assert_same_rows, rows_of
 from tickloom.operators.averages import moving_average_line, trailing_vwaps
-from tickloom.operators.bars import pieces_per_trigger, rollup_bars, vwap_bars
+from tickloom.operators.bars import bar_start, merge_ticks, pieces_per_trigger, rollup_bars, vwap_bars
 from tickloom.operators.market import breadth
 
 
@@ -58,3 +58,14 @@ def test_a_wild_price_leaves_no_trace_in_the_index(spark):
 def test_rollup_widths_must_nest(spark):
     with pytest.raises(ValueError, match="multiple"):
         rollup_bars(table(spark, "ticks", []), widths=[2, 5])
+
+
+def test_rollups_equal_bars_from_ticks_without_a_copy_of_the_parts_per_width(spark, capsys):
+    rows = [tick(n * 0.7, 10.0 + n % 9, 1 + n % 4, symbol=["A", None][n % 2], volume=n % 3 or None) for n in range(200)]
+    ticks, widths = table(spark, "ticks", rows), [15, 5, 60, 10]
+    rollups = rollup_bars(merge_ticks(ticks, bar_start(5), "symbol"), widths)
+    rollups.explain()
+    assert "Generate" not in capsys.readouterr().out
+    columns = ["symbol", "bar_start", "size_per_sec", "vwap_price_per_sec", "last_data_time", "volume_till_now"]
+    expected = [(width, *bar) for width in widths for bar in rows_of(vwap_bars(ticks, width).select(columns))]
+    assert_same_rows(rollups.drop("n_ticks", "is_continuous"), expected)

@@ -6,6 +6,7 @@ before it shuffles, and the same steps serve history, live streams, rollups and
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -93,13 +94,19 @@ def pieces_per_trigger(records: DataFrame, trigger_seconds: int = SECOND) -> Dat
 
 
 def rollup_bars(parts: DataFrame, widths: Sequence[int] = ROLLUP_WIDTHS) -> DataFrame:
-    """Bars at every width, merged from parts of the narrowest."""
+    """Bars at every width, merged from parts of the narrowest.
+
+    Each width is merged by tasks of its own, so no task sorts a copy of its parts for every width.
+    """
     if any(width % min(widths) for width in widths):
         raise ValueError(f"every width must be a multiple of the narrowest: {widths}")
-    width = F.col("width_seconds")
-    widened = parts.withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
-    merged = merge_parts(widened, floor_time("bar_start", width).alias("bar_start"), "symbol", width)
-    return finish_bars(merged, width, keep=["width_seconds", "n_parts"]).select(
+
+    def merged_to(width: int) -> DataFrame:
+        start = floor_time("bar_start", width).alias("bar_start")
+        return merge_parts(parts, start, "symbol").withColumn("width_seconds", F.lit(width))
+
+    merged = reduce(DataFrame.unionByName, map(merged_to, sorted(set(widths))))
+    return finish_bars(merged, F.col("width_seconds"), keep=["width_seconds", "n_parts"]).select(
         "width_seconds",
         "symbol",
         "bar_start",
