@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, rows_of
 from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage, durable
 from tickloom.sources.tables import read_table
+from tickloom.streaming import runtime
 from tickloom.streaming.arrival_clock import END_OF_INPUT_MICROS
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.runtime import start_stream
@@ -49,3 +50,20 @@ def test_deliveries_stay_even_when_many_tasks_share_a_sparse_histogram(strained)
     batches = batches_of(replay)
     assert [row for batch in batches for row in batch] == sorted(rows_of(frames))
     assert len(batches) == 5 and all(840 <= len(batch) <= 960 for batch in batches)
+
+
+def test_on_a_cluster_a_longer_table_makes_more_batches_and_not_wider_ones(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda _: False)
+    monkeypatch.setattr("tickloom.streaming.replay._DELIVERY_ROWS_PER_TASK", 250)
+    monkeypatch.setattr("tickloom.streaming.replay._MIN_TASK_ROWS", 15)
+    cores, batches = spark.sparkContext.defaultParallelism, []
+
+    def measure(batch, batch_id):
+        batches.append((batch.count(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": 25 * cores}):
+        replay = Replay(spark.range(1_000 * cores).selectExpr("id * 100 AS frame_id"), "frame_id")
+        replay.play(lambda trigger: start_stream(replay.stream(), measure, replay.checkpoint, trigger))
+    sizes, partitions = zip(*batches)
+    assert partitions == (cores,) * 4
+    assert sum(sizes) == 1_000 * cores and max(sizes) < 300 * cores

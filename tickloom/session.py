@@ -30,6 +30,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the present executors run at once, whatever `spark.default.parallelism` says; at least one."""
+    context = spark.sparkContext._jsc.sc()
+    return max(1, context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile()))
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply session settings inside the block only. A stream started there keeps its own copy."""

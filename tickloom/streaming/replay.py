@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from tickloom.operators.ordered import ALL_ROWS
-from tickloom.session import scoped_conf
+from tickloom.session import scoped_conf, task_slots
 from tickloom.sources.storage import Storage, run_folder
 from tickloom.sources.stored import clustered
 from tickloom.sources.tables import stream_parquet
@@ -53,10 +53,8 @@ class Replay:
         self._schema = rows.schema
         self._storage = Storage(self.spark)
 
-        tasks = stream_tasks(self.spark)
-        delivery_rows = int(self.spark.conf.get(DELIVERY_ROWS_SETTING, str(tasks * _DELIVERY_ROWS_PER_TASK)))
-        numbered, n_rows, n_deliveries = _with_delivery(rows, arrival, delivery_rows)
-        self._tasks = min(tasks, 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
+        numbered, n_rows, n_deliveries = _with_delivery(rows, arrival)
+        self._tasks = min(_most_tasks(self.spark), 2 + n_rows // n_deliveries // _MIN_TASK_ROWS)
 
         if closing:
             # The first mark moves the watermark, and the batch of the second emits what that has closed.
@@ -94,12 +92,26 @@ class Replay:
             yield number
 
 
-def _with_delivery(rows: DataFrame, arrival: str, delivery_rows: int) -> tuple[DataFrame, int, int]:
+def _most_tasks(spark: SparkSession) -> int:
+    """A micro-batch is one wave of tasks, so a longer table makes more batches and not wider or larger ones.
+
+    Every task that holds state reports metrics for all state partitions, which costs the square of their number.
+    """
+    return min(stream_tasks(spark), task_slots(spark))
+
+
+def _delivery_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(DELIVERY_ROWS_SETTING, str(_most_tasks(spark) * _DELIVERY_ROWS_PER_TASK)))
+
+
+def _with_delivery(rows: DataFrame, arrival: str) -> tuple[DataFrame, int, int]:
     """The rows with their `delivery`, and the numbers of rows and of deliveries."""
     is_time = rows.schema[arrival].dataType == TimestampType()
     cell = F.floor(F.unix_micros(arrival) / _CELL_MICROS if is_time else F.col(arrival) / _CELL_NUMBERS)
     placed = rows.withColumn("_cell", cell.cast("double"))
-    runs = _runs_of_cells(placed, delivery_rows)
+    runs = _runs_of_cells(placed, _delivery_rows(rows.sparkSession))
+    # Asked again, as executors may have joined only for the histogram.
+    delivery_rows = _delivery_rows(rows.sparkSession)
     *rows_before, n_rows = accumulate((run.size for run in runs), initial=0)
     wanted, starts = max(math.ceil(n_rows / delivery_rows), _MIN_DELIVERIES), {}
     for run, before in zip(runs, rows_before):
