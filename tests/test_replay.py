@@ -3,11 +3,12 @@
 import math
 from itertools import pairwise
 
+from tests.made_up import table, tick
 from tests.support import assert_same_rows, rows_of
 from tickloom.session import scoped_conf
 from tickloom.sources.storage import Storage, durable
 from tickloom.sources.tables import read_table
-from tickloom.streaming import runtime
+from tickloom.streaming import alerts, runtime
 from tickloom.streaming.arrival_clock import END_OF_INPUT_MICROS
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.runtime import start_stream
@@ -67,3 +68,17 @@ def test_on_a_cluster_a_longer_table_makes_more_batches_and_not_wider_ones(spark
     sizes, partitions = zip(*batches)
     assert partitions == (cores,) * 4
     assert sum(sizes) == 1_000 * cores and max(sizes) < 300 * cores
+
+
+def test_on_a_cluster_state_on_a_mounted_disk_is_saved_by_plain_renames(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda _: False)
+    jump, managers, alerted = tick(61, 20.0), set(), []
+
+    def keep(batch, batch_id):
+        managers.add(batch.sparkSession.conf.get("spark.sql.streaming.checkpointFileManagerClass", ""))
+        alerted.extend(rows_of(batch.select("tick_id", "price_ratio")))
+
+    replay = Replay(table(spark, "ticks", [tick(0), jump, tick(62)]), "received_at", closing=True)
+    replay.play(lambda trigger: start_stream(alerts.price_jumps(replay.stream()), keep, replay.checkpoint, trigger))
+    assert [name.rpartition(".")[2] for name in managers] == ["FileSystemBasedCheckpointFileManager"]
+    assert alerted == [(jump["tick_id"], 2.0)]

@@ -28,6 +28,10 @@ class Storage:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def is_on_disk(self, path: str) -> bool:
+        """Whether `path` is on a local or mounted disk, and not in HDFS or an object store."""
+        return self._resolve(path)[0].getUri().getScheme() == "file"
+
     def file_size(self, path: str) -> int | None:
         """The bytes in the file at `path`; None if there is a folder or nothing."""
         system, target = self._resolve(path)

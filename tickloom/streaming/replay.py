@@ -73,7 +73,7 @@ class Replay:
     def play(self, start: Callable[[Trigger], StreamingQuery | Stages]) -> None:
         """Start the jobs, let each delivery pass through all of them, and stop them."""
         only_batches_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
-        with stream_conf(self.spark, self._tasks), scoped_conf(self.spark, only_batches_with_data):
+        with stream_conf(self.spark, self._tasks, self.checkpoint), scoped_conf(self.spark, only_batches_with_data):
             started = start(WITHOUT_PAUSE)
             with started if isinstance(started, Stages) else Stages([started]) as stages:
                 for _ in self._deliveries():

@@ -37,15 +37,17 @@ def fan_out(spark: SparkSession, checkpoint: str) -> int:
     return Storage(spark).remember(f"{checkpoint}/fan_out.json", lambda: wanted)
 
 
-def stream_conf(spark: SparkSession, tasks: int | None = None) -> AbstractContextManager[None]:
+def stream_conf(
+    spark: SparkSession, tasks: int | None = None, checkpoint: str | None = None
+) -> AbstractContextManager[None]:
     """Settings to run streams under. A checkpoint keeps the number of state partitions it began with."""
     conf = {
         "spark.sql.shuffle.partitions": tasks or stream_tasks(spark),
         # A folder topic has a sub-folder per batch, and Spark would list each in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": stream_tasks(spark),
     }
-    if is_local(spark):
-        # On a local disk the default manager starts several processes for every file that it renames.
+    if is_local(spark) or (checkpoint and Storage(spark).is_on_disk(checkpoint)):
+        # On a local or mounted disk the default manager starts several processes for every file that it renames.
         conf[_FILE_MANAGER_SETTING] = spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)
     return scoped_conf(spark, conf)
 
